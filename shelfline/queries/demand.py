@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators import estimates, sales
+from shelfline.operators import baskets, estimates, sales
+from shelfline.schemas import ORDERS
 from shelfline.sources import views
 from shelfline.sources.inputs import Inputs
 
@@ -69,6 +70,11 @@ def abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     return sales.abc_classes(inputs.orders(), inputs.products())
 
 
+def co_purchased_skus(spark: SparkSession, folder: str, min_baskets: int = 10) -> DataFrame:
+    """SKUs that sell together, so that a spike in one can be checked against its companions."""
+    return baskets.co_purchases(Inputs(spark, folder).history(ORDERS), min_baskets)
+
+
 def approx_input_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct orders, stores and SKUs, per day and overall."""
     return estimates.approx_input_profile(Inputs(spark, folder).orders())

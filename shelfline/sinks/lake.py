@@ -130,6 +130,22 @@ class Lake:
             key="bucket",
         )
 
+        self.demand_models = self.dated_log(
+            "models/demand",
+            "sku string, days bigint, centre double, level double, slope double,"
+            " weekdays map<int, double>, spread double",
+        )
+        self.forecast_quality = self.dated_log(
+            "models/demand_quality", "forecasts bigint, model_error double, baseline_error double"
+        )
+        self.stockout_models = self.dated_log(
+            "models/stockout", "intercept double, weights map<string, double>"
+        )
+        self.stockout_quality = self.dated_log(
+            "models/stockout_quality",
+            "examples bigint, area_under_roc double, mean_probability double, share_ran_out double",
+        )
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the session's shared folder."""

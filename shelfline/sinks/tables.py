@@ -62,6 +62,12 @@ class Table:
         reader = self.spark.read.format(self.format).schema(self.schema).options(**options)
         return reader.load(folders).select(*self.columns())
 
+    def latest(self) -> DataFrame:
+        """The rows of the highest partition, for tables whose partitions are whole versions."""
+        if not (versions := self.partitions()):
+            raise FileNotFoundError(f"Nothing has been written to {self.location}")
+        return self.read([max(versions)]).drop(self.key)
+
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 

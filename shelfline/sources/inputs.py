@@ -122,8 +122,7 @@ class Inputs:
 
     def _maintained(self, name: str, versions: Table | None) -> DataFrame:
         """The lake's latest version of a table, or else the folder's."""
-        run_dates = versions.partitions() if versions else []
-        return versions.read([max(run_dates)]).drop("run_date") if run_dates else self.table(name)
+        return versions.latest() if versions and versions.partitions() else self.table(name)
 
 
 def as_feed(files: DataFrame, feed: Feed) -> DataFrame:
