@@ -12,7 +12,7 @@ _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 def strict_date(text: Column) -> Column:
     """``text`` as a date if it is a real one written exactly ``yyyy-MM-dd``, else null."""
-    return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))
+    return F.regexp_substr(text, F.lit(rf"^{_DATE}\z")).try_cast("date")
 
 
 def strict_timestamp(text: Column) -> Column:

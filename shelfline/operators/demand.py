@@ -13,9 +13,7 @@ from shelfline.operators.frames import union_all
 
 def order_lines(orders: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per item, with ``sku`` and ``quantity``. A null item is a line of nulls."""
-    # Naming the two fields, rather than exploding whole items, keeps prices out of the scan.
-    fields = orders.select(*keep, F.col("items.sku"), F.col("items.quantity"))
-    return fields.select(*fields.columns[:-2], F.inline(F.arrays_zip("sku", "quantity")))
+    return orders.select(*keep, F.inline("items")).drop("price")
 
 
 def daily_demand(orders: DataFrame) -> DataFrame:

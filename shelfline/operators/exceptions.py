@@ -24,6 +24,7 @@ from shelfline.policy import APPROVAL_VALUE, DEFAULT_THRESHOLDS, Thresholds
 # Severities from most to least urgent, and the standard rules in the order they are reported.
 SEVERITIES = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
 TYPES = ("HIGH_DEMAND", "LOW_STOCK", "MISSING_SUPPLIER", "HIGH_VALUE_ORDER", "DEMAND_STOCK_GAP")
+COUNTS = ("total_exceptions", *(name.lower() for name in (*SEVERITIES, *TYPES)))
 
 # Figures that only some types of exception show, and the plan column each is taken from.
 FIGURES = {
@@ -174,18 +175,21 @@ def identified_exceptions(plan: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def exception_counts(limits: Thresholds = DEFAULT_THRESHOLDS) -> list[Column]:
-    """Aggregates over plan lines: ``total_exceptions``, then one count per severity and type."""
+def with_exception_counts(plan: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Add the ``COUNTS`` of each plan line: its exceptions in all, per severity and per type."""
     rules = standard_rules(limits)
+    graded = plan.withColumns({f"_{rule.type}": rule.severity for rule in rules})
+    severities = [f"_{rule.type}" for rule in rules]
 
-    def count(name: str, conditions: list[Column]) -> Column:
-        return F.sum(sum(condition.cast("int") for condition in conditions)).alias(name.lower())
+    def count(columns: list[str], test: str) -> str:
+        return " + ".join(f"int({column} {test})" for column in columns)
 
-    return [
-        count("total_exceptions", [rule.severity.isNotNull() for rule in rules]),
-        *(count(name, [rule.severity.eqNullSafe(name) for rule in rules]) for name in SEVERITIES),
-        *(count(rule.type, [rule.severity.isNotNull()]) for rule in rules),
+    counts = [
+        count(severities, "IS NOT NULL"),
+        *(count(severities, f"<=> '{name}'") for name in SEVERITIES),
+        *(count([column], "IS NOT NULL") for column in severities),
     ]
+    return graded.withColumns(dict(zip(COUNTS, map(F.expr, counts)))).drop(*severities)
 
 
 def exception_summary(
@@ -195,9 +199,10 @@ def exception_summary(
 
     Those of ``dates`` whose plan is empty get a row of zeros.
     """
-    additive = plan.groupBy("business_date", "supplier_name").agg(
+    counted = with_exception_counts(plan, limits)
+    additive = counted.groupBy("business_date", "supplier_name").agg(
         F.count("*").alias("total_skus_analyzed"),
-        *exception_counts(limits),
+        *(F.sum(name).alias(name) for name in COUNTS),
         F.sum("total_demand").alias("total_demand"),
         F.sum("order_quantity").alias("total_order_quantity"),
     )

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,8 +35,9 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     For sides derived from a fact table, whose size Spark would learn only after it has shuffled
     the other side too. A larger side is left to an ordinary shuffle join.
     """
-    computed = cut_lineage(frame)
-    return F.broadcast(computed) if computed.count() <= max_rows else computed
+    size = Observation()
+    computed = cut_lineage(frame.observe(size, F.count("*").alias("rows")))
+    return F.broadcast(computed) if size.get["rows"] <= max_rows else computed
 
 
 def spread(scan: DataFrame) -> DataFrame:

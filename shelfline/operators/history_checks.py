@@ -24,7 +24,8 @@ def strict_order_checks(orders: DataFrame, products: DataFrame) -> DataFrame:
         total(F.array_size(bad_prices)).alias("bad_prices"),
     )
     faults = ["bad_timestamps", "bad_quantities", "bad_prices"]
-    return _with_verdict(counts, faults, order_lines(orders, "source_file"), products)
+    skus = orders.select("source_file", F.explode("items.sku").alias("sku"))
+    return _with_verdict(counts, faults, skus, products)
 
 
 def strict_stock_checks(stock: DataFrame, products: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.quantities import or_zero, total
 from shelfline.operators.demand import order_lines
-from shelfline.operators.exceptions import exception_counts
+from shelfline.operators.exceptions import with_exception_counts
 from shelfline.operators.frames import union_all
 from shelfline.operators.purchase_orders import has_supplier
 from shelfline.policy import DEFAULT_THRESHOLDS, Thresholds
@@ -53,16 +53,17 @@ def plan_metrics(plan: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> Da
     """Each planned day's lines and units, and the orders and exceptions that follow from them."""
     sent = has_supplier()
     return (
-        plan.groupBy("business_date")
+        with_exception_counts(plan, limits)
+        .groupBy("business_date")
         .agg(
             F.count("*").alias("plan_rows"),
             F.sum("order_quantity").alias("plan_units"),
             F.count_distinct(F.when(sent, F.col("supplier_id"))).alias("supplier_orders"),
             F.count_if(sent).alias("exported_lines"),
             total(F.when(sent, F.col("order_quantity"))).alias("exported_units"),
-            *exception_counts(limits),
+            F.sum("total_exceptions").alias("exceptions"),
+            *(F.sum(name).alias(name) for name in ("critical", "high", "medium")),
         )
-        .withColumnRenamed("total_exceptions", "exceptions")
     )
 
 
@@ -71,11 +72,11 @@ def health_bands(loaded_files: DataFrame, plan: DataFrame, sources: DataFrame) -
     files, expected = F.col("file_count"), F.col("expected_files")
     too_few = files * _CRITICAL_FILE_SHARE.denominator < expected * _CRITICAL_FILE_SHARE.numerator
     file_band = F.when(files >= expected, "HEALTHY").when(too_few, "CRITICAL").otherwise("WARNING")
-    exceptions, critical = or_zero("total_exceptions"), or_zero("critical")
+    exceptions, critical = or_zero("exceptions"), or_zero("critical")
     return (
         loaded_files.groupBy("business_date")
         .agg(F.count("*").alias("file_count"))
-        .join(plan.groupBy("business_date").agg(*exception_counts()), "business_date", "left")
+        .join(plan_metrics(plan), "business_date", "left")
         .withColumn("expected_files", sources.agg(F.count("*")).scalar())
         .select(
             "business_date",

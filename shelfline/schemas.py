@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-ORDER = (
-    "order_id string, pos_id string, timestamp string,"
-    " items array<struct<sku: string, quantity: bigint, price: double>>, source_file string"
-)
+_ORDER = "order_id string, pos_id string, timestamp string, items array<{}>, source_file string"
+ORDER = _ORDER.format("struct<sku: string, quantity: bigint, price: double>")
+# Spark doesn't prune the fields of an exploded struct, so work on quantities reads with this one.
+UNPRICED_ORDER = _ORDER.format("struct<sku: string, quantity: bigint>")
 STOCK_ROW = (
     "warehouse_id string, date string, sku string, quantity_on_hand bigint, source_file string"
 )

@@ -1,5 +1,6 @@
 """Everything that a job reads, behind one object."""
 
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -11,7 +12,16 @@ from shelfline.operators.business_dates import Dates, with_file_date
 from shelfline.operators.deliveries import regular_deliveries, with_feed_extension
 from shelfline.operators.frames import spread, union_all
 from shelfline.operators.master_data import MasterData
-from shelfline.schemas import FEEDS, MASTER_TABLES, ORDERS, STOCK, TABLES, Feed
+from shelfline.schemas import (
+    FEEDS,
+    MASTER_TABLES,
+    ORDERS,
+    STOCK,
+    STOCK_ROW,
+    TABLES,
+    UNPRICED_ORDER,
+    Feed,
+)
 from shelfline.sinks.lake import Lake
 from shelfline.sinks.tables import Table
 from shelfline.sources.database import Database
@@ -40,9 +50,10 @@ class Inputs:
         """The same inputs, as brought up to date by the tables of ``lake``."""
         return Inputs(self.spark, str(self.folder), lake)
 
-    def table(self, name: str) -> DataFrame:
-        """A table exactly as the folder has it."""
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+    def table(self, name: str, schema: str | None = None) -> DataFrame:
+        """A table as the folder has it, or as much of it as a narrower ``schema`` names."""
+        reader = self.spark.read.schema(schema or TABLES[name])
+        return reader.parquet(f"{self.folder}/{name}.parquet")
 
     def master(self) -> MasterData:
         if self.database:
@@ -60,21 +71,21 @@ class Inputs:
         return self._maintained("archived_files", self.lake and self.lake.archive_listing)
 
     def orders(self, dates: Dates = None) -> DataFrame:
-        """The loaded orders of dated files."""
-        return self._dated_history(ORDERS, dates)
+        """The loaded orders of dated files, without the prices of their items."""
+        return self._dated(ORDERS, UNPRICED_ORDER, dates)
 
     def stock(self, dates: Dates = None) -> DataFrame:
         """The loaded stock counts of dated files."""
-        return self._dated_history(STOCK, dates)
+        return self._dated(STOCK, STOCK_ROW, dates)
 
     def history(self, feed: Feed, dates: Dates = None) -> DataFrame:
-        """A feed's loaded rows with their ``business_date``, which is null for undated files."""
-        rows = self.table(feed.history_table)
-        if dates is None:
-            # A plain column, so that a reader with no use for the date doesn't pay for it.
-            return self._updated(feed, rows.withColumn("business_date", file_date("source_file")))
-        rows = with_file_date(rows.where(_may_name("source_file", dates)))
-        return self._updated(feed, rows.where(_is_among(dates)), dates)
+        """A feed's loaded rows in full. ``business_date`` is null for those of undated files."""
+        schema = TABLES[feed.history_table]
+        if dates is not None:
+            return self._dated(feed, schema, dates)
+        # A plain column, so that a reader with no use for the date doesn't pay for it.
+        rows = self.table(feed.history_table).withColumn("business_date", file_date("source_file"))
+        return self._updated(feed, schema, rows, dates)
 
     def loaded_names(self) -> DataFrame:
         """``feed`` and ``file_name`` of each file that has rows in the history."""
@@ -99,21 +110,20 @@ class Inputs:
         """The waiting files that have their feed's extension, dated or not, ready to be parsed."""
         return union_all(spread(with_feed_extension(self.inbox((feed,)))) for feed in feeds)
 
-    def _dated_history(self, feed: Feed, dates: Dates) -> DataFrame:
-        if dates is not None:
-            return self.history(feed, dates)
-        rows = self._updated(feed, with_file_date(self.table(feed.history_table)))
-        return rows.where(F.col("business_date").isNotNull())
+    def _dated(self, feed: Feed, schema: str, dates: Dates) -> DataFrame:
+        rows = self.table(feed.history_table, schema).where(_may_name("source_file", dates))
+        wanted = F.col("business_date").isNotNull() if dates is None else _is_among(dates)
+        return self._updated(feed, schema, with_file_date(rows), dates).where(wanted)
 
-    def _updated(self, feed: Feed, rows: DataFrame, dates: Dates = None) -> DataFrame:
+    def _updated(self, feed: Feed, schema: str, rows: DataFrame, dates: Dates) -> DataFrame:
         """The folder's ``rows``, except on dates that have been merged into the lake."""
         merged = self.lake.history(feed).partitions() if self.lake else []
         if not merged:
             return rows
-        from_lake = self.lake.history(feed).read(dates)
+        from_lake = replace(self.lake.history(feed), schema=f"{schema}, business_date date")
         if dates is not None and set(dates) <= set(merged):
-            return from_lake
-        return from_lake.unionByName(rows.where(~_is_among(merged)))
+            return from_lake.read(dates)
+        return from_lake.read(dates).unionByName(rows.where(~_is_among(merged)))
 
     def _inbox(self, feed: Feed, dates: Dates) -> DataFrame:
         if (self.folder / f"{feed.inbox_table}.parquet").exists():

@@ -13,7 +13,7 @@ from shelfline.operators.demand import daily_demand, order_lines
 from shelfline.operators.exceptions import demand_severity
 from shelfline.operators.frames import with_costly_column
 from shelfline.policy import DEFAULT_THRESHOLDS, Thresholds
-from shelfline.schemas import ORDERS
+from shelfline.schemas import ORDERS, UNPRICED_ORDER
 from shelfline.session import cached
 from shelfline.sinks.tables import without_keys
 from shelfline.streaming.runner import Streams
@@ -21,7 +21,7 @@ from shelfline.streaming.runner import Streams
 
 def flatten_orders(streams: Streams) -> DataFrame:
     """Append each arriving line, exactly once, to a table by date; return that table."""
-    orders = dated(streams.table(ORDERS.history_table))
+    orders = dated(_unpriced(streams))
     lines = order_lines(orders, "business_date", "source_file", "pos_id")
     return _append(streams, "order_lines", lines, "business_date")
 
@@ -57,7 +57,7 @@ def demand_alerts(streams: Streams, limits: Thresholds = DEFAULT_THRESHOLDS) ->
                 lambda old: without_keys(old, totals, ["business_date", "sku"]).unionByName(alerts),
             )
 
-    running = daily_demand(dated(streams.table(ORDERS.history_table))).drop("line_count")
+    running = daily_demand(dated(_unpriced(streams))).drop("line_count")
     streams.run("demand_alerts", running.writeStream.outputMode("update").foreachBatch(revise))
     return table.read()
 
@@ -73,9 +73,8 @@ def hourly_traffic(streams: Streams) -> DataFrame:
 
     # Cutting the text keeps the session's time zone out of it, which date_trunc would not.
     hour_start = F.concat(F.substring("timestamp", 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
-    orders = streams.table(ORDERS.history_table)
     running = (
-        with_costly_column(orders, "sold_at", strict_timestamp(F.col("timestamp")))
+        with_costly_column(_unpriced(streams), "sold_at", strict_timestamp(F.col("timestamp")))
         .where(sold_at.isNotNull())
         .groupBy("pos_id", hour_start.alias("hour_start"))
         .agg(F.count("*").alias("order_count"), F.sum(item_units(F.col("items"))).alias("units"))
@@ -84,6 +83,10 @@ def hourly_traffic(streams: Streams) -> DataFrame:
     return table.read().drop("sale_date")
 
 
+def _unpriced(streams: Streams) -> DataFrame:
+    return streams.table(ORDERS.history_table, UNPRICED_ORDER)
+
+
 def _append(streams: Streams, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
     """Run ``rows`` into Spark's file sink, whose own log hides the files of a failed batch."""
     path = f"{streams.lake.root}/tables/{name}"

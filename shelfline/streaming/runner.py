@@ -28,9 +28,9 @@ class Streams:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, schema: str | None = None) -> DataFrame:
         """The rows of an input table, as its Parquet files appear."""
-        reader = self.inputs.spark.readStream.schema(TABLES[name]).options(**self._pace())
+        reader = self.inputs.spark.readStream.schema(schema or TABLES[name]).options(**self._pace())
         # As a pattern, the path may name a single file as well as a folder.
         return reader.parquet(f"{self.inputs.folder}/{{{name}.parquet}}")
 
