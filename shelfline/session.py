@@ -20,7 +20,11 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # A run is some dozens of short queries, so their set-up time counts: don't record
+            # call sites, keep generated code, and compile it against the local class path.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             **(settings or {}),
         }
     )
