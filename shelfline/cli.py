@@ -83,7 +83,8 @@ class Call:
     def show_days(self, summaries: DataFrame) -> bool:
         """Show one row per date, and say whether every date succeeded."""
         self.show(summaries.orderBy("business_date"))
-        succeeded, days = summaries.agg(F.count_if(F.col("status") == "SUCCESS"), F.count("*")).first()
+        is_success = F.col("status") == "SUCCESS"
+        succeeded, days = summaries.agg(F.count_if(is_success), F.count("*")).first()
         print(f"{succeeded} of {days} days succeeded")
         return succeeded == days
 
@@ -94,13 +95,15 @@ def run_daily(call: Call) -> bool:
         problems = validation.readiness_problems(call.inputs, call.dates)
         print("\n".join(problems) or "Ready to run")
         return not problems
-    validate = not call.options.skip_validation
-    return call.show_days(daily.run_daily(call.inputs, call.lake, call.dates, validate, call.limits))
+    gated = not call.options.skip_validation
+    summaries = daily.run_daily(call.inputs, call.lake, call.dates, gated, call.limits)
+    return call.show_days(summaries)
 
 
 def run_nightly(call: Call) -> bool:
     """The daily job for a scheduler: all stages or one, with quality errors only warning."""
-    run, stage = nightly.NightlyRun(call.inputs, call.lake, call.dates, call.limits), call.options.stage
+    run = nightly.NightlyRun(call.inputs, call.lake, call.dates, call.limits)
+    stage = call.options.stage
     records = getattr(run, stage or "run")()
     if stage in (None, "summary"):
         return call.show_days(records)
@@ -261,8 +264,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     limits = argparse.ArgumentParser(add_help=False)
     for field in fields(Thresholds):
-        flag = f"--{field.name.replace('_', '-')}"
-        limits.add_argument(flag, type=field.type, default=field.default, help="default: %(default)s")
+        flag, default = f"--{field.name.replace('_', '-')}", field.default
+        limits.add_argument(flag, type=field.type, default=default, help=f"default: {default}")
 
     parser = argparse.ArgumentParser(prog="shelfline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

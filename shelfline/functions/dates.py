@@ -31,6 +31,15 @@ def delivery_date(name: Column | str, extension: str) -> Column:
     return F.substring(F.regexp_substr(name, pattern), 2, 10).try_cast("date")
 
 
+def date_anywhere(name: Column | str) -> Column:
+    """The last real date anywhere in a name, written ``yyyy-MM-dd`` or ``yyyyMMdd``."""
+    found = F.regexp_extract_all(name, F.lit(rf"(?<![0-9])({_DATE}|[0-9]{{8}})(?![0-9])"))
+    dates = F.transform(
+        found, lambda text: strict_date(F.regexp_replace(text, "^(....)(..)(..)$", "$1-$2-$3"))
+    )
+    return F.try_element_at(F.array_compact(dates), F.lit(-1))
+
+
 def compact_date(day: Column) -> Column:
     """A date as ``yyyyMMdd``, the form used inside ids."""
     return F.replace(day.cast("string"), F.lit("-"))

@@ -115,14 +115,15 @@ def _chain_pattern(demand: DataFrame) -> DataFrame:
     """Up to seven rows: how busy each weekday is over all SKUs, with 1 for an average day."""
     # Decimal sums don't depend on the order of the rows, which keeps the forecasts repeatable.
     root = F.sqrt(F.greatest("total_demand", F.lit(0))).cast("decimal(18,6)")
-    busyness = F.col("busyness") + 1
+    busyness = F.col("busyness")
+    # One is added so that no factor is 0, even for a weekday with nothing but returns.
     return (
         demand.groupBy("business_date")
-        .agg(F.sum(root).alias("busyness"))
+        .agg((F.sum(root) + 1).alias("busyness"))
         .groupBy(_weekday().alias("weekday"))
-        .agg(F.avg("busyness").alias("busyness"))
-        .agg(F.collect_list(F.struct("weekday", "busyness")).alias("all"), F.avg(busyness).alias("mean"))
-        .select("mean", F.inline("all"))
+        .agg(F.avg(busyness).alias("busyness"))
+        .agg(F.avg(busyness).alias("mean"), F.collect_list(F.struct("*")).alias("week"))
+        .select("mean", F.inline("week"))
         .select("weekday", (busyness.cast("double") / F.col("mean")).alias("chain_factor"))
     )
 

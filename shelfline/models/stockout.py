@@ -25,9 +25,9 @@ _LOOKBACK_DAYS = 28
 
 
 def stockout_examples(balance: DataFrame) -> DataFrame:
-    """Each day on which a SKU of a ``daily_balance`` is in stock, with ``FEATURES`` and ``ran_out``.
+    """The rows of a ``daily_balance`` that have stock, with ``FEATURES`` and the label ``ran_out``.
 
-    Features look only at that day and earlier ones. ``ran_out`` is null if the next day has no count.
+    Features look only at that day and earlier ones. The label is null if the next day has no count.
     """
     by_day = Window.partitionBy("sku").orderBy(F.unix_date("business_date"))
     lately = by_day.rangeBetween(1 - _LOOKBACK_DAYS, 0)
@@ -73,10 +73,10 @@ class StockoutModel:
         ran_out, lasted = examples.agg(F.count_if(label), F.count_if(~label)).first()
         if not ran_out or not lasted:
             return cls(math.log((ran_out + 1) / (lasted + 1)), {})
-        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        # Reweighted least squares needs a handful of passes over the data where L-BFGS needs dozens.
+        vectors = VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(examples)
+        # Reweighted least squares needs a few passes over the data where L-BFGS needs dozens.
         regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4)
-        fitted = regression.fit(assembler.transform(examples.withColumn("label", label.cast("int"))))
+        fitted = regression.fit(vectors.withColumn("label", label.cast("int")))
         # Tasks finish in any order, which disturbs the last digits; these are dropped.
         weights = (round(float(weight), 6) for weight in fitted.coefficients)
         return cls(round(fitted.intercept, 6), dict(zip(FEATURES, weights)))
@@ -100,7 +100,8 @@ def score_quality(scored: DataFrame, steps: int = 10_000) -> DataFrame:
         F.sum("probability").alias("expected"),
     )
     outranked = F.sum(negatives).over(Window.orderBy("level")) - negatives / 2
-    examples, pairs = F.sum(positives + negatives), F.sum(positives) * F.sum(negatives).cast("double")
+    examples = F.sum(positives + negatives)
+    pairs = F.sum(positives) * F.sum(negatives).cast("double")
     return levels.withColumn("outranked", outranked).agg(
         or_zero(examples).alias("examples"),
         F.try_divide(F.sum(positives * F.col("outranked")), pairs).alias("area_under_roc"),

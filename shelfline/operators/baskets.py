@@ -24,7 +24,8 @@ def co_purchases(orders: DataFrame, min_baskets: int = 10, short_size: int = 32)
         .where(size > 0)
         .select(F.monotonically_increasing_id().alias("basket"), "skus")
     )
-    members = baskets.select("basket", (size > short_size).alias("long"), F.explode("skus").alias("sku"))
+    is_long = size > short_size
+    members = baskets.select("basket", is_long.alias("long"), F.explode("skus").alias("sku"))
     singles = broadcast_if_small(
         members.groupBy("sku")
         .agg(F.count("*").alias("baskets"), F.count_if("long").alias("long_baskets"))
@@ -32,17 +33,17 @@ def co_purchases(orders: DataFrame, min_baskets: int = 10, short_size: int = 32)
     )
     in_long = cut_lineage(members.where("long").join(singles, "sku"))
     strips = _strips(in_long.where(long_baskets >= min_baskets), short_size)
-    counted = _count_pairs(baskets.where(size <= short_size).select("skus").union(strips), short_size)
+    counted = _count_pairs(baskets.where(~is_long).select("skus").union(strips), short_size)
     for side in "ab":
         names = (f"sku_{side}", f"{side}_baskets", f"{side}_long")
         counted = counted.join(singles.toDF(*names), names[0])
 
-    together = F.col("pair_baskets")
+    together, all_baskets = F.col("pair_baskets"), baskets.agg(F.count("*")).scalar()
     by_chance = F.col("a_baskets").cast("double") * F.col("b_baskets")
     return (
         _add_long_baskets(counted, in_long, min_baskets)
         .where(together >= min_baskets)
-        .withColumn("lift", together.cast("double") * baskets.agg(F.count("*")).scalar() / by_chance)
+        .withColumn("lift", together.cast("double") * all_baskets / by_chance)
         .select("sku_a", "sku_b", together, "a_baskets", "b_baskets", "lift")
     )
 
@@ -75,13 +76,14 @@ def _add_long_baskets(counted: DataFrame, in_long: DataFrame, min_baskets: int)
     """Complete the count of the pairs that were not paired inside their long baskets."""
     fewer, a_is_rarer = F.least("a_long", "b_long"), F.col("a_long") <= F.col("b_long")
     at_most = F.col("counted") + F.when(fewer < min_baskets, fewer).otherwise(0)
-    rare_members = in_long.where(F.col("long_baskets") < min_baskets)
+    of_rarer = in_long.where(F.col("long_baskets") < min_baskets).withColumnRenamed("sku", "rarer")
+    of_other = in_long.withColumnRenamed("sku", "other")
     return (
         counted.where(at_most >= min_baskets)
         .withColumn("rarer", F.when(a_is_rarer, F.col("sku_a")).otherwise(F.col("sku_b")))
         .withColumn("other", F.when(a_is_rarer, F.col("sku_b")).otherwise(F.col("sku_a")))
-        .join(rare_members.select(F.col("sku").alias("rarer"), "basket"), "rarer", "left")
-        .join(in_long.select(F.col("sku").alias("other"), "basket", "long"), ["other", "basket"], "left")
+        .join(of_rarer.select("rarer", "basket"), "rarer", "left")
+        .join(of_other.select("other", "basket", "long"), ["other", "basket"], "left")
         .groupBy("sku_a", "sku_b", "a_baskets", "b_baskets", "counted")
         .agg((F.col("counted") + F.count("long")).alias("pair_baskets"))
     )

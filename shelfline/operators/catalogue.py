@@ -7,6 +7,9 @@ from shelfline.functions.quantities import total
 from shelfline.operators.master_data import MasterData
 from shelfline.operators.ranking import number_rows, top_rows
 
+# Several lanes to a task even out the luck of hashing.
+_LANES_PER_TASK = 4
+
 
 def catalogue_size(master: MasterData, preview: int = 5) -> DataFrame:
     """One row: the size of each master table and its ``preview`` smallest ids."""
@@ -34,12 +37,12 @@ def catalogue_size(master: MasterData, preview: int = 5) -> DataFrame:
 def category_counts(products: DataFrame) -> DataFrame:
     """Products per category, largest first, then a grand total that even an empty table has."""
     counts = products.groupBy("category").agg(F.count("*").alias("product_count"))
-    grand_total = counts.agg(
+    ranked = number_rows(counts, [], _largest_first())
+    grand_total = ranked.agg(
         total("product_count").alias("product_count"), (F.count("*") + 1).alias("position")
     )
     return (
-        number_rows(counts, [], _largest_first())
-        .withColumn("is_total", F.lit(False))
+        ranked.withColumn("is_total", F.lit(False))
         .unionByName(grand_total.withColumn("is_total", F.lit(True)), allowMissingColumns=True)
         .select("category", "is_total", "product_count", "position")
     )
@@ -109,12 +112,13 @@ def sourcing_grid(master: MasterData) -> DataFrame:
     equi-join whose work is spread evenly, whether or not Spark finds the list small enough to
     broadcast.
     """
-    lanes = master.products.sparkSession.sparkContext.defaultParallelism * 4
+    tasks = master.products.sparkSession.sparkContext.defaultParallelism
+    lanes = tasks * _LANES_PER_TASK
     lane = F.pmod(F.hash("product_id"), lanes)
     every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
     return (
         master.products.withColumn("lane", lane)
-        .repartition(lanes // 4, "lane")
+        .repartition(tasks, "lane")
         .join(master.suppliers.withColumn("lane", every_lane), "lane")
         .select(
             "product_id",

@@ -3,18 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import delivery_date
+from shelfline.functions.dates import date_anywhere, delivery_date
 from shelfline.functions.quantities import total
 from shelfline.operators.business_dates import dated, with_file_date
 from shelfline.operators.frames import union_all
 from shelfline.schemas import FEEDS
+from shelfline.session import cut_lineage
 
 
-def with_feed_extension(files: DataFrame) -> DataFrame:
-    """The files whose name ends in their feed's extension; ``.tmp`` uploads and the like go."""
+def has_feed_extension() -> Column:
+    """Whether a file's name ends in its feed's extension, in lower case."""
     name, feed_name = F.col("file_name"), F.col("feed")
     cases = (F.when(feed_name == feed.name, name.endswith(feed.extension)) for feed in FEEDS)
-    return files.where(F.coalesce(*cases))
+    return F.coalesce(*cases)
+
+
+def with_feed_extension(files: DataFrame) -> DataFrame:
+    """The files that get checked; ``.tmp`` uploads and the like don't."""
+    return files.where(has_feed_extension())
 
 
 def is_regular_delivery() -> Column:
@@ -58,10 +64,26 @@ def pending_files(listed: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def misnamed_files(listed: DataFrame) -> DataFrame:
+    """Files of a ``manifest`` that no run will load, why not, and the day they may be meant for."""
+    reason = (
+        F.when(~has_feed_extension(), "WRONG_EXTENSION")
+        .when(F.col("business_date").isNull(), "NO_DATE")
+        .otherwise("IRREGULAR_NAME")
+    )
+    return listed.where(~is_regular_delivery()).select(
+        "feed",
+        "file_name",
+        reason.alias("reason"),
+        date_anywhere("file_name").alias("likely_date"),
+        "size_bytes",
+    )
+
+
 def missing_files(sources: DataFrame, names: DataFrame) -> DataFrame:
     """Each source and calendar day without a file, between the first and last day of any file."""
     prefix = F.substring_index("file_name", "_", 2).alias("file_prefix")
-    delivered = (
+    delivered = cut_lineage(
         dated(with_feed_extension(names), "file_name")
         .groupBy("feed", prefix)
         .agg(F.collect_set("business_date").alias("days"))
@@ -97,7 +119,7 @@ def reconcile_archive(loaded_names: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def archive_listing(archive: DataFrame, processed: DataFrame) -> DataFrame:
-    """The archive's listing once ``processed`` files are in it, and the ``action`` on each entry."""
+    """The archive's listing once ``processed`` files are in it, with each entry's ``action``."""
     key = ["feed", "file_name"]
     entry = F.struct("size_bytes", "archived_at")
     action = (

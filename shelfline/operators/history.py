@@ -10,7 +10,7 @@ from shelfline.schemas import ORDERS, Feed
 
 
 def replace_files(history: DataFrame, files: DataFrame) -> DataFrame:
-    """``history`` with the ``records`` of each file in place of the rows that came from its name."""
+    """``history`` with the ``records`` of each file in place of the rows of its namesake."""
     new = files.withColumnRenamed("file_name", "source_file")
     kept = history.join(broadcast_if_small(new.select("source_file")), "source_file", "left_anti")
     return kept.unionByName(new.select("source_file", "business_date", F.inline("records")))

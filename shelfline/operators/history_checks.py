@@ -11,7 +11,7 @@ from shelfline.operators.frames import broadcast_if_small, with_costly_column
 
 
 def strict_order_checks(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Per source file: malformed timestamps, quantities and prices not above 0, and unknown SKUs."""
+    """Per source file: bad timestamps, quantities and prices not above 0, and unknown SKUs."""
     items = F.col("items")
     bad_quantities = F.filter(items["quantity"], lambda q: q.isNull() | (q <= 0))
     # Spark sorts NaN above infinity, so the last comparison catches both.
@@ -84,33 +84,32 @@ def unknown_sku_demand(orders: DataFrame, products: DataFrame) -> DataFrame:
 def repeated_orders(orders: DataFrame) -> DataFrame:
     """Order ids loaded more than once, and the units by which true copies inflate demand.
 
-    The ids are counted alone first, so only the few repeated orders are compared item by item.
+    The repeated ids are found first, from two narrow columns. If they are few, Spark moves the
+    semi-join below the aggregates and compares only their orders. If not, it stays above them,
+    where an id on a third of all rows has become a single row.
     """
-    repeated_ids = (
-        orders.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.count("*").alias("copies"))
+    identified = orders.where(F.col("order_id").isNotNull())
+    repeated = broadcast_if_small(
+        identified.groupBy("order_id")
+        .agg(F.count("*").alias("copies"), F.count_distinct("source_file").alias("file_count"))
         .where(F.col("copies") > 1)
     )
-    suspects = orders.join(broadcast_if_small(repeated_ids), "order_id", "left_semi")
-    files = suspects.groupBy("order_id").agg(F.count_distinct("source_file").alias("file_count"))
-    versions = (
-        suspects.groupBy("order_id", "pos_id", "timestamp", "items")
+    return (
+        identified.groupBy("order_id", "pos_id", "timestamp", "items")
         .agg(F.count("*").alias("alike"))
         .groupBy("order_id")
         .agg(
-            F.sum("alike").alias("copies"),
             F.count("*").alias("versions"),
             F.sum((F.col("alike") - 1) * item_units(F.col("items"))).alias("surplus_units"),
         )
-    )
-    return versions.join(files, "order_id").select(
-        "order_id", "copies", "file_count", "versions", "surplus_units"
+        .join(repeated, "order_id", "left_semi")
+        .join(repeated, "order_id")
+        .select(*repeated.columns, "versions", "surplus_units")
     )
 
 
 def demand_dating_gap(orders: DataFrame) -> DataFrame:
-    """Where demand dated by file, as the plan sees it, differs from demand dated by time of sale."""
+    """Where demand dated by file, as the plan sees it, differs from demand dated by sale."""
     filed, sold = F.col("business_date"), F.col("sale_date")
     day, quantity = F.col("calendar_date"), F.col("quantity")
     # An order filed on its day of sale counts for both in one row; a late one needs two.

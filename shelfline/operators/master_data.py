@@ -27,7 +27,7 @@ class MasterData:
     suppliers: DataFrame
 
     def terms(self) -> DataFrame:
-        """Every product with each of its rules and that rule's supplier; nulls where it has none."""
+        """Every product with each of its rules and their suppliers; nulls where it has none."""
         known_suppliers = self.suppliers.withColumn("supplier_known", F.lit(True))
         sourced_rules = self.rules.join(known_suppliers, "supplier_id", "left")
         return self.products.join(sourced_rules, "product_id", "left").withColumnsRenamed(
@@ -94,7 +94,7 @@ def check_changes(changes: DataFrame, master: MasterData) -> DataFrame:
 
 
 def apply_changes(rules: DataFrame, valid_changes: DataFrame) -> DataFrame:
-    """Upsert the latest change of each product and supplier pair, and say what happened to each rule."""
+    """Upsert the latest change of each product and supplier pair, with each rule's ``action``."""
     change = F.struct(
         "submitted_at",
         "change_id",

@@ -24,7 +24,7 @@ ITEM_KEYS = ("sku", "quantity", "price")
 
 
 def inspect(files: DataFrame) -> DataFrame:
-    """Add ``readable``, ``record_count``, ``findings``, ``records`` and ``quantities`` to each file.
+    """Add ``readable``, ``record_count``, ``findings``, ``records`` and ``quantities``.
 
     Readable is the lower bar: the file has the structure needed to count demand, though single
     values may be null. Spark computes only the columns that the caller goes on to use.
@@ -74,7 +74,7 @@ def lines(loaded: DataFrame) -> DataFrame:
 
 
 def _objects(value: Column, path: str, keys: tuple[str, ...]) -> Column:
-    """The JSON array at ``path`` as structs of untyped values; null for what is no array or object."""
+    """The JSON array at ``path`` as structs of variants; what has another shape is null."""
     fields = ", ".join(f"{key}: variant" for key in keys)
     return F.try_variant_get(value, path, f"array<struct<{fields}>>")
 
@@ -101,7 +101,9 @@ def _typed_order(order: Column) -> Column:
 
 
 def _missing_keys(value: Column, keys: tuple[str, ...], *place: Column) -> list[Column]:
-    return [F.when(value[key].isNull(), finding("missing_field", *place, field=key)) for key in keys]
+    return [
+        F.when(value[key].isNull(), finding("missing_field", *place, field=key)) for key in keys
+    ]
 
 
 def _order_findings(order: Column, index: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import compact_date, lead_days
 from shelfline.functions.quantities import total
 from shelfline.functions.text import null_if_empty, sentence, serial_number
+from shelfline.operators.frames import broadcast_if_small
 from shelfline.operators.ranking import number_rows, page_number
 from shelfline.policy import (
     APPROVAL_VALUE,
@@ -44,8 +45,8 @@ def order_priority(units: Column) -> Column:
     )
 
 
-def order_headers(plan: DataFrame) -> DataFrame:
-    """One row per supplier and day, with its id, dates, priority and totals.
+def order_id() -> Column:
+    """The id of each order, in a frame that has one row per order.
 
     An id shows only the last three characters of the supplier's id, so the orders of a day that
     share them are told apart by a serial number.
@@ -53,6 +54,11 @@ def order_headers(plan: DataFrame) -> DataFrame:
     ending = F.coalesce(null_if_empty(F.right("supplier_id", F.lit(3))), F.lit("UNK"))
     serial = F.row_number().over(Window.partitionBy("order_date", ending).orderBy("supplier_id"))
     day = compact_date(F.col("order_date"))
+    return sentence("ORD-", day, "-", ending, "-", serial_number(serial)).alias("order_id")
+
+
+def order_headers(plan: DataFrame) -> DataFrame:
+    """One row per supplier and day, with its id, dates, priority and totals."""
     return (
         _orderable(plan)
         .groupBy(*ORDER_KEY, "supplier_name")
@@ -63,7 +69,7 @@ def order_headers(plan: DataFrame) -> DataFrame:
         )
         .select(
             *ORDER_KEY,
-            sentence("ORD-", day, "-", ending, "-", serial_number(serial)).alias("order_id"),
+            order_id(),
             "supplier_name",
             F.date_add("order_date", DEFAULT_LEAD_DAYS).alias("requested_delivery_date"),
             F.lit("PENDING").alias("status"),
@@ -95,10 +101,11 @@ def numbered_lines(plan: DataFrame) -> DataFrame:
 
 def flat_orders(plan: DataFrame) -> DataFrame:
     """The numbered lines with their order's id, for systems that can't take nested documents."""
-    ids = order_headers(plan).select(*ORDER_KEY, "order_id")
+    lines = numbered_lines(plan)
+    ids = lines.select(*ORDER_KEY).distinct().select(*ORDER_KEY, order_id())
     line_number, *details = ITEM_FIELDS
-    lines = numbered_lines(plan).join(ids, ORDER_KEY)
-    return lines.select(*ORDER_KEY, line_number, "order_id", *details)
+    identified = lines.join(broadcast_if_small(ids), ORDER_KEY)
+    return identified.select(*ORDER_KEY, line_number, "order_id", *details)
 
 
 def order_pages(plan: DataFrame, page_size: int, only: Column | None = None) -> DataFrame:

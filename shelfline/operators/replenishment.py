@@ -166,7 +166,7 @@ def net_of_open_orders(plan: DataFrame) -> DataFrame:
 
 
 def unsold_below_safety(orders: DataFrame, stock: DataFrame, master: MasterData) -> DataFrame:
-    """Rules whose product is under its safety stock on a day when it didn't sell, so isn't planned."""
+    """Rules whose product is under its safety stock on a day when it didn't sell."""
     shortfall = F.col("safety_stock_level") - F.col("available_stock")
     rule_days = (
         master.rules.join(master.products.where(F.col("case_size") > 0), "product_id")

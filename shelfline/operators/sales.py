@@ -159,7 +159,7 @@ def safety_stock_review(orders: DataFrame, master: MasterData, z: float = 1.65)
 def abc_classes(
     orders: DataFrame, products: DataFrame, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
-    """Rank products by the value of their demand; class A makes up the first ``a_percent`` of it."""
+    """Rank products by the value of their demand; class A is the first ``a_percent`` of it."""
     sold = (
         order_lines(orders)
         .groupBy(F.col("sku").alias("product_id"))

@@ -17,7 +17,7 @@ COLUMNS = ("warehouse_id", "date", "sku", "quantity_on_hand")
 
 
 def inspect(files: DataFrame) -> DataFrame:
-    """Add ``readable``, ``record_count``, ``findings``, ``records`` and ``quantities`` to each file.
+    """Add ``readable``, ``record_count``, ``findings``, ``records`` and ``quantities``.
 
     Any file with content is readable; a column that its header lacks is null. Such a file fails
     the checks as a whole, and its records are neither checked nor counted in ``record_count``.

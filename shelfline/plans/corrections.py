@@ -11,7 +11,7 @@ from shelfline.operators.history import replace_files
 from shelfline.operators.replenishment import plan_changes, plan_history
 from shelfline.plans.loading import load_files
 from shelfline.plans.outputs import write_outputs
-from shelfline.plans.planning import plan_loaded
+from shelfline.plans.planning import draft_from_rows, save_plan
 from shelfline.plans.zones import FILE_KEY, archive_files
 from shelfline.schemas import FEEDS, ORDERS, STOCK
 from shelfline.session import cut_lineage, run_together
@@ -40,7 +40,7 @@ def reprocess_corrections(inputs: Inputs, lake: Lake) -> DataFrame:
     new = {feed: replace_files(old[feed], corrections[feed]) for feed in FEEDS}
 
     def plan_again() -> DataFrame:
-        plan = plan_loaded(new[ORDERS], new[STOCK], master, lake, dates)
+        plan = save_plan(lake, draft_from_rows(new[ORDERS], new[STOCK], master, dates))
         write_outputs(lake, plan)
         return plan.rows
 

@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.quantities import or_zero
-from shelfline.operators.business_dates import Dates, collect_dates, date_range
-from shelfline.operators.deliveries import regular_deliveries
-from shelfline.operators.frames import local_frame
-from shelfline.operators.master_data import MasterData
+from shelfline.operators.business_dates import Dates, date_frame, date_range
+from shelfline.operators.frames import local_frame, union_all
 from shelfline.operators.metrics import plan_metrics
 from shelfline.plans.intake import Day, Intake
 from shelfline.plans.outputs import export_orders, report_exceptions, withdraw_outputs
-from shelfline.plans.planning import SavedPlan, save_plan
+from shelfline.plans.planning import Plan, save_plan
 from shelfline.policy import DEFAULT_THRESHOLDS, Thresholds
 from shelfline.session import cut_lineage, run_together
 from shelfline.sinks.lake import Lake
@@ -56,8 +54,6 @@ def run_daily(
     critical exceptions and an empty plan never fail a date.
     """
     run = _Run(inputs, lake, dates, validate, limits)
-    if validate:
-        lake.findings.replace(run.intake.findings(), run.intake.dates)
     withdraw_outputs(lake, set(run.intake.dates) - set(run.ready))
     return run.finish()
 
@@ -69,13 +65,13 @@ def replay(
 
     By default these are all calendar days from the inbox's first through its last.
     """
-    if dates is None:
-        found = collect_dates(regular_deliveries(inputs.inbox()))
-        dates = date_range(found[0], found[-1]) if found else []
     run = _Run(inputs, lake, dates, False, limits)
-    summaries = run.finish()
-    log.info("Replayed %d of %d days", len(run.ready), len(run.intake.dates))
-    return summaries
+    summaries, days = run.finish(), run.intake.dates
+    if dates is None and days:
+        days = date_range(days[0], days[-1])
+    log.info("Replayed %d of %d days", len(run.ready), len(days))
+    silent = date_frame(lake.spark, sorted(set(days) - set(run.intake.dates)))
+    return union_all([summaries, silent.withColumn("status", F.lit("MISSING_INPUT"))])
 
 
 class _Run:
@@ -85,8 +81,7 @@ class _Run:
         self, inputs: Inputs, lake: Lake, dates: Dates, validate: bool, limits: Thresholds
     ):
         self.started = time.time()
-        self.lake, self.limits = lake, limits
-        self.master: MasterData = inputs.master()
+        self.inputs, self.lake, self.limits = inputs, lake, limits
         self.intake = Intake(inputs.deliveries(dates=dates), dates, validate)
         self.ready = [day.business_date for day in self.intake.days if day.status == "SUCCESS"]
         self.stages = dict.fromkeys(_STAGES, "SKIPPED")
@@ -106,9 +101,18 @@ class _Run:
             lake.run_summaries.replace(self._summary(rows))
         return lake.run_summaries.read(self.intake.dates)
 
-    def _plan(self) -> SavedPlan:
-        rows = cut_lineage(self.intake.plan(self.master, self.ready))
-        return save_plan(self.lake, SavedPlan(rows, self.ready))
+    def _plan(self) -> Plan:
+        """Compute the plan while the findings are written, and save it once they are."""
+        _, rows = run_together(
+            self.lake.spark,
+            self._write_findings,
+            lambda: cut_lineage(self.intake.plan(self.inputs.master(), self.ready)),
+        )
+        return save_plan(self.lake, Plan(rows, self.ready))
+
+    def _write_findings(self) -> None:
+        if self.intake.validated:
+            self.lake.findings.replace(self.intake.findings(), self.intake.dates)
 
     def _stage(self, name: str, work: Callable, *arguments: object):
         self.stages[name] = "FAILED"

@@ -14,7 +14,7 @@ from shelfline.operators.frames import local_frame, union_all
 from shelfline.operators.metrics import plan_metrics
 from shelfline.plans import outputs
 from shelfline.plans.intake import Intake
-from shelfline.plans.planning import SavedPlan, load_plan, plan_intake
+from shelfline.plans.planning import Plan, draft_from_intake, load_plan, save_plan
 from shelfline.policy import DEFAULT_THRESHOLDS, Thresholds
 from shelfline.schemas import ORDERS, STOCK
 from shelfline.session import attempt_together, run_together
@@ -33,7 +33,7 @@ _RECORDS = {
     "export": "supplier_orders bigint",
     "exceptions": "exceptions bigint, critical bigint",
 }
-_SUMMARY = "{sources}, {quality}, status string, {demand}, {export}, {exceptions}".format(**_RECORDS)
+_SUMMARY = "{sources}, {quality}, status string, {demand}, {export}, {exceptions}"
 
 STAGES = (*_RECORDS, "summary")
 
@@ -56,7 +56,7 @@ class NightlyRun:
         self.dates = collect_dates(self._names) if dates is None else sorted(set(dates))
         self.records = {
             stage: lake.json_table(f"logs/nightly/{stage}", f"business_date date, {columns}")
-            for stage, columns in {**_RECORDS, "summary": _SUMMARY}.items()
+            for stage, columns in {**_RECORDS, "summary": _SUMMARY.format(**_RECORDS)}.items()
         }
 
     def run(self) -> DataFrame:
@@ -85,7 +85,9 @@ class NightlyRun:
         errors = findings.where(F.col("level") == "ERROR").orderBy(*FINDING_ORDER)
         for error in errors.take(_LOGGED_ERRORS):
             log.warning("Quality error: %s", error.message)
-        verdicts = ({"business_date": d.business_date, "quality_passed": not d.errors} for d in days)
+        verdicts = (
+            {"business_date": day.business_date, "quality_passed": not day.errors} for day in days
+        )
         table = self.records["quality"]
         table.replace(local_frame(self.lake.spark, verdicts, table.schema))
         return table.read(self.dates)
@@ -94,7 +96,7 @@ class NightlyRun:
         """Plan the dates that load and save their plans. The later stages are then due again."""
         for stage in ("demand", "export", "exceptions"):
             self.records[stage].withdraw(self.dates)
-        plan = plan_intake(self._intake, self.inputs.master(), self.lake)
+        plan = save_plan(self.lake, draft_from_intake(self._intake, self.inputs.master()))
         outputs.withdraw_outputs(self.lake, plan.failures)
         counted = self._intake.quantities(STOCK, plan.dates).select(
             "business_date", F.lit(True).alias("counted")
@@ -143,7 +145,7 @@ class NightlyRun:
     def _intake(self) -> Intake:
         return Intake(self.inputs.deliveries(dates=self.dates), self.dates, validate=True)
 
-    def _saved_plan(self) -> SavedPlan:
+    def _saved_plan(self) -> Plan:
         return load_plan(self.lake, list(set(self.dates) & set(self.lake.plans.partitions())))
 
     def _record(self, stage: str, counts: DataFrame, done: Dates) -> DataFrame:

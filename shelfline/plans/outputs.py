@@ -13,7 +13,7 @@ from shelfline.operators.digest import digest_text
 from shelfline.operators.exceptions import exception_summary, ranked_exceptions
 from shelfline.operators.metrics import plan_metrics
 from shelfline.operators.purchase_orders import has_supplier, order_pages
-from shelfline.plans.planning import SavedPlan, load_plan, plan_from_history
+from shelfline.plans.planning import Plan, load_plan, plan_from_history
 from shelfline.policy import DEFAULT_THRESHOLDS, Thresholds
 from shelfline.session import cut_lineage, run_together
 from shelfline.sinks import documents
@@ -44,7 +44,7 @@ class Report:
         return not self.summary.where("has_critical").isEmpty()
 
 
-def export_orders(lake: Lake, plan: SavedPlan, page_size: int = PAGE_SIZE) -> Export:
+def export_orders(lake: Lake, plan: Plan, page_size: int = PAGE_SIZE) -> Export:
     """Replace the purchase orders of the plan's dates."""
 
     def write() -> DataFrame:
@@ -59,7 +59,7 @@ def export_orders(lake: Lake, plan: SavedPlan, page_size: int = PAGE_SIZE) -> Ex
 
 
 def export_one_supplier(
-    lake: Lake, plan: SavedPlan, suppliers: DataFrame, name: str, page_size: int = PAGE_SIZE
+    lake: Lake, plan: Plan, suppliers: DataFrame, name: str, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Replace only the orders of the suppliers called ``name``, with the ids of the full export."""
     is_named = F.col("supplier_name") == name
@@ -70,7 +70,7 @@ def export_one_supplier(
 
 
 def report_exceptions(
-    lake: Lake, plan: SavedPlan, limits: Thresholds = DEFAULT_THRESHOLDS, page_size: int = PAGE_SIZE
+    lake: Lake, plan: Plan, limits: Thresholds = DEFAULT_THRESHOLDS, page_size: int = PAGE_SIZE
 ) -> Report:
     """Replace the JSON exception report and the text digest of the plan's dates."""
     ranked, summary = run_together(
@@ -86,7 +86,7 @@ def report_exceptions(
     return Report(ranked, summary)
 
 
-def write_outputs(lake: Lake, plan: SavedPlan, limits: Thresholds = DEFAULT_THRESHOLDS) -> None:
+def write_outputs(lake: Lake, plan: Plan, limits: Thresholds = DEFAULT_THRESHOLDS) -> None:
     """Bring orders and reports in line with a plan; its failed dates lose theirs."""
     withdraw_outputs(lake, plan.failures)
     run_together(

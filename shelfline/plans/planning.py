@@ -5,10 +5,12 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfline.operators.business_dates import Dates, collect_dates, common_dates
+from shelfline.operators.demand import history_balance
 from shelfline.operators.master_data import MasterData
-from shelfline.operators.replenishment import plan_history
+from shelfline.operators.replenishment import plan_reorders
 from shelfline.plans.intake import Intake
 from shelfline.session import cut_lineage, run_together
 from shelfline.sinks.documents import write_plan
@@ -23,7 +25,7 @@ class MissingPlanError(FileNotFoundError):
 
 
 @dataclass(frozen=True)
-class SavedPlan:
+class Plan:
     """The plan ``rows`` of ``dates``, some of which may have none, and the dates that failed."""
 
     rows: DataFrame
@@ -31,38 +33,44 @@ class SavedPlan:
     failures: dict[dt.date, str] = field(default_factory=dict)
 
 
-def plan_from_history(inputs: Inputs, lake: Lake, dates: Dates = None) -> SavedPlan:
+def plan_from_history(inputs: Inputs, lake: Lake, dates: Dates = None) -> Plan:
     """Plan and save the given dates of the loaded history; by default all that both feeds have."""
-    return plan_loaded(inputs.orders(dates), inputs.stock(dates), inputs.master(), lake, dates)
+    return save_plan(lake, draft_from_history(inputs, dates))
 
 
-def plan_loaded(
-    orders: DataFrame, stock: DataFrame, master: MasterData, lake: Lake, dates: Dates = None
-) -> SavedPlan:
-    """Plan and save dated rows. Those of ``dates`` that lack rows of either feed fail."""
+def plan_from_files(inputs: Inputs, lake: Lake, dates: Dates = None) -> Plan:
+    """Plan and save the given dates straight from their raw files; by default all that have any."""
+    intake = Intake(inputs.deliveries(dates=dates), dates)
+    return save_plan(lake, draft_from_intake(intake, inputs.master()))
+
+
+def draft_from_history(inputs: Inputs, dates: Dates = None) -> Plan:
+    """Compute the plan of the loaded history without saving it."""
+    return draft_from_rows(inputs.orders(dates), inputs.stock(dates), inputs.master(), dates)
+
+
+def draft_from_rows(
+    orders: DataFrame, stock: DataFrame, master: MasterData, dates: Dates = None
+) -> Plan:
+    """Compute the plan of dated rows. Those of ``dates`` that lack rows of either feed fail."""
     rows, planned = run_together(
-        lake.spark,
-        lambda: cut_lineage(plan_history(orders, stock, master)),
+        orders.sparkSession,
+        lambda: cut_lineage(plan_reorders(history_balance(orders, stock), master)),
         lambda: collect_dates(common_dates(orders, stock)),
     )
     failures = {day: "orders or stock are not loaded" for day in dates or () if day not in planned}
-    return save_plan(lake, SavedPlan(rows, planned, failures))
-
-
-def plan_from_files(inputs: Inputs, lake: Lake, dates: Dates = None) -> SavedPlan:
-    """Plan and save the given dates straight from their raw files; by default all that have any."""
-    return plan_intake(Intake(inputs.deliveries(dates=dates), dates), inputs.master(), lake)
+    return Plan(rows.where(F.col("business_date").isin(planned)), planned, failures)
 
 
-def plan_intake(intake: Intake, master: MasterData, lake: Lake) -> SavedPlan:
-    """Plan and save the dates of ``intake`` that have files of both feeds, all of them readable."""
+def draft_from_intake(intake: Intake, master: MasterData) -> Plan:
+    """Compute the plan of the dates that have files of both feeds, all of them readable."""
     loaded = [day.business_date for day in intake.days if day.loadable]
     failures = {day.business_date: day.load_failure for day in intake.days if not day.loadable}
-    return save_plan(lake, SavedPlan(cut_lineage(intake.plan(master, loaded)), loaded, failures))
+    return Plan(cut_lineage(intake.plan(master, loaded)), loaded, failures)
 
 
-def save_plan(lake: Lake, plan: SavedPlan) -> SavedPlan:
-    """Replace the plan of each date. A failed date is left without one, not with an outdated one."""
+def save_plan(lake: Lake, plan: Plan) -> Plan:
+    """Replace the plan of each date. A failed date is left with none, rather than an old one."""
     write_plan(lake, plan.rows, plan.dates)
     lake.plans.withdraw(plan.failures)
     for day, reason in plan.failures.items():
@@ -70,10 +78,10 @@ def save_plan(lake: Lake, plan: SavedPlan) -> SavedPlan:
     return plan
 
 
-def load_plan(lake: Lake, dates: Dates = None) -> SavedPlan:
+def load_plan(lake: Lake, dates: Dates = None) -> Plan:
     """Read the saved plans of the given dates, all of which must exist; by default every one."""
     saved = lake.plans.partitions()
     wanted = saved if dates is None else sorted(set(dates))
     if missing := [str(day) for day in wanted if day not in saved]:
         raise MissingPlanError(f"No saved plan for {', '.join(missing)} in {lake.plans.location}")
-    return SavedPlan(cut_lineage(lake.plans.read(wanted)), wanted)
+    return Plan(cut_lineage(lake.plans.read(wanted)), wanted)

@@ -11,7 +11,7 @@ from shelfline.functions.quantities import total
 from shelfline.operators.business_dates import Dates
 from shelfline.operators.frames import union_all
 from shelfline.plans.outputs import withdraw_outputs, write_outputs
-from shelfline.plans.planning import SavedPlan, plan_from_history
+from shelfline.plans.planning import Plan, plan_from_history
 from shelfline.session import run_together
 from shelfline.sinks.lake import Lake
 from shelfline.sinks.named_files import write_named_files
@@ -21,7 +21,7 @@ from shelfline.sources.inputs import Inputs
 log = logging.getLogger(__name__)
 
 
-def compute_outputs(inputs: Inputs, work: Lake, dates: Dates = None) -> SavedPlan:
+def compute_outputs(inputs: Inputs, work: Lake, dates: Dates = None) -> Plan:
     """Make the plans, orders and reports of the loaded history's ``dates`` in the working lake.
 
     Earlier outputs are set aside first. If this fails midway, its dates count as unfinished
@@ -46,14 +46,13 @@ def publish(work: Lake, target: Lake, dates: Dates = None) -> list[dt.date]:
 
 def verify_published(lake: Lake, dates: Dates = None) -> DataFrame:
     """Count the records and units of each dataset by reading it back, for dates with plan rows."""
-    plans, orders, reports = run_together(
-        lake.spark,
-        *(partial(table.read, dates) for table in (lake.plans, lake.orders, lake.exception_reports)),
-    )
+    tables = (lake.plans, lake.orders, lake.exception_reports)
+    plans, pages, reports = run_together(lake.spark, *(partial(t.read, dates) for t in tables))
+    orders = pages.where(F.col("metadata.page") == 1)
     figures = union_all(
         [
             plans.select("business_date", "order_quantity"),
-            orders.where(F.col("metadata.page") == 1).select("business_date", "summary.total_units"),
+            orders.select("business_date", "summary.total_units"),
             reports.select("business_date", F.array_size("exceptions").alias("listed")),
         ]
     )

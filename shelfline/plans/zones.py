@@ -39,7 +39,7 @@ def land_files(inputs: Inputs, lake: Lake) -> DataFrame:
         lambda: lake.skipped_files.log(inbox.where(~is_dated)),
     )
     if count := skipped.count():
-        log.warning("%d files have no date in their name; see %s", count, lake.skipped_files.location)
+        log.warning("%d undated files were skipped; see %s", count, lake.skipped_files.location)
     landed = manifest(lake.raw.read(dates)).join(files, FILE_KEY, "left_semi")
     return union_all([landed, skipped]).select(
         *FILE_KEY,

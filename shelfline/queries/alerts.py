@@ -8,7 +8,7 @@ from shelfline.operators.digest import digest_text, numbered_digest
 from shelfline.operators.metrics import health_bands
 from shelfline.operators.replenishment import PLAN_KEY
 from shelfline.plans.outputs import report_exceptions
-from shelfline.plans.planning import plan_from_history
+from shelfline.plans.planning import draft_from_history
 from shelfline.queries.planning import history_plan
 from shelfline.session import cut_lineage, run_together
 from shelfline.sinks.documents import PAGE_SIZE, write_digests
@@ -18,8 +18,7 @@ from shelfline.sources.inputs import Inputs
 
 def exception_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write each day's exception report, and return the exceptions, most severe first."""
-    lake = Lake.scratch(spark)
-    report = report_exceptions(lake, plan_from_history(Inputs(spark, folder), lake))
+    report = report_exceptions(Lake.scratch(spark), draft_from_history(Inputs(spark, folder)))
     shown = ["severity", "product_name", "category", "metric_value", "threshold", "recommendation"]
     return report.exceptions.select(*PLAN_KEY, "type", "position", *shown)
 

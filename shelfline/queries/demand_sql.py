@@ -53,7 +53,8 @@ SELECT business_date, sku, total_demand, 100 * (total_demand - 2000) / 2000 AS p
        CASE WHEN normal_demand > 0 THEN 100 * (total_demand - normal_demand) / normal_demand END
            AS variance_percent
 FROM (
-    SELECT *, (SELECT count(*) FROM dates WHERE business_date < spike.business_date) AS history_days,
+    SELECT *,
+           (SELECT count(*) FROM dates WHERE business_date < spike.business_date) AS history_days,
            (SELECT coalesce(sum(total_demand), 0) FROM demand
             WHERE sku = spike.sku AND business_date < spike.business_date) AS sold_earlier
     FROM demand spike WHERE total_demand > 2000

@@ -33,6 +33,11 @@ def pending_files(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.pending_files(waiting, inputs.archive())
 
 
+def misnamed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Inbox files that are never loaded because of their name, with the day they seem meant for."""
+    return deliveries.misnamed_files(deliveries.manifest(Inputs(spark, folder).inbox()))
+
+
 def missing_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each store or warehouse that delivered no file for a day."""
     inputs = Inputs(spark, folder)

@@ -1,6 +1,6 @@
 """The bookkeeping of files in DuckDB SQL."""
 
-from shelfline.queries.common_sql import date_in_name
+from shelfline.queries.common_sql import DATE_PATTERN, date_in_name
 from shelfline.queries.raw_files_sql import INBOX
 from shelfline.queries.runs_sql import INBOX_DAYS
 
@@ -23,7 +23,7 @@ FROM {INBOX}
 
 ARCHIVE_LISTING = f"""{INBOX_DAYS}, processed AS (
     SELECT feed, file_name, size_bytes FROM files
-    WHERE regular AND business_date IN (SELECT business_date FROM days WHERE complete AND errors = 0)
+    SEMI JOIN (FROM days WHERE complete AND errors = 0) USING (business_date) WHERE regular
 )
 SELECT feed, file_name, {date_in_name("file_name")} AS business_date,
        coalesce(processed.size_bytes, listed.size_bytes) AS size_bytes,
@@ -39,6 +39,18 @@ FROM {INBOX} waiting LEFT JOIN archived_files listed USING (feed, file_name)
 WHERE regular AND waiting.size_bytes IS DISTINCT FROM listed.size_bytes
 """
 
+MISNAMED_FILES = f"""
+SELECT feed, file_name,
+       CASE WHEN NOT checked THEN 'WRONG_EXTENSION' WHEN business_date IS NULL THEN 'NO_DATE'
+            ELSE 'IRREGULAR_NAME' END AS reason,
+       [day FOR day IN [try_strptime(replace(text, '-', ''), '%Y%m%d')::DATE FOR text IN texts]
+        IF day IS NOT NULL][-1] AS likely_date,
+       size_bytes
+FROM (SELECT *, regexp_extract_all(regexp_replace(file_name, '[^0-9-]', ' ', 'g'),
+                                   '\\b({DATE_PATTERN}|[0-9]{{8}})\\b') AS texts
+      FROM {INBOX} WHERE NOT regular)
+"""
+
 MISSING_DAILY_FILES = f"""
 WITH delivered AS (
     SELECT feed, array_to_string(string_split(file_name, '_')[1:2], '_') AS file_prefix,

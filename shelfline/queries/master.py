@@ -46,7 +46,9 @@ def category_policy(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.category_policy(Inputs(spark, folder).master())
 
 
-def category_ordering_terms(spark: SparkSession, folder: str, category: str = "Pantry") -> DataFrame:
+def category_ordering_terms(
+    spark: SparkSession, folder: str, category: str = "Pantry"
+) -> DataFrame:
     """Minimum order, case size and lead time of each product in one category."""
     return catalogue.ordering_terms(Inputs(spark, folder).master(), category)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.operators import purchase_orders
 from shelfline.operators.purchase_orders import ORDER_KEY, TOTALS
 from shelfline.plans.outputs import export_one_supplier, export_orders
-from shelfline.plans.planning import plan_from_history
+from shelfline.plans.planning import draft_from_history
 from shelfline.queries.planning import history_plan
 from shelfline.sinks.lake import Lake
 from shelfline.sources.inputs import Inputs
@@ -14,8 +14,7 @@ from shelfline.sources.inputs import Inputs
 
 def export_supplier_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Write one purchase order per supplier and day, and return them with their lines nested."""
-    lake = Lake.scratch(spark)
-    export = export_orders(lake, plan_from_history(Inputs(spark, folder), lake))
+    export = export_orders(Lake.scratch(spark), draft_from_history(Inputs(spark, folder)))
     return purchase_orders.whole_orders(export.pages)
 
 
@@ -24,11 +23,16 @@ def single_supplier_orders(
 ) -> DataFrame:
     """Write the purchase orders of one supplier, and return their headers."""
     inputs, lake = Inputs(spark, folder), Lake.scratch(spark)
-    plan = plan_from_history(inputs, lake)
+    plan = draft_from_history(inputs)
     pages = export_one_supplier(lake, plan, inputs.master().suppliers, supplier_name)
     return pages.where(F.col("page") == 1).select(*ORDER_KEY, "order_id", "priority", *TOTALS)
 
 
+def purchase_order_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The register of all purchase orders: ids, dates, priorities and totals, without the lines."""
+    return purchase_orders.order_headers(history_plan(spark, folder))
+
+
 def purchase_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All purchase order lines as a flat table, numbered within each order."""
     return purchase_orders.flat_orders(history_plan(spark, folder))

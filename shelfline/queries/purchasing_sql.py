@@ -48,6 +48,8 @@ SELECT order_date, supplier_id, order_id, priority, total_line_items, total_unit
 FROM headers WHERE supplier_name = 'Zelquorin Trading'
 """
 
+PURCHASE_ORDER_HEADERS = f"SELECT * EXCLUDE (items) FROM ({SUPPLIER_ORDERS})"
+
 PURCHASE_ORDER_LINES = f"""{_ORDERS}
 SELECT order_date, supplier_id, line_number, order_id, sku, product_name, category,
        quantity_ordered, cases, case_size, net_demand, available_stock, total_demand

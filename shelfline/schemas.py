@@ -10,6 +10,9 @@ STOCK_ROW = (
     "warehouse_id string, date string, sku string, quantity_on_hand bigint, source_file string"
 )
 INBOX_FILE = "file_name string, modified_at timestamp_ntz, content string"
+STORED_FILE = (
+    "feed string, file_name string, business_date date, modified_at timestamp_ntz, content string"
+)
 RULE = "rule_id bigint, product_id string, supplier_id string, moq int, safety_stock_level int"
 RULE_CHANGE = (
     "change_id bigint, submitted_at timestamp_ntz, product_id string, supplier_id string,"

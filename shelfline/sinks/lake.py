@@ -69,9 +69,8 @@ class Lake:
         self.spark = spark
         self.root = Location.of(spark, root)
 
-        stored_file = f"{_FILE}, modified_at timestamp_ntz, content string"
-        self.raw = self.table("raw", stored_file, subfolders=("feed",))
-        self.processed = self.table("processed", stored_file, subfolders=("feed",))
+        self.raw = self.table("raw", schemas.STORED_FILE, subfolders=("feed",))
+        self.processed = self.table("processed", schemas.STORED_FILE, subfolders=("feed",))
 
         self.plans = self.table(
             "output/replenishment",

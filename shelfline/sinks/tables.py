@@ -122,7 +122,7 @@ class Table:
             self.supersede(self.folder_name(partition))
 
     def supersede(self, name: str) -> None:
-        """File the partition or file called ``name``, if there is one, with its earlier versions."""
+        """Move the partition or file called ``name``, if there is one, to its earlier versions."""
         if (self.location / name).exists():
             stamp = dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%f")
             (self.location / name).move_to(self._versions(name) / stamp)

@@ -18,28 +18,40 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def read_folder(spark: SparkSession, folder: Location, dates: Dates = None) -> DataFrame:
     """The files in ``folder`` and its subfolders; with ``dates``, only those that name one.
 
-    A missing folder has no files. Spark lists zero-length files but gives no row for them, so they
-    are added from the listing, without a ``modified_at``.
+    A missing folder has no files.
     """
     if not folder.exists():
         return local_frame(spark, [], INBOX_FILE)
+    scan = _scan(spark, folder, dates)
+    return _as_inbox(scan).unionByName(_unscanned(scan))
+
+
+def stream_folder(spark: SparkSession, folder: Location, options: dict) -> DataFrame:
+    """The files that appear in ``folder``, as a stream; see also ``empty_files``."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    return _as_inbox(reader.options(recursiveFileLookup=True, **options).load(str(folder)))
+
+
+def empty_files(spark: SparkSession, folder: Location) -> DataFrame:
+    """The zero-length files in ``folder``."""
+    return _unscanned(_scan(spark, folder))
+
+
+def _scan(spark: SparkSession, folder: Location, dates: Dates = None) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if dates is not None:
         reader = reader.option("pathGlobFilter", "*{" + ",".join(map(str, dates)) + "}*")
-    scan = reader.load(str(folder))
+    return reader.load(str(folder))
+
 
+def _unscanned(scan: DataFrame) -> DataFrame:
+    """Spark lists zero-length files but gives no row for them. They get no ``modified_at``."""
     names = Counter(unquote(posixpath.basename(path)) for path in scan.inputFiles())
     if repeated := sorted(name for name, count in names.items() if count > 1):
-        raise ValueError(f"{folder} holds several files called {', '.join(repeated)}")
-    listed = local_frame(spark, ({"file_name": name, "content": ""} for name in names), INBOX_FILE)
-    filled = _as_inbox(scan)
-    return filled.unionByName(listed.join(filled, "file_name", "left_anti"))
-
-
-def stream_folder(spark: SparkSession, folder: Location, options: dict) -> DataFrame:
-    """The files that appear in ``folder``, as a stream. It never delivers zero-length ones."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _as_inbox(reader.options(recursiveFileLookup=True, **options).load(str(folder)))
+        raise ValueError(f"Several files are called {', '.join(repeated)}")
+    rows = ({"file_name": name, "content": ""} for name in names)
+    listed = local_frame(scan.sparkSession, rows, INBOX_FILE)
+    return listed.join(_as_inbox(scan), "file_name", "left_anti")
 
 
 def _as_inbox(scan: DataFrame) -> DataFrame:

@@ -110,6 +110,11 @@ class Inputs:
         """The waiting files that have their feed's extension, dated or not, ready to be parsed."""
         return union_all(spread(with_feed_extension(self.inbox((feed,)))) for feed in feeds)
 
+    def loose_folder(self, feed: Feed) -> Location | None:
+        """Where a feed's files lie if they don't come as a table."""
+        has_table = (self.folder / f"{feed.inbox_table}.parquet").exists()
+        return None if has_table else self.folder / f"raw/{feed.name}"
+
     def _dated(self, feed: Feed, schema: str, dates: Dates) -> DataFrame:
         rows = self.table(feed.history_table, schema).where(_may_name("source_file", dates))
         wanted = F.col("business_date").isNotNull() if dates is None else _is_among(dates)
@@ -126,9 +131,9 @@ class Inputs:
         return from_lake.read(dates).unionByName(rows.where(~_is_among(merged)))
 
     def _inbox(self, feed: Feed, dates: Dates) -> DataFrame:
-        if (self.folder / f"{feed.inbox_table}.parquet").exists():
-            return self.table(feed.inbox_table).where(_may_name("file_name", dates))
-        return read_folder(self.spark, self.folder / f"raw/{feed.name}", dates)
+        if folder := self.loose_folder(feed):
+            return read_folder(self.spark, folder, dates)
+        return self.table(feed.inbox_table).where(_may_name("file_name", dates))
 
     def _maintained(self, name: str, versions: Table | None) -> DataFrame:
         """The lake's latest version of a table, or else the folder's."""

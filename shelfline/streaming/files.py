@@ -16,7 +16,7 @@ from shelfline.operators.file_quality import (
 from shelfline.operators.frames import spread
 from shelfline.plans.intake import Intake
 from shelfline.plans.outputs import write_outputs
-from shelfline.plans.planning import plan_intake
+from shelfline.plans.planning import draft_from_intake, save_plan
 from shelfline.plans.zones import FILE_KEY
 from shelfline.session import cached, cut_lineage, run_together
 from shelfline.streaming.runner import Streams
@@ -27,8 +27,8 @@ def validate_arrivals(streams: Streams) -> DataFrame:
     lake = streams.lake
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        inspected = inspect_files(spread(batch)).select(*FILE_KEY, "business_date", "findings")
-        files = cut_lineage(inspected)
+        inspected = inspect_files(spread(with_feed_extension(batch)))
+        files = cut_lineage(inspected.select(*FILE_KEY, "business_date", "findings"))
         dates = collect_dates(files)
         run_together(
             lake.spark,
@@ -37,8 +37,7 @@ def validate_arrivals(streams: Streams) -> DataFrame:
         )
         lake.quality_verdicts.replace(daily_verdicts(lake.checked_files.read(dates)))
 
-    arriving = with_feed_extension(streams.inbox())
-    streams.run("file_validation", arriving.writeStream.foreachBatch(check))
+    streams.run_on_inbox("file_validation", check)
     return lake.quality_verdicts.read()
 
 
@@ -50,15 +49,14 @@ def incremental_plan(streams: Streams) -> DataFrame:
     lake = streams.lake
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as files:
+        with cached(regular_deliveries(batch)) as files:
             dates = collect_dates(files)
             if not dates:
                 return
             lake.raw.upsert(files, FILE_KEY, dates)
             intake = Intake(regular_deliveries(lake.raw.read(dates)), dates)
-            write_outputs(lake, plan_intake(intake, streams.inputs.master(), lake))
+            write_outputs(lake, save_plan(lake, draft_from_intake(intake, streams.inputs.master())))
             lake.planned_files.log(manifest(files), batch_id)
 
-    arriving = regular_deliveries(streams.inbox())
-    streams.run("incremental_plan", arriving.writeStream.foreachBatch(revise))
+    streams.run_on_inbox("incremental_plan", revise)
     return lake.plans.read()

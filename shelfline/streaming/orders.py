@@ -3,6 +3,7 @@
 Stores send late and send again, sometimes by weeks, so none of these has a watermark.
 """
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +33,8 @@ def unique_orders(streams: Streams) -> DataFrame:
     Orders without an id cannot be told from one another, and all pass.
     """
     orders, has_id = streams.table(ORDERS.history_table), F.col("order_id").isNotNull()
-    first_seen = (
-        orders.where(has_id)
-        .withColumn("fingerprint", _fingerprint())
-        .dropDuplicates(["fingerprint"])
-        .drop("fingerprint")
-    )
+    marked = orders.where(has_id).withColumn("fingerprint", _fingerprint())
+    first_seen = _thin_out_copies(marked).dropDuplicates(["fingerprint"]).drop("fingerprint")
     return _append(streams, "unique_orders", first_seen.unionByName(orders.where(~has_id)))
 
 
@@ -95,6 +92,21 @@ def _append(streams: Streams, name: str, rows: DataFrame, *partition_by: str) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def _thin_out_copies(marked: DataFrame) -> DataFrame:
+    """Keep one row per fingerprint in each Arrow batch of each task.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, so a store stuck resending one
+    order would otherwise send every copy to the same task.
+    """
+
+    def first_copies(batches):
+        for batch in batches:
+            fingerprints = batch["fingerprint"]
+            yield batch.take(pc.index_in(pc.unique(fingerprints), fingerprints))
+
+    return marked.mapInArrow(first_copies, marked.schema)
+
+
 def _fingerprint() -> Column:
     """32 bytes that stand for an order's whole content, so that the state holds no items."""
     # Adding 0.0 turns a price of -0.0 into the 0.0 that it equals.

@@ -1,18 +1,27 @@
 """What all streams share: their sources, their checkpoints and their pace."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfline.operators.frames import union_all
-from shelfline.schemas import FEEDS, TABLES
+from shelfline.schemas import FEEDS, STORED_FILE, TABLES, Feed
 from shelfline.sinks.lake import Lake
-from shelfline.sources.folders import stream_folder
+from shelfline.sources.folders import empty_files, stream_folder
 from shelfline.sources.inputs import Inputs, as_feed
+from shelfline.storage import Location
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late here, so state only grows. RocksDB keeps it off the heap, and with a
+# change log a batch uploads only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -34,31 +43,54 @@ class Streams:
         # As a pattern, the path may name a single file as well as a folder.
         return reader.parquet(f"{self.inputs.folder}/{{{name}.parquet}}")
 
-    def inbox(self) -> DataFrame:
-        """The files of both feeds as they arrive, with the columns of ``Inputs.inbox``."""
-        spark, folder = self.inputs.spark, self.inputs.folder
-        streams = []
-        for feed in FEEDS:
-            if (folder / f"{feed.inbox_table}.parquet").exists():
-                files = self.table(feed.inbox_table)
-            else:
-                files = stream_folder(spark, folder / f"raw/{feed.name}", self._pace())
-            streams.append(as_feed(files, feed))
-        return union_all(streams)
-
     def run(self, name: str, writer: DataStreamWriter) -> None:
         """Start ``writer`` from where the stream called ``name`` left off, and wait for its end."""
-        settings = self.inputs.spark.conf
-        # No row is ever too late here, so state only grows; RocksDB keeps it off the heap.
-        if settings.get(_STATE_STORE, None) is None:
-            settings.set(_STATE_STORE, _ROCKSDB)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.lake.root}/checkpoints/{name}"
-        query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        with _defaults(self.inputs.spark, _STATE_SETTINGS):
+            query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def run_on_inbox(self, name: str, handle: Callable[[DataFrame, int], None]) -> None:
+        """Give ``handle`` each numbered batch of new files, shaped like ``Inputs.inbox``."""
+        inputs = self.inputs
+        loose = {feed: folder for feed in FEEDS if (folder := inputs.loose_folder(feed))}
+
+        def arrivals(feed: Feed) -> DataFrame:
+            if feed in loose:
+                return as_feed(stream_folder(inputs.spark, loose[feed], self._pace()), feed)
+            return as_feed(self.table(feed.inbox_table), feed)
+
+        def handle_all(batch: DataFrame, batch_id: int) -> None:
+            if loose:
+                batch = batch.unionByName(self._new_empty_files(name, loose, batch_id))
+            handle(batch, batch_id)
+
+        self.run(name, union_all(map(arrivals, FEEDS)).writeStream.foreachBatch(handle_all))
+
+    def _new_empty_files(self, name: str, loose: dict[Feed, Location], batch_id: int) -> DataFrame:
+        """A zero-length file starts a batch but gives it no row, so these are tracked by name."""
+        spark = self.inputs.spark
+        seen = self.lake.batch_log(f"checkpoints/{name}-empty-files", STORED_FILE)
+        empty = union_all(as_feed(empty_files(spark, loose[feed]), feed) for feed in loose)
+        new = empty.join(seen.read(range(batch_id)), ["feed", "file_name"], "left_anti")
+        return seen.log(new, batch_id)
+
     def _pace(self) -> dict:
         return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open; a stream copies them when it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -1,4 +1,4 @@
-"""Small tables in which nearly every value is a special case. All of it is made up for the tests."""
+"""Small tables in which nearly every value is a special case. All are made up for the tests."""
 
 import datetime as dt
 import json
@@ -98,7 +98,8 @@ def _inbox(shop: Shop, chance: random.Random) -> None:
                 {"price": pick([0, 1.25, 1e2]), "sku": sku, "quantity": pick(quantities), "x": {}}
                 for sku in chance.choices([*SKUS, None, 5, "ZZ"], k=pick([0, 2, 5]))
             ]
-            return {"items": lines, "order_id": pick([None, 1, "o"]), "pos_id": "P", "timestamp": ""}
+            order_id = pick([None, 1, "o"])
+            return {"items": lines, "order_id": order_id, "pos_id": "P", "timestamp": ""}
 
         orders = [order() for _ in range(4)]
         return json.dumps(orders, indent=pick([None, 2]), ensure_ascii=pick([True, False]))
@@ -126,6 +127,8 @@ def _inbox(shop: Shop, chance: random.Random) -> None:
         "pos_6_2026-03-15.old.json": "[",
         "2026-03-15.json": "null",
         "pos_7_2026-03-15.JSON": "",
+        "pos_8_20260315_2026-04-31.json": "[]",
+        "pos_9_202603150.json": "[]",
     }
     stock |= {
         "wh_2_2026-03-03.csv": STOCK_HEADER,

@@ -6,8 +6,10 @@ import json
 
 import pytest
 
+from shelfline.operators.frames import local_frame
 from shelfline.plans.outputs import export_one_supplier, export_orders, report_exceptions
 from shelfline.plans.planning import MissingPlanError, load_plan, plan_from_history
+from shelfline.sinks import named_files
 from tests.awkward import TEXTS
 from tests.shop import MON, TUE, WED, rows_of
 
@@ -21,7 +23,8 @@ def documents(shop, folder: str) -> list[dict]:
 
 
 def test_any_text_survives_the_plan_csv(shop):
-    texts = [*TEXTS, "", '"', '""', "\r", "\n", "\r\n", "\t", "\\N", '\\"', "sku", "\0", "y" * 30_000]
+    texts = [*TEXTS, "", '"', '""', "\r", "\n", "\r\n", "\t", "\\N", '\\"', "\0", "y" * 30_000]
+    texts.append("sku")
     for text in texts:
         shop.supplier(text, text)
         shop.product(text, supplier=text, name=text, category=text)
@@ -104,6 +107,17 @@ def test_order_document(shop):
     }
 
 
+@pytest.mark.parametrize("through_arrow", [True, False])
+def test_named_files_hold_exactly_their_content(shop, monkeypatch, through_arrow):
+    if not through_arrow:
+        monkeypatch.setattr(named_files, "_arrow_uri", lambda folder: "unknown://bucket/lake")
+    contents = {"a=1/one é.json": '{"é": "\\n"}\n', "a=1/two.csv": "x\r\n\ny\n", "b/c/d": "\n"}
+    rows = ({"path": path, "content": content} for path, content in contents.items())
+    files = local_frame(shop.spark, rows, "path string, content string")
+    named_files.write_named_files(files, shop.lake.root / "named")
+    assert shop.files("named") == {path: content.encode() for path, content in contents.items()}
+
+
 def test_long_documents_continue_on_further_pages(shop):
     shop.supplier()
     for sku in "EDCBA":

@@ -65,7 +65,8 @@ def test_percentiles_stand_at_their_rank(spark, folder):
 def test_basket_pairs_are_exact_wherever_long_baskets_begin(shop, short_size):
     chance = random.Random(4)
     skus, weights = [f"S{n:02d}" for n in range(40)], [1 / n for n in range(1, 41)]
-    baskets = [chance.choices(skus, weights, k=chance.choice([3] * 30 + [9, 60])) for _ in range(300)]
+    sizes = [3] * 30 + [9, 60]
+    baskets = [chance.choices(skus, weights, k=chance.choice(sizes)) for _ in range(300)]
     orders = ((None, None, None, [(sku, 1, 1.0) for sku in basket], "any") for basket in baskets)
     shop.add("pos_orders", *orders)
     pairs = Counter(pair for b in baskets for pair in itertools.combinations(sorted(set(b)), 2))

@@ -39,7 +39,8 @@ def test_a_daily_rerun_touches_only_its_date_and_a_failed_date_keeps_no_outputs(
 
     shop.receive(f"pos_2_{TUE}.json", order_json(A=0))
     second = daily.run_daily(shop.inputs, shop.lake, [TUE, WED])
-    assert rows_of(second, "status", "errors", "plan_units", "stages.validation", "stages.export") == [
+    stages = ("stages.validation", "stages.export")
+    assert rows_of(second, "status", "errors", "plan_units", *stages) == [
         ("INVALID", 1, None, "FAILED", "SKIPPED"),
         ("MISSING_INPUT", 0, None, "SUCCESS", "SKIPPED"),
     ]

@@ -73,7 +73,8 @@ def expected_findings(content: str) -> set[tuple]:
 
 def expected_records(content: str) -> list | None:
     """The typed orders, or None for an unreadable file."""
-    harmless = {"empty_items", "invalid_quantity", "invalid_price", "order_id", "timestamp", "price"}
+    optional_keys = {"order_id", "timestamp", "price"}
+    harmless = {"empty_items", "invalid_quantity", "invalid_price", *optional_keys}
     if any((field or rule) not in harmless for *_, rule, field in expected_findings(content)):
         return None
 

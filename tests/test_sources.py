@@ -7,9 +7,12 @@ import pytest
 from shelfline.queries import master, raw_files
 from shelfline.schemas import MASTER_TABLES
 from shelfline.session import scratch_folder, shared_folder
+from shelfline.sinks.lake import Lake
 from shelfline.sources import views
 from shelfline.sources.database import SETTING_PREFIX
 from shelfline.sources.inputs import Inputs
+from shelfline.streaming.files import validate_arrivals
+from shelfline.streaming.runner import Streams
 from tests.shop import MON, TUE, order_json, rows_of, stock_csv
 
 
@@ -39,6 +42,18 @@ def test_a_zero_length_loose_file_is_a_finding(spark, loose):
     assert rows_of(findings, "file_name", "rule") == [(f"pos é+%42_{TUE}.json", "empty_file")]
 
 
+def test_a_stream_of_loose_files_sees_each_zero_length_one_once(spark, loose):
+    streams = Streams(Inputs(spark, str(loose)), Lake.scratch(spark))
+    validate_arrivals(streams)
+    (loose / f"raw/stock/wh_2_{MON}.csv").touch()
+    assert rows_of(validate_arrivals(streams), "feed", "business_date", "files_checked") == [
+        ("orders", MON, 1),
+        ("orders", TUE, 2),
+        ("stock", MON, 2),
+    ]
+    assert rows_of(streams.lake.arrival_findings.read(), "feed") == [("orders",), ("stock",)]
+
+
 def test_only_the_files_of_the_requested_dates_are_opened(spark, loose):
     opened = Inputs(spark, str(loose)).inbox(dates=[MON]).inputFiles()
     assert len(opened) == 2 and all(str(MON) in path for path in opened)
