@@ -7,6 +7,7 @@ plan, and the daily counts are plain conditional sums that never list the except
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,8 @@ def demand_severity(demand: Column, limits: Thresholds = DEFAULT_THRESHOLDS) ->
     return F.when(demand > limits.high_demand, critical)
 
 
-def standard_rules(limits: Thresholds = DEFAULT_THRESHOLDS) -> list[Rule]:
+@cache
+def standard_rules(limits: Thresholds = DEFAULT_THRESHOLDS) -> tuple[Rule, ...]:
     """The five rules of the daily report."""
     demand, stock = F.col("total_demand"), F.col("available_stock")
     quantity = F.col("order_quantity")
@@ -70,7 +72,7 @@ def standard_rules(limits: Thresholds = DEFAULT_THRESHOLDS) -> list[Rule]:
     cover_limit = by_cover(
         f"critical < {limits.critical_stock_ratio:.0%}", f"low < {limits.low_stock_ratio:.0%}"
     )
-    return [
+    return (
         Rule(
             "HIGH_DEMAND",
             severity=demand_severity(demand, limits),
@@ -117,7 +119,7 @@ def standard_rules(limits: Thresholds = DEFAULT_THRESHOLDS) -> list[Rule]:
             recommendation="Hold more of this product, or have it delivered more often",
             figures=("net_demand", "available_stock"),
         ),
-    ]
+    )
 
 
 def value_based_rules(

@@ -34,7 +34,7 @@ _INSPECTORS = {ORDERS: order_files.inspect, STOCK: stock_files.inspect}
 
 
 def inspect_feed(files: DataFrame, feed: Feed) -> DataFrame:
-    """Parse the files of one feed; see ``order_files.inspect`` and ``stock_files.inspect``."""
+    """Parse the files of one feed; see ``FileFormat`` for the columns that this adds."""
     return _INSPECTORS[feed](files.where(F.col("feed") == feed.name))
 
 

@@ -3,6 +3,8 @@
 A file stays one row until its verdict is known, so judging it whole needs no shuffle.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from shelfline.functions.json_values import (
     parse_document,
 )
 from shelfline.functions.quantities import or_zero
-from shelfline.operators.frames import with_costly_column
+from shelfline.operators.file_format import FileFormat
 
 # The keys that every order and every item must have.
 ORDER_KEYS = ("order_id", "pos_id", "timestamp", "items")
@@ -24,36 +26,10 @@ ITEM_KEYS = ("sku", "quantity", "price")
 
 
 def inspect(files: DataFrame) -> DataFrame:
-    """Add ``readable``, ``record_count``, ``findings``, ``records`` and ``quantities``.
-
-    Readable is the lower bar: the file has the structure needed to count demand, though single
-    values may be null. Spark computes only the columns that the caller goes on to use.
-    """
+    """Parse each file's ``content``; see ``FileFormat`` for the columns that this adds."""
     # A repeated key is valid JSON, and the last one wins. By default Spark rejects the document.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-    content, document, orders = F.col("content"), F.col("document"), F.col("orders")
-    is_json = is_whole_document(document, content)
-    unpacked = F.transform(
-        _objects(document, "$[0]", ORDER_KEYS),
-        lambda order: order.withField("lines", _objects(order["items"], "$", ITEM_KEYS)),
-    )
-    parsed = with_costly_column(files, "document", parse_document(content))
-    parsed = with_costly_column(parsed, "orders", F.when(is_json, unpacked))
-    findings = (
-        F.when(content == "", F.array(finding("empty_file")))
-        .when(~is_json, F.array(finding("invalid_json")))
-        .when(orders.isNull(), F.array(finding("root_not_array")))
-        .otherwise(F.flatten(F.transform(orders, _order_findings)))
-    )
-    return parsed.select(
-        *files.columns,
-        F.coalesce(F.forall(orders, _is_readable), F.lit(False)).alias("readable"),
-        or_zero(F.array_size(orders)).alias("record_count"),
-        findings.alias("findings"),
-        F.transform(orders, _typed_order).alias("records"),
-        F.transform(F.flatten(orders["lines"]), _sku_and_quantity).alias("quantities"),
-    )
+    return _format().inspect(files)
 
 
 def lines(loaded: DataFrame) -> DataFrame:
@@ -73,6 +49,29 @@ def lines(loaded: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _format() -> FileFormat:
+    content, document, orders = F.col("content"), F.col("document"), F.col("orders")
+    is_json = is_whole_document(document, content)
+    unpacked = F.transform(
+        _objects(document, "$[0]", ORDER_KEYS),
+        lambda order: order.withField("lines", _objects(order["items"], "$", ITEM_KEYS)),
+    )
+    return FileFormat(
+        steps={"document": parse_document(content), "orders": F.when(is_json, unpacked)},
+        readable=F.coalesce(F.forall(orders, _is_readable), F.lit(False)),
+        record_count=or_zero(F.array_size(orders)),
+        findings=(
+            F.when(content == "", F.array(finding("empty_file")))
+            .when(~is_json, F.array(finding("invalid_json")))
+            .when(orders.isNull(), F.array(finding("root_not_array")))
+            .otherwise(F.flatten(F.transform(orders, _order_findings)))
+        ),
+        records=F.transform(orders, _typed_order),
+        quantities=F.transform(F.flatten(orders["lines"]), _sku_and_quantity),
+    )
+
+
 def _objects(value: Column, path: str, keys: tuple[str, ...]) -> Column:
     """The JSON array at ``path`` as structs of variants; what has another shape is null."""
     fields = ", ".join(f"{key}: variant" for key in keys)

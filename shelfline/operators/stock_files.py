@@ -4,54 +4,27 @@ Spark's CSV reader binds one schema to all files by position, so a file with reo
 put its SKUs under ``warehouse_id`` without complaint.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.csv_values import is_blank, parse_integer, split_fields, split_lines
 from shelfline.functions.findings import finding, those_found
 from shelfline.functions.text import null_if_empty
-from shelfline.operators.frames import with_costly_column
+from shelfline.operators.file_format import FileFormat
 
 # The columns that every stock file must have.
 COLUMNS = ("warehouse_id", "date", "sku", "quantity_on_hand")
 
 
 def inspect(files: DataFrame) -> DataFrame:
-    """Add ``readable``, ``record_count``, ``findings``, ``records`` and ``quantities``.
+    """Parse each file's ``content``; see ``FileFormat`` for the columns that this adds.
 
     Any file with content is readable; a column that its header lacks is null. Such a file fails
     the checks as a whole, and its records are neither checked nor counted in ``record_count``.
     """
-    content, places, texts = F.col("content"), F.col("places"), F.col("texts")
-    header, lines = F.col("header"), F.col("lines")
-    body = F.filter(lines, lambda line, index: (index > 0) & (line != ""))
-
-    def by_name(fields: Column) -> Column:
-        return F.struct(*(null_if_empty(F.get(fields, places[c])).alias(c) for c in COLUMNS))
-
-    def place(column: str) -> Column:
-        return (F.array_position(header, column) - 1).cast("int").alias(column)
-
-    parsed = with_costly_column(files, "lines", split_lines(content))
-    parsed = with_costly_column(parsed, "header", split_fields(lines[0]))
-    parsed = with_costly_column(parsed, "places", F.struct(*map(place, COLUMNS)))
-    parsed = with_costly_column(
-        parsed, "texts", F.transform(F.transform(body, split_fields), by_name)
-    )
-    missing = F.concat_ws(",", *(F.when(places[column] < 0, column) for column in COLUMNS))
-    findings = (
-        F.when(content == "", F.array(finding("empty_file")))
-        .when(missing != "", F.array(finding("missing_columns", field=missing)))
-        .otherwise(F.flatten(F.transform(texts, _record_findings)))
-    )
-    return parsed.select(
-        *files.columns,
-        (content != "").alias("readable"),
-        F.when(missing == "", F.array_size(texts)).otherwise(0).alias("record_count"),
-        findings.alias("findings"),
-        F.transform(texts, _typed_record).alias("records"),
-        F.transform(texts, _sku_and_quantity).alias("quantities"),
-    )
+    return _format().inspect(files)
 
 
 def rows(loaded: DataFrame) -> DataFrame:
@@ -64,6 +37,37 @@ def rows(loaded: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _format() -> FileFormat:
+    content, lines, places, texts = map(F.col, ("content", "lines", "places", "texts"))
+    body = F.filter(lines, lambda line, index: (index > 0) & (line != ""))
+    missing = F.concat_ws(",", *(F.when(places[column] < 0, column) for column in COLUMNS))
+
+    def place(column: str) -> Column:
+        return (F.array_position("header", column) - 1).cast("int").alias(column)
+
+    def by_name(fields: Column) -> Column:
+        return F.struct(*(null_if_empty(F.get(fields, places[c])).alias(c) for c in COLUMNS))
+
+    return FileFormat(
+        steps={
+            "lines": split_lines(content),
+            "header": split_fields(lines[0]),
+            "places": F.struct(*map(place, COLUMNS)),
+            "texts": F.transform(F.transform(body, split_fields), by_name),
+        },
+        readable=content != "",
+        record_count=F.when(missing == "", F.array_size(texts)).otherwise(0),
+        findings=(
+            F.when(content == "", F.array(finding("empty_file")))
+            .when(missing != "", F.array(finding("missing_columns", field=missing)))
+            .otherwise(F.flatten(F.transform(texts, _record_findings)))
+        ),
+        records=F.transform(texts, _typed_record),
+        quantities=F.transform(texts, _sku_and_quantity),
+    )
+
+
 def _typed_record(text: Column) -> Column:
     return text.withField("quantity_on_hand", parse_integer(text["quantity_on_hand"]))
 

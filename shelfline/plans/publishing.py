@@ -34,13 +34,18 @@ def compute_outputs(inputs: Inputs, work: Lake, dates: Dates = None) -> Plan:
 
 
 def publish(work: Lake, target: Lake, dates: Dates = None) -> list[dt.date]:
-    """Copy those of ``dates`` that are complete in ``work``, byte for byte, and return them."""
+    """Copy those of ``dates`` that are complete in ``work``, byte for byte, and return them.
+
+    Where such a date was validated, its findings go along.
+    """
     complete = set.intersection(*(set(table.partitions()) for table in work.daily_outputs()))
     published = sorted(complete if dates is None else complete & set(dates))
     for day in sorted(set(dates or ()) - complete):
         log.warning("%s was not computed in full and is not published", day)
     pairs = zip(work.daily_outputs(), target.daily_outputs())
     run_together(work.spark, *(partial(_copy, *pair, published) for pair in pairs))
+    if validated := set(published) & set(work.findings.partitions()):
+        target.findings.replace(work.findings.read(validated), validated)
     return published
 
 

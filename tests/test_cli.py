@@ -3,7 +3,8 @@
 import pytest
 
 from shelfline.cli import main
-from tests.shop import MON, TUE, WED, rows_of
+from shelfline.sinks.lake import Lake
+from tests.shop import MON, TUE, WED, order_json, rows_of
 
 
 @pytest.fixture
@@ -28,6 +29,16 @@ def test_daily_gate_and_its_options(shop, run):
     assert shop.lake.orders.partitions() == [MON]
 
 
+def test_a_daily_run_can_be_published_with_its_findings(shop, run, tmp_path):
+    shop.receive_day(MON, A=5)
+    shop.receive(f"pos_2_{MON}.json", order_json())
+    assert run("daily", "--date", MON) == 0
+    assert run("publish", "--range", MON, TUE, "--only", "publish", "--to", tmp_path / "out") == 1
+    target = Lake(shop.spark, str(tmp_path / "out"))
+    assert target.orders.partitions() == [MON]
+    assert rows_of(target.findings.read(), "rule") == [("empty_items",)]
+
+
 def test_replay_counts_days_back_and_fails_if_one_does(shop, run, capsys):
     shop.receive_day(MON, A=5)
     shop.receive_day(WED, A=5)
