@@ -29,8 +29,8 @@ from shelfline.plans import (
 )
 from shelfline.policy import Thresholds
 from shelfline.schemas import FEEDS
-from shelfline.session import build_session
-from shelfline.sinks.lake import Lake
+from shelfline.session import build_session, default_settings
+from shelfline.sinks.lake import LAKE_SETTING, Lake
 from shelfline.sources import views
 from shelfline.sources.inputs import Inputs
 from shelfline.streaming import files, orders, stock
@@ -60,13 +60,15 @@ class Call:
     @property
     def dates(self) -> Dates:
         """The dates asked for; yesterday if the options name none."""
+        return self.named_dates or (None if self.options.all_dates else self._days_back(1))
+
+    @property
+    def named_dates(self) -> Dates:
+        """The dates asked for; all of them if the options name none."""
         options = self.options
-        yesterday = options.as_of - dt.timedelta(1)
-        if options.all_dates:
-            return None
         if options.range:
             return date_range(*sorted(options.range))
-        return options.date or date_range(options.as_of - dt.timedelta(options.days), yesterday)
+        return self._days_back(options.days) if options.days else options.date
 
     @property
     def limits(self) -> Thresholds:
@@ -88,6 +90,10 @@ class Call:
         print(f"{succeeded} of {days} days succeeded")
         return succeeded == days
 
+    def _days_back(self, days: int) -> list[dt.date]:
+        as_of = self.options.as_of
+        return date_range(as_of - dt.timedelta(days), as_of - dt.timedelta(1))
+
 
 def run_daily(call: Call) -> bool:
     """Validate the raw files, plan, export orders, report exceptions and summarise."""
@@ -120,8 +126,10 @@ def replay(call: Call) -> bool:
 
 def plan(call: Call) -> bool:
     """Make and save the reorder plan, from the raw files or from the loaded history."""
-    job = planning.plan_from_history if call.options.history else planning.plan_from_files
-    saved = job(call.inputs, call.lake, call.dates)
+    if call.options.history:
+        saved = planning.plan_from_history(call.inputs, call.lake, call.named_dates)
+    else:
+        saved = planning.plan_from_files(call.inputs, call.lake, call.dates)
     return call.show(saved.rows) and not saved.failures
 
 
@@ -224,7 +232,9 @@ def predict(call: Call) -> bool:
 
 def query(call: Call) -> bool:
     """Run one of the functions in shelfline.queries over the base folder."""
-    return call.show(named_queries()[call.options.name](call.lake.spark, call.options.base))
+    spark = call.lake.spark
+    with default_settings(spark, {LAKE_SETTING: str(call.lake.root)}):
+        return call.show(named_queries()[call.options.name](spark, call.options.base))
 
 
 def sql(call: Call) -> bool:
@@ -245,6 +255,12 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise argparse.ArgumentTypeError(f"{text} is not a whole number above 0")
+    return int(text)
+
+
 def build_parser() -> argparse.ArgumentParser:
     day = dt.date.fromisoformat
 
@@ -259,7 +275,7 @@ def build_parser() -> argparse.ArgumentParser:
     which = dated.add_mutually_exclusive_group()
     which.add_argument("--date", type=day, nargs="+", help="default: the day before --as-of")
     which.add_argument("--range", type=day, nargs=2, metavar=("FIRST", "LAST"))
-    which.add_argument("--days", type=int, default=1, help="this many days before --as-of")
+    which.add_argument("--days", type=_positive, help="this many days before --as-of")
     which.add_argument("--all-dates", action="store_true", help="every date that the input has")
 
     limits = argparse.ArgumentParser(add_help=False)
@@ -282,7 +298,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--check-only", action="store_true", help="only see that files and master data exist")
     command("nightly", run_nightly, dated, limits)("--stage", choices=nightly.STAGES)
     command("replay", replay, dated, limits)
-    command("plan", plan, dated)("--history", action="store_true", help="plan the loaded history")
+    option = command("plan", plan, dated)
+    option("--history", action="store_true", help="plan the loaded history, by default all of it")
     command("export-orders", export_orders, dated)("--supplier", help="only this supplier name")
     command("report-exceptions", report_exceptions, dated, limits)
     command("rebuild", rebuild, dated)("--skip-demand", action="store_true")
@@ -298,7 +315,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("apply-rule-changes", apply_rule_changes)
     option = command("stream", stream)
     option("name", choices=STREAMS)
-    option("--files-per-batch", type=int)
+    option("--files-per-batch", type=_positive)
     option("--interval", help='keep running, with a batch every so often, e.g. "5 minutes"')
     command("train", train)("model", choices=("demand", "stockout"))
     option = command("predict", predict)
@@ -314,7 +331,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    lake = Lake(spark, options.lake or f"{options.base}/lake")
+    lake = Lake(spark, options.lake) if options.lake else Lake.of_inputs(spark, options.base)
     try:
         return 0 if options.action(Call(options, Inputs(spark, options.base, lake), lake)) else 1
     except FileNotFoundError as error:

@@ -21,7 +21,7 @@ FEATURES = (
     "days_out",
 )
 
-_LOOKBACK_DAYS = 28
+LOOKBACK_DAYS = 28
 
 
 def stockout_examples(balance: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def stockout_examples(balance: DataFrame) -> DataFrame:
     Features look only at that day and earlier ones. The label is null if the next day has no count.
     """
     by_day = Window.partitionBy("sku").orderBy(F.unix_date("business_date"))
-    lately = by_day.rangeBetween(1 - _LOOKBACK_DAYS, 0)
+    lately = by_day.rangeBetween(1 - LOOKBACK_DAYS, 0)
     stock, fall, demand = F.col("stock"), F.col("fall"), F.greatest("total_demand", F.lit(0))
 
     def stock_after(days: int) -> Column:

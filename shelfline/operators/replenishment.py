@@ -150,8 +150,10 @@ def net_of_open_orders(plan: DataFrame) -> DataFrame:
             adjusted = F.when(need > 0, order_quantity(need, case_size, minimum)).otherwise(0)
             return day.withField("open_units", open_units).withField("adjusted_quantity", adjusted)
 
-        decided = F.aggregate(earlier, F.lit(0).cast("bigint"), add_if_open, decide)
-        return F.concat(earlier, F.array(decided))
+        # The newest day comes first, and no more than ``lead`` orders can still be open.
+        recent = F.slice(earlier, 1, F.least(lead, F.size(earlier)))
+        decided = F.aggregate(recent, F.lit(0).cast("bigint"), add_if_open, decide)
+        return F.concat(F.array(decided), earlier)
 
     no_days = F.array().cast(
         "array<struct<business_date: date, net_demand: bigint,"

@@ -2,14 +2,20 @@
 
 import datetime as dt
 import logging
+from collections.abc import Collection
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.models.demand import DemandModel
-from shelfline.models.stockout import StockoutModel, score_quality, stockout_examples
-from shelfline.operators.business_dates import Dates, date_range
+from shelfline.models.stockout import (
+    LOOKBACK_DAYS,
+    StockoutModel,
+    score_quality,
+    stockout_examples,
+)
+from shelfline.operators.business_dates import date_range
 from shelfline.operators.demand import daily_demand, history_balance
 from shelfline.operators.frames import local_frame
 from shelfline.session import cut_lineage, run_together
@@ -82,13 +88,12 @@ def train_stockout_risk(inputs: Inputs, lake: Lake) -> DataFrame:
     return scored
 
 
-def score_stockout_risk(inputs: Inputs, lake: Lake, dates: Dates = None) -> DataFrame:
-    """Score the SKUs in stock on ``dates`` with the latest saved model."""
+def score_stockout_risk(inputs: Inputs, lake: Lake, dates: Collection[dt.date]) -> DataFrame:
+    """Score the SKUs in stock on ``dates`` with the latest saved model, from recent days alone."""
     model = StockoutModel(**lake.stockout_models.latest().first().asDict())
-    examples = stockout_examples(history_balance(inputs.orders(), inputs.stock()))
-    if dates is not None:
-        examples = examples.where(F.col("business_date").isin(list(dates)))
-    return model.score(examples)
+    needed = date_range(min(dates) - dt.timedelta(LOOKBACK_DAYS), max(dates) + dt.timedelta(1))
+    examples = stockout_examples(history_balance(inputs.orders(needed), inputs.stock(needed)))
+    return model.score(examples.where(F.col("business_date").isin(list(dates))))
 
 
 def _last_days(rows: DataFrame) -> list[dt.date]:

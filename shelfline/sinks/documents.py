@@ -58,10 +58,10 @@ def rewrite_supplier_orders(
     with lake.orders.location.staging_folder() as staging:
         write_named_files(_order_files(pages, page_size), staging)
         for folder in map(lake.orders.folder_name, dates):
-            for name in (lake.orders.location / folder).names():
-                if any(tag in name for tag in tags):
+            for tag in tags:
+                for name in (lake.orders.location / folder).names(f"*{tag}*"):
                     lake.orders.supersede(f"{folder}/{name}")
-            for name in (staging / folder).names():
+            for name in (staging / folder).names("*.json"):
                 (staging / folder / name).move_to(lake.orders.location / folder / name)
 
 

@@ -8,6 +8,8 @@ from shelfline.session import scratch_folder
 from shelfline.sinks.tables import Table
 from shelfline.storage import Location
 
+LAKE_SETTING = "spark.shelfline.lake"
+
 _DATE = "business_date date"
 _FILE = f"feed string, file_name string, {_DATE}"
 _FINDING = (
@@ -150,6 +152,11 @@ class Lake:
         """A new, empty lake in the session's shared folder."""
         return cls(spark, scratch_folder(spark))
 
+    @classmethod
+    def of_inputs(cls, spark: SparkSession, folder: str) -> "Lake":
+        """The lake that goes with an input folder: as the session names it, or else inside it."""
+        return cls(spark, spark.conf.get(LAKE_SETTING, None) or f"{folder}/lake")
+
     def daily_outputs(self) -> list[Table]:
         """The tables that together hold the result of a planned date."""
         return [self.plans, self.orders, self.exception_reports, self.digests]

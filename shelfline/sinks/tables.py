@@ -39,9 +39,8 @@ class Table:
 
     def partitions(self) -> list[Partition]:
         """The partitions that exist, empty ones included."""
-        prefix = f"{self.key}="
-        names = [name for name in self.location.names() if name.startswith(prefix)]
-        return [_parse_value(name.removeprefix(prefix)) for name in names]
+        names = self.location.names(f"{self.key}=*")
+        return [_parse_value(name.partition("=")[2]) for name in names]
 
     def folder_name(self, partition: Partition) -> str:
         return f"{self.key}={_NULL_PARTITION if partition is None else partition}"
@@ -104,7 +103,7 @@ class Table:
         """Lend a folder to write partitions to, and swap them in once the block has succeeded."""
         with self.location.staging_folder() as staging:
             yield staging
-            written = {name for name in staging.names() if name.startswith(f"{self.key}=")}
+            written = set(staging.names(f"{self.key}=*"))
             for name in sorted(written | set(map(self.folder_name, partitions))):
                 if name not in written:
                     (staging / name).make_folder()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import file_date
 from shelfline.operators.business_dates import Dates, with_file_date
 from shelfline.operators.deliveries import regular_deliveries, with_feed_extension
-from shelfline.operators.frames import spread, union_all
+from shelfline.operators.frames import local_frame, spread, union_all
 from shelfline.operators.master_data import MasterData
 from shelfline.schemas import (
     FEEDS,
@@ -31,6 +31,9 @@ from shelfline.storage import Location
 # Up to this many dates are also looked for in the text of file names, which Parquet can push down.
 _MAX_PUSHED_DATES = 31
 
+# The tables that the jobs can build up from nothing.
+_BUILT_UP = (ORDERS.history_table, STOCK.history_table, "archived_files")
+
 
 class Inputs:
     """The tables in ``folder``, each a Parquet file or folder called ``<table>.parquet``.
@@ -38,12 +41,13 @@ class Inputs:
     Three things take the place of those tables where they exist: loose files in ``raw/orders`` and
     ``raw/stock`` for a missing inbox table; a configured ``Database`` for the master data; and
     whatever ``lake`` has been maintaining, namely merged history, rules and the archive's listing.
+    A chain that starts from loose files needs no history or archive table; they begin empty.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lake: Lake | None = None):
         self.spark = spark
         self.folder = Location.of(spark, folder)
-        self.lake = lake
+        self.lake = lake or Lake.of_inputs(spark, folder)
         self.database = Database.configured_in(spark)
 
     def with_lake(self, lake: Lake) -> "Inputs":
@@ -52,13 +56,15 @@ class Inputs:
 
     def table(self, name: str, schema: str | None = None) -> DataFrame:
         """A table as the folder has it, or as much of it as a narrower ``schema`` names."""
-        reader = self.spark.read.schema(schema or TABLES[name])
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        schema, location = schema or TABLES[name], self.folder / f"{name}.parquet"
+        if name in _BUILT_UP and not location.exists() and (self.folder / "raw").exists():
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(str(location))
 
     def master(self) -> MasterData:
         if self.database:
             return MasterData(*(self.database.read(self.spark, name) for name in MASTER_TABLES))
-        rules = self._maintained("replenishment_rules", self.lake and self.lake.rules)
+        rules = self._maintained("replenishment_rules", self.lake.rules)
         return MasterData(self.products(), rules, self.table("suppliers"))
 
     def products(self) -> DataFrame:
@@ -68,7 +74,7 @@ class Inputs:
 
     def archive(self) -> DataFrame:
         """The listing of the processed zone."""
-        return self._maintained("archived_files", self.lake and self.lake.archive_listing)
+        return self._maintained("archived_files", self.lake.archive_listing)
 
     def orders(self, dates: Dates = None) -> DataFrame:
         """The loaded orders of dated files, without the prices of their items."""
@@ -122,7 +128,7 @@ class Inputs:
 
     def _updated(self, feed: Feed, schema: str, rows: DataFrame, dates: Dates) -> DataFrame:
         """The folder's ``rows``, except on dates that have been merged into the lake."""
-        merged = self.lake.history(feed).partitions() if self.lake else []
+        merged = self.lake.history(feed).partitions()
         if not merged:
             return rows
         from_lake = replace(self.lake.history(feed), schema=f"{schema}, business_date date")
@@ -135,9 +141,9 @@ class Inputs:
             return read_folder(self.spark, folder, dates)
         return self.table(feed.inbox_table).where(_may_name("file_name", dates))
 
-    def _maintained(self, name: str, versions: Table | None) -> DataFrame:
+    def _maintained(self, name: str, versions: Table) -> DataFrame:
         """The lake's latest version of a table, or else the folder's."""
-        return versions.latest() if versions and versions.partitions() else self.table(name)
+        return versions.latest() if versions.partitions() else self.table(name)
 
 
 def as_feed(files: DataFrame, feed: Feed) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, with the few operations that Spark's readers and writers don't offer."""
 
-    def __init__(self, file_system, path):
+    def __init__(self, spark: SparkSession, file_system, path):
+        self._spark = spark
         self._file_system = file_system
         self._path = path
 
@@ -18,10 +19,10 @@ class Location:
     def of(cls, spark: SparkSession, text: str) -> "Location":
         path = spark._jvm.org.apache.hadoop.fs.Path(str(text))
         file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        return cls(file_system, file_system.makeQualified(path))
+        return cls(spark, file_system, file_system.makeQualified(path))
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._file_system, self._path.suffix(f"/{name}"))
+        return Location(self._spark, self._file_system, self._path.suffix(f"/{name}"))
 
     def __str__(self) -> str:
         return self._path.toString()
@@ -29,9 +30,12 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it doesn't exist."""
-        entries = self._file_system.listStatus(self._path) if self.exists() else []
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match a glob; none if the folder doesn't exist."""
+        if not self.exists():
+            return []
+        matching = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        entries = self._file_system.listStatus(self._path, matching)
         return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self) -> None:

@@ -1,14 +1,14 @@
 """What all streams share: their sources, their checkpoints and their pace."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfline.operators.frames import union_all
 from shelfline.schemas import FEEDS, STORED_FILE, TABLES, Feed
+from shelfline.session import default_settings
 from shelfline.sinks.lake import Lake
 from shelfline.sources.folders import empty_files, stream_folder
 from shelfline.sources.inputs import Inputs, as_feed
@@ -47,7 +47,8 @@ class Streams:
         """Start ``writer`` from where the stream called ``name`` left off, and wait for its end."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.lake.root}/checkpoints/{name}"
-        with _defaults(self.inputs.spark, _STATE_SETTINGS):
+        # A stream copies the session's settings when it starts.
+        with default_settings(self.inputs.spark, _STATE_SETTINGS):
             query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
         try:
             query.awaitTermination()
@@ -81,16 +82,3 @@ class Streams:
 
     def _pace(self) -> dict:
         return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

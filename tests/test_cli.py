@@ -59,6 +59,16 @@ def test_stages_one_by_one(shop, run):
     assert run("report-exceptions", "--date", MON, "--critical-stock-ratio", 0) == 0
 
 
+def test_a_chain_can_start_from_loose_files(spark, tmp_path):
+    folder = tmp_path / "raw/orders"
+    folder.mkdir(parents=True)
+    (folder / f"pos_1_{MON}.json").write_text(order_json(A=5))
+    places = ["--base", str(tmp_path), "--lake", str(tmp_path / "elsewhere")]
+    assert main(["merge", "orders", *places]) == 0
+    assert main(["query", "demand_by_sku", "--save", str(tmp_path / "result"), *places]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(MON, "A", 5, 1, 1)]
+
+
 def test_queries_and_sql(shop, run, tmp_path, capsys):
     assert run("query", "product_sourcing", "--save", tmp_path / "result") == 0
     assert rows_of(shop.spark.read.parquet(str(tmp_path / "result")), "product_id") == [("A",)]
