@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.business_dates import collect_dates
+from shelfline.operators.business_dates import collect_dates, dated
 from shelfline.operators.frames import broadcast_if_small, union_all
 from shelfline.operators.history import replace_files
 from shelfline.operators.replenishment import plan_changes, plan_history
@@ -28,7 +28,7 @@ def reprocess_corrections(inputs: Inputs, lake: Lake) -> DataFrame:
     spark, inputs = inputs.spark, inputs.with_lake(lake)
     for feed in FEEDS:
         lake.history(feed).restore()
-    loaded_dates = collect_dates(inputs.orders())
+    loaded_dates = collect_dates(dated(inputs.history(ORDERS).select("source_file").distinct()))
     loads = (partial(load_files, inputs, lake, feed, loaded_dates) for feed in FEEDS)
     corrections = dict(zip(FEEDS, run_together(spark, *loads)))
     names = union_all(

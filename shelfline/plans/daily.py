@@ -88,17 +88,17 @@ class _Run:
 
     def finish(self) -> DataFrame:
         """Run the stages. If one raises, the summary says so before the error is passed on."""
-        lake, plan = self.lake, None
+        lake, metrics = self.lake, None
         try:
             plan = self._stage("demand", self._plan)
-            run_together(
+            metrics, *_ = run_together(
                 lake.spark,
+                lambda: cut_lineage(plan_metrics(plan.rows, self.limits)),
                 lambda: self._stage("export", export_orders, lake, plan),
                 lambda: self._stage("exceptions", report_exceptions, lake, plan, self.limits),
             )
         finally:
-            rows = plan.rows if plan else lake.plans.read([])
-            lake.run_summaries.replace(self._summary(rows))
+            lake.run_summaries.replace(self._summary(metrics))
         return lake.run_summaries.read(self.intake.dates)
 
     def _plan(self) -> Plan:
@@ -120,10 +120,13 @@ class _Run:
         self.stages[name] = "SUCCESS"
         return result
 
-    def _summary(self, plan: DataFrame) -> DataFrame:
+    def _summary(self, metrics: DataFrame | None) -> DataFrame:
         outcomes = local_frame(self.lake.spark, map(self._outcome, self.intake.days), _OUTCOME)
+        if metrics is None:
+            return outcomes.withColumns(dict.fromkeys(_METRICS, F.lit(None).cast("bigint")))
         succeeded = F.col("status") == "SUCCESS"
-        return outcomes.join(plan_metrics(plan, self.limits), "business_date", "left").withColumns(
+        # Both sides have one row per date.
+        return outcomes.join(F.broadcast(metrics), "business_date", "left").withColumns(
             {name: F.when(succeeded, or_zero(name)) for name in _METRICS}
         )
 

@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.business_dates import Dates, collect_dates
+from shelfline.operators.business_dates import Dates, collect_dates, with_file_date
 from shelfline.operators.file_quality import inspect_feed
 from shelfline.operators.history import merge_report, replace_files
 from shelfline.operators.master_data import apply_changes, check_changes
@@ -39,7 +39,7 @@ def merge_history(inputs: Inputs, lake: Lake, feed: Feed) -> DataFrame:
     """
     current, table = inputs.with_lake(lake), lake.history(feed)
     table.restore()
-    before = current.history(feed).select("source_file", "business_date").distinct()
+    before = with_file_date(current.history(feed).select("source_file").distinct())
     files, known = run_together(
         inputs.spark, lambda: load_files(inputs, lake, feed), lambda: cut_lineage(before)
     )

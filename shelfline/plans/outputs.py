@@ -48,7 +48,7 @@ def export_orders(lake: Lake, plan: Plan, page_size: int = PAGE_SIZE) -> Export:
     """Replace the purchase orders of the plan's dates."""
 
     def write() -> DataFrame:
-        pages = cut_lineage(order_pages(plan.rows, page_size))
+        pages = order_pages(plan.rows, page_size)
         documents.write_orders(lake, pages, plan.dates, page_size)
         return pages
 

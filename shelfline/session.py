@@ -52,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfline-")
     if not context.getCheckpointDir():
@@ -68,7 +68,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def cut_lineage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, safe from lost executors."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns new identities, so the result can be joined back to its source.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 @contextmanager

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from shelfline.plans.zones import archive_processed
 from shelfline.streaming import files, orders, stock
 from shelfline.streaming.runner import Streams
 from tests.shop import MON, TUE, WED, order_json, rows_of, stock_csv
@@ -72,7 +73,9 @@ def test_late_orders_count_in_their_own_hour(shop, streams):
     ]
 
 
-def test_current_stock_follows_each_warehouses_newest_snapshot(shop, streams):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_current_stock_follows_each_warehouses_newest_snapshot(shop, streams, settings, adaptive):
+    settings({"spark.sql.adaptive.enabled": adaptive})
     for warehouse in ("continued", "replaced", "late", "emptied"):
         shop.count(TUE, warehouse, A=1, B=1)
     stock.current_stock(streams)
@@ -125,3 +128,12 @@ def test_the_plan_follows_the_files(shop, streams):
     before = shop.files("output")
     planned()
     assert shop.files("output") == before
+
+
+def test_a_late_file_adds_to_a_day_that_was_archived(shop, streams):
+    shop.product("A")
+    shop.receive_day(MON, A=5)
+    files.incremental_plan(streams)
+    archive_processed(shop.inputs, shop.lake)
+    shop.receive(f"pos_2_{MON}.json", order_json(A=2))
+    assert rows_of(files.incremental_plan(streams), "order_quantity") == [(7,)]
