@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfline import queries
 from shelfline.operators.business_dates import Dates, date_range
-from shelfline.operators.purchase_orders import export_summary
+from shelfline.operators.purchase_orders import export_summary, supplier_totals
+from shelfline.operators.replenishment import largest_reorders
 from shelfline.plans import (
     corrections,
     daily,
@@ -74,12 +75,15 @@ class Call:
     def limits(self) -> Thresholds:
         return Thresholds(*(getattr(self.options, field.name) for field in fields(Thresholds)))
 
+    def print(self, rows: DataFrame) -> None:
+        rows.show(self.options.rows, truncate=False)
+
     def show(self, rows: DataFrame) -> bool:
         """Print the first rows of a result, or write all of them where ``--save`` says."""
         if self.options.save:
             rows.write.parquet(self.options.save)
         else:
-            rows.show(self.options.rows, truncate=False)
+            self.print(rows)
         return True
 
     def show_days(self, summaries: DataFrame) -> bool:
@@ -125,12 +129,14 @@ def replay(call: Call) -> bool:
 
 
 def plan(call: Call) -> bool:
-    """Make and save the reorder plan, from the raw files or from the loaded history."""
+    """Make and save the reorder plan, and show its totals per supplier and its largest lines."""
     if call.options.history:
         saved = planning.plan_from_history(call.inputs, call.lake, call.named_dates)
     else:
         saved = planning.plan_from_files(call.inputs, call.lake, call.dates)
-    return call.show(saved.rows) and not saved.failures
+    call.print(supplier_totals(saved.rows).orderBy("business_date", "supplier_name"))
+    call.show(largest_reorders(saved.rows).orderBy("business_date", "position"))
+    return not saved.failures
 
 
 def export_orders(call: Call) -> bool:
@@ -270,6 +276,11 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--rows", type=int, default=50, help="rows of the result to print")
     common.add_argument("--save", help="write the whole result to this new Parquet folder instead")
 
+    zoned = argparse.ArgumentParser(add_help=False)
+    zoned.add_argument(
+        "--from-lake", action="store_true", help="read landed and archived files, not the inbox"
+    )
+
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--as-of", type=day, default=dt.date.today(), help="default: today")
     which = dated.add_mutually_exclusive_group()
@@ -284,6 +295,7 @@ def build_parser() -> argparse.ArgumentParser:
         limits.add_argument(flag, type=field.type, default=default, help=f"default: {default}")
 
     parser = argparse.ArgumentParser(prog="shelfline", description=__doc__)
+    parser.set_defaults(from_lake=False)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Callable, *parents: argparse.ArgumentParser):
@@ -293,12 +305,12 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added.add_argument
 
-    option = command("daily", run_daily, dated, limits)
+    option = command("daily", run_daily, zoned, dated, limits)
     option("--skip-validation", action="store_true")
     option("--check-only", action="store_true", help="only see that files and master data exist")
-    command("nightly", run_nightly, dated, limits)("--stage", choices=nightly.STAGES)
-    command("replay", replay, dated, limits)
-    option = command("plan", plan, dated)
+    command("nightly", run_nightly, zoned, dated, limits)("--stage", choices=nightly.STAGES)
+    command("replay", replay, zoned, dated, limits)
+    option = command("plan", plan, zoned, dated)
     option("--history", action="store_true", help="plan the loaded history, by default all of it")
     command("export-orders", export_orders, dated)("--supplier", help="only this supplier name")
     command("report-exceptions", report_exceptions, dated, limits)
@@ -307,11 +319,11 @@ def build_parser() -> argparse.ArgumentParser:
     option("--to", required=True, help="the lake to publish to")
     option("--only", choices=("compute", "publish"))
     command("reprocess", reprocess)
-    command("validate", validate)
+    command("validate", validate, zoned)
     command("count-files", count_files)
     command("land", land)
     command("archive", archive, dated)
-    command("merge", merge)("feed", choices=[feed.name for feed in FEEDS])
+    command("merge", merge, zoned)("feed", choices=[feed.name for feed in FEEDS])
     command("apply-rule-changes", apply_rule_changes)
     option = command("stream", stream)
     option("name", choices=STREAMS)
@@ -332,8 +344,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     lake = Lake(spark, options.lake) if options.lake else Lake.of_inputs(spark, options.base)
+    inputs = Inputs(spark, options.base, lake, options.from_lake)
     try:
-        return 0 if options.action(Call(options, Inputs(spark, options.base, lake), lake)) else 1
+        return 0 if options.action(Call(options, inputs, lake)) else 1
     except FileNotFoundError as error:
         log.error("%s", error)
         return 1

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.quantities import or_zero
+from shelfline.session import cached
 
 FEATURES = (
     "log_stock",
@@ -76,7 +77,8 @@ class StockoutModel:
         vectors = VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(examples)
         # Reweighted least squares needs a few passes over the data where L-BFGS needs dozens.
         regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4)
-        fitted = regression.fit(vectors.withColumn("label", label.cast("int")))
+        with cached(vectors.select("features", label.cast("double").alias("label"))) as training:
+            fitted = regression.fit(training)
         # Tasks finish in any order, which disturbs the last digits; these are dropped.
         weights = (round(float(weight), 6) for weight in fitted.coefficients)
         return cls(round(fitted.intercept, 6), dict(zip(FEATURES, weights)))

@@ -7,7 +7,7 @@ from shelfline.functions.dates import date_anywhere, delivery_date
 from shelfline.functions.quantities import total
 from shelfline.operators.business_dates import dated, with_file_date
 from shelfline.operators.frames import union_all
-from shelfline.schemas import FEEDS
+from shelfline.schemas import FEEDS, FILE_KEY
 from shelfline.session import cut_lineage
 
 
@@ -57,7 +57,7 @@ def pending_files(listed: DataFrame, archive: DataFrame) -> DataFrame:
     archived = archive.select("feed", "file_name", F.col("size_bytes").alias("archived_bytes"))
     reason = F.when(F.col("archived_bytes").isNull(), "NEW").otherwise("CHANGED")
     return (
-        listed.join(archived, ["feed", "file_name"], "left")
+        listed.join(archived, FILE_KEY, "left")
         .where(~F.col("size_bytes").eqNullSafe(F.col("archived_bytes")))
         .withColumn("reason", reason)
         .select("feed", "file_name", "business_date", "reason", "size_bytes", "archived_bytes")
@@ -120,18 +120,17 @@ def reconcile_archive(loaded_names: DataFrame, archive: DataFrame) -> DataFrame:
 
 def archive_listing(archive: DataFrame, processed: DataFrame) -> DataFrame:
     """The archive's listing once ``processed`` files are in it, with each entry's ``action``."""
-    key = ["feed", "file_name"]
     entry = F.struct("size_bytes", "archived_at")
     action = (
         F.when(F.col("new").isNull(), "KEPT")
         .when(F.col("old").isNull(), "ADDED")
         .otherwise("REPLACED")
     )
-    entries = archive.select(*key, entry.alias("old")).join(
-        processed.select(*key, entry.alias("new")), key, "full"
+    entries = archive.select(*FILE_KEY, entry.alias("old")).join(
+        processed.select(*FILE_KEY, entry.alias("new")), FILE_KEY, "full"
     )
     return (
         with_file_date(entries, "file_name")
         .withColumn("entry", F.coalesce("new", "old"))
-        .select(*key, "business_date", "entry.*", action.alias("action"))
+        .select(*FILE_KEY, "business_date", "entry.*", action.alias("action"))
     )

@@ -23,6 +23,7 @@ from shelfline.operators.business_dates import common_dates, date_array, on_date
 from shelfline.operators.demand import history_balance
 from shelfline.operators.frames import union_all
 from shelfline.operators.master_data import MasterData
+from shelfline.operators.ranking import top_rows
 from shelfline.policy import DEFAULT_THRESHOLDS, Thresholds
 
 PLAN_KEY = ("business_date", "sku", "rule_id")
@@ -102,6 +103,13 @@ def plan_trailing_days(
     return plan_reorders(trailing, master)
 
 
+def largest_reorders(plan: DataFrame, count: int = 10) -> DataFrame:
+    """Each day's ``count`` lines with the most units; equal ones keep the plan's order."""
+    largest = top_rows(plan, ["business_date"], [F.desc("order_quantity"), *plan_order()], count)
+    shown = ["sku", "product_name", "category", "net_demand", "order_quantity", "supplier_name"]
+    return largest.select("business_date", "position", *shown)
+
+
 def in_moq_multiples(plan: DataFrame) -> DataFrame:
     """Order in multiples of the minimum, then whole cases, and show what that adds to the plan."""
     step = F.greatest("minimum_order_qty", F.lit(1))

@@ -12,8 +12,8 @@ from shelfline.operators.replenishment import plan_changes, plan_history
 from shelfline.plans.loading import load_files
 from shelfline.plans.outputs import write_outputs
 from shelfline.plans.planning import draft_from_rows, save_plan
-from shelfline.plans.zones import FILE_KEY, archive_files
-from shelfline.schemas import FEEDS, ORDERS, STOCK
+from shelfline.plans.zones import archive_files
+from shelfline.schemas import FEEDS, FILE_KEY, ORDERS, STOCK
 from shelfline.session import cut_lineage, run_together
 from shelfline.sinks.lake import Lake
 from shelfline.sources.inputs import Inputs

@@ -52,8 +52,9 @@ class NightlyRun:
         limits: Thresholds = DEFAULT_THRESHOLDS,
     ):
         self.inputs, self.lake, self.limits = inputs, lake, limits
-        self._names = regular_deliveries(inputs.inbox(dates=dates))
-        self.dates = collect_dates(self._names) if dates is None else sorted(set(dates))
+        if dates is None:
+            dates = collect_dates(regular_deliveries(inputs.inbox()))
+        self.dates = sorted(set(dates))
         self.records = {
             stage: lake.json_table(f"logs/nightly/{stage}", f"business_date date, {columns}")
             for stage, columns in {**_RECORDS, "summary": _SUMMARY.format(**_RECORDS)}.items()
@@ -72,7 +73,8 @@ class NightlyRun:
 
     def sources(self) -> DataFrame:
         """Count each feed's files, by name alone."""
-        counts = self._names.groupBy("business_date").agg(
+        files = regular_deliveries(self.inputs.inbox(dates=self.dates))
+        counts = files.groupBy("business_date").agg(
             F.count_if(F.col("feed") == ORDERS.name).alias("order_file_count"),
             F.count_if(F.col("feed") == STOCK.name).alias("stock_file_count"),
         )
@@ -128,13 +130,12 @@ class NightlyRun:
     def summary(self) -> DataFrame:
         """Put the stages' records side by side. A date succeeded if it got through all of them."""
         records = union_all(self.records[stage].read(self.dates) for stage in _RECORDS)
-        figures = records.columns[1:]
-        results = figures[figures.index("skus_sold") :]
+        results = self._figures("demand", "export", "exceptions")
         succeeded = ~F.exists(F.array(*results), F.isnull)
         summary = (
             union_all([date_frame(self.lake.spark, self.dates), records])
             .groupBy("business_date")
-            .agg(*(F.max(name).alias(name) for name in figures))
+            .agg(*(F.max(name).alias(name) for name in self._figures(*_RECORDS)))
             .withColumn("status", F.when(succeeded, "SUCCESS").otherwise("FAILED"))
             .withColumns({name: F.when(succeeded, F.col(name)) for name in results})
         )
@@ -148,9 +149,13 @@ class NightlyRun:
     def _saved_plan(self) -> Plan:
         return load_plan(self.lake, list(set(self.dates) & set(self.lake.plans.partitions())))
 
+    def _figures(self, *stages: str) -> list[str]:
+        """The columns that these stages record beside the date."""
+        return [name for stage in stages for name in self.records[stage].columns()[1:]]
+
     def _record(self, stage: str, counts: DataFrame, done: Dates) -> DataFrame:
         """Store a stage's counts for the dates that it has ``done``, 0 where it counted nothing."""
         table = self.records[stage]
         rows = date_frame(self.lake.spark, done).join(counts, "business_date", "left")
-        table.replace(rows.withColumns({name: or_zero(name) for name in table.columns()[1:]}))
+        table.replace(rows.withColumns({name: or_zero(name) for name in self._figures(stage)}))
         return table.read(done)

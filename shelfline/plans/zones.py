@@ -19,15 +19,13 @@ from shelfline.operators.deliveries import (
 )
 from shelfline.operators.frames import union_all
 from shelfline.plans.intake import Intake
+from shelfline.schemas import FILE_KEY
 from shelfline.session import cut_lineage, run_together
 from shelfline.sinks.lake import Lake
-from shelfline.sinks.tables import without_keys
 from shelfline.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
 
-FILE_KEY = ["feed", "file_name"]
-
 
 def land_files(inputs: Inputs, lake: Lake) -> DataFrame:
     """Copy each dated inbox file to the raw zone, over its namesake, and report on every file."""
@@ -50,12 +48,6 @@ def land_files(inputs: Inputs, lake: Lake) -> DataFrame:
     )
 
 
-def stored_deliveries(lake: Lake, dates: list[dt.date]) -> DataFrame:
-    """All that the lake has received for ``dates``; a waiting file hides its archived namesake."""
-    waiting = regular_deliveries(lake.raw.read(dates))
-    return waiting.unionByName(without_keys(lake.processed.read(dates), waiting, FILE_KEY))
-
-
 def archive_processed(inputs: Inputs, lake: Lake, dates: Dates = None) -> DataFrame:
     """Move the raw zone's files of each date that passes the daily run's gate; return the listing.
 
@@ -64,7 +56,8 @@ def archive_processed(inputs: Inputs, lake: Lake, dates: Dates = None) -> DataFr
     """
     lake.raw.restore()
     waiting = regular_deliveries(lake.raw.read(dates))
-    days = Intake(stored_deliveries(lake, collect_dates(waiting)), validate=True).days
+    received = regular_deliveries(lake.stored_files(collect_dates(waiting)))
+    days = Intake(received, validate=True).days
     passed = [day for day in days if day.status == "SUCCESS"]
     done = [day.business_date for day in passed]
     listing = archive_files(inputs, lake, waiting.where(F.col("business_date").isin(done)), done)

@@ -1,10 +1,8 @@
 """The reorder plan of the loaded history, its reports and its variants."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.operators import replenishment
-from shelfline.operators.ranking import top_rows
 from shelfline.operators.replenishment import PLAN_KEY
 from shelfline.plans.planning import plan_from_history
 from shelfline.sinks.lake import Lake
@@ -24,10 +22,7 @@ def replenishment_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_reorders(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The largest reorders of each day."""
-    order = [F.desc("order_quantity"), *replenishment.plan_order()]
-    shown = ["sku", "product_name", "category", "net_demand", "order_quantity", "supplier_name"]
-    largest = top_rows(history_plan(spark, folder), ["business_date"], order, count)
-    return largest.select("business_date", "position", *shown)
+    return replenishment.largest_reorders(history_plan(spark, folder), count)
 
 
 def trailing_week_plan(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The lake's layout: every table that a job writes, with its folder, format and schema."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
+from shelfline.operators.business_dates import Dates
 from shelfline.schemas import Feed
 from shelfline.session import scratch_folder
-from shelfline.sinks.tables import Table
+from shelfline.sinks.tables import Table, without_keys
 from shelfline.storage import Location
 
 LAKE_SETTING = "spark.shelfline.lake"
@@ -157,6 +158,11 @@ class Lake:
         """The lake that goes with an input folder: as the session names it, or else inside it."""
         return cls(spark, spark.conf.get(LAKE_SETTING, None) or f"{folder}/lake")
 
+    def stored_files(self, dates: Dates = None) -> DataFrame:
+        """The files of the raw and processed zones; a waiting file hides its archived namesake."""
+        waiting, archived = self.raw.read(dates), self.processed.read(dates)
+        return waiting.unionByName(without_keys(archived, waiting, schemas.FILE_KEY))
+
     def daily_outputs(self) -> list[Table]:
         """The tables that together hold the result of a planned date."""
         return [self.plans, self.orders, self.exception_reports, self.digests]

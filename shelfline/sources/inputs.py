@@ -42,17 +42,23 @@ class Inputs:
     ``raw/stock`` for a missing inbox table; a configured ``Database`` for the master data; and
     whatever ``lake`` has been maintaining, namely merged history, rules and the archive's listing.
     A chain that starts from loose files needs no history or archive table; they begin empty.
+
+    With ``from_lake``, the files landed or archived in the lake stand in for the inbox, so that a
+    day can be run again long after the inbox was cleared.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lake: Lake | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, lake: Lake | None = None, from_lake: bool = False
+    ):
         self.spark = spark
         self.folder = Location.of(spark, folder)
         self.lake = lake or Lake.of_inputs(spark, folder)
+        self.from_lake = from_lake
         self.database = Database.configured_in(spark)
 
     def with_lake(self, lake: Lake) -> "Inputs":
         """The same inputs, as brought up to date by the tables of ``lake``."""
-        return Inputs(self.spark, str(self.folder), lake)
+        return Inputs(self.spark, str(self.folder), lake, self.from_lake)
 
     def table(self, name: str, schema: str | None = None) -> DataFrame:
         """A table as the folder has it, or as much of it as a narrower ``schema`` names."""
@@ -137,6 +143,8 @@ class Inputs:
         return from_lake.read(dates).unionByName(rows.where(~_is_among(merged)))
 
     def _inbox(self, feed: Feed, dates: Dates) -> DataFrame:
+        if self.from_lake:
+            return self.lake.stored_files(dates).where(F.col("feed") == feed.name)
         if folder := self.loose_folder(feed):
             return read_folder(self.spark, folder, dates)
         return self.table(feed.inbox_table).where(_may_name("file_name", dates))

@@ -17,7 +17,7 @@ from shelfline.operators.frames import spread
 from shelfline.plans.intake import Intake
 from shelfline.plans.outputs import write_outputs
 from shelfline.plans.planning import draft_from_intake, save_plan
-from shelfline.plans.zones import FILE_KEY, stored_deliveries
+from shelfline.schemas import FILE_KEY
 from shelfline.session import cached, cut_lineage, run_together
 from shelfline.streaming.runner import Streams
 
@@ -54,7 +54,7 @@ def incremental_plan(streams: Streams) -> DataFrame:
             if not dates:
                 return
             lake.raw.upsert(files, FILE_KEY, dates)
-            intake = Intake(stored_deliveries(lake, dates), dates)
+            intake = Intake(regular_deliveries(lake.stored_files(dates)), dates)
             write_outputs(lake, save_plan(lake, draft_from_intake(intake, streams.inputs.master())))
             lake.planned_files.log(manifest(files), batch_id)
 

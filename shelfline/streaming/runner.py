@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfline.operators.frames import union_all
-from shelfline.schemas import FEEDS, STORED_FILE, TABLES, Feed
+from shelfline.schemas import FEEDS, FILE_KEY, STORED_FILE, TABLES, Feed
 from shelfline.session import default_settings
 from shelfline.sinks.lake import Lake
 from shelfline.sources.folders import empty_files, stream_folder
@@ -15,12 +15,13 @@ from shelfline.sources.inputs import Inputs, as_feed
 from shelfline.storage import Location
 
 # No row is ever too late here, so state only grows. RocksDB keeps it off the heap, and with a
-# change log a batch uploads only what it changed.
+# change log a batch uploads only what it changed. Counting its rows would cost a read per write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -77,7 +78,7 @@ class Streams:
         spark = self.inputs.spark
         seen = self.lake.batch_log(f"checkpoints/{name}-empty-files", STORED_FILE)
         empty = union_all(as_feed(empty_files(spark, loose[feed]), feed) for feed in loose)
-        new = empty.join(seen.read(range(batch_id)), ["feed", "file_name"], "left_anti")
+        new = empty.join(seen.read(range(batch_id)), FILE_KEY, "left_anti")
         return seen.log(new, batch_id)
 
     def _pace(self) -> dict:

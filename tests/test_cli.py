@@ -69,6 +69,14 @@ def test_a_chain_can_start_from_loose_files(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(MON, "A", 5, 1, 1)]
 
 
+def test_a_day_can_be_planned_from_the_archive(shop, run):
+    shop.receive_day(MON, A=5)
+    assert run("land") == run("archive", "--date", MON) == 0
+    shop.receive(f"pos_2_{MON}.json", order_json(A=100))
+    assert run("plan", "--date", MON, "--from-lake") == 0
+    assert rows_of(shop.lake.plans.read(), "order_quantity") == [(5,)]
+
+
 def test_queries_and_sql(shop, run, tmp_path, capsys):
     assert run("query", "product_sourcing", "--save", tmp_path / "result") == 0
     assert rows_of(shop.spark.read.parquet(str(tmp_path / "result")), "product_id") == [("A",)]

@@ -7,7 +7,7 @@ from shelfline.plans.corrections import reprocess_corrections
 from shelfline.plans.loading import merge_history, upsert_rules
 from shelfline.plans.nightly import NightlyRun
 from shelfline.plans.planning import MissingPlanError, plan_from_files, plan_from_history
-from shelfline.schemas import ORDERS
+from shelfline.schemas import FILE_KEY, ORDERS
 from shelfline.sinks import documents
 from shelfline.sinks.lake import Lake
 from shelfline.sources.inputs import Inputs
@@ -208,7 +208,7 @@ def test_archiving_resumes_after_a_stop_and_takes_late_files(shop, monkeypatch):
 
     late = f"pos_3_{MON}.json"
     shop.receive(late, "[]")
-    shop.lake.raw.upsert(shop.inputs.inbox().where(f"file_name = '{late}'"), zones.FILE_KEY, [MON])
+    shop.lake.raw.upsert(shop.inputs.inbox().where(f"file_name = '{late}'"), FILE_KEY, [MON])
     listing = zones.archive_processed(shop.inputs, shop.lake)
     archived = [(f"pos_1_{MON}.json",), (late,), (f"wh_1_{MON}.csv",)]
     assert rows_of(listing, "file_name") == archived
