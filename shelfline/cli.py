@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfline import queries
 from shelfline.operators.business_dates import Dates, date_range
+from shelfline.operators.file_quality import first_findings
 from shelfline.operators.purchase_orders import export_summary, supplier_totals
 from shelfline.operators.replenishment import largest_reorders
 from shelfline.plans import (
@@ -75,178 +76,178 @@ class Call:
     def limits(self) -> Thresholds:
         return Thresholds(*(getattr(self.options, field.name) for field in fields(Thresholds)))
 
-    def print(self, rows: DataFrame) -> None:
-        rows.show(self.options.rows, truncate=False)
+    def _days_back(self, days: int) -> list[dt.date]:
+        as_of = self.options.as_of
+        return date_range(as_of - dt.timedelta(days), as_of - dt.timedelta(1))
 
-    def show(self, rows: DataFrame) -> bool:
-        """Print the first rows of a result, or write all of them where ``--save`` says."""
-        if self.options.save:
-            rows.write.parquet(self.options.save)
-        else:
-            self.print(rows)
-        return True
 
-    def show_days(self, summaries: DataFrame) -> bool:
-        """Show one row per date, and say whether every date succeeded."""
-        self.show(summaries.orderBy("business_date"))
+@dataclass(frozen=True)
+class Outcome:
+    """What a command has to show, and whether it went well."""
+
+    rows: DataFrame | None
+    succeeded: bool = True
+
+    @classmethod
+    def of_days(cls, summaries: DataFrame) -> "Outcome":
+        """The outcome of a run with one row per date, all of which must have succeeded."""
         is_success = F.col("status") == "SUCCESS"
         succeeded, days = summaries.agg(F.count_if(is_success), F.count("*")).first()
         print(f"{succeeded} of {days} days succeeded")
-        return succeeded == days
-
-    def _days_back(self, days: int) -> list[dt.date]:
-        as_of = self.options.as_of
-        return date_range(as_of - dt.timedelta(days), as_of - dt.timedelta(1))
+        return cls(summaries.orderBy("business_date"), succeeded == days)
 
 
-def run_daily(call: Call) -> bool:
+def run_daily(call: Call) -> Outcome:
     """Validate the raw files, plan, export orders, report exceptions and summarise."""
     if call.options.check_only:
         problems = validation.readiness_problems(call.inputs, call.dates)
         print("\n".join(problems) or "Ready to run")
-        return not problems
+        return Outcome(None, not problems)
     gated = not call.options.skip_validation
-    summaries = daily.run_daily(call.inputs, call.lake, call.dates, gated, call.limits)
-    return call.show_days(summaries)
+    return Outcome.of_days(daily.run_daily(call.inputs, call.lake, call.dates, gated, call.limits))
 
 
-def run_nightly(call: Call) -> bool:
+def run_nightly(call: Call) -> Outcome:
     """The daily job for a scheduler: all stages or one, with quality errors only warning."""
     run = nightly.NightlyRun(call.inputs, call.lake, call.dates, call.limits)
     stage = call.options.stage
-    records = getattr(run, stage or "run")()
+    records = passed = getattr(run, stage or "run")()
     if stage in (None, "summary"):
-        return call.show_days(records)
-    call.show(records)
+        return Outcome.of_days(records)
     if stage == "sources":
-        records = records.where(F.least("order_file_count", "stock_file_count") > 0)
-    return records.count() == len(run.dates)
+        passed = records.where(F.least("order_file_count", "stock_file_count") > 0)
+    return Outcome(records, passed.count() == len(run.dates))
 
 
-def replay(call: Call) -> bool:
+def replay(call: Call) -> Outcome:
     """Run past days again without validation."""
-    return call.show_days(daily.replay(call.inputs, call.lake, call.dates, call.limits))
+    return Outcome.of_days(daily.replay(call.inputs, call.lake, call.dates, call.limits))
 
 
-def plan(call: Call) -> bool:
+def plan(call: Call) -> Outcome:
     """Make and save the reorder plan, and show its totals per supplier and its largest lines."""
     if call.options.history:
         saved = planning.plan_from_history(call.inputs, call.lake, call.named_dates)
     else:
         saved = planning.plan_from_files(call.inputs, call.lake, call.dates)
-    call.print(supplier_totals(saved.rows).orderBy("business_date", "supplier_name"))
-    call.show(largest_reorders(saved.rows).orderBy("business_date", "position"))
-    return not saved.failures
+    totals = supplier_totals(saved.rows).orderBy("business_date", "supplier_name")
+    totals.show(call.options.rows, truncate=False)
+    largest = largest_reorders(saved.rows).orderBy("business_date", "position")
+    return Outcome(largest, not saved.failures)
 
 
-def export_orders(call: Call) -> bool:
+def export_orders(call: Call) -> Outcome:
     """Write the purchase orders of saved plans, for all suppliers or for one."""
     saved, name = planning.load_plan(call.lake, call.dates), call.options.supplier
     if name is None:
         outputs.export_orders(call.lake, saved)
-        return call.show(export_summary(saved.rows))
+        return Outcome(export_summary(saved.rows))
     pages = outputs.export_one_supplier(call.lake, saved, call.inputs.master().suppliers, name)
-    return call.show(pages.drop("items"))
+    return Outcome(pages.drop("items"))
 
 
-def report_exceptions(call: Call) -> bool:
+def report_exceptions(call: Call) -> Outcome:
     """Write the exception reports of saved plans; fails afterwards if any is CRITICAL."""
     saved = planning.load_plan(call.lake, call.dates)
     report = outputs.report_exceptions(call.lake, saved, call.limits)
-    return call.show(report.summary) and not report.has_critical
+    return Outcome(report.summary, not report.has_critical)
 
 
-def rebuild(call: Call) -> bool:
+def rebuild(call: Call) -> Outcome:
     """Make orders and exception reports from the saved plan CSV."""
     skip = call.options.skip_demand
-    return call.show(outputs.rebuild_outputs(call.inputs, call.lake, call.dates, skip))
+    return Outcome(outputs.rebuild_outputs(call.inputs, call.lake, call.dates, skip))
 
 
-def publish(call: Call) -> bool:
+def publish(call: Call) -> Outcome:
     """Compute the history's outputs and copy the finished dates to another lake."""
-    dates, only, complete = call.dates, call.options.only, True
+    dates, only = call.dates, call.options.only
     if only != "publish":
-        complete = not publishing.compute_outputs(call.inputs, call.lake, dates).failures
-    if only != "compute":
-        target = Lake(call.lake.spark, call.options.to)
-        published = publishing.publish(call.lake, target, dates)
-        call.show(publishing.verify_published(target, published))
-        complete &= set(dates or ()) <= set(published)
-    return complete
+        computed = publishing.compute_outputs(call.inputs, call.lake, dates)
+        if only == "compute":
+            return Outcome(export_summary(computed.rows), not computed.failures)
+    target = Lake(call.lake.spark, call.options.to)
+    published = publishing.publish(call.lake, target, dates)
+    all_published = set(dates or ()) <= set(published)
+    return Outcome(publishing.verify_published(target, published), all_published)
 
 
-def reprocess(call: Call) -> bool:
+def reprocess(call: Call) -> Outcome:
     """Apply late and corrected files to loaded days, and show the quantities that changed."""
-    return call.show(corrections.reprocess_corrections(call.inputs, call.lake))
+    return Outcome(corrections.reprocess_corrections(call.inputs, call.lake))
 
 
-def validate(call: Call) -> bool:
+def validate(call: Call) -> Outcome:
     """Check every waiting file and log the findings; fails if there is an error."""
     verdict = validation.validate_feeds(call.inputs, call.lake)
-    return call.show(verdict) and verdict.first().passed
+    first = first_findings(call.lake.quality_findings.latest()).orderBy("level", "position")
+    first.show(call.options.rows, truncate=False)
+    return Outcome(verdict, verdict.first().passed)
 
 
-def count_files(call: Call) -> bool:
+def count_files(call: Call) -> Outcome:
     """Write a manifest of the waiting files; fails if a feed has none."""
     check = validation.check_sources(call.inputs, call.lake)
-    return call.show(check.counts) and not check.empty_feeds
+    return Outcome(check.counts, not check.empty_feeds)
 
 
-def land(call: Call) -> bool:
+def land(call: Call) -> Outcome:
     """Copy the inbox to the lake's raw zone."""
-    return call.show(zones.land_files(call.inputs, call.lake))
+    return Outcome(zones.land_files(call.inputs, call.lake))
 
 
-def archive(call: Call) -> bool:
+def archive(call: Call) -> Outcome:
     """Move the raw zone's files of sound days to the processed zone."""
     listing = zones.archive_processed(call.inputs, call.lake, call.dates)
-    moved = listing.where(F.col("action") != "KEPT")
-    return call.show(moved.groupBy("feed", "business_date").count())
+    return Outcome(_changed(listing).groupBy("feed", "business_date").count())
 
 
-def merge(call: Call) -> bool:
+def merge(call: Call) -> Outcome:
     """Load one feed's inbox into the lake's history."""
     feed = next(feed for feed in FEEDS if feed.name == call.options.feed)
-    report = loading.merge_history(call.inputs, call.lake, feed)
-    return call.show(report.where(F.col("action") != "KEPT"))
+    return Outcome(_changed(loading.merge_history(call.inputs, call.lake, feed)))
 
 
-def apply_rule_changes(call: Call) -> bool:
+def apply_rule_changes(call: Call) -> Outcome:
     """Apply the submitted changes to the replenishment rules."""
-    return call.show(loading.upsert_rules(call.inputs, call.lake).where(F.col("action") != "KEPT"))
+    return Outcome(_changed(loading.upsert_rules(call.inputs, call.lake)))
 
 
-def stream(call: Call) -> bool:
+def stream(call: Call) -> Outcome:
     """Run a streaming job until it has caught up, or at an interval until it is stopped."""
     options = call.options
     streams = Streams(call.inputs, call.lake, options.files_per_batch, options.interval)
-    return call.show(STREAMS[options.name](streams))
+    return Outcome(STREAMS[options.name](streams))
 
 
-def train(call: Call) -> bool:
+def train(call: Call) -> Outcome:
     """Train, test and save a model."""
     jobs = {"demand": learning.train_forecast, "stockout": learning.train_stockout_risk}
-    return call.show(jobs[call.options.model](call.inputs, call.lake))
+    return Outcome(jobs[call.options.model](call.inputs, call.lake))
 
 
-def predict(call: Call) -> bool:
+def predict(call: Call) -> Outcome:
     """Use a saved model on the given dates."""
     if call.options.model == "demand":
-        return call.show(learning.forecast_demand(call.lake, call.options.date))
-    return call.show(learning.score_stockout_risk(call.inputs, call.lake, call.options.date))
+        return Outcome(learning.forecast_demand(call.lake, call.options.date))
+    return Outcome(learning.score_stockout_risk(call.inputs, call.lake, call.options.date))
 
 
-def query(call: Call) -> bool:
+def query(call: Call) -> Outcome:
     """Run one of the functions in shelfline.queries over the base folder."""
     spark = call.lake.spark
     with default_settings(spark, {LAKE_SETTING: str(call.lake.root)}):
-        return call.show(named_queries()[call.options.name](spark, call.options.base))
+        return Outcome(named_queries()[call.options.name](spark, call.options.base))
 
 
-def sql(call: Call) -> bool:
+def sql(call: Call) -> Outcome:
     """Run a Spark SQL statement over the analysts' tables and views."""
     views.register_all(call.inputs)
-    return call.show(call.lake.spark.sql(call.options.statement))
+    return Outcome(call.lake.spark.sql(call.options.statement))
+
+
+def _changed(report: DataFrame) -> DataFrame:
+    return report.where(F.col("action") != "KEPT")
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -268,6 +269,7 @@ def _positive(text: str) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job; a command's docstring is its help."""
     day = dt.date.fromisoformat
 
     common = argparse.ArgumentParser(add_help=False)
@@ -316,7 +318,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("report-exceptions", report_exceptions, dated, limits)
     command("rebuild", rebuild, dated)("--skip-demand", action="store_true")
     option = command("publish", publish, dated)
-    option("--to", required=True, help="the lake to publish to")
+    option("--to", help="the lake to publish to")
     option("--only", choices=("compute", "publish"))
     command("reprocess", reprocess)
     command("validate", validate, zoned)
@@ -339,14 +341,24 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = build_parser().parse_args(arguments)
+    """Run one command and return its exit code."""
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if options.action is publish and options.only != "compute" and not options.to:
+        parser.error("publish needs --to, unless it is to only compute")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     lake = Lake(spark, options.lake) if options.lake else Lake.of_inputs(spark, options.base)
     inputs = Inputs(spark, options.base, lake, options.from_lake)
     try:
-        return 0 if options.action(Call(options, inputs, lake)) else 1
+        outcome = options.action(Call(options, inputs, lake))
     except FileNotFoundError as error:
         log.error("%s", error)
         return 1
+    if outcome.rows is not None:
+        if options.save:
+            outcome.rows.write.parquet(options.save)
+        else:
+            outcome.rows.show(options.rows, truncate=False)
+    return 0 if outcome.succeeded else 1

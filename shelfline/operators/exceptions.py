@@ -127,7 +127,7 @@ def value_based_rules(
     line_value: int = APPROVAL_VALUE,
     stock_multiple: int = 5,
 ) -> list[Rule]:
-    """Six rules that give critical stock its own type and judge large lines by their ``price``."""
+    """Six rules that give critical stock its own type and weigh large lines by their ``price``."""
     demand, stock = F.col("total_demand"), F.col("available_stock")
     critical = (demand > 0) & below_share(stock, demand, limits.critical_stock_ratio)
     low = (demand > 0) & below_share(stock, demand, limits.low_stock_ratio)

@@ -1,6 +1,6 @@
 """The stores' order files: a JSON array of orders each, read and checked from one parse.
 
-A file stays one row until its verdict is known, so judging it whole needs no shuffle.
+A file stays one row until its verdict is known, so checking it whole needs no shuffle.
 """
 
 from functools import cache

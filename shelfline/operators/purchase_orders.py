@@ -7,7 +7,7 @@ from shelfline.functions.dates import compact_date, lead_days
 from shelfline.functions.quantities import total
 from shelfline.functions.text import null_if_empty, sentence, serial_number
 from shelfline.operators.frames import broadcast_if_small
-from shelfline.operators.ranking import number_rows, page_number
+from shelfline.operators.ranking import number_rows, page_number, with_pages
 from shelfline.policy import (
     APPROVAL_VALUE,
     DEFAULT_LEAD_DAYS,
@@ -118,7 +118,7 @@ def order_pages(plan: DataFrame, page_size: int, only: Column | None = None) ->
         numbered_lines(plan if only is None else plan.where(only))
         .groupBy(*ORDER_KEY, page_number(F.col("line_number"), page_size).alias("page"))
         .agg(F.sort_array(F.collect_list(F.struct(*ITEM_FIELDS))).alias("items"))
-        .join(order_headers(plan), ORDER_KEY)
+        .join(with_pages(order_headers(plan), "total_line_items", page_size), [*ORDER_KEY, "page"])
     )
 
 

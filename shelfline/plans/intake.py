@@ -31,14 +31,17 @@ class Day:
 
     @property
     def complete(self) -> bool:
+        """Whether both feeds have a file, even one without records."""
         return self.order_file_count > 0 and self.stock_file_count > 0
 
     @property
     def loadable(self) -> bool:
+        """Whether the date can be planned, whatever the quality checks say."""
         return self.complete and self.unreadable_file is None
 
     @property
     def status(self) -> str:
+        """SUCCESS, or the first reason for a run to leave the date out."""
         if not self.complete:
             return "MISSING_INPUT"
         if self.errors:
@@ -92,6 +95,7 @@ class Intake:
         return [day.business_date for day in self.days]
 
     def findings(self) -> DataFrame:
+        """Every finding in the files; none unless they were validated."""
         return list_findings(self.files)
 
     def quantities(self, feed: Feed, dates: Sequence[dt.date]) -> DataFrame:
@@ -100,5 +104,6 @@ class Intake:
         return self.files.where(wanted).select("business_date", F.inline("quantities"))
 
     def plan(self, master: MasterData, dates: Sequence[dt.date]) -> DataFrame:
+        """The plan rows of the given dates, which should be loadable."""
         stock = self.quantities(STOCK, dates).withColumnRenamed("quantity", "quantity_on_hand")
         return plan_reorders(daily_balance(self.quantities(ORDERS, dates), stock), master)

@@ -41,6 +41,7 @@ class Report:
 
     @property
     def has_critical(self) -> bool:
+        """Whether any date has a CRITICAL exception, for the caller to raise the alarm."""
         return not self.summary.where("has_critical").isEmpty()
 
 
@@ -49,7 +50,7 @@ def export_orders(lake: Lake, plan: Plan, page_size: int = PAGE_SIZE) -> Export:
 
     def write() -> DataFrame:
         pages = order_pages(plan.rows, page_size)
-        documents.write_orders(lake, pages, plan.dates, page_size)
+        documents.write_orders(lake, pages, plan.dates)
         return pages
 
     export = Export(*run_together(lake.spark, write, plan.rows.where(~has_supplier()).count))
@@ -65,7 +66,7 @@ def export_one_supplier(
     is_named = F.col("supplier_name") == name
     pages = cut_lineage(order_pages(plan.rows, page_size, only=is_named))
     ids = suppliers.where(is_named).select("supplier_id").union(pages.select("supplier_id"))
-    documents.rewrite_supplier_orders(lake, pages, plan.dates, page_size, ids)
+    documents.rewrite_supplier_orders(lake, pages, plan.dates, ids)
     return pages
 
 

@@ -51,7 +51,7 @@ def land_files(inputs: Inputs, lake: Lake) -> DataFrame:
 def archive_processed(inputs: Inputs, lake: Lake, dates: Dates = None) -> DataFrame:
     """Move the raw zone's files of each date that passes the daily run's gate; return the listing.
 
-    A date is judged on its waiting files together with those archived earlier, so a late file can
+    A date is checked on its waiting files together with those archived earlier, so a late file can
     follow the others. Files leave the raw zone last: a run that stops earlier is simply repeated.
     """
     lake.raw.restore()

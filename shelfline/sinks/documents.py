@@ -15,7 +15,7 @@ from shelfline.functions.text import path_safe, sentence
 from shelfline.operators.digest import LINE_ORDER
 from shelfline.operators.exceptions import SEVERITIES, TYPES
 from shelfline.operators.purchase_orders import TOTALS
-from shelfline.operators.ranking import page_number
+from shelfline.operators.ranking import page_number, with_pages
 from shelfline.operators.replenishment import PLAN_COLUMNS, plan_order
 from shelfline.sinks.lake import Lake
 from shelfline.sinks.named_files import write_named_files
@@ -44,19 +44,19 @@ def write_plan(lake: Lake, plan: DataFrame, dates: Sequence[dt.date]) -> None:
                 header.write_text(",".join(PLAN_COLUMNS[1:]) + "\n")
 
 
-def write_orders(lake: Lake, pages: DataFrame, dates: Sequence[dt.date], page_size: int) -> None:
+def write_orders(lake: Lake, pages: DataFrame, dates: Sequence[dt.date]) -> None:
     """Replace all purchase orders of ``dates`` with one JSON file per page of ``order_pages``."""
     with lake.orders.replacing(dates) as staging:
-        write_named_files(_order_files(pages, page_size), staging)
+        write_named_files(_order_files(pages), staging)
 
 
 def rewrite_supplier_orders(
-    lake: Lake, pages: DataFrame, dates: Sequence[dt.date], page_size: int, suppliers: DataFrame
+    lake: Lake, pages: DataFrame, dates: Sequence[dt.date], suppliers: DataFrame
 ) -> None:
     """Replace the purchase orders that ``suppliers`` have on ``dates``, and no one else's."""
     tags = [row[0] for row in suppliers.select(_supplier_tag()).distinct().collect()]
     with lake.orders.location.staging_folder() as staging:
-        write_named_files(_order_files(pages, page_size), staging)
+        write_named_files(_order_files(pages), staging)
         for folder in map(lake.orders.folder_name, dates):
             for tag in tags:
                 for name in (lake.orders.location / folder).names(f"*{tag}*"):
@@ -83,13 +83,14 @@ def write_exception_reports(
         "unique_suppliers",
         "has_critical",
     )
-    reports = summary.join(entries, "business_date", "left").select(
+    headers = with_pages(summary, "total_exceptions", page_size)
+    reports = headers.join(entries, ["business_date", "page"], "left").select(
         "business_date",
         F.col("business_date").alias("report_date"),
         F.lit(_now()).alias("generated_at"),
         F.lit(DOCUMENT_VERSION).alias("pipeline_version"),
-        F.coalesce("page", F.lit(1)).alias("page"),
-        page_number(F.greatest("total_exceptions", F.lit(1)), page_size).alias("pages"),
+        "page",
+        "pages",
         counts.alias("summary"),
         F.coalesce("exceptions", F.array()).alias("exceptions"),
     )
@@ -108,7 +109,7 @@ def write_digests(lake: Lake, text: DataFrame, dates: Sequence[dt.date], page_si
         lake.digests.write(lines, staging, maxRecordsPerFile=_LINES_PER_FILE)
 
 
-def _order_files(pages: DataFrame, page_size: int) -> DataFrame:
+def _order_files(pages: DataFrame) -> DataFrame:
     day, page = F.col("order_date"), F.col("page")
     document = F.struct(
         "order_id",
@@ -125,8 +126,8 @@ def _order_files(pages: DataFrame, page_size: int) -> DataFrame:
             F.lit(_now()).alias("generation_timestamp"),
             F.lit(DOCUMENT_VERSION).alias("pipeline_version"),
             _plan_file("order_date").alias("source_file"),
-            page,
-            page_number(F.col("total_line_items"), page_size).alias("pages"),
+            "page",
+            "pages",
         ).alias("metadata"),
     )
     # The fixed prefix matters: Spark takes a file whose name starts with "_" or "." for hidden.

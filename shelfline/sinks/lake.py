@@ -181,6 +181,7 @@ class Lake:
         return self.dated_log(f"logs/quality/{feed.name}", _FINDING)
 
     def table(self, folder: str, schema: str, **layout: object) -> Table:
+        """A table in this lake; Parquet by business date unless ``layout`` says otherwise."""
         return Table(self.spark, self.root / folder, schema, **layout)
 
     def json_table(self, folder: str, schema: str) -> Table:

@@ -68,12 +68,14 @@ class Inputs:
         return self.spark.read.schema(schema).parquet(str(location))
 
     def master(self) -> MasterData:
+        """Products, rules and suppliers. A configured database is the only source of all three."""
         if self.database:
             return MasterData(*(self.database.read(self.spark, name) for name in MASTER_TABLES))
         rules = self._maintained("replenishment_rules", self.lake.rules)
         return MasterData(self.products(), rules, self.table("suppliers"))
 
     def products(self) -> DataFrame:
+        """The catalogue alone, for jobs that need neither rules nor suppliers."""
         if self.database:
             return self.database.read(self.spark, "products")
         return self.table("products")
