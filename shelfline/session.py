@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.storage import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -72,6 +74,18 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
+def stored(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``cut_lineage``, but as Parquet: later scans read only the columns and rows they need.
+
+    The files are removed when the application ends.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark)
+    frame.write.partitionBy(*partition_by).parquet(folder)
+    Location.of(spark, folder).remove_at_exit()
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a ``with`` block."""

@@ -55,6 +55,10 @@ class Location:
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this application made removed when the application ends."""
+        self._file_system.deleteOnExit(self._path)
+
     @contextmanager
     def staging_folder(self) -> Iterator["Location"]:
         """A new hidden folder inside this one, removed with what is left in it afterwards."""
