@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import join_groups
+from shelfline.operators.skew import join_groups
 from shelfline.session import stored
 
 _FOREST = "node long, parent long"

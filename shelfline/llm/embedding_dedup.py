@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.components import smallest_connected, with_component_id
 from shelfline.llm.subspaces import Subspaces
-from shelfline.llm.tables import column, join_groups, numbered
+from shelfline.llm.tables import column, numbered
 from shelfline.llm.vectors import is_finite, matrix
 from shelfline.operators.frames import broadcast_if_small
+from shelfline.operators.skew import join_groups
 from shelfline.session import stored
 
 THRESHOLD = 0.93

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.suffix_array import DOUBLINGS_PER_SORT, suffix_array, with_lcp_interval
-from shelfline.llm.tables import column, document_key, join_groups, numbered, unpack_row, whole_row
+from shelfline.llm.tables import column, document_key, numbered, unpack_row, whole_row
 from shelfline.operators.frames import with_costly_column
+from shelfline.operators.skew import join_groups
 from shelfline.session import stored
 
 # Shorter repeats, such as a blank line, a closing brace or "Thank you.", are left alone.

@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import column, join_groups, unpack_row, whole_row
+from shelfline.llm.tables import column, unpack_row, whole_row
 from shelfline.operators.frames import MAX_BROADCAST_ROWS
 from shelfline.operators.ranking import number_rows
+from shelfline.operators.skew import join_groups
 from shelfline.session import stored
 
 _MAX_BROADCAST_NAME_BYTES = 32_000_000

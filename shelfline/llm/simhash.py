@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.components import with_component_id
 from shelfline.llm.hamming import BITS, bits_of, hamming_links
-from shelfline.llm.tables import column, document_key, join_groups, whole_row
+from shelfline.llm.tables import column, document_key, whole_row
 from shelfline.llm.tasks import map_texts
+from shelfline.operators.skew import join_groups
 from shelfline.session import stored
 
 SHINGLE_WORDS = 3

@@ -11,9 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.tables import join_groups, numbered
+from shelfline.llm.tables import numbered
 from shelfline.operators.frames import broadcast_if_small
 from shelfline.operators.ranking import number_rows, page_number
+from shelfline.operators.skew import join_groups
 from shelfline.session import stored
 
 DOUBLINGS_PER_SORT = 4

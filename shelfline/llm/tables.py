@@ -5,12 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfline.session import stored
 
-# A join key with more rows than this is dealt over several tasks.
-ROWS_PER_LANE = 2_000
-# Only the largest keys are dealt out; any other holds less than a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
-MAX_LANES = 4_096
-
 
 def column(name: str) -> Column:
     """The top-level column called ``name``, whatever characters the name holds."""
@@ -41,33 +35,6 @@ def unpack_row(frame: DataFrame, results: dict[str, Column]) -> DataFrame:
     return frame.select(*own, *added.values())
 
 
-def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, spread_by: Column, how: str = "inner"
-) -> DataFrame:
-    """Join rows to the one row that describes their group, salting the large groups.
-
-    ``groups`` is a stored table whose ``members`` column counts the rows of each ``key``.
-    ``spread_by`` varies among the rows of a group and picks their lane. At most ``MAX_HOT_KEYS``
-    keys are broadcast.
-    """
-    lanes = F.least(F.ceil(F.col("members") / ROWS_PER_LANE), F.lit(MAX_LANES)).cast("int")
-    hot = F.broadcast(
-        groups.where(F.col("members") > ROWS_PER_LANE)
-        .orderBy(F.desc("members"), key)
-        .limit(MAX_HOT_KEYS)
-        .select(F.col(key).alias("_hot"), lanes.alias("_lanes"))
-    )
-    count = F.coalesce("_lanes", F.lit(1))
-
-    def in_lanes(frame: DataFrame, lane: Column) -> DataFrame:
-        marked = frame.join(hot, F.col(key) == F.col("_hot"), "left")
-        return marked.withColumn("_lane", lane).drop("_hot", "_lanes")
-
-    dealt = in_lanes(rows, F.pmod(F.hash(spread_by), count))
-    copied = in_lanes(groups, F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
-
-
 def numbered(frame: DataFrame, name: str) -> DataFrame:
     """Store ``frame`` with a unique number per row; numbers rise with its sort order, with gaps."""
     return stored(frame.withColumn(name, F.monotonically_increasing_id()))
