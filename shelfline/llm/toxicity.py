@@ -18,9 +18,11 @@ FEATURE_BITS = 22
 # Pairs of words this far apart are features: bigrams, and skip-grams over one and two words.
 PAIR_GAPS = (1, 2, 3)
 # A word also counts cut to these lengths, so that its inflections share a weight.
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (4, 6)
 MAX_EXAMPLES = 12_000
 MAX_EXAMPLE_BYTES = 48_000_000
+# Every feature is taken to have been seen this often in each class, which silences rare ones.
+_PRIOR_SIGHTINGS = 8
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _UNMIX = np.uint64(pow(int(_MIX), -1, 1 << 64))
 
@@ -65,9 +67,9 @@ def _once_per_text(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray
 class Ftrl:
     """Settings of FTRL-Proximal: a feature's rate is ``alpha / (beta + sqrt(sum of g^2))``."""
 
-    alpha: float = 0.1
+    alpha: float = 0.05
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 3.0
     l2: float = 1.0
     epochs: int = 3
     # Few examples are gone over more often, until this many updates have been made.
@@ -112,18 +114,18 @@ class ToxicityModel:
 
 
 def _evidence(rows: list[np.ndarray], labels: list[int]) -> np.ndarray:
-    """Each feature's value: how much likelier it is in toxic texts, as a smoothed log ratio.
+    """Each feature's value, which rises steeply with how much likelier it is in toxic texts.
 
-    Features that are no likelier there get zero, so harmless text cannot drown out an insult.
+    Features that are no likelier there, or occur in just one, get zero. So harmless text, however
+    long, neither drowns out an insult nor adds up to one.
     """
     counts = np.zeros((2, 1 << FEATURE_BITS), np.float32)
     for row, label in zip(rows, labels):
         counts[label, row] += 1
-    clean, toxic = counts
-    share = (toxic.sum() + 1) / (counts.sum() + 2)
-    smoothing = 4
-    lift = (np.maximum(toxic - 1, 0) + smoothing * share) / (toxic + clean + smoothing) / share
-    return np.maximum(np.log(lift), 0).astype(np.float64) ** 2
+    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    counts[1] -= counts[1] > 0
+    clean, toxic = counts / shares + _PRIOR_SIGHTINGS
+    return np.log(np.maximum(toxic / clean, 1)) ** 3
 
 
 def train(examples: Examples, optimiser: Ftrl = Ftrl()) -> ToxicityModel:
@@ -137,9 +139,11 @@ def train(examples: Examples, optimiser: Ftrl = Ftrl()) -> ToxicityModel:
         rows += np.split(features.astype(np.int32), np.searchsorted(owners, range(1, len(texts))))
     evidence = _evidence(rows, examples.labels)
     used = np.flatnonzero(evidence)
-    # The intercept is one more feature, present in every example.
-    values = np.append(evidence[used], 10.0)
-    rows = [np.append(np.searchsorted(used, row[evidence[row] > 0]), len(used)) for row in rows]
+    # The intercept is one more feature, present in every example and large enough to escape L1.
+    values = np.append(evidence[used].astype(np.float64), 10.0)
+    renumbered = np.cumsum(evidence > 0, dtype=np.int32) - 1
+    for place, row in enumerate(rows):
+        rows[place] = np.append(renumbered[row[evidence[row] > 0]], np.int32(len(used)))
     weights = optimiser.fit(rows, examples.labels, values) * values
     kept = np.flatnonzero(weights[:-1])
     return ToxicityModel(used[kept], weights[kept], float(weights[-1]))
