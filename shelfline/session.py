@@ -13,6 +13,9 @@ from shelfline.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A repeated key is valid JSON, and the last one wins. By default Spark rejects the document.
+JOB_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session for the command line or a script; the library also works in any other."""
@@ -27,6 +30,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
+            **JOB_SETTINGS,
             **(settings or {}),
         }
     )
@@ -49,14 +53,16 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a temporary folder,
+    which is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfline-")
+        Location.of(spark, f"file://{folder}").remove_at_exit()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -74,14 +80,14 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
-def stored(frame: DataFrame, *partition_by: str) -> DataFrame:
+def stored(frame: DataFrame) -> DataFrame:
     """Like ``cut_lineage``, but as Parquet: later scans read only the columns and rows they need.
 
     The files are removed when the application ends.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark)
-    frame.write.partitionBy(*partition_by).parquet(folder)
+    frame.write.parquet(folder)
     Location.of(spark, folder).remove_at_exit()
     return spark.read.schema(frame.schema).parquet(folder)
 

@@ -1,11 +1,17 @@
 """Paths on whatever file system Spark is set up for: HDFS, an object store or a shared mount."""
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class Location:
     """A file or folder, with the few operations that Spark's readers and writers don't offer."""
@@ -38,6 +44,19 @@ class Location:
         entries = self._file_system.listStatus(self._path, matching)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def arrow_uri(self) -> str | None:
+        """The address by which tasks reach this folder through Arrow; None, logged, if none."""
+        scheme, _, rest = str(self).partition(":")
+        uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+        try:
+            file_system, path = fs.FileSystem.from_uri(uri)
+            if file_system.get_file_info(path).type != fs.FileType.Directory:
+                raise NotADirectoryError(path)
+        except (pa.ArrowException, OSError) as error:
+            log.warning("Arrow cannot reach %s, so a slower way is taken: %r", self, error)
+            return None
+        return uri
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
@@ -55,6 +74,10 @@ class Location:
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def remove(self) -> None:
+        """Remove a folder that this run made."""
+        self._file_system.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
         """Have a scratch folder that this application made removed when the application ends."""
         self._file_system.deleteOnExit(self._path)
@@ -66,4 +89,4 @@ class Location:
         try:
             yield staging
         finally:
-            self._file_system.delete(staging._path, True)
+            staging.remove()

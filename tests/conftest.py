@@ -1,8 +1,10 @@
 import os
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from shelfline import storage
 from shelfline.session import build_session
 from tests.shop import Shop
 
@@ -30,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -38,6 +42,18 @@ def shop(spark, tmp_path) -> Shop:
     return Shop(spark, tmp_path)
 
 
+@pytest.fixture(params=["arrow", "hadoop"])
+def either_route(request, monkeypatch):
+    """Runs a test twice, the second time as on a file system that Arrow cannot reach."""
+
+    def refuse(uri: str):
+        raise OSError("unknown scheme")
+
+    if request.param == "hadoop":
+        monkeypatch.setattr(storage, "fs", Mock(**{"FileSystem.from_uri": refuse}))
+    return request.param
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
