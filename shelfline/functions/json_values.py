@@ -7,21 +7,53 @@ keep both distinctions: an absent key is SQL null, while a JSON null is a varian
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_UNLIMITED = str(2**31 - 1)
+# Strict JSON, with strings and numbers of any length.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+}
 
-def parse_document(text: Column) -> Column:
-    """``text`` parsed as the first element of ``[text, end mark]``; see ``is_whole_document``."""
-    return F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
-    )
 
+def parse_array(text: Column) -> Column:
+    """``text`` parsed as the first element of ``[text, [end mark]]``; see ``elements``.
 
-def is_whole_document(parsed: Column, text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value.
+    The parser streams through the array and makes a variant of each element, so the size limit of
+    a variant, 128 MiB, applies to one element and not to the text.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(",["), _end_mark(text), F.lit("]]"))
+    return F.from_json(wrapped, "array<array<variant>>", _STRICT)
+
+
+def elements(parsed: Column, text: Column) -> Column:
+    """The elements that ``parse_array`` found, if ``text`` is exactly one array; else null.
 
     Spark's parser ignores whatever follows the first value. The end mark, a hash of the text, is
     the second element only if the parser reached the end of the text and found nothing else.
     """
-    return F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+    return F.when(F.get(F.get(parsed, 1), 0).try_cast("string") == _end_mark(text), parsed[0])
+
+
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value, of whatever size and depth.
+
+    The parser only skips over it, once as a field and once as an element. Nothing but a single
+    value fits both places.
+    """
+
+    def fits(before: str, after: str) -> Column:
+        opening, closing = F.lit(f'{{"skipped":{before}'), F.lit(f'{after},"mark":"')
+        wrapped = F.concat(opening, text, closing, _end_mark(text), F.lit('"}'))
+        read = F.from_json(wrapped, "mark string", {**_STRICT, "maxNestingDepth": _UNLIMITED})
+        return read["mark"].eqNullSafe(_end_mark(text))
+
+    return fits("", "") & fits("[", "]")
+
+
+def _end_mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def as_string(value: Column) -> Column:

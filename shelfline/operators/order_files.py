@@ -13,9 +13,10 @@ from shelfline.functions.json_values import (
     as_integer,
     as_number,
     as_string,
+    elements,
+    is_json,
     is_positive_integer,
-    is_whole_document,
-    parse_document,
+    parse_array,
 )
 from shelfline.functions.quantities import or_zero
 from shelfline.operators.file_format import FileFormat
@@ -24,11 +25,16 @@ from shelfline.operators.file_format import FileFormat
 ORDER_KEYS = ("order_id", "pos_id", "timestamp", "items")
 ITEM_KEYS = ("sku", "quantity", "price")
 
+# A variant turns an integer of over 38 digits into a double. Cut to 38, it stays an integer, and
+# is still too large to be loaded.
+_OVERLONG_QUANTITY = r'"quantity"(\s*:\s*[0-9]{38})[0-9]++(?![.eE])'
+
 
 def inspect(files: DataFrame) -> DataFrame:
-    """Parse each file's ``content``; see ``FileFormat`` for the columns that this adds."""
-    # A repeated key is valid JSON, and the last one wins. By default Spark rejects the document.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Parse each file's ``content``; see ``FileFormat`` for the columns that this adds.
+
+    A repeated key is accepted only in a session that has ``JOB_SETTINGS``.
+    """
     return _format().inspect(files)
 
 
@@ -51,31 +57,36 @@ def lines(loaded: DataFrame) -> DataFrame:
 
 @cache
 def _format() -> FileFormat:
-    content, document, orders = F.col("content"), F.col("document"), F.col("orders")
-    is_json = is_whole_document(document, content)
+    content, orders = F.col("content"), F.col("orders")
+    text = F.regexp_replace(content, _OVERLONG_QUANTITY, '"quantity"$1')
+    objects = F.transform(
+        elements(F.col("parsed"), F.col("text")),
+        lambda order: F.try_variant_get(order, "$", _object(ORDER_KEYS)),
+    )
+    lines_type = f"array<{_object(ITEM_KEYS)}>"
     unpacked = F.transform(
-        _objects(document, "$[0]", ORDER_KEYS),
-        lambda order: order.withField("lines", _objects(order["items"], "$", ITEM_KEYS)),
+        objects,
+        lambda order: order.withField("lines", F.try_variant_get(order["items"], "$", lines_type)),
     )
     return FileFormat(
-        steps={"document": parse_document(content), "orders": F.when(is_json, unpacked)},
+        steps={"text": text, "parsed": parse_array(F.col("text")), "orders": unpacked},
         readable=F.coalesce(F.forall(orders, _is_readable), F.lit(False)),
         record_count=or_zero(F.array_size(orders)),
         findings=(
-            F.when(content == "", F.array(finding("empty_file")))
-            .when(~is_json, F.array(finding("invalid_json")))
-            .when(orders.isNull(), F.array(finding("root_not_array")))
-            .otherwise(F.flatten(F.transform(orders, _order_findings)))
+            F.when(orders.isNotNull(), F.flatten(F.transform(orders, _order_findings)))
+            .when(content == "", F.array(finding("empty_file")))
+            .when(~is_json(content), F.array(finding("invalid_json")))
+            .when(~content.rlike(r"^\s*\["), F.array(finding("root_not_array")))
+            .otherwise(F.array(finding("order_too_large")))
         ),
         records=F.transform(orders, _typed_order),
         quantities=F.transform(F.flatten(orders["lines"]), _sku_and_quantity),
     )
 
 
-def _objects(value: Column, path: str, keys: tuple[str, ...]) -> Column:
-    """The JSON array at ``path`` as structs of variants; what has another shape is null."""
-    fields = ", ".join(f"{key}: variant" for key in keys)
-    return F.try_variant_get(value, path, f"array<struct<{fields}>>")
+def _object(keys: tuple[str, ...]) -> str:
+    """The type of a JSON object with these keys; read as that, any other value is null."""
+    return f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
 
 
 def _is_readable(order: Column) -> Column:

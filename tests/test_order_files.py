@@ -14,10 +14,12 @@ SOUND = "[" + ORDER % (ITEM % (2, 1.5)) + "]"
 VALUES = [
     *("0", "-0", "-1", "5", "5.0", "5e0", "-0.01", "1e999", '"5"', '"\\u00e9\\n"', "true", "null"),
     *("[]", "[1]", "{}", str(2**63 - 1), str(2**63), str(-(2**63))),
+    *("9" * 39, "-" + "9" * 39, "9" * 50 + ".0", "9" * 50 + "e0", "1e40", '"{}"', '""'),
 ]
 HANDMADE = [
     *("", " \n", "[]", " [ ]\n", "{}", "null", "5", "not json", "[1,]", "['a']", "[NaN]", "[01]"),
     *("[] x", "[][]", "[],[]", "[]]", "[],0]", "\ufeff[]", '["\t"]', "[/*c*/]", SOUND[:-1]),
+    *('[],"x":1', '1],"x":[2', '"text"', '""', '{"a": 1} 2', "[1],[1", "[" * 500 + "]" * 500),
     '[{"pos_id": 1, "pos_id": "last wins", "items": [], "ITEMS": 1}]',
     *(f"[{value}]" for value in VALUES),
     *(f'[{{"pos_id": {value}, "items": {value}}}]' for value in VALUES),
@@ -110,3 +112,17 @@ def test_records(inspected):
     for file in inspected:
         records = file.records if file.readable else None
         assert records == expected_records(file.content), file.content
+
+
+def test_a_limit_of_the_parser_is_never_called_invalid_json(spark):
+    def with_note(note: str) -> dict:
+        return {"content": SOUND.replace("{", f'{{"note": {note},', 1)}
+
+    notes = [f'"{"x" * 21_000_000}"', "7" * 5_000, "[" * 2_000 + "]" * 2_000, "[" * 2_000]
+    files = order_files.inspect(local_frame(spark, map(with_note, notes), "content string"))
+    assert files.select("readable", "findings.rule").collect() == [
+        (True, []),
+        (True, []),
+        (False, ["order_too_large"]),
+        (False, ["invalid_json"]),
+    ]
