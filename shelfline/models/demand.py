@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.quantities import or_zero
 from shelfline.operators.business_dates import date_array
 from shelfline.policy import DEFAULT_THRESHOLDS
+from shelfline.session import cut_lineage
 
 # Days further than this many standard deviations from a SKU's mean are cut back before fitting.
 _CLIP = 2.5
@@ -24,6 +25,14 @@ _TREND_EVIDENCE = 2.0
 _PRIOR_WEEKS = 10
 # The standard deviation of the square root of a Poisson count: no demand is steadier than that.
 _LEAST_SPREAD = 0.5
+# Turns the median absolute deviation of normal noise into its standard deviation.
+_MAD_TO_SPREAD = 1.4826
+# A day is ordinary within this many such deviations of its SKU's median.
+_ORDINARY = 3.0
+# A root this many times its SKU's median says nothing about the weekday on which it fell.
+_BEYOND_ANY_WEEKDAY = 2.5
+# The spread that is usual among all SKUs counts as much as this many days of a SKU's own.
+_PRIOR_DAYS = 3
 
 
 @dataclass(frozen=True)
@@ -35,16 +44,40 @@ class DemandModel:
     @classmethod
     def fit(cls, demand: DataFrame) -> "DemandModel":
         """Learn from ``business_date, sku, total_demand``; absent and negative demand is 0."""
+        return cls._fit(_levelled(_daily_series(demand), _chain_pattern(demand)))
+
+    @classmethod
+    def fit_ordinary_days(cls, demand: DataFrame) -> "DemandModel":
+        """Like ``fit``, but blind to promotions and outages, so that these stand out from it.
+
+        Medians pick the ordinary days, which works as long as they are the majority. The spread
+        of a short history is shrunk towards that of all SKUs.
+        """
+        per_sku, value, spread = Window.partitionBy("sku"), F.col("value"), F.col("spread")
+        series = _daily_series(demand)
+        deviation = F.abs(value - F.col("median"))
+        # For a SKU that seldom sells, a sale of its usual size is no surprise.
+        idle_share = F.avg((value == 0).cast("int")).over(per_sku)
+        usual_sale = F.median(F.when(value > 0, value)).over(per_sku)
+        least_spread = F.greatest(idle_share * usual_sale / 2, F.lit(_LEAST_SPREAD))
+        ordinary = (
+            _levelled(series, _ordinary_chain_pattern(series))
+            .withColumns({"median": F.median(value).over(per_sku), "least_spread": least_spread})
+            .withColumn("scale", _MAD_TO_SPREAD * F.median(deviation).over(per_sku))
+            .where(deviation <= _ORDINARY * F.greatest("scale", "least_spread"))
+        )
+        own, days = cut_lineage(cls._fit(ordinary).parameters), F.col("days")
+        pooled = own.agg(F.avg(spread.cast("decimal(18,6)"))).scalar()
+        variance = (days * spread**2 + _PRIOR_DAYS * pooled**2) / (days + _PRIOR_DAYS)
+        return cls(own.withColumn("spread", F.sqrt(variance)))
+
+    @classmethod
+    def _fit(cls, levelled: DataFrame) -> "DemandModel":
         per_sku, per_weekday = Window.partitionBy("sku"), Window.partitionBy("sku", "weekday")
         day, value, chain = F.col("day"), F.col("value"), F.col("chain_factor")
         mean, reach = F.avg(value).over(per_sku), _CLIP * F.stddev_pop(value).over(per_sku)
-        series = (
-            _daily_series(demand)
-            .withColumns({"day": F.unix_date("business_date"), "weekday": _weekday()})
-            .join(F.broadcast(_chain_pattern(demand)), "weekday")
-            .withColumn("value", F.sqrt("units") / chain)
-            .withColumn("value", F.greatest(F.least(value, mean + reach), mean - reach))
-        )
+        clipped = F.greatest(F.least(value, mean + reach), mean - reach)
+        series = levelled.withColumn("value", clipped)
         trended = series.withColumns(
             {
                 "days": F.count("*").over(per_sku),
@@ -64,7 +97,7 @@ class DemandModel:
             .groupBy("sku", "days", "centre", "level", "slope")
             .agg(
                 factors.alias("weekdays"),
-                F.greatest(F.sqrt(F.avg(residual**2)), F.lit(_LEAST_SPREAD)).alias("spread"),
+                F.greatest(F.sqrt(F.avg(residual**2)), F.max("least_spread")).alias("spread"),
             )
         )
 
@@ -75,12 +108,12 @@ class DemandModel:
             "sku", "business_date", F.round(_expected_root() ** 2, 4).alias("forecast")
         )
 
-    def unusual_days(self, demand: DataFrame, limit: float = 4.0, min_days: int = 14) -> DataFrame:
-        """The days more than ``limit`` spreads from normal, for SKUs with enough history to say."""
+    def unusual_days(self, demand: DataFrame, limit: float = 4.0) -> DataFrame:
+        """The days more than ``limit`` spreads from normal; every day of every SKU is scored."""
         units, score = F.col("units"), F.col("score")
         return (
             _daily_series(demand)
-            .join(self.parameters.where(F.col("days") >= min_days), "sku")
+            .join(self.parameters, "sku")
             .withColumn("score", (F.sqrt(units) - _expected_root()) / F.col("spread"))
             .where(F.abs(score) > limit)
             .select(
@@ -128,6 +161,31 @@ def _chain_pattern(demand: DataFrame) -> DataFrame:
     )
 
 
+def _ordinary_chain_pattern(series: DataFrame) -> DataFrame:
+    """Like ``_chain_pattern``, from medians: of each SKU over its days, then of each weekday."""
+    root = F.sqrt("units")
+    sold, usual = (F.sum(value.cast("decimal(18,6)")) + 1 for value in (root, F.col("usual")))
+    return (
+        series.withColumn("usual", F.median(root).over(Window.partitionBy("sku")))
+        .where(root <= _BEYOND_ANY_WEEKDAY * F.col("usual"))
+        .groupBy("business_date")
+        .agg((sold / usual).alias("busyness"))
+        .groupBy(_weekday().alias("weekday"))
+        .agg(F.median("busyness").alias("chain_factor"))
+    )
+
+
+def _levelled(series: DataFrame, pattern: DataFrame) -> DataFrame:
+    """Add ``value``, the root of the units with the chain's weekly ``pattern`` taken out."""
+    return (
+        series.withColumns({"day": F.unix_date("business_date"), "weekday": _weekday()})
+        .join(F.broadcast(pattern), "weekday", "left")
+        .fillna(1.0, "chain_factor")
+        .withColumn("value", F.sqrt("units") / F.col("chain_factor"))
+        .withColumn("least_spread", F.lit(_LEAST_SPREAD))
+    )
+
+
 def _credible_slope(value: Column, day: Column, per_sku: Window) -> Column:
     """The least-squares slope, shrunk to 0 as its t statistic falls to ``_TREND_EVIDENCE``."""
     slope = F.try_divide(F.covar_pop(value, day).over(per_sku), F.var_pop(day).over(per_sku))

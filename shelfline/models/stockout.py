@@ -91,9 +91,9 @@ class StockoutModel:
 
 
 def score_quality(scored: DataFrame, steps: int = 10_000) -> DataFrame:
-    """One row: the area under the ROC curve, and the mean probability beside the true share.
+    """One row: an estimate of the ROC area, and the mean probability beside the true share.
 
-    Probabilities are pooled into ``steps`` levels, so the curve is drawn from that many rows.
+    Probabilities are pooled into ``steps`` levels, and those that share a level count as tied.
     """
     label, positives, negatives = F.col("ran_out"), F.col("positives"), F.col("negatives")
     levels = scored.groupBy(F.floor(F.col("probability") * steps).alias("level")).agg(
@@ -106,7 +106,7 @@ def score_quality(scored: DataFrame, steps: int = 10_000) -> DataFrame:
     pairs = F.sum(positives) * F.sum(negatives).cast("double")
     return levels.withColumn("outranked", outranked).agg(
         or_zero(examples).alias("examples"),
-        F.try_divide(F.sum(positives * F.col("outranked")), pairs).alias("area_under_roc"),
+        F.try_divide(F.sum(positives * F.col("outranked")), pairs).alias("estimated_roc_area"),
         F.try_divide(F.sum("expected"), examples).alias("mean_probability"),
         F.try_divide(F.sum(positives), examples).alias("share_ran_out"),
     )

@@ -66,7 +66,7 @@ def forecast_demand(lake: Lake, dates: list[dt.date]) -> DataFrame:
 def find_anomalies(inputs: Inputs) -> DataFrame:
     """The days on which a product's demand was far from what is normal for it."""
     demand = cut_lineage(_of_products(daily_demand(inputs.orders()), inputs))
-    return DemandModel.fit(demand).unusual_days(demand)
+    return DemandModel.fit_ordinary_days(demand).unusual_days(demand)
 
 
 def train_stockout_risk(inputs: Inputs, lake: Lake) -> DataFrame:

@@ -69,6 +69,36 @@ def test_unusual_days_are_found_and_busy_saturdays_are_not(shop):
     ]
 
 
+def test_promotions_of_one_to_seven_days_are_flagged_in_full(shop):
+    chance, skus = random.Random(3), [f"S{days}" for days in range(8)]
+    planted = {(sku, DAYS[18 + n]) for days, sku in enumerate(skus) for n in range(days)}
+
+    def units(n: int, day: dt.date) -> dict:
+        usual = {sku: 100 * (day.weekday() == 5) + chance.randint(85, 115) for sku in skus}
+        return {sku: u * 4 if (sku, day) in planted else u for sku, u in usual.items()}
+
+    for sku in skus:
+        shop.product(sku)
+    sell_daily(shop, units)
+    assert rows_of(learning.find_anomalies(shop.inputs), "sku", "business_date") == sorted(planted)
+
+
+@pytest.mark.parametrize(("days", "spikes"), [(13, [6]), (42, [20, 21, 22, 23, 24])])
+def test_a_lone_product_is_scored_however_short_its_history(shop, days, spikes):
+    shop.product("A")
+    for n in range(days):
+        shop.sell(DAYS[n], A=1_900 if n in spikes else 10)
+    found = rows_of(learning.find_anomalies(shop.inputs), "business_date", "expected_demand")
+    assert found == [(DAYS[n], pytest.approx(10)) for n in spikes]
+
+
+def test_a_slow_sellers_usual_sale_is_no_anomaly(shop):
+    shop.product("slow")
+    shop.product("steady")
+    sell_daily(shop, lambda n, day: {"steady": 9, "slow": {0: 12, 11: 12, 25: 12, 30: 400}.get(n)})
+    assert rows_of(learning.find_anomalies(shop.inputs), "business_date") == [(DAYS[30],)]
+
+
 def test_stockout_risk_ranks_well_and_is_calibrated(spark, data_dir):
     inputs, lake = Inputs(spark, str(data_dir / "sf0.01")), Lake.scratch(spark)
     scored = learning.train_stockout_risk(inputs, lake)
@@ -78,7 +108,8 @@ def test_stockout_risk_ranks_well_and_is_calibrated(spark, data_dir):
     area = sum((a > b) + (a == b) / 2 for a in out for b in lasted) / (len(out) * len(lasted))
     assert len(out) >= 50 and area > 0.8
     assert sum(out + lasted) / len(rows) == pytest.approx(len(out) / len(rows), abs=0.03)
-    assert lake.stockout_quality.latest().first().area_under_roc == pytest.approx(area, abs=1e-3)
+    reported = lake.stockout_quality.latest().first()
+    assert reported.estimated_roc_area == pytest.approx(area, abs=1e-3)
 
     again = learning.score_stockout_risk(inputs, lake, {row.business_date for row in rows})
     assert rows_of(again.where("ran_out IS NOT NULL")) == rows_of(scored)
@@ -104,4 +135,5 @@ def test_models_cope_with_poor_data(shop, fill):
     risks = rows_of(learning.train_stockout_risk(shop.inputs, shop.lake), "probability")
     assert all(0 <= forecast < float("inf") for (forecast,) in forecasts)
     assert all(0 <= risk <= 1 for (risk,) in risks)
-    assert learning.find_anomalies(shop.inputs).isEmpty()
+    scores = rows_of(learning.find_anomalies(shop.inputs), "score")
+    assert all(4 <= abs(score) < float("inf") for (score,) in scores)
