@@ -1,7 +1,8 @@
 """SKUs that sell together, counted exactly without pairing up the contents of long baskets.
 
-A short basket gives each of its SKUs a bounded number of partners, which are summed before they
-leave the task. A long one is handled by what a pair needs to matter, ``min_baskets`` baskets:
+A pair matters from ``min_baskets`` baskets on, so SKUs found in fewer are removed first. A short
+basket then gives each of its SKUs a bounded number of partners, which are summed before they leave
+the task. Long baskets are handled by the same threshold:
 
 * A SKU found in fewer long baskets than that needs a short one too, so its pairs are known from the
   short baskets. Those that could still get there are looked up in its few long baskets.
@@ -11,7 +12,8 @@ leave the task. A long one is handled by what a pair needs to matter, ``min_bask
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.frames import broadcast_if_small, with_costly_column
+from shelfline.operators.frames import MAX_BROADCAST_ROWS, with_costly_column
+from shelfline.operators.skew import join_groups
 from shelfline.session import cut_lineage
 
 
@@ -24,19 +26,13 @@ def co_purchases(orders: DataFrame, min_baskets: int = 10, short_size: int = 32)
         .where(size > 0)
         .select(F.monotonically_increasing_id().alias("basket"), "skus")
     )
-    is_long = size > short_size
-    members = baskets.select("basket", is_long.alias("long"), F.explode("skus").alias("sku"))
-    singles = broadcast_if_small(
-        members.groupBy("sku")
-        .agg(F.count("*").alias("baskets"), F.count_if("long").alias("long_baskets"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-    in_long = cut_lineage(members.where("long").join(singles, "sku"))
-    strips = _strips(in_long.where(long_baskets >= min_baskets), short_size)
-    counted = _count_pairs(baskets.where(~is_long).select("skus").union(strips), short_size)
-    for side in "ab":
-        names = (f"sku_{side}", f"{side}_baskets", f"{side}_long")
-        counted = counted.join(singles.toDF(*names), names[0])
+    is_long = (size > short_size).alias("long")
+    all_members = baskets.select("basket", is_long, F.explode("skus").alias("sku"))
+    members = _frequent(all_members, min_baskets)
+    in_long = cut_lineage(members.where("long"))
+    strips = _strips(_sorted_sets(in_long.where(long_baskets >= min_baskets)), short_size)
+    short = _sorted_sets(members.where("NOT long")).select("skus")
+    counted = _count_pairs(short.union(strips), short_size)
 
     together, all_baskets = F.col("pair_baskets"), baskets.agg(F.count("*")).scalar()
     by_chance = F.col("a_baskets").cast("double") * F.col("b_baskets")
@@ -48,15 +44,31 @@ def co_purchases(orders: DataFrame, min_baskets: int = 10, short_size: int = 32)
     )
 
 
-def _strips(members: DataFrame, width: int) -> DataFrame:
-    """Each basket's sorted SKUs from every ``width``-th one onwards, dealt out over the cluster."""
+def _frequent(members: DataFrame, min_baskets: int) -> DataFrame:
+    """The members whose SKU is in enough baskets, each with its SKU's counts of baskets."""
+    singles = cut_lineage(
+        members.groupBy("sku")
+        .agg(F.count("*").alias("members"), F.count_if("long").alias("long_baskets"))
+        .where(F.col("members") >= min_baskets)
+    )
+    if singles.count() <= MAX_BROADCAST_ROWS:
+        return members.join(F.broadcast(singles), "sku")
+    return join_groups(members, singles, "sku", F.col("basket"))
+
+
+def _sorted_sets(members: DataFrame) -> DataFrame:
+    """Each basket's SKUs in order. They carry their counts, so no pair is joined to a hot SKU."""
+    entries = F.collect_list(F.struct("sku", "members", "long_baskets"))
+    return members.groupBy("basket").agg(F.sort_array(entries).alias("skus"))
+
+
+def _strips(sorted_sets: DataFrame, width: int) -> DataFrame:
+    """Each basket's SKUs from every ``width``-th one onwards, dealt out over the cluster."""
     size = F.size("skus")
     return (
-        members.groupBy("basket")
-        .agg(F.sort_array(F.collect_list("sku")).alias("skus"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(width))))
+        sorted_sets.withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(width))))
         .withColumn("skus", F.slice("skus", "start", size))
-        .repartition(members.sparkSession.sparkContext.defaultParallelism, "basket", "start")
+        .repartition(sorted_sets.sparkSession.sparkContext.defaultParallelism, "basket", "start")
         .select("skus")
     )
 
@@ -64,10 +76,12 @@ def _strips(members: DataFrame, width: int) -> DataFrame:
 def _count_pairs(sorted_sets: DataFrame, width: int) -> DataFrame:
     """How often each of a set's first ``width`` SKUs is followed by each other SKU."""
     later = F.slice("skus", F.col("place") + 2, F.size("skus"))
+    names = [name for s in "ab" for name in (f"sku_{s}", f"{s}_baskets", f"{s}_long")]
     return (
-        sorted_sets.select("skus", F.posexplode(F.slice("skus", 1, width)).alias("place", "sku_a"))
-        .select("sku_a", F.explode(later).alias("sku_b"))
-        .groupBy("sku_a", "sku_b")
+        sorted_sets.select("skus", F.posexplode(F.slice("skus", 1, width)).alias("place", "first"))
+        .select("first.*", F.inline(later).alias(*names[3:]))
+        .toDF(*names)
+        .groupBy(*names)
         .agg(F.count("*").alias("counted"))
     )
 

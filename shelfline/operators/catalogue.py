@@ -4,12 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.quantities import total
+from shelfline.operators.frames import broadcast_if_small
 from shelfline.operators.master_data import MasterData
 from shelfline.operators.ranking import number_rows, top_rows
 
-# Several lanes to a task even out the luck of hashing.
-_LANES_PER_TASK = 4
-
 
 def catalogue_size(master: MasterData, preview: int = 5) -> DataFrame:
     """One row: the size of each master table and its ``preview`` smallest ids."""
@@ -108,26 +106,11 @@ def product_sourcing(
 def sourcing_grid(master: MasterData) -> DataFrame:
     """Every product beside every supplier, as a grid in which to look for other sources.
 
-    Products are hashed into lanes and the supplier list is copied to each lane. The result is an
-    equi-join whose work is spread evenly, whether or not Spark finds the list small enough to
-    broadcast.
+    All pairs are the point here. The supplier list doesn't grow with sales; it is counted and
+    then broadcast, so the products are not shuffled.
     """
-    tasks = master.products.sparkSession.sparkContext.defaultParallelism
-    lanes = tasks * _LANES_PER_TASK
-    lane = F.pmod(F.hash("product_id"), lanes)
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-    return (
-        master.products.withColumn("lane", lane)
-        .repartition(tasks, "lane")
-        .join(master.suppliers.withColumn("lane", every_lane), "lane")
-        .select(
-            "product_id",
-            "supplier_id",
-            "product_name",
-            "category",
-            "supplier_name",
-            "lead_time_days",
-        )
+    return master.products.join(broadcast_if_small(master.suppliers)).select(
+        "product_id", "supplier_id", "product_name", "category", "supplier_name", "lead_time_days"
     )
 
 
