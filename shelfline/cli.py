@@ -18,6 +18,7 @@ from shelfline.operators.file_quality import first_findings
 from shelfline.operators.purchase_orders import export_summary, supplier_totals
 from shelfline.operators.replenishment import largest_reorders
 from shelfline.plans import (
+    catalog,
     corrections,
     daily,
     learning,
@@ -26,6 +27,7 @@ from shelfline.plans import (
     outputs,
     planning,
     publishing,
+    quality_logs,
     validation,
     zones,
 )
@@ -142,8 +144,8 @@ def export_orders(call: Call) -> Outcome:
     if name is None:
         outputs.export_orders(call.lake, saved)
         return Outcome(export_summary(saved.rows))
-    pages = outputs.export_one_supplier(call.lake, saved, call.inputs.master().suppliers, name)
-    return Outcome(pages.drop("items"))
+    suppliers = call.inputs.master().suppliers
+    return Outcome(outputs.export_one_supplier(call.lake, saved, suppliers, name))
 
 
 def report_exceptions(call: Call) -> Outcome:
@@ -185,6 +187,14 @@ def validate(call: Call) -> Outcome:
     return Outcome(verdict, verdict.first().passed)
 
 
+def publish_logs(call: Call) -> Outcome:
+    """Log validation runs as of the given times, and publish every run's log to another lake."""
+    quality_logs.log_past_runs(call.inputs, call.lake, call.options.at)
+    target = Lake(call.lake.spark, call.options.to)
+    failures = quality_logs.publish_logs(call.lake, target)
+    return Outcome(quality_logs.read_logs(target).orderBy("run_at"), not failures)
+
+
 def count_files(call: Call) -> Outcome:
     """Write a manifest of the waiting files; fails if a feed has none."""
     check = validation.check_sources(call.inputs, call.lake)
@@ -246,6 +256,12 @@ def sql(call: Call) -> Outcome:
     return Outcome(call.lake.spark.sql(call.options.statement))
 
 
+def register_catalog(call: Call) -> Outcome:
+    """Set up a lasting SQL schema over the lake's orders and stock, with the analysts' views."""
+    catalog.register(call.inputs, call.lake, call.options.schema)
+    return Outcome(catalog.profile(call.lake.spark.newSession(), call.options.schema))
+
+
 def _changed(report: DataFrame) -> DataFrame:
     return report.where(F.col("action") != "KEPT")
 
@@ -322,6 +338,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--only", choices=("compute", "publish"))
     command("reprocess", reprocess)
     command("validate", validate, zoned)
+    option = command("publish-logs", publish_logs, zoned)
+    option("--to", required=True, help="the lake to publish to")
+    option("--at", type=dt.datetime.fromisoformat, nargs="*", help="default: 08:00 and 22:00 daily")
     command("count-files", count_files)
     command("land", land)
     command("archive", archive, dated)
@@ -337,6 +356,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--date", type=day, nargs="+", required=True)
     command("query", query)("name", choices=sorted(named_queries()), metavar="name")
     command("sql", sql)("statement")
+    command("register-catalog", register_catalog)("--schema", default=catalog.DEFAULT_SCHEMA)
     return parser
 
 

@@ -5,9 +5,6 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Keeps a file name under the usual 255 bytes even if every character takes four.
-_NAME_CHARACTERS = 48
-
 
 def sentence(*pieces: Column | str) -> Column:
     """Join fixed text and column values; null if one of the values is."""
@@ -34,7 +31,12 @@ def normalised_id(text: Column) -> Column:
     return F.translate(F.trim(text), string.ascii_lowercase, string.ascii_uppercase)
 
 
-def path_safe(name: Column) -> Column:
-    """A name fit for a path: spaces become ``_``, slashes and other reserved characters ``-``."""
+def path_safe(name: Column, max_bytes: int = 255) -> Column:
+    """A name fit for a path: spaces become ``_``, slashes and other reserved characters ``-``.
+
+    Only a name of more than ``max_bytes`` is shortened, to the whole characters that fit.
+    """
     plain = F.regexp_replace(F.translate(name, " ", "_"), r'[/\\:*?"<>|%\p{Cntrl}]', "-")
-    return F.substring(plain, 1, _NAME_CHARACTERS)
+    cut = F.make_valid_utf8(F.substring(plain.cast("binary"), 1, max_bytes).cast("string"))
+    shortened = F.rtrim(cut, F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.when(F.octet_length(plain) <= max_bytes, plain).otherwise(shortened)

@@ -37,9 +37,15 @@ def regular_deliveries(files: DataFrame) -> DataFrame:
     return files.where(is_regular_delivery())
 
 
+def content_bytes() -> Column:
+    """The size of a file's ``content`` in UTF-8."""
+    return F.octet_length("content").cast("bigint")
+
+
 def manifest(files: DataFrame) -> DataFrame:
-    """The files with their size in UTF-8 bytes in place of their content."""
-    return files.withColumn("size_bytes", F.octet_length("content").cast("bigint")).drop("content")
+    """The files with ``size_bytes`` in place of their content, which is read only to find it."""
+    sized = "size_bytes" in files.columns
+    return (files if sized else files.withColumn("size_bytes", content_bytes())).drop("content")
 
 
 def file_counts(listed: DataFrame) -> DataFrame:

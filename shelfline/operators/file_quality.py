@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.findings import finding, those_found
 from shelfline.functions.quantities import total
 from shelfline.functions.text import sentence
 from shelfline.operators import order_files, stock_files
@@ -10,11 +11,12 @@ from shelfline.operators.frames import union_all, with_costly_column
 from shelfline.operators.ranking import top_rows
 from shelfline.schemas import FEEDS, ORDERS, STOCK, Feed
 
-# What each rule means. All are errors, except the two named below.
+# What each rule means. All are errors, except those named below.
 _MESSAGES = {
     "empty_file": "the file has no content",
     "invalid_json": "the file is not valid JSON",
     "root_not_array": "the file does not hold a list of orders",
+    "order_too_large": "the JSON is valid, but one order exceeds 128 MiB or 1,000 levels",
     "not_object": "expected a JSON object",
     "missing_field": "a required key is absent",
     "items_not_array": "the order's items are not a list",
@@ -24,9 +26,10 @@ _MESSAGES = {
     "missing_columns": "the header lacks required columns",
     "blank_field": "a required field is blank",
     "negative_quantity": "the count is below 0",
+    "repeated_name": "another subfolder holds an older file of this name, which is ignored",
     "no_files": "the feed's folder is missing or has no file to check",
 }
-_WARNINGS = ("empty_items", "negative_quantity")
+_WARNINGS = ("empty_items", "negative_quantity", "repeated_name")
 
 FINDING_ORDER = ["feed", "file_name", "record_index", "item_index", "rule", "field"]
 
@@ -35,7 +38,11 @@ _INSPECTORS = {ORDERS: order_files.inspect, STOCK: stock_files.inspect}
 
 def inspect_feed(files: DataFrame, feed: Feed) -> DataFrame:
     """Parse the files of one feed; see ``FileFormat`` for the columns that this adds."""
-    return _INSPECTORS[feed](files.where(F.col("feed") == feed.name))
+    inspected = _INSPECTORS[feed](files.where(F.col("feed") == feed.name))
+    if "has_namesake" not in files.columns:
+        return inspected
+    of_name = those_found(F.when(F.col("has_namesake"), finding("repeated_name")))
+    return inspected.withColumn("findings", F.concat("findings", of_name))
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -43,7 +50,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return union_all(inspect_feed(files, feed).drop("records", "content") for feed in FEEDS)
 
 
-def list_findings(inspected: DataFrame) -> DataFrame:
+def list_findings(inspected: DataFrame, *keep: str) -> DataFrame:
     """One row per finding, with its level and a message for people."""
     rule = F.col("rule")
     place = F.concat_ws(
@@ -56,7 +63,7 @@ def list_findings(inspected: DataFrame) -> DataFrame:
     message = F.concat_ws(" ", sentence(place, ":"), meaning, sentence("(", F.col("field"), ")"))
     # With a plain inline, Spark would run the checks once more just to skip the clean files.
     return (
-        inspected.select("feed", "file_name", "business_date", F.inline_outer("findings"))
+        inspected.select(*keep, "feed", "file_name", "business_date", F.inline_outer("findings"))
         .where(rule.isNotNull())
         .withColumn("level", F.when(_is_warning(rule), "WARNING").otherwise("ERROR"))
         .withColumn("message", message)
@@ -74,24 +81,35 @@ def with_finding_counts(inspected: DataFrame) -> DataFrame:
     )
 
 
-def overall_verdict(inspected: DataFrame) -> DataFrame:
-    """One row of counters for a whole validation run. A feed without files is one more error."""
+def overall_verdict(inspected: DataFrame, *run: str) -> DataFrame:
+    """One row of counters per validation ``run``. A feed without files is one more error."""
     of_feed = {feed: F.col("feed") == feed.name for feed in FEEDS}
-    absent_feeds = sum((F.count_if(of_feed[feed]) == 0).cast("int") for feed in FEEDS)
+    absent_feeds = F.array_compact(
+        F.array(*(F.when(F.count_if(of_feed[feed]) == 0, feed.name) for feed in FEEDS))
+    )
     records = F.col("record_count")
     return (
         with_finding_counts(inspected)
+        .groupBy(*run)
         .agg(
-            F.count("*").alias("files_checked"),
+            F.count("feed").alias("files_checked"),
             total(F.when(of_feed[ORDERS], records)).alias("orders_validated"),
             total(F.when(of_feed[STOCK], records)).alias("stock_records_validated"),
-            (total("errors") + absent_feeds).alias("errors"),
+            (total("errors") + F.size(absent_feeds)).alias("errors"),
             total("warnings").alias("warnings"),
+            absent_feeds.alias("absent_feeds"),
         )
         .withColumn("passed", F.col("errors") == 0)
     )
 
 
+def all_findings(inspected: DataFrame, verdicts: DataFrame, *run: str) -> DataFrame:
+    """The findings behind an ``overall_verdict``: those of the files, and the absent feeds."""
+    absent = verdicts.select(*run, F.explode("absent_feeds").alias("feed"))
+    absent = absent.withColumn("findings", F.array(finding("no_files")))
+    return list_findings(union_all([inspected, absent]), *run)
+
+
 def daily_verdicts(counted_files: DataFrame) -> DataFrame:
     """A verdict per feed and date, from files that carry their ``errors`` and ``warnings``."""
     return (

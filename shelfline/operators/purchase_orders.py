@@ -1,5 +1,7 @@
 """Purchase orders: a day's plan lines, grouped by the supplier who is to deliver them."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from shelfline.functions.dates import compact_date, lead_days
 from shelfline.functions.quantities import total
 from shelfline.functions.text import null_if_empty, sentence, serial_number
 from shelfline.operators.frames import broadcast_if_small
-from shelfline.operators.ranking import number_rows, page_number, with_pages
+from shelfline.operators.ranking import number_rows
 from shelfline.policy import (
     APPROVAL_VALUE,
     DEFAULT_LEAD_DAYS,
@@ -83,6 +85,7 @@ def numbered_lines(plan: DataFrame) -> DataFrame:
     """Every order's lines, numbered from 1 in SKU order. A large order is numbered in parallel."""
     lines = _orderable(plan).select(
         *ORDER_KEY,
+        "supplier_name",
         "sku",
         "rule_id",
         "product_name",
@@ -95,7 +98,7 @@ def numbered_lines(plan: DataFrame) -> DataFrame:
     return (
         number_rows(lines, ORDER_KEY, ["sku", "rule_id"])
         .withColumn("line_number", F.col("position").cast("int"))
-        .select(*ORDER_KEY, *ITEM_FIELDS)
+        .select(*ORDER_KEY, "supplier_name", *ITEM_FIELDS)
     )
 
 
@@ -108,29 +111,19 @@ def flat_orders(plan: DataFrame) -> DataFrame:
     return identified.select(*ORDER_KEY, line_number, "order_id", *details)
 
 
-def order_pages(plan: DataFrame, page_size: int, only: Column | None = None) -> DataFrame:
-    """Order headers with their ``items`` nested, ``page_size`` lines to a ``page``.
+@dataclass(frozen=True)
+class Orders:
+    """Purchase orders as ``order_headers`` and ``numbered_lines``, so that no row is large."""
 
-    The pages bound the size of a row, however much of the catalogue one supplier carries. A
-    condition on the supplier, ``only``, picks some orders without changing their ids.
-    """
-    return (
-        numbered_lines(plan if only is None else plan.where(only))
-        .groupBy(*ORDER_KEY, page_number(F.col("line_number"), page_size).alias("page"))
-        .agg(F.sort_array(F.collect_list(F.struct(*ITEM_FIELDS))).alias("items"))
-        .join(with_pages(order_headers(plan), "total_line_items", page_size), [*ORDER_KEY, "page"])
-    )
+    headers: DataFrame
+    lines: DataFrame
 
-
-def whole_orders(pages: DataFrame) -> DataFrame:
-    """Put each order's pages together into one row. Prefer the pages or lines for huge orders."""
-    header = ["order_id", "supplier_name", "requested_delivery_date", "status", "priority"]
-    in_order = F.sort_array(F.collect_list(F.struct("page", "items")))
-    return (
-        pages.groupBy(*ORDER_KEY, *header, *TOTALS)
-        .agg(F.flatten(in_order["items"]).alias("items"))
-        .select(*ORDER_KEY, *header, "items", *TOTALS)
-    )
+    def nested(self) -> DataFrame:
+        """One row per order, with all its ``items``. Prefer the lines for huge orders."""
+        items = F.sort_array(F.collect_list(F.struct(*ITEM_FIELDS))).alias("items")
+        header = [name for name in self.headers.columns if name not in TOTALS]
+        whole = self.lines.groupBy(*ORDER_KEY).agg(items).join(self.headers, ORDER_KEY)
+        return whole.select(*header, "items", *TOTALS)
 
 
 def export_summary(plan: DataFrame) -> DataFrame:

@@ -54,16 +54,6 @@ def page_number(position: Column, page_size: int) -> Column:
     return whole_quotient(position - 1, page_size) + 1
 
 
-def with_pages(headers: DataFrame, entries: str, page_size: int) -> DataFrame:
-    """One copy of each header per ``page`` that its count of ``entries`` fills, and at least one.
-
-    Headers can then be joined to their pages where those lie, without gathering them in one task.
-    """
-    pages = page_number(F.greatest(entries, F.lit(1)), page_size)
-    counted = headers.withColumn("pages", pages)
-    return counted.withColumn("page", F.explode(F.sequence(F.lit(1), "pages")))
-
-
 def running_total(
     numbered: DataFrame, value: str, name: str, page_size: int = 1_000_000
 ) -> DataFrame:

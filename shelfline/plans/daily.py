@@ -50,8 +50,8 @@ def run_daily(
 ) -> DataFrame:
     """Validate, plan, export and report the given dates, and return each date's run summary.
 
-    A date that lacks a feed or has a quality error gets no outputs, and loses any it had. Warnings,
-    critical exceptions and an empty plan never fail a date.
+    A date that lacks a feed, has a quality error or meets a failing stage gets no outputs, and
+    loses any it had. Warnings, critical exceptions and an empty plan never fail a date.
     """
     run = _Run(inputs, lake, dates, validate, limits)
     withdraw_outputs(lake, set(run.intake.dates) - set(run.ready))
@@ -82,12 +82,12 @@ class _Run:
     ):
         self.started = time.time()
         self.inputs, self.lake, self.limits = inputs, lake, limits
-        self.intake = Intake(inputs.deliveries(dates=dates), dates, validate)
+        self.intake = Intake.parse(inputs.deliveries(dates=dates), dates, validate)
         self.ready = [day.business_date for day in self.intake.days if day.status == "SUCCESS"]
         self.stages = dict.fromkeys(_STAGES, "SKIPPED")
 
     def finish(self) -> DataFrame:
-        """Run the stages. If one raises, the summary says so before the error is passed on."""
+        """Run the stages. If one raises, the dates lose their outputs and the summary says so."""
         lake, metrics = self.lake, None
         try:
             plan = self._stage("demand", self._plan)
@@ -97,6 +97,9 @@ class _Run:
                 lambda: self._stage("export", export_orders, lake, plan),
                 lambda: self._stage("exceptions", report_exceptions, lake, plan, self.limits),
             )
+        except Exception:
+            withdraw_outputs(lake, self.ready)
+            raise
         finally:
             lake.run_summaries.replace(self._summary(metrics))
         return lake.run_summaries.read(self.intake.dates)

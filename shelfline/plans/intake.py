@@ -15,7 +15,7 @@ from shelfline.operators.file_quality import inspect_files, list_findings, with_
 from shelfline.operators.master_data import MasterData
 from shelfline.operators.replenishment import plan_reorders
 from shelfline.schemas import ORDERS, STOCK, Feed
-from shelfline.session import cut_lineage
+from shelfline.session import stored
 
 
 @dataclass(frozen=True)
@@ -57,21 +57,25 @@ class Day:
 
 
 class Intake:
-    """The deliveries of some dates, cut down to what planning and validation need.
-
-    Parsing is the dearest step of a run, so its result goes to the shared folder: a lost executor
-    then costs a reread of SKUs and quantities, not a second parse.
-    """
-
-    def __init__(self, deliveries: DataFrame, dates: Dates = None, validate: bool = False):
-        inspected = inspect_files(deliveries)
-        if not validate:
-            inspected = inspected.withColumn("findings", no_findings())
-        kept = ["feed", "file_name", "business_date", "readable", "findings", "quantities"]
-        self.files = cut_lineage(inspected.select(*kept))
-        self.validated = validate
+    """The deliveries of some dates, cut down to what planning and validation need."""
+
+    def __init__(self, files: DataFrame, dates: Dates = None, validated: bool = False):
+        """``files`` are parsed already, and have ``findings`` if they were ``validated``."""
+        self.files = files if validated else files.withColumn("findings", no_findings())
+        self.validated = validated
         self._requested = dates or ()
 
+    @classmethod
+    def parse(cls, deliveries: DataFrame, dates: Dates = None, validate: bool = False) -> "Intake":
+        """Parse the files into Parquet in the shared folder.
+
+        This is the dearest step of a run. A lost executor doesn't repeat it, and each later step
+        reads only the columns and the feed that it needs.
+        """
+        kept = ["feed", "file_name", "business_date", "readable", "quantities"]
+        files = inspect_files(deliveries).select(*kept, *["findings"] if validate else [])
+        return cls(stored(files), dates, validate)
+
     @cached_property
     def days(self) -> list[Day]:
         """Every date that was asked for or has files, in order."""

@@ -144,7 +144,7 @@ class NightlyRun:
 
     @cached_property
     def _intake(self) -> Intake:
-        return Intake(self.inputs.deliveries(dates=self.dates), self.dates, validate=True)
+        return Intake.parse(self.inputs.deliveries(dates=self.dates), self.dates, validate=True)
 
     def _saved_plan(self) -> Plan:
         return load_plan(self.lake, list(set(self.dates) & set(self.lake.plans.partitions())))

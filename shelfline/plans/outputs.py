@@ -12,23 +12,26 @@ from shelfline.operators.business_dates import Dates
 from shelfline.operators.digest import digest_text
 from shelfline.operators.exceptions import exception_summary, ranked_exceptions
 from shelfline.operators.metrics import plan_metrics
-from shelfline.operators.purchase_orders import has_supplier, order_pages
+from shelfline.operators.purchase_orders import Orders, has_supplier, numbered_lines, order_headers
 from shelfline.plans.planning import Plan, load_plan, plan_from_history
 from shelfline.policy import DEFAULT_THRESHOLDS, Thresholds
 from shelfline.session import cut_lineage, run_together
 from shelfline.sinks import documents
-from shelfline.sinks.documents import PAGE_SIZE
 from shelfline.sinks.lake import Lake
 from shelfline.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
 
+# A stage that has finished leaves its mark in the folder of the date's saved plan. Saving a new
+# plan replaces that folder, marks and all, so they never vouch for an older plan's outputs.
+_EXPORTED, _REPORTED = "_exported", "_reported"
+
 
 @dataclass(frozen=True)
 class Export:
-    """The order ``pages`` that were written, and how many plan rows had no supplier to go to."""
+    """The ``orders`` that were written, and how many plan rows had no supplier to go to."""
 
-    pages: DataFrame
+    orders: Orders
     skipped_rows: int
 
 
@@ -45,34 +48,36 @@ class Report:
         return not self.summary.where("has_critical").isEmpty()
 
 
-def export_orders(lake: Lake, plan: Plan, page_size: int = PAGE_SIZE) -> Export:
+def export_orders(lake: Lake, plan: Plan) -> Export:
     """Replace the purchase orders of the plan's dates."""
+    headers, lines, skipped_rows = run_together(
+        lake.spark,
+        lambda: cut_lineage(order_headers(plan.rows)),
+        lambda: numbered_lines(plan.rows),
+        plan.rows.where(~has_supplier()).count,
+    )
+    orders = Orders(headers, lines)
+    documents.write_orders(lake, orders, plan.dates)
+    _mark(lake, plan, _EXPORTED)
+    if skipped_rows:
+        log.warning("%d plan rows have no supplier and were not ordered", skipped_rows)
+    return Export(orders, skipped_rows)
 
-    def write() -> DataFrame:
-        pages = order_pages(plan.rows, page_size)
-        documents.write_orders(lake, pages, plan.dates)
-        return pages
-
-    export = Export(*run_together(lake.spark, write, plan.rows.where(~has_supplier()).count))
-    if export.skipped_rows:
-        log.warning("%d plan rows have no supplier and were not ordered", export.skipped_rows)
-    return export
 
+def export_one_supplier(lake: Lake, plan: Plan, suppliers: DataFrame, name: str) -> DataFrame:
+    """Replace only the orders of the suppliers called ``name``, and return their headers.
 
-def export_one_supplier(
-    lake: Lake, plan: Plan, suppliers: DataFrame, name: str, page_size: int = PAGE_SIZE
-) -> DataFrame:
-    """Replace only the orders of the suppliers called ``name``, with the ids of the full export."""
+    They get the ids that they have in the full export.
+    """
     is_named = F.col("supplier_name") == name
-    pages = cut_lineage(order_pages(plan.rows, page_size, only=is_named))
-    ids = suppliers.where(is_named).select("supplier_id").union(pages.select("supplier_id"))
-    documents.rewrite_supplier_orders(lake, pages, plan.dates, ids)
-    return pages
+    headers = cut_lineage(order_headers(plan.rows).where(is_named))
+    orders = Orders(headers, numbered_lines(plan.rows.where(is_named)))
+    ids = suppliers.where(is_named).select("supplier_id").union(headers.select("supplier_id"))
+    documents.rewrite_supplier_orders(lake, orders, plan.dates, ids)
+    return headers
 
 
-def report_exceptions(
-    lake: Lake, plan: Plan, limits: Thresholds = DEFAULT_THRESHOLDS, page_size: int = PAGE_SIZE
-) -> Report:
+def report_exceptions(lake: Lake, plan: Plan, limits: Thresholds = DEFAULT_THRESHOLDS) -> Report:
     """Replace the JSON exception report and the text digest of the plan's dates."""
     ranked, summary = run_together(
         lake.spark,
@@ -81,12 +86,27 @@ def report_exceptions(
     )
     run_together(
         lake.spark,
-        lambda: documents.write_exception_reports(lake, summary, ranked, plan.dates, page_size),
-        lambda: documents.write_digests(lake, digest_text(summary, ranked), plan.dates, page_size),
+        lambda: documents.write_exception_reports(lake, summary, ranked, plan.dates),
+        lambda: documents.write_digests(lake, digest_text(summary, ranked), plan.dates),
     )
+    _mark(lake, plan, _REPORTED)
     return Report(ranked, summary)
 
 
+def completed_dates(lake: Lake, dates: Dates = None) -> list[dt.date]:
+    """Those of ``dates`` whose present plan has been both exported in full and reported on."""
+    return [
+        day
+        for day, folder in lake.plans.folders(dates).items()
+        if {_EXPORTED, _REPORTED} <= set(folder.names("_*"))
+    ]
+
+
+def _mark(lake: Lake, plan: Plan, mark: str) -> None:
+    for folder in lake.plans.folders(plan.dates).values():
+        (folder / mark).make_folder()
+
+
 def write_outputs(lake: Lake, plan: Plan, limits: Thresholds = DEFAULT_THRESHOLDS) -> None:
     """Bring orders and reports in line with a plan; its failed dates lose theirs."""
     withdraw_outputs(lake, plan.failures)

@@ -40,7 +40,7 @@ def plan_from_history(inputs: Inputs, lake: Lake, dates: Dates = None) -> Plan:
 
 def plan_from_files(inputs: Inputs, lake: Lake, dates: Dates = None) -> Plan:
     """Plan and save the given dates straight from their raw files; by default all that have any."""
-    intake = Intake(inputs.deliveries(dates=dates), dates)
+    intake = Intake.parse(inputs.deliveries(dates=dates), dates)
     return save_plan(lake, draft_from_intake(intake, inputs.master()))
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 from shelfline.functions.quantities import total
 from shelfline.operators.business_dates import Dates
 from shelfline.operators.frames import union_all
-from shelfline.plans.outputs import withdraw_outputs, write_outputs
+from shelfline.plans.outputs import completed_dates, withdraw_outputs, write_outputs
 from shelfline.plans.planning import Plan, plan_from_history
+from shelfline.plans.quality_logs import publish_logs
 from shelfline.session import run_together
 from shelfline.sinks.lake import Lake
-from shelfline.sinks.named_files import write_named_files
+from shelfline.sinks.named_files import copy_files
 from shelfline.sinks.tables import Table
 from shelfline.sources.inputs import Inputs
+from shelfline.sources.listing import list_files
 
 log = logging.getLogger(__name__)
 
@@ -36,24 +39,30 @@ def compute_outputs(inputs: Inputs, work: Lake, dates: Dates = None) -> Plan:
 def publish(work: Lake, target: Lake, dates: Dates = None) -> list[dt.date]:
     """Copy those of ``dates`` that are complete in ``work``, byte for byte, and return them.
 
-    Where such a date was validated, its findings go along.
+    A date is complete if its orders and its report were both made from its present plan. Where
+    it was validated its findings go along, and so do the logs of all validation runs.
     """
-    complete = set.intersection(*(set(table.partitions()) for table in work.daily_outputs()))
-    published = sorted(complete if dates is None else complete & set(dates))
-    for day in sorted(set(dates or ()) - complete):
+    published = completed_dates(work, dates)
+    for day in sorted(set(work.plans.partitions() if dates is None else dates) - set(published)):
         log.warning("%s was not computed in full and is not published", day)
     pairs = zip(work.daily_outputs(), target.daily_outputs())
     run_together(work.spark, *(partial(_copy, *pair, published) for pair in pairs))
     if validated := set(published) & set(work.findings.partitions()):
         target.findings.replace(work.findings.read(validated), validated)
+    publish_logs(work, target)
     return published
 
 
 def verify_published(lake: Lake, dates: Dates = None) -> DataFrame:
     """Count the records and units of each dataset by reading it back, for dates with plan rows."""
-    tables = (lake.plans, lake.orders, lake.exception_reports)
-    plans, pages, reports = run_together(lake.spark, *(partial(t.read, dates) for t in tables))
-    orders = pages.where(F.col("metadata.page") == 1)
+    # With narrow schemas, the parser streams past the bulk of each document.
+    day = "business_date date"
+    tables = (
+        lake.plans,
+        replace(lake.orders, schema=f"{day}, summary struct<total_units: bigint>"),
+        replace(lake.exception_reports, schema=f"{day}, exceptions array<struct<position: long>>"),
+    )
+    plans, orders, reports = run_together(lake.spark, *(partial(t.read, dates) for t in tables))
     figures = union_all(
         [
             plans.select("business_date", "order_quantity"),
@@ -86,7 +95,9 @@ def _dataset(name: str, zone: str, records: Column, units: Column) -> Column:
 def _copy(source: Table, target: Table, dates: list[dt.date]) -> None:
     if not dates:
         return
-    reader = source.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    relative = F.substr("path", F.lit(len(str(source.location)) + 2))
+    source.restore()
+    folder = F.substring_index("path", "/", 1)
+    files = list_files(source.spark, source.location, folder.isin(*map(source.folder_name, dates)))
     with target.replacing(dates) as staging:
-        write_named_files(reader.load(source.folders(dates)).withColumn("path", relative), staging)
+        for path, error in copy_files(files, source.location, staging).take(1):
+            raise OSError(f"Could not publish {path}: {error}")

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.findings import finding
 from shelfline.operators.business_dates import Dates
 from shelfline.operators.deliveries import (
     file_counts,
@@ -16,12 +15,13 @@ from shelfline.operators.deliveries import (
     with_feed_extension,
 )
 from shelfline.operators.file_quality import (
+    all_findings,
     inspect_feed,
     inspect_files,
     list_findings,
     overall_verdict,
 )
-from shelfline.operators.frames import local_frame
+from shelfline.plans.quality_logs import write_logs
 from shelfline.schemas import FEEDS, MASTER_TABLES, Feed
 from shelfline.session import cut_lineage, run_together
 from shelfline.sinks.lake import Lake
@@ -65,23 +65,23 @@ def readiness_problems(inputs: Inputs, dates: Dates = None) -> list[str]:
 
 
 def validate_feeds(inputs: Inputs, lake: Lake, run_date: dt.date | None = None) -> DataFrame:
-    """Check every waiting file, log the counters and each finding, and return the verdict."""
+    """Check every waiting file, log the counters and each finding, and return the verdict.
+
+    The tables hold the day's latest run, and each run also leaves a text log of its own.
+    """
+    now = dt.datetime.now()
+    run_at = dt.datetime.combine(run_date or now.date(), now.time())
     inspected = cut_lineage(inspect_files(inputs.checkable()).drop("quantities", "readable"))
-    feeds = local_frame(
-        inputs.spark,
-        ({"feed": feed.name} for feed in FEEDS),
-        "feed string, file_name string, business_date date",
-    )
-    absent = feeds.join(inspected.select("feed").distinct(), "feed", "left_anti").withColumn(
-        "findings", F.array(finding("no_files"))
-    )
-    findings = list_findings(inspected.select(*absent.columns).union(absent))
-    _, verdict = run_together(
+    stamp = F.lit(run_at.isoformat()).cast("timestamp_ntz")
+    verdict = cut_lineage(overall_verdict(inspected).withColumn("run_at", stamp))
+    findings = all_findings(inspected, verdict).withColumn("run_at", stamp)
+    counters, *_ = run_together(
         inputs.spark,
-        lambda: lake.quality_findings.log(findings, run_date),
-        lambda: lake.quality_counters.log(overall_verdict(inspected), run_date),
+        lambda: lake.quality_counters.log(verdict, run_at.date()),
+        lambda: lake.quality_findings.log(findings, run_at.date()),
+        lambda: write_logs(lake, verdict, findings),
     )
-    return verdict
+    return counters
 
 
 def record_findings(

@@ -22,19 +22,23 @@ from shelfline.plans.intake import Intake
 from shelfline.schemas import FILE_KEY
 from shelfline.session import cut_lineage, run_together
 from shelfline.sinks.lake import Lake
+from shelfline.sinks.tables import Table, is_among, without_keys
 from shelfline.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
 
 
 def land_files(inputs: Inputs, lake: Lake) -> DataFrame:
-    """Copy each dated inbox file to the raw zone, over its namesake, and report on every file."""
+    """Copy each dated inbox file to the raw zone, over its namesake, and report on every file.
+
+    A file that lies there already, unchanged, is not written again.
+    """
     inbox, is_dated = inputs.inbox(), F.col("business_date").isNotNull()
     files = inbox.where(is_dated)
     dates = collect_dates(files)
     _, skipped = run_together(
         inputs.spark,
-        lambda: lake.raw.upsert(files, FILE_KEY, dates),
+        lambda: lake.raw.upsert(_not_yet_in(lake.raw, files, dates), FILE_KEY, dates),
         lambda: lake.skipped_files.log(inbox.where(~is_dated)),
     )
     if count := skipped.count():
@@ -57,7 +61,7 @@ def archive_processed(inputs: Inputs, lake: Lake, dates: Dates = None) -> DataFr
     lake.raw.restore()
     waiting = regular_deliveries(lake.raw.read(dates))
     received = regular_deliveries(lake.stored_files(collect_dates(waiting)))
-    days = Intake(received, validate=True).days
+    days = Intake.parse(received, validate=True).days
     passed = [day for day in days if day.status == "SUCCESS"]
     done = [day.business_date for day in passed]
     listing = archive_files(inputs, lake, waiting.where(F.col("business_date").isin(done)), done)
@@ -73,10 +77,22 @@ def archive_processed(inputs: Inputs, lake: Lake, dates: Dates = None) -> DataFr
 
 
 def archive_files(inputs: Inputs, lake: Lake, files: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """Store ``files`` in the processed zone over their namesakes, then update its listing."""
+    """Store ``files`` in the processed zone over their namesakes, and return its whole listing.
+
+    Only the listing's entries for ``dates``, those of the files, are written anew.
+    """
+    inputs = inputs.with_lake(lake)
     lake.processed.upsert(files, FILE_KEY, dates)
-    lake.archive_listing.restore()
     entries = manifest(files).withColumn("archived_at", F.localtimestamp())
-    listing = cut_lineage(archive_listing(inputs.with_lake(lake).archive(), entries))
-    lake.archive_listing.log(listing)
-    return listing
+    revised = cut_lineage(archive_listing(inputs.archive(dates), entries))
+    lake.archive_listing.replace(revised, dates)
+    others = inputs.archive().where(~is_among(dates)).withColumn("action", F.lit("KEPT"))
+    return revised.unionByName(others)
+
+
+def _not_yet_in(zone: Table, files: DataFrame, dates: list[dt.date]) -> DataFrame:
+    if not zone.folders(dates):
+        return files
+    version = {"version": F.xxhash64("modified_at", "content")}
+    present = zone.read(dates).withColumns(version)
+    return without_keys(files.withColumns(version), present, [*FILE_KEY, "version"])

@@ -11,7 +11,7 @@ from shelfline.plans.outputs import report_exceptions
 from shelfline.plans.planning import draft_from_history
 from shelfline.queries.planning import history_plan
 from shelfline.session import cut_lineage, run_together
-from shelfline.sinks.documents import PAGE_SIZE, write_digests
+from shelfline.sinks.documents import write_digests
 from shelfline.sinks.lake import Lake
 from shelfline.sources.inputs import Inputs
 
@@ -46,7 +46,7 @@ def exception_digest(spark: SparkSession, folder: str) -> DataFrame:
     text = digest_text(summary, ranked)
     _, numbered = run_together(
         spark,
-        lambda: write_digests(Lake.scratch(spark), text, [], PAGE_SIZE),
+        lambda: write_digests(Lake.scratch(spark), text, []),
         lambda: numbered_digest(text),
     )
     return numbered

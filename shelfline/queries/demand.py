@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import baskets, estimates, sales
+from shelfline.plans import catalog
 from shelfline.schemas import ORDERS
+from shelfline.sinks.lake import Lake
 from shelfline.sources import views
 from shelfline.sources.inputs import Inputs
 
@@ -27,6 +29,14 @@ def net_demand_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table("net_demand_calculation")
 
 
+def register_lake_catalog(
+    spark: SparkSession, folder: str, schema: str = catalog.DEFAULT_SCHEMA
+) -> DataFrame:
+    """Set up a lasting schema over orders and stock, and show what another session reads in it."""
+    catalog.register(Inputs(spark, folder), Lake.scratch(spark), schema)
+    return catalog.profile(spark.newSession(), schema)
+
+
 def top_sellers(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The best-selling SKUs of each day, with the number of stores that sold them."""
     return sales.top_sellers(Inputs(spark, folder).orders(), count)

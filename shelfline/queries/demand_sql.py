@@ -1,6 +1,12 @@
 """Demand queries in DuckDB SQL."""
 
-from shelfline.queries.common_sql import DAILY_DEMAND, DATED_LINES, LEAD_DAYS, ORDER_DATES
+from shelfline.queries.common_sql import (
+    DAILY_DEMAND,
+    DATED_LINES,
+    LEAD_DAYS,
+    ORDER_DATES,
+    ORDER_UNITS,
+)
 
 DEMAND_BY_SKU = f"""
 SELECT *, row_number() OVER (PARTITION BY business_date ORDER BY total_demand DESC, sku) AS position
@@ -22,6 +28,19 @@ LEFT JOIN (SELECT "date", sku, sum(quantity_on_hand)::BIGINT AS held
 LEFT JOIN products ON product_id = sku
 """
 
+CATALOG_PROFILE = f"""
+SELECT object_name, "date", object_type, count(*) AS row_count,
+       coalesce(sum(units), 0)::BIGINT AS units
+FROM (
+    SELECT 'orders', left("timestamp", 10), 'TABLE', {ORDER_UNITS} FROM pos_orders
+    UNION ALL SELECT 'stock', "date", 'TABLE', quantity_on_hand FROM stock_snapshots
+    UNION ALL SELECT 'daily_demand', "date", 'VIEW', total_demand FROM ({DEMAND_BY_SALE_DATE})
+    UNION ALL SELECT 'net_demand_calculation', "date", 'VIEW', net_demand
+              FROM ({NET_DEMAND_BY_SALE_DATE})
+) objects (object_name, "date", object_type, units)
+GROUP BY ALL
+"""
+
 TOP_SELLERS = f"""
 SELECT business_date,
        row_number() OVER (

@@ -1,7 +1,6 @@
 """Purchase orders of the loaded history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.operators import purchase_orders
 from shelfline.operators.purchase_orders import ORDER_KEY, TOTALS
@@ -15,7 +14,7 @@ from shelfline.sources.inputs import Inputs
 def export_supplier_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Write one purchase order per supplier and day, and return them with their lines nested."""
     export = export_orders(Lake.scratch(spark), draft_from_history(Inputs(spark, folder)))
-    return purchase_orders.whole_orders(export.pages)
+    return export.orders.nested()
 
 
 def single_supplier_orders(
@@ -24,8 +23,8 @@ def single_supplier_orders(
     """Write the purchase orders of one supplier, and return their headers."""
     inputs, lake = Inputs(spark, folder), Lake.scratch(spark)
     plan = draft_from_history(inputs)
-    pages = export_one_supplier(lake, plan, inputs.master().suppliers, supplier_name)
-    return pages.where(F.col("page") == 1).select(*ORDER_KEY, "order_id", "priority", *TOTALS)
+    headers = export_one_supplier(lake, plan, inputs.master().suppliers, supplier_name)
+    return headers.select(*ORDER_KEY, "order_id", "priority", *TOTALS)
 
 
 def purchase_order_headers(spark: SparkSession, folder: str) -> DataFrame:

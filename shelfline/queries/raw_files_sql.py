@@ -183,6 +183,27 @@ SELECT *, errors = 0 AS passed FROM (
 )
 """
 
+QUALITY_LOGS = f"""{PARSED_INBOX}
+SELECT run_at, run_at::DATE AS log_date,
+       strftime(run_at, 'data_quality_%Y%m%d_%H%M%S.log') AS log_name,
+       count(feed) AS files_checked, coalesce(sum(orders), 0)::BIGINT AS orders_validated,
+       coalesce(sum(counts), 0)::BIGINT AS stock_records_validated,
+       (coalesce(sum(errors), 0) + 2 - count(DISTINCT feed))::BIGINT AS errors,
+       coalesce(sum(warnings), 0)::BIGINT AS warnings,
+       coalesce(sum(errors), 0) = 0 AND count(DISTINCT feed) = 2 AS passed,
+       (coalesce(sum(errors + warnings), 0) + 2 - count(DISTINCT feed))::BIGINT AS logged_findings
+FROM (SELECT DISTINCT modified_at::DATE + unnest([TIME '08:00:00', TIME '22:00:00']) AS run_at
+      FROM {INBOX})
+LEFT JOIN (
+    SELECT feed, modified_at, errors, warnings, orders, counts
+    FROM files JOIN inbox USING (feed, file_name)
+    LEFT JOIN (SELECT file_name, count(*) AS orders FROM elements GROUP BY ALL) USING (file_name)
+    LEFT JOIN (SELECT file_name, count(*) AS counts FROM records WHERE header_passes GROUP BY ALL)
+        USING (file_name)
+) ON modified_at <= run_at
+GROUP BY run_at
+"""
+
 FIRST_FINDINGS = f"""{PARSED_INBOX}
 SELECT level,
        row_number() OVER (

@@ -1,8 +1,9 @@
 """The files that leave the system: the plan as CSV, purchase orders and exception reports.
 
-A JSON document is built in one row, so one of more than ``PAGE_SIZE`` entries continues in further
-numbered documents. CSV and text are range-partitioned: a large day becomes several part files
-which, in the order of their names, hold its lines in order.
+An order, a report or a digest is one file at any size, yet never one row: its entries are numbered
+and serialised in parallel, a line each, and then streamed into the file between its opening and
+its close. The plan is range-partitioned: a large day becomes several part files which, in the
+order of their names, hold its lines in order.
 """
 
 import datetime as dt
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 from shelfline.functions.text import path_safe, sentence
 from shelfline.operators.digest import LINE_ORDER
 from shelfline.operators.exceptions import SEVERITIES, TYPES
-from shelfline.operators.purchase_orders import TOTALS
-from shelfline.operators.ranking import page_number, with_pages
+from shelfline.operators.frames import union_all
+from shelfline.operators.purchase_orders import ITEM_FIELDS, TOTALS, Orders
 from shelfline.operators.replenishment import PLAN_COLUMNS, plan_order
 from shelfline.sinks.lake import Lake
 from shelfline.sinks.named_files import write_named_files
 
-PAGE_SIZE = 100_000
 _LINES_PER_FILE = 1_000_000
+# What a file name's 255 bytes leave beside the date, the tag and a checksum file's affixes.
+_SUPPLIER_NAME_BYTES = 211
 
 # Stamped on every document: who made it, and the version of its layout.
 PRODUCER = "shelfline"
@@ -44,19 +46,20 @@ def write_plan(lake: Lake, plan: DataFrame, dates: Sequence[dt.date]) -> None:
                 header.write_text(",".join(PLAN_COLUMNS[1:]) + "\n")
 
 
-def write_orders(lake: Lake, pages: DataFrame, dates: Sequence[dt.date]) -> None:
-    """Replace all purchase orders of ``dates`` with one JSON file per page of ``order_pages``."""
+def write_orders(lake: Lake, orders: Orders, dates: Sequence[dt.date]) -> None:
+    """Replace all purchase orders of ``dates`` with one JSON file per supplier and date."""
     with lake.orders.replacing(dates) as staging:
-        write_named_files(_order_files(pages), staging)
+        write_named_files(_order_files(orders), staging)
 
 
 def rewrite_supplier_orders(
-    lake: Lake, pages: DataFrame, dates: Sequence[dt.date], suppliers: DataFrame
+    lake: Lake, orders: Orders, dates: Sequence[dt.date], suppliers: DataFrame
 ) -> None:
     """Replace the purchase orders that ``suppliers`` have on ``dates``, and no one else's."""
     tags = [row[0] for row in suppliers.select(_supplier_tag()).distinct().collect()]
+    lake.orders.restore()
     with lake.orders.location.staging_folder() as staging:
-        write_named_files(_order_files(pages), staging)
+        write_named_files(_order_files(orders), staging)
         for folder in map(lake.orders.folder_name, dates):
             for tag in tags:
                 for name in (lake.orders.location / folder).names(f"*{tag}*"):
@@ -66,13 +69,10 @@ def rewrite_supplier_orders(
 
 
 def write_exception_reports(
-    lake: Lake, summary: DataFrame, ranked: DataFrame, dates: Sequence[dt.date], page_size: int
+    lake: Lake, summary: DataFrame, ranked: DataFrame, dates: Sequence[dt.date]
 ) -> None:
     """Write each day's JSON report: the counts of ``summary``, then the ``ranked`` exceptions."""
     details = [name for name in ranked.columns if name not in ("business_date", "position")]
-    entries = ranked.groupBy(
-        "business_date", page_number(F.col("position"), page_size).alias("page")
-    ).agg(F.sort_array(F.collect_list(F.struct("position", *details))).alias("exceptions"))
     counts = F.struct(
         "total_skus_analyzed",
         "total_exceptions",
@@ -83,35 +83,32 @@ def write_exception_reports(
         "unique_suppliers",
         "has_critical",
     )
-    headers = with_pages(summary, "total_exceptions", page_size)
-    reports = headers.join(entries, ["business_date", "page"], "left").select(
-        "business_date",
+    header = F.struct(
         F.col("business_date").alias("report_date"),
         F.lit(_now()).alias("generated_at"),
         F.lit(DOCUMENT_VERSION).alias("pipeline_version"),
-        "page",
-        "pages",
         counts.alias("summary"),
-        F.coalesce("exceptions", F.array()).alias("exceptions"),
+    )
+    path = _daily_path("exception_report", "json")
+    reports = _json_files(
+        summary.select(path, header.alias("header")),
+        "exceptions",
+        ranked.select(path, "position", F.struct("position", *details).alias("entry")),
     )
     with lake.exception_reports.replacing(dates) as staging:
-        lake.exception_reports.write(reports, staging, maxRecordsPerFile=1)
+        write_named_files(reports, staging)
 
 
-def write_digests(lake: Lake, text: DataFrame, dates: Sequence[dt.date], page_size: int) -> None:
+def write_digests(lake: Lake, text: DataFrame, dates: Sequence[dt.date]) -> None:
     """Write each day's ``digest_text`` in order."""
-    lines = (
-        text.repartitionByRange("business_date", page_number(F.col("position"), page_size))
-        .sortWithinPartitions("business_date", *LINE_ORDER)
-        .select("business_date", "line")
-    )
+    position = F.struct(*LINE_ORDER).alias("position")
+    lines = text.select(_daily_path("exception_digest", "txt"), position, "line")
     with lake.digests.replacing(dates) as staging:
-        lake.digests.write(lines, staging, maxRecordsPerFile=_LINES_PER_FILE)
+        write_named_files(lines, staging)
 
 
-def _order_files(pages: DataFrame) -> DataFrame:
-    day, page = F.col("order_date"), F.col("page")
-    document = F.struct(
+def _order_files(orders: Orders) -> DataFrame:
+    header = F.struct(
         "order_id",
         "supplier_id",
         "supplier_name",
@@ -119,26 +116,44 @@ def _order_files(pages: DataFrame) -> DataFrame:
         "requested_delivery_date",
         "status",
         "priority",
-        "items",
         F.struct(*TOTALS).alias("summary"),
         F.struct(
             F.lit(PRODUCER).alias("generated_by"),
             F.lit(_now()).alias("generation_timestamp"),
             F.lit(DOCUMENT_VERSION).alias("pipeline_version"),
             _plan_file("order_date").alias("source_file"),
-            "page",
-            "pages",
         ).alias("metadata"),
     )
+    day, supplier = F.col("order_date"), path_safe(F.col("supplier_name"), _SUPPLIER_NAME_BYTES)
     # The fixed prefix matters: Spark takes a file whose name starts with "_" or "." for hidden.
-    name = sentence("order_", day, "_", path_safe(F.col("supplier_name")), _supplier_tag())
-    continuation = F.when(page > 1, sentence("page", page, ".")).otherwise("")
-    return pages.select(
-        sentence("business_date=", day, "/", name, continuation, "json").alias("path"),
-        sentence(F.to_json(document, {"ignoreNullFields": "false"}), "\n").alias("content"),
+    name = sentence("order_", day, "_", supplier, _supplier_tag(), "json")
+    path = sentence("business_date=", day, "/", name).alias("path")
+    position, item = F.col("line_number").alias("position"), F.struct(*ITEM_FIELDS).alias("entry")
+    return _json_files(
+        orders.headers.select(path, header.alias("header")),
+        "items",
+        orders.lines.select(path, position, item),
     )
 
 
+def _json_files(headers: DataFrame, key: str, entries: DataFrame) -> DataFrame:
+    """The lines of JSON objects: a ``header``'s fields, then under ``key`` the list of entries."""
+    with_nulls = {"ignoreNullFields": "false"}
+    opening = F.regexp_replace(F.to_json("header", with_nulls), r"\}\z", f',"{key}":[')
+    comma = F.when(F.col("position") > 1, ",").otherwise(" ")
+    parts = [
+        headers.withColumns({"position": F.lit(0), "line": opening}),
+        entries.withColumn("line", F.concat(comma, F.to_json("entry", with_nulls))),
+        headers.withColumns({"position": F.lit(2**63 - 1), "line": F.lit("]}")}),
+    ]
+    return union_all(part.select("path", "position", "line") for part in parts)
+
+
+def _daily_path(name: str, extension: str) -> Column:
+    day = F.col("business_date")
+    return sentence("business_date=", day, f"/{name}_", day, f".{extension}").alias("path")
+
+
 def _supplier_tag() -> Column:
     """The part of an order's file name that tells namesakes apart, whatever is in their ids."""
     return sentence("_", F.substring(F.sha2("supplier_id", 256), 1, 16), ".")

@@ -31,11 +31,10 @@ _ORDER_DOCUMENT = f"""
         available_stock: double, total_demand: double>>,
     summary struct<total_line_items: bigint, total_units: bigint, total_cases: bigint>,
     metadata struct<generated_by: string, generation_timestamp: string, pipeline_version: string,
-        source_file: string, page: bigint, pages: bigint>
+        source_file: string>
 """
-_EXCEPTION_REPORT = f"""
+_REPORT = f"""
     {_DATE}, report_date date, generated_at string, pipeline_version string,
-    page bigint, pages bigint,
     summary struct<total_skus_analyzed: bigint, total_exceptions: bigint,
         by_severity: map<string, bigint>, by_type: map<string, bigint>, total_demand: bigint,
         total_order_quantity: bigint, unique_suppliers: bigint, has_critical: boolean>,
@@ -63,13 +62,17 @@ _CSV = {
 # told that null is spelt in some other way that no value has.
 _CSV_READ = {"multiLine": True, "mode": "FAILFAST", "nullValue": "\uffffnull\uffff"}
 _JSON = {"ignoreNullFields": False}
+_DOCUMENTS = {"format": "json", "read_options": {"multiLine": True, "mode": "FAILFAST"}}
 
 
 class Lake:
-    """The tables under one root folder, on any file system that Spark can reach."""
+    """The tables under one root folder, on any file system that Spark can reach.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    Streams write through a ``rolling`` view of it; see ``Table``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rolling: bool = False):
+        self.spark, self.rolling = spark, rolling
         self.root = Location.of(spark, root)
 
         self.raw = self.table("raw", schemas.STORED_FILE, subfolders=("feed",))
@@ -83,15 +86,20 @@ class Lake:
             options=_CSV,
             read_options=_CSV_READ,
         )
-        self.orders = self.json_table("output/orders", _ORDER_DOCUMENT)
+        self.orders = self.table("output/orders", _ORDER_DOCUMENT, **_DOCUMENTS)
 
-        self.exception_reports = self.json_table("logs/exceptions/report", _EXCEPTION_REPORT)
+        self.exception_reports = self.table("logs/exceptions/report", _REPORT, **_DOCUMENTS)
         self.digests = self.table("logs/exceptions/digest", f"{_DATE}, line string", format="text")
         self.run_summaries = self.json_table("logs/runs", _RUN_SUMMARY)
         self.findings = self.table("logs/findings", _FINDING)
 
         self.rules = self.dated_log("tables/replenishment_rules", schemas.RULE)
-        self.archive_listing = self.dated_log("tables/archived_files", schemas.ARCHIVED_FILE)
+        self.products = self.table(
+            "tables/products", f"{schemas.TABLES['products']}, part int", key="part"
+        )
+        self.archive_listing = self.table(
+            "tables/archived_files", f"{schemas.ARCHIVED_FILE}, {_DATE}"
+        )
         self.manifests = self.dated_log(
             "logs/manifests", f"{_FILE}, size_bytes bigint, modified_at timestamp_ntz"
         )
@@ -101,6 +109,9 @@ class Lake:
             "files_checked bigint, orders_validated bigint, stock_records_validated bigint,"
             " errors bigint, warnings bigint, passed boolean",
         )
+        self.quality_logs = self.table(
+            "logs/data_quality", "line string, log_date date", key="log_date", format="text"
+        )
         self.skipped_files = self.dated_log("logs/skipped_files", "feed string, file_name string")
         self.rejected_changes = self.dated_log(
             "logs/rejected_rule_changes", f"{schemas.RULE_CHANGE}, broken_constraint string"
@@ -111,6 +122,10 @@ class Lake:
             "logs/arrivals/checked", f"{_FILE}, errors int, warnings int"
         )
         self.planned_files = self.batch_log("logs/arrivals/planned", f"{_FILE}, size_bytes bigint")
+        self.file_sums = self.table(
+            "tables/file_sums",
+            f"{_FILE}, readable boolean, quantities array<struct<sku: string, quantity: bigint>>",
+        )
         self.quality_verdicts = self.table(
             "tables/quality_verdicts",
             f"feed string, {_DATE}, files_checked bigint, failed_files bigint, errors bigint,"
@@ -145,7 +160,8 @@ class Lake:
         )
         self.stockout_quality = self.dated_log(
             "models/stockout_quality",
-            "examples bigint, area_under_roc double, mean_probability double, share_ran_out double",
+            "examples bigint, estimated_roc_area double, mean_probability double,"
+            " share_ran_out double",
         )
 
     @classmethod
@@ -182,7 +198,7 @@ class Lake:
 
     def table(self, folder: str, schema: str, **layout: object) -> Table:
         """A table in this lake; Parquet by business date unless ``layout`` says otherwise."""
-        return Table(self.spark, self.root / folder, schema, **layout)
+        return Table(self.spark, self.root / folder, schema, rolling=self.rolling, **layout)
 
     def json_table(self, folder: str, schema: str) -> Table:
         """A table that people and other systems read too, so nulls are spelt out."""

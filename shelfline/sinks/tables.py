@@ -2,31 +2,38 @@
 
 New partitions are written beside the table and renamed into place, so a failed job leaves nothing
 half written. Unlike Spark's dynamic overwrite, this can replace a date with an empty one, and it
-destroys nothing: the version that was replaced is kept under ``_superseded``, which readers skip,
-as the record of what had been planned or sent before.
+destroys nothing that an earlier run wrote: the version that was replaced is kept under
+``_superseded`` as the record of what had been planned or sent before. If a job stops between its
+two renames, readers take the partition from there.
 """
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfline.operators.frames import broadcast_if_small, local_frame
+from shelfline.operators.frames import broadcast_if_small, local_frame, union_all
 from shelfline.storage import Location
 
 # How Spark names the partition of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Ends the name of a superseded version that is not meant to have a successor.
+_WITHDRAWN = "-withdrawn"
 
 Partition = dt.date | int | None
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of ``key=value`` partitions, where the key is a date or a whole number."""
+    """A folder of ``key=value`` partitions, where the key is a date or a whole number.
+
+    A ``rolling`` table is one that a stream revises batch after batch. Of the versions that a run
+    itself writes there, it keeps only the newest.
+    """
 
     spark: SparkSession
     location: Location
@@ -36,30 +43,39 @@ class Table:
     format: str = "parquet"
     options: dict = field(default_factory=dict)
     read_options: dict = field(default_factory=dict)
+    rolling: bool = False
+    _own_versions: set[str] = field(default_factory=set, repr=False)
 
     def partitions(self) -> list[Partition]:
         """The partitions that exist, empty ones included."""
-        names = self.location.names(f"{self.key}=*")
-        return [_parse_value(name.partition("=")[2]) for name in names]
+        return list(map(_parse_value, self._present()))
 
     def folder_name(self, partition: Partition) -> str:
         return f"{self.key}={_NULL_PARTITION if partition is None else partition}"
 
-    def folders(self, partitions: Iterable[Partition] | None = None) -> list[str]:
-        """The paths of those of the given partitions that exist; by default of all."""
-        existing = self.partitions()
-        wanted = set(existing if partitions is None else partitions)
-        root = str(self.location)
-        return [f"{root}/{self.folder_name(value)}" for value in existing if value in wanted]
+    def folders(self, partitions: Iterable[Partition] | None = None) -> dict[Partition, Location]:
+        """Where those of the given partitions that exist lie; by default all."""
+        paths = self._present(partitions)
+        return {_parse_value(name): self.location / path for name, path in paths.items()}
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of the given partitions, without so much as listing the others."""
-        folders = self.folders(partitions)
-        if not folders:
+        root, paths = str(self.location), self._present(partitions)
+        if not paths:
             return local_frame(self.spark, [], self.schema)
-        options = {**self.options, **self.read_options, "basePath": str(self.location)}
-        reader = self.spark.read.format(self.format).schema(self.schema).options(**options)
-        return reader.load(folders).select(*self.columns())
+
+        def scan(base: str, folders: list[str]) -> DataFrame:
+            reader = self.spark.read.format(self.format).schema(self.schema)
+            return reader.options(**self.options, **self.read_options, basePath=base).load(folders)
+
+        in_place = [f"{root}/{name}" for name, path in paths.items() if name == path]
+        scans = [scan(root, in_place)] if in_place else []
+        for name, path in paths.items():
+            if name != path:
+                stranded = scan(f"{root}/{path}", [f"{root}/{path}"])
+                value = F.lit(_parse_value(name)).cast(stranded.schema[self.key].dataType)
+                scans.append(stranded.withColumn(self.key, value))
+        return union_all(scans).select(*self.columns())
 
     def latest(self) -> DataFrame:
         """The rows of the highest partition, for tables whose partitions are whole versions."""
@@ -81,7 +97,9 @@ class Table:
     def log(self, rows: DataFrame, partition: Partition = None) -> DataFrame:
         """Make ``rows`` the content of one partition, by default today's, and read them back."""
         partition = dt.date.today() if partition is None else partition
-        self.replace(rows.withColumn(self.key, F.lit(partition)), [partition])
+        filed = rows.withColumn(self.key, F.lit(partition)).select(*self.columns())
+        with self.replacing([partition]) as staging:
+            self.write(filed.hint("rebalance"), staging)
         return self.read([partition]).drop(self.key)
 
     def update(
@@ -94,9 +112,21 @@ class Table:
             self.replace(change(self.read(partitions)), partitions)
 
     def upsert(self, rows: DataFrame, on: list[str], partitions: Iterable[Partition]) -> None:
-        """Add ``rows`` to their ``partitions``, in place of the rows that they equal ``on``."""
-        new = rows.select(*self.columns())
-        self.update(partitions, lambda old: without_keys(old, new, on).unionByName(new))
+        """Add ``rows`` to their ``partitions``, in place of the rows that they equal ``on``.
+
+        Only a partition that holds such a row is rewritten; the others just get further files.
+        """
+        self.restore()
+        new, clashing = rows.select(*self.columns()), []
+        if existing := self.folders(partitions):
+            keys = broadcast_if_small(_keys(new, on))
+            replaced = self.read(existing).join(keys, _same_key(on), "left_semi")
+            clashing = [row[0] for row in replaced.select(self.key).distinct().collect()]
+        rewritten = is_among(clashing, self.key)
+        if clashing:
+            kept = self.read(clashing).join(keys, _same_key(on), "left_anti")
+            self.replace(kept.unionByName(new.where(rewritten)))
+        self.write(new.where(~rewritten).hint("rebalance", self.key), self.location)
 
     @contextmanager
     def replacing(self, partitions: Iterable[Partition] = ()) -> Iterator[Location]:
@@ -107,47 +137,83 @@ class Table:
             for name in sorted(written | set(map(self.folder_name, partitions))):
                 if name not in written:
                     (staging / name).make_folder()
-                self.supersede(name)
+                previous = self.supersede(name)
                 (staging / name).move_to(self.location / name)
+                if previous and self.rolling and name in self._own_versions:
+                    previous.remove()
+                self._own_versions.add(name)
 
-    def write(self, arranged: DataFrame, staging: Location, **options: object) -> None:
-        """Write rows as they are distributed and sorted to a folder lent by ``replacing``."""
+    def write(self, arranged: DataFrame, folder: Location, **options: object) -> None:
+        """Add rows, as they are distributed and sorted, to the partitions in ``folder``."""
         writer = arranged.write.format(self.format).options(**self.options, **options)
-        writer.partitionBy(self.key, *self.subfolders).save(str(staging))
+        writer.partitionBy(self.key, *self.subfolders).mode("append").save(str(folder))
 
     def withdraw(self, partitions: Iterable[Partition]) -> None:
         """Take partitions out of the table, so that they count as absent rather than empty."""
-        for partition in partitions:
-            self.supersede(self.folder_name(partition))
+        for name, path in self._present(partitions).items():
+            (self.location / path).move_to(self.location / f"{_version_path(name)}{_WITHDRAWN}")
 
-    def supersede(self, name: str) -> None:
+    def supersede(self, name: str) -> Location | None:
         """Move the partition or file called ``name``, if there is one, to its earlier versions."""
-        if (self.location / name).exists():
-            stamp = dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%f")
-            (self.location / name).move_to(self._versions(name) / stamp)
+        if not (self.location / name).exists():
+            return None
+        version = self.location / _version_path(name)
+        (self.location / name).move_to(version)
+        return version
 
     def restore(self) -> None:
-        """Bring back partitions that a job stopped between its two renames has left absent.
+        """Put back the partitions that a job stopped between its two renames has left stranded."""
+        for name, path in self._present().items():
+            if name != path:
+                (self.location / path).move_to(self.location / name)
 
-        For tables whose next version is made from their present one, and which are never withdrawn.
-        """
-        for name in set((self.location / "_superseded").names()) - set(self.location.names()):
-            if versions := self._versions(name).names():
-                (self._versions(name) / versions[-1]).move_to(self.location / name)
+    def _present(self, partitions: Iterable[Partition] | None = None) -> dict[str, str]:
+        """From the folder name of each partition to the path of its last complete version."""
+        wanted = None if partitions is None else set(map(self.folder_name, partitions))
+        if wanted == set():
+            return {}
+
+        def names_in(folder: Location) -> set[str]:
+            names = set(folder.names(f"{self.key}=*"))
+            return names if wanted is None else names & wanted
+
+        paths = {name: name for name in names_in(self.location)}
+        for name in names_in(self.location / "_superseded") - set(paths):
+            versions = (self.location / f"_superseded/{name}").names("[0-9]*")
+            if versions and not versions[-1].endswith(_WITHDRAWN):
+                paths[name] = f"_superseded/{name}/{versions[-1]}"
+        return dict(sorted(paths.items()))
 
-    def _versions(self, name: str) -> Location:
-        return self.location / f"_superseded/{name}"
+
+def is_among(partitions: Sequence[Partition] | None, key: str = "business_date") -> Column:
+    """Whether a row falls into one of ``partitions``, of which null may be one; None means all."""
+    if partitions is None:
+        return F.lit(True)
+    listed = F.col(key).isin([value for value in partitions if value is not None])
+    return F.when(F.col(key).isNull(), None in partitions).otherwise(listed)
 
 
 def without_keys(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
-    """A table's rows that equal none of ``others`` in the columns ``on``. Null equals null."""
-    if not rows.inputFiles():
+    """The rows that equal none of ``others`` in the columns ``on``. Null equals null."""
+    if rows.isLocal() and rows.isEmpty():
         return rows
-    keys = broadcast_if_small(others.select(*on).toDF(*(f"other_{name}" for name in on)))
-    return rows.join(keys, [rows[name].eqNullSafe(keys[f"other_{name}"]) for name in on], "anti")
+    return rows.join(broadcast_if_small(_keys(others, on)), _same_key(on), "left_anti")
+
+
+def _keys(rows: DataFrame, on: list[str]) -> DataFrame:
+    return rows.select(*(F.col(name).alias(f"other_{name}") for name in on))
+
+
+def _same_key(on: list[str]) -> list[Column]:
+    return [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in on]
+
+
+def _version_path(name: str) -> str:
+    return f"_superseded/{name}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}"
 
 
-def _parse_value(text: str) -> Partition:
+def _parse_value(folder_name: str) -> Partition:
+    text = folder_name.partition("=")[2]
     if text == _NULL_PARTITION:
         return None
     return int(text) if text.isdigit() else dt.date.fromisoformat(text)

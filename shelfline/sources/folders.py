@@ -1,15 +1,17 @@
-"""A folder of loose files, read as the same three columns that an inbox table has."""
+"""A folder of loose files, read like an inbox table.
 
-import posixpath
-from collections import Counter
-from urllib.parse import unquote
+A file is known by its name alone. If subfolders hold several of one name, the newest counts, as
+with any file that is sent again, and it is marked ``has_namesake`` so that the checks report it.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.business_dates import Dates
-from shelfline.operators.frames import local_frame
+from shelfline.operators.frames import broadcast_if_small, local_frame
 from shelfline.schemas import INBOX_FILE
+from shelfline.session import cut_lineage
+from shelfline.sources.listing import list_files, scanned_files
 from shelfline.storage import Location
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -22,41 +24,57 @@ def read_folder(spark: SparkSession, folder: Location, dates: Dates = None) -> D
     """
     if not folder.exists():
         return local_frame(spark, [], INBOX_FILE)
-    scan = _scan(spark, folder, dates)
-    return _as_inbox(scan).unionByName(_unscanned(scan))
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = list_files(spark, folder)
+    if dates is not None:
+        reader = reader.option("pathGlobFilter", "*{" + ",".join(map(str, dates)) + "}*")
+        listing = listing.where(_file_name().rlike("|".join(map(str, dates))))
+    listing = cut_lineage(listing)
+    # Spark's scan gives no row for a zero-length file.
+    empty = as_empty_files(listing.where("size_bytes = 0"))
+    scanned = _as_inbox(scanned_files(reader.load(str(folder)), folder))
+    return newest_namesakes(scanned.unionByName(empty), listing)
 
 
 def stream_folder(spark: SparkSession, folder: Location, options: dict) -> DataFrame:
-    """The files that appear in ``folder``, as a stream; see also ``empty_files``."""
+    """The files that appear in ``folder``, as a stream, without the zero-length ones."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _as_inbox(reader.options(recursiveFileLookup=True, **options).load(str(folder)))
+    scan = reader.options(recursiveFileLookup=True, **options).load(str(folder))
+    return _as_inbox(scanned_files(scan, folder))
 
 
-def empty_files(spark: SparkSession, folder: Location) -> DataFrame:
-    """The zero-length files in ``folder``."""
-    return _unscanned(_scan(spark, folder))
+def as_empty_files(listing: DataFrame) -> DataFrame:
+    """Entries of a listing as files without content."""
+    return _as_inbox(listing.withColumn("content", F.lit("")))
 
 
-def _scan(spark: SparkSession, folder: Location, dates: Dates = None) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    if dates is not None:
-        reader = reader.option("pathGlobFilter", "*{" + ",".join(map(str, dates)) + "}*")
-    return reader.load(str(folder))
+def newest_namesakes(files: DataFrame, listing: DataFrame) -> DataFrame:
+    """One of the ``files`` per name. Only their ``listing`` is shuffled, not their contents."""
+    latest = F.max_by("path", F.struct("modified", "path"))
+    repeated = (
+        listing.groupBy(_file_name().alias("file_name"))
+        .agg(latest.alias("newest"), F.count("*").alias("files"))
+        .where("files > 1")
+        .drop("files")
+    )
+    newest = F.col("newest")
+    return (
+        files.join(broadcast_if_small(repeated), "file_name", "left")
+        .where(newest.isNull() | (newest == F.col("path")))
+        .withColumn("has_namesake", newest.isNotNull())
+        .drop("newest")
+    )
 
 
-def _unscanned(scan: DataFrame) -> DataFrame:
-    """Spark lists zero-length files but gives no row for them. They get no ``modified_at``."""
-    names = Counter(unquote(posixpath.basename(path)) for path in scan.inputFiles())
-    if repeated := sorted(name for name, count in names.items() if count > 1):
-        raise ValueError(f"Several files are called {', '.join(repeated)}")
-    rows = ({"file_name": name, "content": ""} for name in names)
-    listed = local_frame(scan.sparkSession, rows, INBOX_FILE)
-    return listed.join(_as_inbox(scan), "file_name", "left_anti")
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1)
 
 
-def _as_inbox(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").cast("string").alias("content"),
+def _as_inbox(files: DataFrame) -> DataFrame:
+    return files.withColumns(
+        {
+            "file_name": _file_name(),
+            "modified_at": F.col("modified").cast("timestamp_ntz"),
+            "content": F.col("content").cast("string"),
+        }
     )

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import file_date
 from shelfline.operators.business_dates import Dates, with_file_date
-from shelfline.operators.deliveries import regular_deliveries, with_feed_extension
+from shelfline.operators.deliveries import content_bytes, regular_deliveries, with_feed_extension
 from shelfline.operators.frames import local_frame, spread, union_all
 from shelfline.operators.master_data import MasterData
 from shelfline.schemas import (
+    ARCHIVED_FILE,
     FEEDS,
     MASTER_TABLES,
     ORDERS,
@@ -22,8 +23,9 @@ from shelfline.schemas import (
     UNPRICED_ORDER,
     Feed,
 )
+from shelfline.session import JOB_SETTINGS
 from shelfline.sinks.lake import Lake
-from shelfline.sinks.tables import Table
+from shelfline.sinks.tables import Table, is_among
 from shelfline.sources.database import Database
 from shelfline.sources.folders import read_folder
 from shelfline.storage import Location
@@ -45,11 +47,15 @@ class Inputs:
 
     With ``from_lake``, the files landed or archived in the lake stand in for the inbox, so that a
     day can be run again long after the inbox was cleared.
+
+    Every job starts here, so this is also where the session gets ``JOB_SETTINGS``.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, lake: Lake | None = None, from_lake: bool = False
     ):
+        for key, value in JOB_SETTINGS.items():
+            spark.conf.set(key, value)
         self.spark = spark
         self.folder = Location.of(spark, folder)
         self.lake = lake or Lake.of_inputs(spark, folder)
@@ -71,7 +77,8 @@ class Inputs:
         """Products, rules and suppliers. A configured database is the only source of all three."""
         if self.database:
             return MasterData(*(self.database.read(self.spark, name) for name in MASTER_TABLES))
-        rules = self._maintained("replenishment_rules", self.lake.rules)
+        upserted = self.lake.rules
+        rules = upserted.latest() if upserted.partitions() else self.table("replenishment_rules")
         return MasterData(self.products(), rules, self.table("suppliers"))
 
     def products(self) -> DataFrame:
@@ -80,9 +87,11 @@ class Inputs:
             return self.database.read(self.spark, "products")
         return self.table("products")
 
-    def archive(self) -> DataFrame:
-        """The listing of the processed zone."""
-        return self._maintained("archived_files", self.lake.archive_listing)
+    def archive(self, dates: Dates = None) -> DataFrame:
+        """The listing of the processed zone, with each file's ``business_date``."""
+        rows = self.table("archived_files").withColumn("business_date", file_date("file_name"))
+        current = self._updated(self.lake.archive_listing, ARCHIVED_FILE, rows, dates)
+        return current.where(is_among(dates))
 
     def orders(self, dates: Dates = None) -> DataFrame:
         """The loaded orders of dated files, without the prices of their items."""
@@ -99,7 +108,7 @@ class Inputs:
             return self._dated(feed, schema, dates)
         # A plain column, so that a reader with no use for the date doesn't pay for it.
         rows = self.table(feed.history_table).withColumn("business_date", file_date("source_file"))
-        return self._updated(feed, schema, rows, dates)
+        return self._updated(self.lake.history(feed), schema, rows, dates)
 
     def loaded_names(self) -> DataFrame:
         """``feed`` and ``file_name`` of each file that has rows in the history."""
@@ -111,9 +120,9 @@ class Inputs:
         )
 
     def inbox(self, feeds: tuple[Feed, ...] = FEEDS, dates: Dates = None) -> DataFrame:
-        """All waiting files: ``feed, file_name, business_date, modified_at, content``."""
+        """All waiting files, with the columns of ``as_feed``."""
         return union_all(as_feed(self._inbox(feed, dates), feed) for feed in feeds).where(
-            _is_among(dates)
+            is_among(dates)
         )
 
     def deliveries(self, feeds: tuple[Feed, ...] = FEEDS, dates: Dates = None) -> DataFrame:
@@ -131,18 +140,20 @@ class Inputs:
 
     def _dated(self, feed: Feed, schema: str, dates: Dates) -> DataFrame:
         rows = self.table(feed.history_table, schema).where(_may_name("source_file", dates))
-        wanted = F.col("business_date").isNotNull() if dates is None else _is_among(dates)
-        return self._updated(feed, schema, with_file_date(rows), dates).where(wanted)
-
-    def _updated(self, feed: Feed, schema: str, rows: DataFrame, dates: Dates) -> DataFrame:
-        """The folder's ``rows``, except on dates that have been merged into the lake."""
-        merged = self.lake.history(feed).partitions()
+        wanted = F.col("business_date").isNotNull() if dates is None else is_among(dates)
+        current = self._updated(self.lake.history(feed), schema, with_file_date(rows), dates)
+        return current.where(wanted)
+
+    @staticmethod
+    def _updated(table: Table, schema: str, rows: DataFrame, dates: Dates) -> DataFrame:
+        """The folder's ``rows``, except on dates that the lake's ``table`` has taken over."""
+        merged = table.partitions()
         if not merged:
             return rows
-        from_lake = replace(self.lake.history(feed), schema=f"{schema}, business_date date")
+        from_lake = replace(table, schema=f"{schema}, business_date date")
         if dates is not None and set(dates) <= set(merged):
             return from_lake.read(dates)
-        return from_lake.read(dates).unionByName(rows.where(~_is_among(merged)))
+        return from_lake.read(dates).unionByName(rows.where(~is_among(merged)))
 
     def _inbox(self, feed: Feed, dates: Dates) -> DataFrame:
         if self.from_lake:
@@ -151,29 +162,23 @@ class Inputs:
             return read_folder(self.spark, folder, dates)
         return self.table(feed.inbox_table).where(_may_name("file_name", dates))
 
-    def _maintained(self, name: str, versions: Table) -> DataFrame:
-        """The lake's latest version of a table, or else the folder's."""
-        return versions.latest() if versions.partitions() else self.table(name)
-
 
 def as_feed(files: DataFrame, feed: Feed) -> DataFrame:
-    """Label the rows of an inbox with their feed and the date in their name."""
+    """Label the rows of an inbox with their feed and the date in their name.
+
+    A folder knows its files' sizes without reading them, and only a folder can hold namesakes.
+    """
+    defaults = {"size_bytes": content_bytes(), "has_namesake": F.lit(False)}
     return files.select(
         F.lit(feed.name).alias("feed"),
         "file_name",
         file_date("file_name").alias("business_date"),
         "modified_at",
         "content",
+        *(name if name in files.columns else value.alias(name) for name, value in defaults.items()),
     )
 
 
-def _is_among(dates: Dates) -> Column:
-    if dates is None:
-        return F.lit(True)
-    listed = F.col("business_date").isin([day for day in dates if day])
-    return F.when(F.col("business_date").isNull(), None in dates).otherwise(listed)
-
-
 def _may_name(column: str, dates: Dates) -> Column:
     if dates is None or None in dates or len(dates) > _MAX_PUSHED_DATES:
         return F.lit(True)

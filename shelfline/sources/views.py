@@ -8,33 +8,38 @@ from shelfline.schemas import FEEDS, ORDERS, STOCK
 from shelfline.sources.inputs import Inputs
 
 # Unlike the plan, the views date a row by what it says itself, and know no safety stock.
-DAILY_DEMAND_VIEW = """
-CREATE OR REPLACE TEMPORARY VIEW daily_demand AS
+DAILY_DEMAND = """
 SELECT date, line.sku, sum(line.quantity) AS total_demand
 FROM (SELECT left(timestamp, 10) AS date, items.sku AS skus, items.quantity AS quantities
-      FROM store_orders)
+      FROM {orders})
 LATERAL VIEW inline(arrays_zip(skus, quantities)) line AS sku, quantity
 GROUP BY date, line.sku
 """
 
-NET_DEMAND_VIEW = """
-CREATE OR REPLACE TEMPORARY VIEW net_demand_calculation AS
+NET_DEMAND = """
 WITH held AS (
-    SELECT date, sku, sum(quantity_on_hand) AS units FROM warehouse_stock GROUP BY date, sku
+    SELECT date, sku, sum(quantity_on_hand) AS units FROM {stock} GROUP BY date, sku
 ), balance AS (
     SELECT date, sku, total_demand, ifnull(units, 0) AS total_stock
-    FROM daily_demand LEFT JOIN held USING (date, sku)
+    FROM {daily_demand} LEFT JOIN held USING (date, sku)
 )
 SELECT date, sku, product_name, case_size, total_demand, total_stock,
        if(total_demand < total_stock, 0, total_demand - total_stock) AS net_demand
-FROM balance LEFT JOIN products ON product_id = sku
+FROM balance LEFT JOIN {products} ON product_id = sku
 """
 
+_SESSION_NAMES = {
+    "orders": "store_orders",
+    "stock": "warehouse_stock",
+    "products": "products",
+    "daily_demand": "daily_demand",
+}
+
 
 def register_demand_view(inputs: Inputs) -> None:
     """Register the table ``store_orders``, items nested, and the view ``daily_demand``."""
     inputs.history(ORDERS).createOrReplaceTempView("store_orders")
-    inputs.spark.sql(DAILY_DEMAND_VIEW)
+    _register(inputs, "daily_demand", DAILY_DEMAND)
 
 
 def register_net_demand_view(inputs: Inputs) -> None:
@@ -42,7 +47,7 @@ def register_net_demand_view(inputs: Inputs) -> None:
     register_demand_view(inputs)
     inputs.history(STOCK).createOrReplaceTempView("warehouse_stock")
     inputs.products().createOrReplaceTempView("products")
-    inputs.spark.sql(NET_DEMAND_VIEW)
+    _register(inputs, "net_demand_calculation", NET_DEMAND)
 
 
 def register_all(inputs: Inputs) -> None:
@@ -60,3 +65,7 @@ def register_all(inputs: Inputs) -> None:
         files = inspect_feed(inputs.deliveries((feed,)), feed).where("readable")
         records = files.select("business_date", "file_name", F.inline("records"))
         records.createOrReplaceTempView(f"inbox_{feed.name}")
+
+
+def _register(inputs: Inputs, name: str, query: str) -> None:
+    inputs.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query.format(**_SESSION_NAMES)}")

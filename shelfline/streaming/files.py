@@ -1,10 +1,14 @@
 """Streams of raw files: a running quality verdict, and a plan that follows the files.
 
-Spark repeats a batch that was cut short, so every write here replaces rather than adds.
+Spark repeats a batch that was cut short, so every write here replaces what it wrote before.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfline.functions.quantities import total
 from shelfline.operators.business_dates import collect_dates
 from shelfline.operators.deliveries import manifest, regular_deliveries, with_feed_extension
 from shelfline.operators.file_quality import (
@@ -13,18 +17,19 @@ from shelfline.operators.file_quality import (
     list_findings,
     with_finding_counts,
 )
-from shelfline.operators.frames import spread
+from shelfline.operators.frames import broadcast_if_small, spread
 from shelfline.plans.intake import Intake
 from shelfline.plans.outputs import write_outputs
 from shelfline.plans.planning import draft_from_intake, save_plan
 from shelfline.schemas import FILE_KEY
-from shelfline.session import cached, cut_lineage, run_together
+from shelfline.session import cut_lineage, run_together, stored
+from shelfline.sinks.lake import Lake
 from shelfline.streaming.runner import Streams
 
 
 def validate_arrivals(streams: Streams) -> DataFrame:
     """Check each file once as it arrives; return the verdicts per feed and date."""
-    lake = streams.lake
+    lake = streams.rolling_lake()
 
     def check(batch: DataFrame, batch_id: int) -> None:
         inspected = inspect_files(spread(with_feed_extension(batch)))
@@ -42,21 +47,49 @@ def validate_arrivals(streams: Streams) -> DataFrame:
 
 
 def incremental_plan(streams: Streams) -> DataFrame:
-    """Land each file once and plan again only the dates that got one; return the stored plan.
+    """Land and parse each file once, and plan again the dates that got one; return the plan.
 
-    A date is planned from all its files, archived or not, so their order of arrival doesn't matter.
+    A date is planned from the stored sums of all its files, archived or not, so their order of
+    arrival doesn't matter and no batch parses what an earlier one did.
     """
-    lake = streams.lake
+    lake = streams.rolling_lake()
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        with cached(regular_deliveries(batch)) as files:
-            dates = collect_dates(files)
-            if not dates:
-                return
-            lake.raw.upsert(files, FILE_KEY, dates)
-            intake = Intake(regular_deliveries(lake.stored_files(dates)), dates)
-            write_outputs(lake, save_plan(lake, draft_from_intake(intake, streams.inputs.master())))
-            lake.planned_files.log(manifest(files), batch_id)
+        files = regular_deliveries(batch)
+        if not (dates := collect_dates(files)):
+            return
+        sums = stored(file_sums(spread(_with_unsummed(files, lake, dates))))
+        run_together(
+            lake.spark,
+            lambda: lake.raw.upsert(files, FILE_KEY, dates),
+            lambda: lake.file_sums.upsert(sums, FILE_KEY, dates),
+        )
+        intake = Intake(lake.file_sums.read(dates), dates)
+        write_outputs(lake, save_plan(lake, draft_from_intake(intake, streams.inputs.master())))
+        lake.planned_files.log(manifest(files), batch_id)
 
     streams.run_on_inbox("incremental_plan", revise)
     return lake.plans.read()
+
+
+def file_sums(files: DataFrame) -> DataFrame:
+    """Each file parsed, with its ``quantities`` summed per SKU."""
+    file = [*FILE_KEY, "business_date", "readable"]
+    return (
+        inspect_files(files)
+        .select(*file, F.inline_outer("quantities"))
+        .groupBy(*file, "sku")
+        .agg(total("quantity").alias("quantity"))
+        .groupBy(*file)
+        .agg(F.collect_list(F.struct("sku", "quantity")).alias("quantities"))
+    )
+
+
+def _with_unsummed(files: DataFrame, lake: Lake, dates: list[dt.date]) -> DataFrame:
+    """Add the files of these dates that another job put into the lake, found by name alone."""
+    landed = regular_deliveries(lake.stored_files(dates))
+    known = lake.file_sums.read(dates).select(*FILE_KEY).union(files.select(*FILE_KEY))
+    unknown = broadcast_if_small(landed.select(*FILE_KEY).join(known, FILE_KEY, "left_anti"))
+    if unknown.isEmpty():
+        return files
+    return files.select(*landed.columns).unionByName(landed.join(unknown, FILE_KEY, "left_semi"))

@@ -43,7 +43,7 @@ def demand_alerts(streams: Streams, limits: Thresholds = DEFAULT_THRESHOLDS) ->
 
     A batch carries whole totals, not increments, so applying it twice changes nothing.
     """
-    table = streams.lake.demand_alerts
+    table = streams.rolling_lake().demand_alerts
 
     def revise(batch: DataFrame, _: int) -> None:
         with cached(batch) as totals:
@@ -61,7 +61,7 @@ def demand_alerts(streams: Streams, limits: Thresholds = DEFAULT_THRESHOLDS) ->
 
 def hourly_traffic(streams: Streams) -> DataFrame:
     """Keep a table of orders and units per store and hour of sale; return that table."""
-    table, sold_at = streams.lake.hourly_traffic, F.col("sold_at")
+    table, sold_at = streams.rolling_lake().hourly_traffic, F.col("sold_at")
 
     def revise(batch: DataFrame, _: int) -> None:
         with cached(batch.withColumn("sale_date", F.col("hour_start").cast("date"))) as totals:

@@ -4,14 +4,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfline.operators.frames import union_all
-from shelfline.schemas import FEEDS, FILE_KEY, STORED_FILE, TABLES, Feed
-from shelfline.session import default_settings
+from shelfline.schemas import FEEDS, TABLES, Feed
+from shelfline.session import cached, default_settings
 from shelfline.sinks.lake import Lake
-from shelfline.sources.folders import empty_files, stream_folder
+from shelfline.sources.folders import as_empty_files, newest_namesakes, stream_folder
 from shelfline.sources.inputs import Inputs, as_feed
+from shelfline.sources.listing import LISTING, list_files
 from shelfline.storage import Location
 
 # No row is ever too late here, so state only grows. RocksDB keeps it off the heap, and with a
@@ -38,6 +40,10 @@ class Streams:
     files_per_batch: int | None = None
     interval: str | None = None
 
+    def rolling_lake(self) -> Lake:
+        """The lake for one run of a stream, which keeps no copy of a table per batch."""
+        return Lake(self.lake.spark, str(self.lake.root), rolling=True)
+
     def table(self, name: str, schema: str | None = None) -> DataFrame:
         """The rows of an input table, as its Parquet files appear."""
         reader = self.inputs.spark.readStream.schema(schema or TABLES[name]).options(**self._pace())
@@ -63,23 +69,31 @@ class Streams:
 
         def arrivals(feed: Feed) -> DataFrame:
             if feed in loose:
-                return as_feed(stream_folder(inputs.spark, loose[feed], self._pace()), feed)
-            return as_feed(self.table(feed.inbox_table), feed)
+                files = stream_folder(inputs.spark, loose[feed], self._pace())
+            else:
+                files = self.table(feed.inbox_table)
+            return files.withColumn("feed", F.lit(feed.name))
+
+        def of_feed(batch: DataFrame, batch_id: int, feed: Feed) -> DataFrame:
+            files = batch.where(F.col("feed") == feed.name)
+            if feed in loose:
+                empty = self._new_empty_files(f"{name}-{feed.name}", loose[feed], batch_id)
+                files = union_all([files, empty])
+                files = newest_namesakes(files, files)
+            return as_feed(files, feed)
 
         def handle_all(batch: DataFrame, batch_id: int) -> None:
-            if loose:
-                batch = batch.unionByName(self._new_empty_files(name, loose, batch_id))
-            handle(batch, batch_id)
+            with cached(batch):
+                handle(union_all(of_feed(batch, batch_id, feed) for feed in FEEDS), batch_id)
 
         self.run(name, union_all(map(arrivals, FEEDS)).writeStream.foreachBatch(handle_all))
 
-    def _new_empty_files(self, name: str, loose: dict[Feed, Location], batch_id: int) -> DataFrame:
-        """A zero-length file starts a batch but gives it no row, so these are tracked by name."""
-        spark = self.inputs.spark
-        seen = self.lake.batch_log(f"checkpoints/{name}-empty-files", STORED_FILE)
-        empty = union_all(as_feed(empty_files(spark, loose[feed]), feed) for feed in loose)
-        new = empty.join(seen.read(range(batch_id)), FILE_KEY, "left_anti")
-        return seen.log(new, batch_id)
+    def _new_empty_files(self, name: str, folder: Location, batch_id: int) -> DataFrame:
+        """A zero-length file starts a batch but gives it no row, so these are tracked by path."""
+        seen = self.lake.batch_log(f"checkpoints/{name}-empty-files", LISTING)
+        empty = list_files(self.inputs.spark, folder).where("size_bytes = 0")
+        new = empty.join(seen.read(range(batch_id)), "path", "left_anti")
+        return as_empty_files(seen.log(new, batch_id))
 
     def _pace(self) -> dict:
         return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}

@@ -10,8 +10,9 @@ from shelfline.schemas import STOCK
 from shelfline.session import cached
 from shelfline.streaming.runner import Streams
 
-# A batch rewrites only the buckets of the warehouses in it. Fixed for the life of the table.
-_BUCKETS = 16
+# A batch rewrites only the buckets of its warehouses. With this many, nearly every warehouse has
+# one to itself, while the list of buckets stays bounded. Fixed for the life of the table.
+_BUCKETS = 65_536
 
 
 def current_stock(streams: Streams) -> DataFrame:
@@ -20,7 +21,7 @@ def current_stock(streams: Streams) -> DataFrame:
     The table itself is the state. It stays the size of one day's counts, where a streaming
     aggregate would hold on to every day there has been.
     """
-    table = streams.lake.current_stock
+    table = streams.rolling_lake().current_stock
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as counts:

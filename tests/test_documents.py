@@ -101,43 +101,58 @@ def test_order_document(shop):
             "generated_by": "shelfline",
             "pipeline_version": "1.0",
             "source_file": "replenishment_2026-03-02.csv",
-            "page": 1,
-            "pages": 1,
         },
     }
 
 
-@pytest.mark.parametrize("through_arrow", [True, False])
-def test_named_files_hold_exactly_their_content(shop, monkeypatch, through_arrow):
-    if not through_arrow:
-        monkeypatch.setattr(named_files, "_arrow_uri", lambda folder: "unknown://bucket/lake")
+def test_named_files_hold_their_lines_in_order_and_can_be_copied(shop, either_route, caplog):
     contents = {"a=1/one é.json": '{"é": "\\n"}\n', "a=1/two.csv": "x\r\n\ny\n", "b/c/d": "\n"}
-    rows = ({"path": path, "content": content} for path, content in contents.items())
-    files = local_frame(shop.spark, rows, "path string, content string")
-    named_files.write_named_files(files, shop.lake.root / "named")
+    rows = [
+        {"path": path, "position": position, "line": line}
+        for path, content in contents.items()
+        for position, line in enumerate(content.split("\n")[:-1])
+    ]
+    lines = local_frame(shop.spark, reversed(rows), "path string, position int, line string")
+    named_files.write_named_files(lines, shop.lake.root / "named")
     assert shop.files("named") == {path: content.encode() for path, content in contents.items()}
+    assert ("unknown scheme" in caplog.text) == (either_route == "hadoop")
+
+    paths = lines.select("path").distinct()
+    failures = named_files.copy_files(paths, shop.lake.root / "named", shop.lake.root / "copy")
+    assert failures.isEmpty() and shop.files("copy") == shop.files("named")
 
 
-def test_long_documents_continue_on_further_pages(shop):
+def test_a_document_made_in_many_tasks_and_batches_is_one_file(shop, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     shop.supplier()
     for sku in "EDCBA":
         shop.product(sku)
     shop.sell(MON, **dict.fromkeys("EDCBA", 1))
     shop.count(MON)
     saved = plan(shop)
-    export_orders(shop.lake, saved, page_size=2)
-    report_exceptions(shop.lake, saved, page_size=2)
-
-    def pages(folder: str, entries: str) -> list[tuple]:
-        return sorted(
-            (where["page"], where["pages"], "".join(entry["sku"] for entry in document[entries]))
-            for document in documents(shop, folder)
-            for where in [document.get("metadata", document)]
-        )
-
-    expected = [(1, 3, "AB"), (2, 3, "CD"), (3, 3, "E")]
-    assert pages("output/orders", "items") == expected
-    assert pages("logs/exceptions/report", "exceptions") == expected
+    export_orders(shop.lake, saved)
+    report_exceptions(shop.lake, saved)
+
+    [order], [report] = documents(shop, "output/orders"), documents(shop, "logs/exceptions/report")
+    for entries in (order["items"], report["exceptions"]):
+        assert "".join(entry["sku"] for entry in entries) == "ABCDE"
+    assert order["summary"]["total_units"] == report["summary"]["total_exceptions"] == 5
+    assert list(shop.files("logs/exceptions")) == [
+        f"digest/business_date={MON}/exception_digest_{MON}.txt",
+        f"report/business_date={MON}/exception_report_{MON}.json",
+    ]
+
+
+def test_a_suppliers_name_is_shortened_only_where_the_file_system_demands_it(shop):
+    for sku, name in {"A": "n" * 200, "B": "é" * 200}.items():
+        shop.supplier(sku, name)
+        shop.product(sku, supplier=sku)
+    shop.sell(MON, A=1, B=1)
+    shop.count(MON)
+    export_orders(shop.lake, plan(shop))
+    names = shop.files(f"output/orders/business_date={MON}")
+    assert [name.split("_")[2] for name in names] == ["n" * 200, "é" * 105]
 
 
 def test_exporting_one_supplier_leaves_the_others_alone(shop):

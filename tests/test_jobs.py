@@ -1,8 +1,10 @@
 """Reruns, restarts and failures of the batch jobs. The broken files are made up for the tests."""
 
+import datetime as dt
+
 import pytest
 
-from shelfline.plans import daily, outputs, publishing, validation, zones
+from shelfline.plans import catalog, daily, outputs, publishing, quality_logs, validation, zones
 from shelfline.plans.corrections import reprocess_corrections
 from shelfline.plans.loading import merge_history, upsert_rules
 from shelfline.plans.nightly import NightlyRun
@@ -48,8 +50,10 @@ def test_a_daily_rerun_touches_only_its_date_and_a_failed_date_keeps_no_outputs(
     assert (outputs_of(shop, MON), outputs_of(shop, TUE)) == (monday, {})
 
 
-def test_a_stage_that_raises_is_on_record(shop, monkeypatch):
-    shop.receive_day(MON, A=5)
+def test_a_stage_that_raises_is_on_record_and_leaves_nothing_to_publish(shop, monkeypatch):
+    shop.receive_day(MON, A=500)
+    daily.run_daily(shop.inputs, shop.lake)
+    shop.receive(f"wh_2_{MON}.csv", stock_csv(A=495))
     monkeypatch.setattr(documents, "write_orders", fail)
     with pytest.raises(OSError):
         daily.run_daily(shop.inputs, shop.lake)
@@ -57,6 +61,23 @@ def test_a_stage_that_raises_is_on_record(shop, monkeypatch):
     assert rows_of(summary, "status", "stages.export", "stages.exceptions") == [
         ("FAILED", "FAILED", "SUCCESS")
     ]
+    assert outputs_of(shop, MON) == {}
+    assert publishing.publish(shop.lake, Lake.scratch(shop.spark)) == []
+
+
+def test_publishing_needs_a_full_export_and_a_report_of_the_present_plan(shop):
+    shop.supplier("SUP-002", "Other")
+    shop.product("B", supplier="SUP-002")
+    shop.receive_day(MON, A=5, B=5)
+    target, plan = Lake.scratch(shop.spark), plan_from_files(shop.inputs, shop.lake)
+    outputs.report_exceptions(shop.lake, plan)
+    outputs.export_one_supplier(shop.lake, plan, shop.inputs.master().suppliers, "Other")
+    assert publishing.publish(shop.lake, target) == []
+
+    outputs.export_orders(shop.lake, plan)
+    assert outputs.completed_dates(shop.lake) == [MON]
+    plan_from_files(shop.inputs, shop.lake)
+    assert publishing.publish(shop.lake, target) == [] and not target.root.exists()
 
 
 def test_a_replay_skips_validation_and_spares_the_outputs_of_failed_days(shop):
@@ -167,6 +188,16 @@ def test_a_merge_rewrites_only_the_dates_that_got_files(shop):
     assert rows_of(unreadable, "file_name") == [(f"pos_1_{MON}.json",)]
 
 
+def test_after_a_stopped_merge_readers_get_the_last_merged_rows(shop):
+    shop.sell(MON, A=1)
+    shop.receive(f"pos_2_{MON}.json", order_json(A=100))
+    merge_history(shop.inputs, shop.lake, ORDERS)
+    # The first of a merge's two renames.
+    shop.lake.history(ORDERS).supersede(f"business_date={MON}")
+    for dates in ([MON], None):
+        assert rows_of(shop.inputs.orders(dates), "items.quantity") == [([1],), ([100],)]
+
+
 def test_rule_changes_apply_once_and_invalid_ones_are_set_aside(shop):
     shop.supplier("SUP-002")
     shop.add(
@@ -186,7 +217,9 @@ def test_rule_changes_apply_once_and_invalid_ones_are_set_aside(shop):
 
 def test_landing_replaces_namesakes_and_keeps_the_rest(shop, tmp_path):
     shop.receive_day(MON, A=1)
-    zones.land_files(shop.inputs, shop.lake)
+    for _ in range(2):
+        zones.land_files(shop.inputs, shop.lake)
+    assert len(list(shop.lake_path.glob("raw/**/*.parquet"))) == 2
     folder = tmp_path / "later/raw/stock"
     folder.mkdir(parents=True)
     (folder / f"wh_1_{MON}.csv").write_bytes("é\r\n".encode())
@@ -228,3 +261,44 @@ def test_a_feed_without_files_fails_the_checks(shop):
     assert rows_of(verdict, "errors", "passed") == [(1, False)]
     logged = shop.lake.quality_findings.read()
     assert rows_of(logged, "run_date", "feed", "rule") == [(THU, "stock", "no_files")]
+
+
+def test_every_validation_run_keeps_its_log_and_all_are_published(shop, tmp_path):
+    shop.receive_day(MON, A=0)
+    work = Lake(shop.spark, str(tmp_path / "work"))
+    validation.validate_feeds(shop.inputs, work, run_date=THU)
+    quality_logs.log_past_runs(shop.inputs, work, [NOON - dt.timedelta(seconds=1), NOON, NOON])
+    blocked = shop.lake_path / f"logs/data_quality/log_date={THU}"
+    blocked.parent.mkdir(parents=True)
+    blocked.touch()
+    assert quality_logs.publish_logs(work, shop.lake) == 1
+
+    blocked.unlink()
+    monday = shop.files(f"logs/data_quality/log_date={MON}")
+    publishing.publish(work, shop.lake)
+    assert shop.files(f"logs/data_quality/log_date={MON}") == monday
+    assert monday["data_quality_20260302_120000.log"].decode().splitlines() == [
+        "run_at: 2026-03-02 12:00:00",
+        "files_checked: 2",
+        "orders_validated: 1",
+        "stock_records_validated: 0",
+        "errors: 1",
+        "warnings: 0",
+        "passed: false",
+        f"ERROR pos_1_{MON}.json, record 0, item 0: the quantity is not an acceptable whole number",
+    ]
+    logs = quality_logs.read_logs(shop.lake).select("log_date", "files_checked", "logged_findings")
+    assert rows_of(logs) == [(MON, 0, 2), (MON, 2, 1), (THU, 2, 1)]
+
+
+def test_the_catalog_serves_other_sessions_and_follows_the_lake(shop):
+    shop.sell(MON, A=5)
+    shop.count(MON, A=2)
+    for _ in range(2):
+        catalog.register(shop.inputs, shop.lake, "analysts")
+    other = shop.spark.newSession()
+    other.sql("INSERT INTO analysts.orders SELECT * FROM analysts.orders")
+    net = other.table("analysts.net_demand_calculation")
+    assert rows_of(net, "product_name", "net_demand") == [("Product A", 8)]
+    other.sql("DROP SCHEMA analysts CASCADE")
+    assert shop.inputs.orders().count() == 2

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfline.operators.file_quality import inspect_feed, list_findings
+from shelfline.plans.intake import Intake
 from shelfline.plans.loading import merge_history
 from shelfline.queries import alerts, demand, file_tracking, master, planning, stock
 from shelfline.schemas import ORDERS
@@ -33,7 +34,6 @@ def explain(capsys, settings):
         demand.safety_stock_review,
         stock.last_known_stock,
         file_tracking.missing_daily_files,
-        master.product_supplier_pairs,
     ],
 )
 def test_only_equi_joins_and_no_python(shop, explain, settings, query):
@@ -41,6 +41,26 @@ def test_only_equi_joins_and_no_python(shop, explain, settings, query):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", explain(shop.run(query)))
 
 
+def test_the_sourcing_grid_broadcasts_the_suppliers_and_shuffles_nothing(shop, explain, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    exchanges = re.findall(r"\w*Exchange", explain(shop.run(master.product_supplier_pairs)))
+    assert exchanges == ["BroadcastExchange"]
+
+
+def test_sizes_of_loose_files_come_without_reading_them(spark, tmp_path, explain):
+    (tmp_path / "raw/orders").mkdir(parents=True)
+    (tmp_path / "raw/orders/pos_1.json").write_text("[]")
+    for query in (file_tracking.misnamed_files, file_tracking.pending_files):
+        plan = explain(query(spark, str(tmp_path)))
+        assert "length:bigint" in plan and "content:binary" not in plan
+
+
+def test_steps_after_parsing_read_only_their_columns(shop, explain):
+    intake = Intake.parse(shop.inputs.deliveries(), validate=True)
+    assert "quantities" not in explain(intake.findings())
+    assert "EqualTo(feed,orders)" in explain(intake.quantities(ORDERS, [MON]))
+
+
 def test_demand_and_stock_meet_in_one_shuffle_after_partial_sums(shop, explain):
     plan = explain(shop.run(alerts.exception_details))
     assert len(re.findall(r"Exchange hashpartitioning\(business_date#\d+, sku", plan)) == 1
@@ -60,7 +80,7 @@ def test_top_rows_are_cut_before_the_shuffle(shop, explain):
 
 def test_a_file_is_parsed_once(shop, explain):
     findings = list_findings(inspect_feed(shop.inputs.checkable((ORDERS,)), ORDERS))
-    assert explain(findings).count("parseJson") == 1
+    assert explain(findings).count("from_json(ArrayType") == 1
 
 
 def test_a_date_filter_reaches_the_scan(shop, explain):

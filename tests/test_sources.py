@@ -1,5 +1,6 @@
 """Folders of loose files, a master database, the SQL views and the shared folder."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -37,7 +38,7 @@ def test_loose_files_are_read_from_subfolders_too(spark, loose):
     assert rows_of(raw_files.read_stock_files(spark, str(loose)), "quantity_on_hand") == [(3,)]
 
 
-def test_a_zero_length_loose_file_is_a_finding(spark, loose):
+def test_a_zero_length_loose_file_is_a_finding(spark, loose, either_route):
     findings = raw_files.order_file_findings(spark, str(loose))
     assert rows_of(findings, "file_name", "rule") == [(f"pos é+%42_{TUE}.json", "empty_file")]
 
@@ -59,10 +60,22 @@ def test_only_the_files_of_the_requested_dates_are_opened(spark, loose):
     assert len(opened) == 2 and all(str(MON) in path for path in opened)
 
 
-def test_two_loose_files_of_one_name_are_refused(spark, loose):
-    (loose / f"raw/stock/wh_1_{MON}.csv").write_text(stock_csv(A=4))
-    with pytest.raises(ValueError, match=f"wh_1_{MON}.csv"):
-        Inputs(spark, str(loose)).inbox()
+def test_stray_and_repeated_names_stop_no_other_file(spark, loose):
+    for folder in ("orders", f"orders/{TUE}", "stock", f"stock/{MON}"):
+        (loose / f"raw/{folder}/README.txt").write_text("stray")
+        (loose / f"raw/{folder}/.wh_9_{MON}.csv").touch()
+    older = loose / f"raw/stock/wh_1_{MON}.csv"
+    older.write_text(stock_csv(A=4))
+    os.utime(older, (0, 0))
+
+    assert rows_of(raw_files.read_stock_files(spark, str(loose)), "quantity_on_hand") == [(3,)]
+    assert rows_of(raw_files.validate_raw_feeds(spark, str(loose))) == [(4, 2, 1, 1, 1, False)]
+    streams = Streams(Inputs(spark, str(loose)), Lake.scratch(spark))
+    validate_arrivals(streams)
+    assert rows_of(streams.lake.arrival_findings.read(), "feed", "rule", "level") == [
+        ("orders", "empty_file", "ERROR"),
+        ("stock", "repeated_name", "WARNING"),
+    ]
 
 
 def test_missing_feed_folders_are_errors(spark, tmp_path):

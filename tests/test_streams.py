@@ -5,9 +5,10 @@ import datetime as dt
 import pytest
 
 from shelfline.plans.zones import archive_processed
+from shelfline.schemas import FILE_KEY, STORED_FILE
 from shelfline.streaming import files, orders, stock
 from shelfline.streaming.runner import Streams
-from tests.shop import MON, TUE, WED, order_json, rows_of, stock_csv
+from tests.shop import MON, NOON, TUE, WED, order_json, rows_of, stock_csv
 
 
 @pytest.fixture
@@ -137,3 +138,32 @@ def test_a_late_file_adds_to_a_day_that_was_archived(shop, streams):
     archive_processed(shop.inputs, shop.lake)
     shop.receive(f"pos_2_{MON}.json", order_json(A=2))
     assert rows_of(files.incremental_plan(streams), "order_quantity") == [(7,)]
+
+
+def test_over_many_batches_each_file_is_stored_once_and_parsed_once(shop, monkeypatch):
+    parsed, sums = [], files.file_sums
+
+    def counted(batch):
+        parsed.extend(rows_of(batch, "file_name"))
+        return sums(batch)
+
+    monkeypatch.setattr(files, "file_sums", counted)
+    landed_earlier = [("stock", f"wh_1_{MON}.csv", MON, NOON, stock_csv(A=1))]
+    shop.lake.raw.upsert(shop.spark.createDataFrame(landed_earlier, STORED_FILE), FILE_KEY, [MON])
+    shop.product("A")
+    for store in range(3):
+        shop.receive(f"pos_{store}_{MON}.json", order_json(A=5))
+    plan = files.incremental_plan(Streams(shop.inputs, shop.lake, files_per_batch=1))
+    assert rows_of(plan, "order_quantity") == [(14,)]
+    assert sorted(parsed) == rows_of(shop.lake.raw.read(), "file_name") and len(parsed) == 4
+    assert not [path for path in shop.lake_path.glob("**/_superseded/**/*") if path.is_file()]
+
+
+def test_a_stock_batch_rewrites_only_its_own_warehouses(shop, streams):
+    for warehouse in range(40):
+        shop.count(MON, f"W{warehouse}", A=1)
+    stock.current_stock(streams)
+    before = shop.files("tables/current_stock")
+    shop.count(TUE, "W7", A=2)
+    stock.current_stock(streams)
+    assert len(before.items() & shop.files("tables/current_stock").items()) == 39

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfline.operators.frames import local_frame
+from shelfline.sinks.lake import Lake
 from shelfline.storage import Location
 from tests.shop import MON, TUE, WED, rows_of
 
@@ -58,5 +59,24 @@ def test_an_upsert_stopped_between_its_renames_loses_nothing(shop, table, monkey
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Location, "move_to", stop_before_moving_in)
         table.upsert(frame(shop, (MON, None, 9)), ["name"], [MON])
+    assert not (shop.lake_path / f"table/business_date={MON}").exists()
+    assert table.partitions() == [MON, TUE, None]
+    assert rows_of(table.read([MON, TUE])) == [(MON, None, 2), (MON, "a", 1), (TUE, "b", 3)]
     table.upsert(frame(shop, (MON, None, 9)), ["name"], [MON])
     assert rows_of(table.read([MON]), "name", "units") == [(None, 9), ("a", 1)]
+
+
+def test_an_upsert_rewrites_only_partitions_in_which_it_replaces_a_row(shop, table):
+    monday = shop.files(f"table/business_date={MON}")
+    table.upsert(frame(shop, (MON, "new", 5), (None, "c", 6)), ["name"], [MON, None])
+    assert rows_of(table.read(), "units") == [(1,), (2,), (3,), (5,), (6,)]
+    assert monday.items() < shop.files(f"table/business_date={MON}").items()
+    assert len(shop.files("table/_superseded")) == 1
+
+
+def test_a_rolling_table_keeps_what_earlier_runs_wrote_but_no_version_of_its_own(shop, table):
+    earlier = shop.files(f"table/business_date={TUE}")
+    rolling = Lake(shop.spark, str(shop.lake_path), rolling=True).table("table", SCHEMA)
+    for units in range(3):
+        rolling.replace(frame(shop, (TUE, "b", units)))
+    assert list(shop.files("table/_superseded").values()) == list(earlier.values())
