@@ -3,6 +3,7 @@
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from shelfline.llm.tables import column
 
 # Text handled at once in a task, which bounds its working memory; a longer text goes alone.
 SLICE_BYTES = 1 << 19
-_SUM_BLOCK = 1 << 14
+_SUM_BLOCKS, _BLOCKS_PER_BATCH = 512, 16
 
 
 class _WithCode:
@@ -84,35 +85,36 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """``size`` counters over all of ``frame``; ``count`` adds a batch to its task's counters.
 
-    Tasks send their non-zero totals through a shuffle in blocks, so a single array is collected
-    however many tasks there are.
+    Tasks send their non-zero totals through a shuffle in some hundreds of blocks, so no task adds
+    up all of them, and a single array is collected however many tasks there are.
     """
+    width = max(size // _SUM_BLOCKS, 64)
 
-    def pack(block: int, totals: np.ndarray) -> dict:
-        places = np.flatnonzero(totals).astype(np.int32)
-        return {"block": [block], "places": [places], "totals": [totals[places]]}
+    def pack(start: int, totals: np.ndarray) -> pa.RecordBatch:
+        """The non-zero counters of some consecutive blocks, a row per block."""
+        places = np.flatnonzero(totals)
+        blocks, firsts = np.unique(places // width, return_index=True)
+        columns = (places % width).astype(np.int32), totals[places]
+        lists = (pa.ListArray.from_arrays(np.append(firsts, len(places)), own) for own in columns)
+        return pa.record_batch([start + blocks * width, *lists], ["block", "places", "totals"])
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size, np.int64)
         for batch in batches:
             count(batch, totals)
-        for start in range(0, size, _SUM_BLOCK):
-            if (block := totals[start : start + _SUM_BLOCK]).any():
-                yield pa.record_batch(pack(start, block))
+        for start in range(0, size, width * _BLOCKS_PER_BATCH):
+            yield pack(start, totals[start : start + width * _BLOCKS_PER_BATCH])
 
     def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = defaultdict(lambda: np.zeros(_SUM_BLOCK, np.int64))
+        blocks = defaultdict(lambda: np.zeros(width, np.int64))
         for start, places, totals in _unpacked(batches):
             blocks[start][places] += totals
-        for start, block in blocks.items():
-            yield pa.record_batch(pack(start, block))
+        yield from starmap(pack, blocks.items())
 
     schema = "block long, places array<int>, totals array<long>"
-    summed = frame.mapInArrow(add_batches, schema).repartition("block")
-    result = np.zeros(size, np.int64)
-    for start, places, totals in _unpacked(
-        summed.mapInArrow(add_blocks, schema).toArrow().to_batches()
-    ):
+    partial = frame.mapInArrow(add_batches, schema).repartition("block")
+    summed, result = partial.mapInArrow(add_blocks, schema).toArrow(), np.zeros(size, np.int64)
+    for start, places, totals in _unpacked(summed.to_batches()):
         result[start + places] = totals
     return result
 
