@@ -22,8 +22,8 @@ from shelfline.operators.frames import broadcast_if_small, local_frame, with_cos
 from shelfline.operators.ranking import top_rows
 from shelfline.session import stored
 
-# A task searches one shard of the candidates for one block of the queries.
-SHARD_ROWS, BLOCK_ROWS = 16_384, 4_096
+# A task searches one shard of the candidates for one block of the queries, of at most these sizes.
+SHARD_ROWS, BLOCK_ROWS = 32_768, 4_096
 # A bucket takes lengths down to this share of its longest, within these numbers of rows.
 BUCKET_RATIO, BUCKET_ROWS = 0.9, (32, 512)
 FOCUS_COORDINATES = 3
@@ -97,7 +97,10 @@ def search_buckets(
         scores = _products(queries[active], vectors[members], reach.max())
         floor, tie_won = floors[active, None], ids[members] <= last_ids[active, None]
         better = (scores > floor) | ((scores == floor) & tie_won)
-        rows, columns = np.nonzero(better & (ids[members] != query_ids[active, None]))
+        better &= ids[members] != query_ids[active, None]
+        if len(members) > k:
+            better &= scores >= np.partition(np.where(better, scores, floor), -k)[:, [-k]]
+        rows, columns = np.nonzero(better)
         found = active[rows], ids[members[columns]], scores[rows, columns]
 
         owners, found_ids, scores = map(np.concatenate, zip(best, found))
@@ -119,8 +122,10 @@ def _in_shards(vectors: DataFrame, shard_rows: int) -> tuple[DataFrame, list[tup
         "class", F.floor(F.log(F.greatest("length", F.lit(1e-300))) / math.log(BUCKET_RATIO))
     )
     classes = classed.groupBy("class").agg(F.count("*"), F.max("length"), F.max(F.size("vector")))
+    classes, cores = sorted(classes.collect()), vectors.sparkSession.sparkContext.defaultParallelism
+    shard_rows = min(shard_rows, max(sum(row[1] for row in classes) // cores + 1, BUCKET_ROWS[1]))
     places, limits, before, width = [], [], 0, 0
-    for own, rows, longest, components in sorted(classes.collect()):
+    for own, rows, longest, components in classes:
         places.append({"class": own, "before": before, "rows": rows})
         before, width = before + rows, max(width, components)
         limits.append((longest, (before - 1) // shard_rows))
