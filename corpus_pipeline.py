@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns they were given.
+tables. All but the last return the columns they were given, extra ones included and whatever their
+names. Texts of any length are read whole, any column may be null, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from shelfline.llm.line_dedup import deduplicate_lines
 from shelfline.llm.mixing import mix_sources
 from shelfline.llm.queries import MIXTURE, read_table, training_labels
 from shelfline.llm.simhash import drop_near_duplicates
+from shelfline.llm.tables import unpack_row, whole_row
 from shelfline.operators.frames import spread
 from shelfline.session import stored
 
@@ -21,16 +23,19 @@ from shelfline.session import stored
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a network trained on the folder's ``labels`` rejects.
 
-    A null text is judged as an empty one, and without any label every document stays.
+    A null text is judged as an empty one, and repeated rows stay or go together. Without any
+    label, every document stays.
     """
-    network = quality.fit_quality(docs, training_labels(spark, sf_dir))
+    labelled = read_table(spark, sf_dir, "documents")
+    network = quality.fit_quality(labelled, training_labels(spark, sf_dir))
     return keep_predicted(spread(docs), network, label=1, threshold=quality.THRESHOLD)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut later copies of lines from the texts and bring ``n_chars`` up to date.
 
-    Every row stays: a null text as null, and one that was all copies as an empty text.
+    Every row stays: a null text as null, and one that was all copies as an empty text. Rows that
+    agree on id and text count as one document.
     """
     cleaned = deduplicate_lines(docs, deleted_col=None)
     if "n_chars" not in docs.columns:
@@ -39,26 +44,36 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates; texts without words are one such group."""
+    """Keep one row, that with the smallest id, of each group of near duplicates.
+
+    Repeated rows are such a group, and so are all null texts and texts without words.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows so that each source, null included, comes near its target."""
+    """Repeat or leave out rows so that each source, null included, comes near its target.
+
+    The copies of a row are equal in every column, and a null text has no words.
+    """
     return mix_sources(docs, MIXTURE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``token_ids`` and ``n_tokens``; a null text has none.
 
-    ``round_trips`` says whether the ids decode to the text again.
+    ``round_trips`` says whether the ids decode to the text again. Repeated rows are each encoded,
+    and the new columns replace any of their names.
     """
-    encoded = encode_documents(spread(docs), Tokenizer.from_file(), docs.columns, round_trip=True)
-    figures = {
+    checksum = F.xxhash64(F.coalesce("text", F.lit(""))).alias("checksum")
+    rows = spread(docs).select(whole_row(docs.drop("text")), checksum, "text")
+    encoded = encode_documents(rows, Tokenizer.from_file(), ["row", "checksum"], round_trip=True)
+    results = {
+        "token_ids": F.col("token_ids"),
         "n_tokens": F.size("token_ids").cast("long"),
-        "round_trips": F.col("decoded") == F.coalesce("text", F.lit("")),
+        "round_trips": F.xxhash64("decoded") == F.col("checksum"),
     }
-    return encoded.withColumns(figures).drop("text", "decoded")
+    return unpack_row(encoded, results)
 
 
 STAGES = [
