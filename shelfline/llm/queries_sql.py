@@ -1,10 +1,10 @@
 """DuckDB statements, by brute force, of the corpus reports that SQL can express."""
 
-_FINITE = "len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0"
+_FINITE = "len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0"
 
 NEAREST_VECTORS = f"""
 WITH quantised AS MATERIALIZED (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings WHERE {_FINITE}
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
@@ -20,7 +20,7 @@ FROM scored QUALIFY rank <= 5
 EMBEDDING_GROUPS = f"""
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, label, embedding::DOUBLE[] AS vector
-    FROM embeddings WHERE {_FINITE} AND len(list_filter(embedding, x -> x <> 0)) > 0
+    FROM embeddings WHERE {_FINITE} AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ), links AS MATERIALIZED (
     SELECT a.vec_id, b.vec_id AS other
     FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id <> b.vec_id
