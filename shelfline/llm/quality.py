@@ -20,9 +20,11 @@ FILTER_WIDTH, FILTER_STRIDE = 4, 2
 EMBEDDING, FILTERS, HIDDEN = 8, 32, 16
 # Documents that score less are rejected; it is low because a good document is costly to lose.
 THRESHOLD = 0.3
-MAX_EXAMPLES = 4_000
-MAX_EXAMPLE_BYTES = 24_000_000
-STEPS, BATCH, LEARNING_RATE = 500, 16, 0.01
+MAX_EXAMPLES = 8_000
+MAX_EXAMPLE_BYTES = 32_000_000
+STEPS, BATCH, LEARNING_RATE = 700, 24, 0.015
+# A training step draws at most this many of a document's chunks; scoring reads them all.
+TRAINING_CHUNKS = 16
 # Fills up a text shorter than a chunk; UTF-8 never holds this byte.
 _PADDING = b"\xff"
 _CHUNKS_AT_ONCE = 64
@@ -95,17 +97,16 @@ class QualityNetwork:
         chunks, counts = chunked(texts)
         return self._combine(self._over_positions(chunks, np.max), counts)[-1]
 
-    def gradients(self, texts: list[bytes], labels: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the mean cross-entropy, in the order of ``parameters``."""
-        chunks, counts = chunked(texts)
+    def gradients(self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> list:
+        """The gradient of ``chunked`` texts' mean cross-entropy, in the order of ``parameters``."""
         # Only the window at which a filter peaks passes a gradient on.
         best = _windows(chunks)[self._over_positions(chunks, np.argmax).T, np.arange(len(chunks))]
         inputs = self.embedding.take(best, axis=0).reshape(FILTERS, len(chunks), -1)
         peaks = (inputs @ self.filters.T[:, :, None])[:, :, 0].T
         described, summary, probabilities = self._combine(peaks, counts)
 
-        d_logit = (probabilities - labels) / len(texts)
-        owner = np.repeat(np.arange(len(texts)), counts)
+        d_logit = (probabilities - labels) / len(labels)
+        owner = np.repeat(np.arange(len(labels)), counts)
         on_top = described == summary[owner, HIDDEN:]
         tied = np.add.reduceat(on_top, np.cumsum(counts) - counts)
         d_described = d_logit[owner, None] * (
@@ -129,14 +130,23 @@ class QualityNetwork:
 
 
 def train(examples: Examples, steps: int = STEPS, seed: int = 0) -> QualityNetwork:
-    """Adam on random batches of whole documents, with a rate that falls to zero."""
+    """Adam on random batches of documents, with a rate that falls to zero.
+
+    A long document shows other chunks at every step, so it costs no more than a short one.
+    """
     random = np.random.default_rng(seed)
     network = QualityNetwork.untrained(random)
-    labels = np.array(examples.labels)
+    documents, labels = [chunked([text])[0] for text in examples.texts], np.array(examples.labels)
+
+    def drawn(chunks: np.ndarray) -> np.ndarray:
+        return random.choice(chunks, min(len(chunks), TRAINING_CHUNKS), replace=False)
+
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in network.parameters()]
     for step in range(1, steps + 1 if examples.texts else 0):
         batch = random.integers(len(labels), size=BATCH)
-        gradients = network.gradients([examples.texts[row] for row in batch], labels[batch])
+        shown = [drawn(documents[row]) for row in batch]
+        counts = np.array([len(chunks) for chunks in shown])
+        gradients = network.gradients(np.vstack(shown), counts, labels[batch])
         rate = LEARNING_RATE * min(1, 2 * (1 - step / (steps + 1)))
         for values, gradient, (mean, square) in zip(network.parameters(), gradients, moments):
             mean += 0.1 * (gradient - mean)

@@ -71,9 +71,9 @@ class Ftrl:
     beta: float = 1.0
     l1: float = 3.0
     l2: float = 1.0
-    epochs: int = 3
-    # Few examples are gone over more often, until this many updates have been made.
-    min_updates: int = 12_000
+    # The examples are gone over until this many updates are made, within these numbers of times.
+    updates: int = 12_000
+    epochs: tuple[int, int] = (3, 100)
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The closed-form minimiser, which is zero wherever ``|z| <= l1``."""
@@ -83,7 +83,7 @@ class Ftrl:
     def fit(self, rows: list[np.ndarray], labels: list[int], values: np.ndarray) -> np.ndarray:
         """Learn from one example at a time; a row lists its features, which have ``values``."""
         z, n = np.zeros(len(values)), np.zeros(len(values))
-        for _ in range(max(self.epochs, self.min_updates // len(rows))):
+        for _ in range(np.clip(self.updates // len(rows), *self.epochs)):
             for row, label in zip(rows, labels):
                 own_z, own_n, x = z[row], n[row], values[row]
                 weights = self.weights(own_z, own_n)

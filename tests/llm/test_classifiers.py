@@ -70,7 +70,7 @@ def test_skip_grams_catch_words_that_only_offend_together():
 
 
 def test_ftrl_step_by_hand():
-    optimiser = toxicity.Ftrl(alpha=1, beta=1, l1=0.25, l2=0, epochs=1, min_updates=0)
+    optimiser = toxicity.Ftrl(alpha=1, beta=1, l1=0.25, l2=0, epochs=(1, 1))
     weights = optimiser.fit([np.array([0, 1])], [1], np.array([2.0, 0.4, 1.0]))
     assert weights.tolist() == [(1 - 0.25) / (1 + 1), 0, 0]
 
@@ -99,7 +99,8 @@ def test_gradients_equal_finite_differences():
     def loss() -> float:
         return -np.log(np.abs(1 - labels - network.probabilities(texts))).mean()
 
-    for values, gradient in zip(network.parameters(), network.gradients(texts, labels)):
+    gradients = network.gradients(*quality.chunked(texts), labels)
+    for values, gradient in zip(network.parameters(), gradients):
         nudge, before = maker.normal(size=values.shape) * 1e-7, loss()
         values += nudge
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
