@@ -5,6 +5,8 @@ tables. All but the last return the columns they were given, extra ones included
 names. Texts of any length are read whole, any column may be null, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from shelfline.llm.queries import MIXTURE, read_table, training_labels
 from shelfline.llm.simhash import drop_near_duplicates
 from shelfline.llm.tables import unpack_row, whole_row
 from shelfline.operators.frames import spread
-from shelfline.session import stored
+from shelfline.session import build_session, stored
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,8 +88,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result in the shared folder."""
+    """Apply all stages to the folder's ``documents``, with Parquet in the shared folder between."""
+    *earlier, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in earlier:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tokenized mix")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)
