@@ -3,33 +3,21 @@
 import json
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.bpe_automaton import compile_merges
+from shelfline.llm.bpe_words import character_classes, word_bounds
 from shelfline.llm.tables import column
 from shelfline.llm.tasks import map_texts, share
 
-# How a byte-level tokenizer splits a text into words, with L for letters and N for numbers.
-_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
-# Letters and numbers added after Unicode 16, which the tokenizers library splits like symbols.
-_AFTER_UNICODE_16 = """
-    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
-    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
-    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
-    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
-    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
-    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
-"""
-# A word begins at every such space, and this pattern finds them ten times as fast.
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-_MEMO_KEYS, _MEMO_KEY_LENGTH = 650_000, 40
+# Each distinct word of this much text is walked once.
+_SLICE_BYTES = 3 << 20
 
 
 def _byte_alphabet() -> dict[int, int]:
@@ -39,16 +27,6 @@ def _byte_alphabet() -> dict[int, int]:
     return {value: value for value in plain} | dict(enumerate(others, 256))
 
 
-def _packed(token_id: int) -> bytes:
-    return token_id.to_bytes(4, "little")
-
-
-def _word_pattern() -> str:
-    newer = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16)
-    classes = {name: rf"[\p{{{name}}}--[{newer}]]" for name in ("L", "N")}
-    return _WORDS.format(**classes)
-
-
 def _check_supported(definition: dict) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -64,22 +42,6 @@ def _check_supported(definition: dict) -> None:
         raise ValueError("Only plain byte-level BPE tokenizers are supported")
 
 
-class _Memo(dict):
-    """Remembers a function's results for a bounded number of short strings."""
-
-    def __init__(self, function: Callable[[str], bytes]):
-        self._function = function
-
-    def __missing__(self, key: str) -> bytes:
-        value = self._function(key)
-        if len(key) <= _MEMO_KEY_LENGTH:
-            # The newest half goes: frequent words were met first.
-            for _ in range(len(self) // 2 if len(self) >= _MEMO_KEYS else 0):
-                self.popitem()
-            self[key] = value
-        return value
-
-
 class Tokenizer:
     """A byte-level BPE tokenizer, compiled from a definition in the tokenizers library's format."""
 
@@ -95,12 +57,11 @@ class Tokenizer:
         self._automaton = compile_merges([(raw(left), raw(right)) for left, right in pairs])
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         ids = {raw(text): n for text, n in model["vocab"].items() if text not in self._added}
-        self._ids = [_packed(ids[label]) for label in self._automaton.labels]
-        self._after_space, self._bare = _Memo(self._encode_after_space), _Memo(self._encode_word)
+        self._ids = np.array([ids[label] for label in self._automaton.labels], np.int32)
         labels = {n: label for label, n in ids.items()}
         labels |= {n: text.encode() for text, n in self._added.items()}
         self._labels = pa.array([labels.get(n, b"") for n in range(max(labels) + 2)], pa.binary())
-        self._words = regex.compile(_word_pattern(), regex.VERSION1)
+        self._classes = character_classes()
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
@@ -111,36 +72,31 @@ class Tokenizer:
         with open(path, encoding="utf-8") as file:
             return cls(json.load(file))
 
-    def _encode_word(self, word: str) -> bytes:
-        return b"".join([self._ids[label] for label in self._automaton.path(word.encode())])
-
-    def _encode_after_space(self, stretch: str) -> bytes:
-        """The ids of a space and of ``stretch``, which lasts up to the next space before a word."""
-        if stretch.isascii() and stretch.isalpha():
-            return self._encode_word(" " + stretch)
-        first, *others = self._words.findall(" " + stretch)
-        if not others:
-            return self._encode_word(first)
-        return self._after_space[first[1:]] + b"".join(map(self._bare.__getitem__, others))
-
-    def _packed_ids(self, text: str) -> bytes:
-        parts = []
-        for place, piece in enumerate(self._added_pattern.split(text)):
-            if place % 2:
-                parts.append(_packed(self._added[piece]))
-            else:
-                opening, *stretches = _SPACE_BEFORE_WORD.split(piece)
-                parts += map(self._bare.__getitem__, self._words.findall(opening))
-                parts += map(self._after_space.__getitem__, stretches)
-        return b"".join(parts)
-
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text; an added token's string in a text becomes that token."""
-        packed, ends = bytearray(), [0]
-        for text in texts:
-            packed += self._packed_ids(text.decode(errors="replace"))
-            ends.append(len(packed) // 4)
-        return pa.ListArray.from_arrays(ends, np.frombuffer(packed, "<i4"))
+        parts = [self._added_pattern.split(text.decode(errors="replace")) for text in texts]
+        ids, ends = self._encode_plain([piece for own in parts for piece in own[::2]])
+        # Every plain piece is followed by an added token, except the last of its text.
+        lasts = np.cumsum([len(own) // 2 + 1 for own in parts], dtype=np.int64) - 1
+        added = [self._added[token] for own in parts for token in own[1::2]]
+        bounds = np.append(0, ends[lasts] + lasts - np.arange(len(lasts)))
+        return pa.ListArray.from_arrays(bounds, np.insert(ids, np.delete(ends, lasts), added))
+
+    def _encode_plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and where each text's ids end."""
+        data, bounds, text_bounds = word_bounds(texts, self._classes)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        coded = words.dictionary_encode()
+        spans = np.append(0, np.cumsum(pc.binary_length(coded.dictionary)))
+        spelling = np.frombuffer(coded.dictionary.buffers()[2], np.uint8, spans[-1])
+
+        arcs = self._automaton.paths(spelling, spans)
+        taken = np.flatnonzero(arcs >= 0)
+        paths = pa.ListArray.from_arrays(taken.searchsorted(spans), self._ids[arcs[taken]])
+        in_order = paths.take(coded.indices)
+        ends = in_order.offsets.to_numpy()[bounds.searchsorted(text_bounds[1:])]
+        return in_order.values.to_numpy(), ends
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The labels of each list of ids, end to end."""
@@ -172,7 +128,7 @@ def encode_documents(
         return [ids, shared.value.decode(ids)] if round_trip else [ids]
 
     results = "token_ids array<int>" + ", decoded string" * round_trip
-    return map_texts(docs, text_col, keep, results, compute)
+    return map_texts(docs, text_col, keep, results, compute, _SLICE_BYTES)
 
 
 def decode_documents(

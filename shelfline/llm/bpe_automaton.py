@@ -14,10 +14,13 @@ from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+
+import numpy as np
 
 Merge = tuple[bytes, bytes]
 _SINGLE_BYTES = [bytes([value]) for value in range(256)]
+# Longer words are walked one by one, so that they don't keep all the others' arrays turning.
+_LONG_WORD = 200
 
 
 @dataclass(frozen=True)
@@ -25,40 +28,71 @@ class TokenAutomaton:
     """The tables. Labels and states are numbered alike, and the start state comes last."""
 
     labels: list[bytes]
-    # State s has no arc for the ranges of labels in gaps[rows[s]:rows[s + 1]]: start, stop, ...
-    rows: array
-    gaps: array
-    # A trie of the labels: (node << 8 | byte) leads to a node, which knows its longest label.
-    trie: dict[int, int]
-    longest: list[int]
-    # For each label, the longest that is a proper prefix of it, or -1.
-    shorter: list[int]
-
-    def has_arc(self, state: int, label: int) -> bool:
-        return not bisect_right(self.gaps, label, self.rows[state], self.rows[state + 1]) & 1
-
-    def path(self, word: bytes) -> list[int]:
-        """The labels on the one path that spells ``word``.
-
-        The longest arc is tried first, and a dead end goes back one arc. Only one path reaches
-        any place in the word, so none is visited twice and the time is linear.
+    lengths: np.ndarray
+    # The ranges of state * len(labels) + label that have no arc, as start, stop, start, ...
+    gaps: np.ndarray
+    # A trie of the labels: entry n of these sorted (node << 8 | byte) leads to node n + 1.
+    trie: np.ndarray
+    # The longest label that each node begins with, and that each label begins with; or -1.
+    longest: np.ndarray
+    shorter: np.ndarray
+
+    def paths(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each byte of the words between ``bounds``, the arc that ends with it, or -1.
+
+        All words advance together. The longest arc is tried first, and a dead end goes back one
+        arc. Only one path reaches any place in a word, so none is visited twice.
         """
-        step, shorter, has_arc = self.trie.get, self.shorter, self.has_arc
-        states, place, end = [len(self.labels)], 0, len(word)
-        while place < end:
-            node, ahead = 0, place
-            while ahead < end and (deeper := step(node << 8 | word[ahead])):
-                node = deeper
-                ahead += 1
-            label = self.longest[node]
-            while label < 0 or not has_arc(states[-1], label):
-                if label < 0:
-                    label = states.pop()
-                    place -= len(self.labels[label])
-                label = shorter[label]
-            states.append(label)
-            place += len(self.labels[label])
-        return states[1:]
+        arcs, count = np.full(len(data), -1), len(self.labels)
+        begins, ends, short = bounds[:-1], bounds[1:], np.diff(bounds) <= _LONG_WORD
+        for begin, end in zip(begins[~short], ends[~short]):
+            arcs[begin:end] = self._one_path(data[begin:end])
+
+        begins, ends = begins[short], ends[short]
+        places, labels = begins.copy(), self._longest_at(data, begins, ends)
+        while len(places):
+            states = np.where(places > begins, arcs[places - 1], count)
+            stuck = labels < 0
+            onward = ~stuck & (self.gaps.searchsorted(states * count + labels, "right") % 2 == 0)
+
+            arcs[places[stuck] - 1], labels[stuck] = -1, states[stuck]
+            places[stuck] -= self.lengths[labels[stuck]]
+            places[onward] += self.lengths[labels[onward]]
+            arcs[places[onward] - 1] = labels[onward]
+
+            going = places < ends
+            begins, ends, places, onward = begins[going], ends[going], places[going], onward[going]
+            labels = self.shorter[labels[going]]
+            labels[onward] = self._longest_at(data, places[onward], ends[onward])
+        return arcs
+
+    def _one_path(self, word: np.ndarray) -> list[int]:
+        size, count, gaps = len(word), len(self.labels), memoryview(self.gaps)
+        longest = [*self._longest_at(word, np.arange(size), np.full(size, size)).tolist(), -1]
+        arcs, place, label = [-1] * size, 0, longest[0]
+        while place < size:
+            state = arcs[place - 1] if place else count
+            if label >= 0 and bisect_right(gaps, state * count + label) % 2 == 0:
+                place += len(self.labels[label])
+                arcs[place - 1], label = label, longest[place]
+                continue
+            if label < 0:
+                arcs[place - 1], label = -1, state
+                place -= len(self.labels[label])
+            label = int(self.shorter[label])
+        return arcs
+
+    def _longest_at(self, data: np.ndarray, places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The longest label that each stretch of ``data`` begins with."""
+        nodes, rows = np.zeros(len(places), np.int64), np.arange(len(places))
+        while len(rows):
+            steps = nodes[rows] << 8 | data[places]
+            entries = self.trie.searchsorted(steps)
+            found = self.trie.take(entries, mode="clip") == steps
+            nodes[rows[found]] = entries[found] + 1
+            deeper = found & (places + 1 < ends[rows])
+            rows, places = rows[deeper], places[deeper] + 1
+        return self.longest[nodes]
 
 
 def _number_labels(merges: Sequence[Merge]) -> dict[bytes, tuple[int, int]]:
@@ -85,26 +119,25 @@ def _without(gaps: array, start: int, stop: int) -> array:
     """A copy of a state that also lacks the labels from ``start`` to before ``stop``."""
     low, high = bisect_left(gaps, start), bisect_right(gaps, stop)
     edges = [edge for edge, place in ((start, low), (stop, high)) if place % 2 == 0]
-    return gaps[:low] + array(gaps.typecode, edges) + gaps[high:]
+    return gaps[:low] + array("i", edges) + gaps[high:]
 
 
-def _build_trie(labels: list[bytes], unused: set[int]) -> tuple[dict, list[int], list[int]]:
-    trie, longest, shorter = {}, [-1], [-1] * len(labels)
-    for label in sorted(set(range(len(labels))) - unused, key=lambda label: len(labels[label])):
-        node = 0
-        for byte in labels[label]:
-            parent, node = node, trie.setdefault(node << 8 | byte, len(longest))
-            if node == len(longest):
-                longest.append(longest[parent])
-        shorter[label], longest[node] = longest[node], label
-    return trie, longest, shorter
+def _build_trie(labels: list[bytes], unused: set[int]) -> list[np.ndarray]:
+    numbers = {token: label for label, token in enumerate(labels) if label not in unused}
+    prefixes = {token[:size] for token in labels for size in range(1, len(token) + 1)}
+    nodes, trie, longest = {b"": 0}, [], [-1]
+    for prefix in sorted(sorted(prefixes), key=len):
+        parent, nodes[prefix] = nodes[prefix[:-1]], len(nodes)
+        trie.append(parent << 8 | prefix[-1])
+        longest.append(numbers.get(prefix, longest[parent]))
+    shorter = [longest[nodes[token[:-1]]] for token in labels]
+    return [np.array(table) for table in (trie, longest, shorter)]
 
 
 def compile_merges(merges: Sequence[Merge]) -> TokenAutomaton:
     """Apply the gadgets of ``merges``, which come in order of priority."""
     spans = _number_labels(merges)
-    typecode = "H" if len(spans) < 1 << 16 else "I"
-    target = dict.fromkeys(_SINGLE_BYTES, array(typecode))
+    target = dict.fromkeys(_SINGLE_BYTES, array("i"))
     # Where the range of a token and of what later merges will build on it ends.
     future_end = {token: end for token, (_, end) in spans.items()}
     # Tokens that label no arc, because their parts never follow each other.
@@ -118,7 +151,6 @@ def compile_merges(merges: Sequence[Merge]) -> TokenAutomaton:
         future_end[left] = spans[token][0]
 
     labels = sorted(spans, key=spans.get)
-    states = [*(target[token] for token in labels), array(typecode)]
-    rows = array("I", accumulate(map(len, states), initial=0))
-    gaps = array(typecode, b"".join(states))
-    return TokenAutomaton(labels, rows, gaps, *_build_trie(labels, unused))
+    rows = (np.array(target[token], np.int64) + n * len(labels) for n, token in enumerate(labels))
+    gaps, lengths = np.concatenate(list(rows)), np.array([len(token) for token in labels])
+    return TokenAutomaton(labels, lengths, gaps, *_build_trie(labels, unused))

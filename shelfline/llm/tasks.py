@@ -36,11 +36,13 @@ def share(spark: SparkSession, model) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches whose last column is a text without nulls into about ``SLICE_BYTES`` each."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches whose last column is a text without nulls into about ``slice_bytes`` each."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1)).tolist()
+        starts = np.flatnonzero(np.diff(ends // slice_bytes, prepend=-1)).tolist()
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
 
@@ -56,6 +58,7 @@ def map_texts(
     keep: Sequence[str],
     results: str,
     compute: Callable[[list[bytes]], Sequence],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """One row per row of ``docs``: the ``keep`` columns, then ``results`` computed from the text.
 
@@ -72,7 +75,7 @@ def map_texts(
     names, types = schema.names, to_arrow_schema(added).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, slice_bytes):
             *carried, texts = batch.columns
             values = map(pa.array, compute(texts.to_pylist()), types)
             yield pa.record_batch([*carried, *values], names=names)

@@ -2,11 +2,11 @@ import os
 import random
 from itertools import product
 
+import numpy as np
 import pytest
 import tokenizers
 from hypothesis import given, settings, strategies
 
-from shelfline.llm import bpe
 from shelfline.llm.bpe import Tokenizer, decode_documents, encode_documents
 from shelfline.llm.bpe_automaton import compile_merges
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -52,9 +52,11 @@ def test_automata_of_random_merges_accept_exactly_what_merging_gives():
                 merges.append((left, right))
                 tokens.append(left + right)
         automaton = compile_merges(merges)
-        for word in (bytes(own) for size in range(9) for own in product(b"ab", repeat=size)):
-            labels = [automaton.labels[arc] for arc in automaton.path(word)]
-            assert labels == merged_one_by_one(word, merges)
+        words = [bytes(own) for size in range(1, 9) for own in product(b"ab", repeat=size)]
+        words.insert(50, bytes(maker.choices(b"ab", k=500)))
+        data, bounds = np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)])
+        labels = [automaton.labels[arc] for arc in automaton.paths(data, bounds) if arc >= 0]
+        assert labels == [token for word in words for token in merged_one_by_one(word, merges)]
 
 
 def test_a_merge_of_unknown_tokens_is_refused():
@@ -67,17 +69,16 @@ def test_other_kinds_of_tokenizer_are_refused():
         Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
 
 
-PIECES = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "'s", "'", "ll", "é", "7", "<|endoftext|>"]
+PIECES = [*" \n\t\xa0\x1c\x85'é7lre", "  ", "'s", "ll", "<|endoftext|>"]
 
 
 @settings(max_examples=1_500, deadline=None, database=None, derandomize=True)
 @given(strategies.lists(strategies.sampled_from(PIECES) | strategies.text(max_size=4)))
 def test_any_text_is_encoded_as_by_the_library(tokenizer, library, pieces):
-    assert_same_ids(tokenizer, library, ["".join(pieces)])
+    assert_same_ids(tokenizer, library, ["".join(pieces), *pieces])
 
 
-def test_long_words_every_token_and_characters_of_all_planes(tokenizer, library, monkeypatch):
-    monkeypatch.setattr(bpe, "_MEMO_KEYS", 1_000)
+def test_long_words_every_token_and_characters_of_all_planes(tokenizer, library):
     codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 97)]
     texts = ["a" * 50_001, "=" * 9_999, " " * 5_000, prose(1, 9_000).replace(" ", "")]
     texts += ["".join(f"{chr(code)}'s" for code in codes), library.decode(list(range(50_256)))]
