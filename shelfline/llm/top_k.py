@@ -121,20 +121,22 @@ def _in_shards(vectors: DataFrame, shard_rows: int) -> tuple[DataFrame, list[tup
     classed = vectors.withColumn("length", length(F.col("vector"))).withColumn(
         "class", F.floor(F.log(F.greatest("length", F.lit(1e-300))) / math.log(BUCKET_RATIO))
     )
-    classes = classed.groupBy("class").agg(F.count("*"), F.max("length"), F.max(F.size("vector")))
-    classes, cores = sorted(classes.collect()), vectors.sparkSession.sparkContext.defaultParallelism
-    shard_rows = min(shard_rows, max(sum(row[1] for row in classes) // cores + 1, BUCKET_ROWS[1]))
+    figures = F.count("*").alias("rows"), F.max("length"), F.max(F.size("vector"))
+    classes = sorted(classed.groupBy("class").agg(*figures).collect())
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shard_rows = min(shard_rows, max(sum(own.rows for own in classes) // cores + 1, BUCKET_ROWS[1]))
     places, limits, before, width = [], [], 0, 0
     for own, rows, longest, components in classes:
         places.append({"class": own, "before": before, "rows": rows})
         before, width = before + rows, max(width, components)
         limits.append((longest, (before - 1) // shard_rows))
     table = local_frame(vectors.sparkSession, places, "class long, before long, rows long")
-    place = F.col("before") + F.pmod(F.xxhash64("id", "vector"), F.col("rows"))
+    # Even equal rows are parted this way; storing the result fixes each row's shard.
+    place = F.col("before") + F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("rows"))
     sharded = classed.join(F.broadcast(table), "class").select(
         F.floor(place / shard_rows).alias("shard"), "id", "vector"
     )
-    return sharded, limits, width
+    return stored(sharded), limits, width
 
 
 def top_inner_products(
