@@ -124,7 +124,8 @@ class Lake:
         self.planned_files = self.batch_log("logs/arrivals/planned", f"{_FILE}, size_bytes bigint")
         self.file_sums = self.table(
             "tables/file_sums",
-            f"{_FILE}, readable boolean, quantities array<struct<sku: string, quantity: bigint>>",
+            f"{_FILE}, modified_at timestamp_ntz, readable boolean,"
+            " quantities array<struct<sku: string, quantity: bigint>>",
         )
         self.quality_verdicts = self.table(
             "tables/quality_verdicts",

@@ -74,7 +74,7 @@ def incremental_plan(streams: Streams) -> DataFrame:
 
 def file_sums(files: DataFrame) -> DataFrame:
     """Each file parsed, with its ``quantities`` summed per SKU."""
-    file = [*FILE_KEY, "business_date", "readable"]
+    file = [*FILE_KEY, "business_date", "modified_at", "readable"]
     return (
         inspect_files(files)
         .select(*file, F.inline_outer("quantities"))
@@ -86,10 +86,11 @@ def file_sums(files: DataFrame) -> DataFrame:
 
 
 def _with_unsummed(files: DataFrame, lake: Lake, dates: list[dt.date]) -> DataFrame:
-    """Add the files of these dates that another job put into the lake, found by name alone."""
+    """Add what other jobs have landed or corrected on these dates, found by name and time."""
     landed = regular_deliveries(lake.stored_files(dates))
-    known = lake.file_sums.read(dates).select(*FILE_KEY).union(files.select(*FILE_KEY))
-    unknown = broadcast_if_small(landed.select(*FILE_KEY).join(known, FILE_KEY, "left_anti"))
+    version = [*FILE_KEY, "modified_at"]
+    unsummed = landed.select(version).subtract(lake.file_sums.read(dates).select(version))
+    unknown = broadcast_if_small(unsummed.join(files, FILE_KEY, "left_anti"))
     if unknown.isEmpty():
         return files
     return files.select(*landed.columns).unionByName(landed.join(unknown, FILE_KEY, "left_semi"))

@@ -167,3 +167,13 @@ def test_a_stock_batch_rewrites_only_its_own_warehouses(shop, streams):
     shop.count(TUE, "W7", A=2)
     stock.current_stock(streams)
     assert len(before.items() & shop.files("tables/current_stock").items()) == 39
+
+
+def test_a_file_that_another_job_corrected_is_summed_anew(shop, streams):
+    shop.product("A")
+    shop.receive_day(MON, A=5)
+    files.incremental_plan(streams)
+    recount = [("stock", f"wh_1_{MON}.csv", MON, NOON + dt.timedelta(1), stock_csv(A=4))]
+    shop.lake.raw.upsert(shop.spark.createDataFrame(recount, STORED_FILE), FILE_KEY, [MON])
+    shop.receive(f"pos_2_{MON}.json", order_json(A=2))
+    assert rows_of(files.incremental_plan(streams), "order_quantity") == [(3,)]
