@@ -12,7 +12,7 @@ from shelfline.llm.characters import CharacterBatch
 from shelfline.llm.examples import Examples, fetch_examples, text_index
 from shelfline.llm.tables import column
 from shelfline.llm.tasks import map_texts, share, sum_over_tasks, text_bytes, text_slices
-from shelfline.operators.ranking import top_rows
+from shelfline.session import stored
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -116,6 +116,22 @@ def _cluster(examples: Examples, idf: np.ndarray, clusters: int, accepted: float
     return LanguageModel(idf, table, np.array(languages, object), np.array(radii))
 
 
+def _balanced(index: DataFrame, per_language: int, limit: int) -> DataFrame:
+    """About ``per_language`` texts of each language, and at most ``limit``, in turns.
+
+    A text's turn is its hash, scaled to its language's count, so no language has to be sorted.
+    """
+    counts = index.groupBy("label").count().orderBy(F.desc("count"), "label").limit(limit)
+    turn = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    return (
+        index.join(F.broadcast(counts), "label")
+        .where(turn <= per_language)
+        .withColumn("label", F.col("label").cast("string"))
+        .orderBy(turn, "label", "draw")
+        .limit(limit)
+    )
+
+
 def fit_languages(
     docs: DataFrame,
     centroids: int = CENTROIDS,
@@ -128,8 +144,8 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the rows whose language is not null.
 
-    Document frequencies are counted over all of them. The centroids are clustered from at most
-    ``examples_per_language`` distinct whole texts per language, within ``max_examples`` and
+    Document frequencies are counted over all of them. The centroids are clustered from about
+    ``examples_per_language`` distinct whole texts per language, and at most ``max_examples`` and
     ``max_bytes`` in all. Languages take turns in this sample, so rare ones are not crowded out.
     """
     labelled = docs.where(column(lang_col).isNotNull())
@@ -145,12 +161,7 @@ def fit_languages(
     idf = (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)
 
     index = text_index(labelled, text_col, label=lang_col).where("bytes > 0").distinct()
-    chosen = (
-        top_rows(index, ["label"], ["draw"], examples_per_language)
-        .withColumn("label", F.col("label").cast("string"))
-        .orderBy("position", "label")
-        .limit(max_examples)
-    )
+    chosen = _balanced(stored(index), examples_per_language, max_examples)
     examples = fetch_examples(labelled, text_col, chosen, max_bytes)
     return _cluster(examples, idf, centroids, accepted_share)
 
