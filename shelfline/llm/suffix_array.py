@@ -6,6 +6,7 @@ by taking the ranks at offsets 0, h, 2h, 3h and so on (Dementiev et al., "Better
 Suffix Array Construction").
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +19,6 @@ from shelfline.operators.skew import join_groups
 from shelfline.session import stored
 
 DOUBLINGS_PER_SORT = 4
-# Entries of the suffix array that one window holds.
-PAGE_SIZE = 1 << 16
 # Stands for what lies past the end of a sequence; it sorts before every rank.
 _END = -1
 
@@ -87,13 +86,15 @@ def suffix_array(symbols: DataFrame, doublings_per_sort: int = DOUBLINGS_PER_SOR
     return pairs.select("sequence", "offset", "position", F.least("lcp", "length").alias("lcp"))
 
 
-def with_lcp_interval(prefixes: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def with_lcp_interval(prefixes: DataFrame) -> DataFrame:
     """Add ``interval``: the first ``position`` of the suffixes that share a row's prefix.
 
     ``prefixes`` is a stored table of entries of a suffix array, each with the ``depth`` of a
     prefix; it lists a prefix at all its occurrences. An interval opens wherever ``lcp`` falls
-    below the depth. It may span many pages, which learn of it from one row per page.
+    below the depth. It may span many pages, which learn of it from one row per page. Pages
+    are as many as they are long, so no window holds more than about the square root of the rows.
     """
+    page_size = math.isqrt(prefixes.agg(F.max("position")).first()[0] or 1)
     paged = prefixes.withColumn("page", page_number(F.col("position"), page_size))
     opening = F.max(F.when(F.col("lcp") < F.col("depth"), F.col("position")))
     earlier = Window.partitionBy("depth").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)

@@ -42,7 +42,7 @@ def test_suffix_and_lcp_arrays_equal_brute_force(spark, doublings):
 def test_intervals_run_across_pages(spark):
     rows = [(position, lcp, 2) for position, lcp in enumerate([0, 2, 3, 2, 2, 2, 2, 1, 2, 0], 1)]
     prefixes = spark.createDataFrame(rows, "position long, lcp int, depth int")
-    found = with_lcp_interval(prefixes, page_size=2).orderBy("position").collect()
+    found = with_lcp_interval(prefixes).orderBy("position").collect()
     assert [row.interval for row in found] == [1] * 7 + [8, 8, 10]
 
 
