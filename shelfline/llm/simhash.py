@@ -99,8 +99,9 @@ def drop_near_duplicates(
     grouped = _grouped(docs, shingle_words, max_distance, id_col, text_col)
     firsts = grouped.where("document = component_id").select("document").distinct()
     others = F.struct(*(column(name) for name in docs.columns if name != text_col))
+    # With the very type of the stored key, the window and the join share one shuffle of the texts.
     rows = docs.select(
-        document_key(id_col, text_col).alias("document"),
+        document_key(id_col, text_col).cast(firsts.schema["document"].dataType).alias("document"),
         F.xxhash64(others.cast("string")).alias("tie"),
         whole_row(docs),
     )

@@ -123,3 +123,10 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_the_filter_shuffles_the_texts_once(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drop_near_duplicates(documents(spark, [(1, "text")])).explain()
+    with_texts = capsys.readouterr().out.partition("Scan")[0]
+    assert with_texts.count("Exchange") == 1
