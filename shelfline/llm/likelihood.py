@@ -86,8 +86,8 @@ def score_likelihood(
       token's count c among V distinct ones;
     - ``score``: the context mixer's log10 probability, and the same as ``bits_per_byte``.
 
-    Frequent words are looked up in the scanning task. Only the rest are joined to the vocabulary,
-    so that join has no hot key and the vocabulary may have any size.
+    Frequent short words are looked up in the scanning task. Only the rest are joined to the
+    vocabulary, which may therefore have any size.
 
     A null text counts as empty and has only its end. Repeated rows all count and are each scored.
     An empty ``training`` leaves all tokens unknown and a byte at eight bits, and an empty ``docs``
