@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import strict_timestamp
+from shelfline.functions.orders import order_fingerprint
 from shelfline.functions.quantities import item_units
 from shelfline.operators.business_dates import collect_dates, dated
 from shelfline.operators.demand import daily_demand, order_lines
@@ -33,7 +34,7 @@ def unique_orders(streams: Streams) -> DataFrame:
     Orders without an id cannot be told from one another, and all pass.
     """
     orders, has_id = streams.table(ORDERS.history_table), F.col("order_id").isNotNull()
-    marked = orders.where(has_id).withColumn("fingerprint", _fingerprint())
+    marked = orders.where(has_id).withColumn("fingerprint", order_fingerprint())
     first_seen = _thin_out_copies(marked).dropDuplicates(["fingerprint"]).drop("fingerprint")
     return _append(streams, "unique_orders", first_seen.unionByName(orders.where(~has_id)))
 
@@ -105,11 +106,3 @@ def _thin_out_copies(marked: DataFrame) -> DataFrame:
             yield batch.take(pc.index_in(pc.unique(fingerprints), fingerprints))
 
     return marked.mapInArrow(first_copies, marked.schema)
-
-
-def _fingerprint() -> Column:
-    """32 bytes that stand for an order's whole content, so that the state holds no items."""
-    # Adding 0.0 turns a price of -0.0 into the 0.0 that it equals.
-    items = F.transform("items", lambda item: item.withField("price", item["price"] + 0.0))
-    content = F.struct("order_id", "pos_id", "timestamp", items.alias("items"))
-    return F.unhex(F.sha2(F.to_json(content), 256))
