@@ -23,11 +23,13 @@ from shelfline.plans import (
     daily,
     learning,
     loading,
+    mart,
     nightly,
     outputs,
     planning,
     publishing,
     quality_logs,
+    tracking,
     validation,
     zones,
 )
@@ -155,6 +157,19 @@ def report_exceptions(call: Call) -> Outcome:
     return Outcome(report.summary, not report.has_critical)
 
 
+def track_cases(call: Call) -> Outcome:
+    """Report exceptions, by default of all dates, follow them as cases and show the open ones."""
+    skip = call.options.skip_demand
+    cases = tracking.track_cases(call.inputs, call.lake, call.named_dates, call.limits, skip)
+    return Outcome(cases.where("resolved_on IS NULL").orderBy("opened_on", "sku"))
+
+
+def build_sales_mart(call: Call) -> Outcome:
+    """Rebuild the tables of checked sales and weekly revenue, and show each week's totals."""
+    totals = mart.build_sales_mart(call.inputs, call.lake)
+    return Outcome(totals.where(F.col("level").isin("WEEK", "TOTAL")).orderBy("week_start"))
+
+
 def rebuild(call: Call) -> Outcome:
     """Make orders and exception reports from the saved plan CSV."""
     skip = call.options.skip_demand
@@ -332,6 +347,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--history", action="store_true", help="plan the loaded history, by default all of it")
     command("export-orders", export_orders, dated)("--supplier", help="only this supplier name")
     command("report-exceptions", report_exceptions, dated, limits)
+    option = command("track-cases", track_cases, dated, limits)
+    option("--skip-demand", action="store_true", help="report the saved plans, not the history")
+    command("sales-mart", build_sales_mart)
     command("rebuild", rebuild, dated)("--skip-demand", action="store_true")
     option = command("publish", publish, dated)
     option("--to", help="the lake to publish to")

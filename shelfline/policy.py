@@ -12,6 +12,9 @@ MEDIUM_PRIORITY_UNITS = 2000
 # Money above which an order needs a manager's approval.
 APPROVAL_VALUE = 10000
 
+# A sale below this share of the list price is discounted.
+DISCOUNT_PRICE_SHARE = 0.9
+
 # What a rule gets when it is submitted without an amount.
 DEFAULT_MOQ = 1
 DEFAULT_SAFETY_STOCK = 0

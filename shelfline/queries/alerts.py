@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import exceptions
-from shelfline.operators.business_dates import dated
+from shelfline.operators.business_dates import Dates, dated
 from shelfline.operators.digest import digest_text, numbered_digest
 from shelfline.operators.metrics import health_bands
 from shelfline.operators.replenishment import PLAN_KEY
 from shelfline.plans.outputs import report_exceptions
 from shelfline.plans.planning import draft_from_history
+from shelfline.plans.tracking import track_cases
 from shelfline.queries.planning import history_plan
 from shelfline.session import cut_lineage, run_together
 from shelfline.sinks.documents import write_digests
@@ -52,6 +53,17 @@ def exception_digest(spark: SparkSession, folder: str) -> DataFrame:
     return numbered
 
 
+def track_exception_cases(
+    spark: SparkSession, folder: str, dates: Dates = None, output: str | None = None
+) -> DataFrame:
+    """Follow exceptions from report to report: when each case opened, grew worse and cleared.
+
+    Reports and cases go to the lake at ``output``, where later calls can add further ``dates``.
+    """
+    lake = Lake(spark, output) if output else Lake.scratch(spark)
+    return track_cases(Inputs(spark, folder), lake, dates)
+
+
 def alternative_exception_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Exceptions by the six rules that weigh money and single out critical stock, with ids."""
     plan = history_plan(spark, folder, "price")

@@ -1,6 +1,6 @@
 """Exceptions and health bands in DuckDB SQL."""
 
-from shelfline.queries.common_sql import DATED_ORDERS, DATED_STOCK, padded
+from shelfline.queries.common_sql import DATED_ORDERS, DATED_STOCK, PLANNED_DATES, padded
 from shelfline.queries.planning_sql import REPLENISHMENT_PLAN
 
 # The hits of the five standard rules on a relation called "planned".
@@ -160,3 +160,33 @@ FROM (
     ) LEFT JOIN days USING (business_date)
 )
 """
+
+EXCEPTION_CASES = f"""
+WITH planned AS MATERIALIZED ({REPLENISHMENT_PLAN}), run_days AS (
+    SELECT business_date, row_number() OVER (ORDER BY business_date) AS day_number,
+           lead(business_date) OVER (ORDER BY business_date) AS next_day
+    FROM {PLANNED_DATES}
+), sightings AS (
+    SELECT sku, rule_id, type, business_date, severity,
+           list_position(['MEDIUM', 'HIGH', 'CRITICAL'], severity) AS gravity,
+           day_number - row_number() OVER (
+               PARTITION BY sku, rule_id, type ORDER BY business_date
+           ) AS series
+    FROM {RULE_HITS} JOIN run_days USING (business_date)
+), cases AS (
+    SELECT sku, rule_id, type, min(business_date) AS opened_on, max(business_date) AS last_seen,
+           count(*)::INT AS days_reported, arg_min(severity, business_date) AS first_severity,
+           arg_max(severity, business_date) AS last_severity,
+           min(business_date) FILTER (gravity > first_gravity) AS escalated_on
+    FROM (
+        SELECT *, first(gravity) OVER (
+            PARTITION BY sku, rule_id, type, series ORDER BY business_date
+        ) AS first_gravity
+        FROM sightings
+    ) GROUP BY sku, rule_id, type, series
+)
+SELECT sku, rule_id, type, opened_on, last_seen, days_reported, next_day AS resolved_on,
+       if(next_day IS NULL, 'OPEN', 'RESOLVED') AS status, first_severity, last_severity,
+       escalated_on, 'exception_report_' || last_seen || '.json' AS last_report
+FROM cases JOIN run_days ON business_date = last_seen
+"""

@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.operators import baskets, estimates, sales
-from shelfline.plans import catalog
+from shelfline.operators import baskets, estimates, promotions, sales
+from shelfline.plans import catalog, mart
+from shelfline.policy import DISCOUNT_PRICE_SHARE
 from shelfline.schemas import ORDERS
 from shelfline.sinks.lake import Lake
 from shelfline.sources import views
@@ -63,6 +64,19 @@ def demand_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return sales.demand_spikes(Inputs(spark, folder).orders())
 
 
+def promotion_lift(
+    spark: SparkSession, folder: str, price_share: float = DISCOUNT_PRICE_SHARE
+) -> DataFrame:
+    """Each product's promotions, found from its selling prices, and how far they raised demand."""
+    inputs = Inputs(spark, folder)
+    return promotions.promotion_lift(inputs.history(ORDERS), inputs.products(), price_share)
+
+
+def sales_revenue_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the table of checked sales, and return weekly revenue by store and category."""
+    return mart.build_sales_mart(Inputs(spark, folder), Lake.scratch(spark))
+
+
 def smoothed_demand(spark: SparkSession, folder: str, alpha: float = 0.2) -> DataFrame:
     """A smoothed demand level per SKU, steadier to order by than one day's sales."""
     return sales.smoothed_demand(Inputs(spark, folder).orders(), alpha)

@@ -3,6 +3,7 @@
 from shelfline.queries.common_sql import (
     DAILY_DEMAND,
     DATED_LINES,
+    DATED_ORDERS,
     LEAD_DAYS,
     ORDER_DATES,
     ORDER_UNITS,
@@ -151,3 +152,63 @@ FROM (SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS pair_baskets
       GROUP BY ALL HAVING count(*) >= 10)
 JOIN singles a ON a.sku = sku_a JOIN singles b ON b.sku = sku_b
 """
+
+_IS_SALE = "item.quantity > 0 AND item.price > 0 AND isfinite(item.price)"
+
+PROMOTION_LIFT = f"""
+WITH demand AS MATERIALIZED {DAILY_DEMAND}, promoted AS MATERIALIZED (
+    SELECT product_id AS sku, business_date
+    FROM (SELECT business_date, unnest(items) AS item FROM {DATED_ORDERS})
+    JOIN products ON product_id = item.sku
+    WHERE {_IS_SALE}
+    GROUP BY product_id, business_date
+    HAVING 2 * count(*) FILTER (
+        try_cast(item.price::VARCHAR AS DECIMAL(18, 2)) < 0.9 * products.price
+    ) > count(*)
+), normal AS (
+    SELECT sku, avg(coalesce(total_demand, 0)) AS normal_demand
+    FROM (
+        SELECT * FROM (SELECT DISTINCT sku FROM promoted), {ORDER_DATES}
+        EXCEPT SELECT * FROM promoted
+    ) LEFT JOIN demand USING (sku, business_date)
+    GROUP BY sku
+), runs AS (
+    SELECT sku, min(business_date) AS start_date, max(business_date) AS end_date,
+           count(*)::INT AS days, sum(total_demand)::BIGINT AS promo_units
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY sku ORDER BY business_date)::INT AS nth
+        FROM promoted JOIN demand USING (sku, business_date)
+    ) GROUP BY sku, business_date - nth
+)
+SELECT runs.*, normal_demand,
+       CASE WHEN normal_demand > 0 THEN promo_units / days / normal_demand END AS lift
+FROM runs LEFT JOIN normal USING (sku)
+"""
+
+WEEKLY_REVENUE = f"""
+WITH single_orders AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS order_number FROM (
+        SELECT min(business_date) AS business_date, pos_id, items FROM {DATED_ORDERS}
+        WHERE order_id IS NOT NULL GROUP BY order_id, pos_id, "timestamp", items
+        UNION ALL
+        SELECT business_date, pos_id, items FROM {DATED_ORDERS} WHERE order_id IS NULL
+    )
+), sold AS (
+    SELECT date_trunc('week', business_date)::DATE AS week_start, pos_id, category, order_number,
+           item.quantity AS quantity, item.price AS paid
+    FROM (SELECT *, unnest(items) AS item FROM single_orders)
+    JOIN products ON product_id = item.sku
+    WHERE {_IS_SALE}
+)
+SELECT CASE grouping(week_start, pos_id, category)
+           WHEN 0 THEN 'STORE_CATEGORY' WHEN 1 THEN 'STORE' WHEN 2 THEN 'CATEGORY'
+           WHEN 3 THEN 'WEEK' ELSE 'TOTAL'
+       END AS level,
+       week_start, pos_id, category, count(DISTINCT order_number) AS order_count,
+       count(*) AS line_count, sum(quantity)::BIGINT AS units, sum(quantity * paid) AS revenue
+FROM sold
+GROUP BY GROUPING SETS (
+    (week_start, pos_id, category), (week_start, pos_id), (week_start, category), (week_start), ()
+)
+HAVING count(*) > 0
+"""

@@ -44,6 +44,11 @@ _REPORT = f"""
         available_stock: bigint, total_demand: bigint, net_demand: bigint, cases_needed: bigint,
         order_quantity_at_risk: bigint>>
 """
+_SALE = (
+    f"{_DATE}, source_file string, order_number bigint, order_id string, pos_id string,"
+    " timestamp string, item_index int, sku string, category string, quantity bigint, price double"
+)
+_CASE_KEY = "sku string, rule_id bigint, type string"
 _RUN_SUMMARY = (
     f"{_DATE}, status string, errors bigint, warnings bigint, plan_rows bigint, plan_units bigint,"
     " supplier_orders bigint, exported_units bigint, exceptions bigint, critical bigint,"
@@ -148,6 +153,25 @@ class Lake:
             key="bucket",
         )
 
+        self.sales = self.table("tables/sales", _SALE)
+        self.set_aside_lines = self.table("tables/set_aside_lines", f"{_SALE}, reason string")
+        self.weekly_revenue = self.table(
+            "tables/weekly_revenue",
+            "level string, week_start date, pos_id string, category string, order_count bigint,"
+            " line_count bigint, units bigint, revenue double",
+            key="week_start",
+        )
+        self.exception_sightings = self.table(
+            "tables/exception_sightings", f"{_DATE}, {_CASE_KEY}, severity string"
+        )
+        self.exception_cases = self.table(
+            "tables/exception_cases",
+            f"{_CASE_KEY}, opened_on date, last_seen date, days_reported int, resolved_on date,"
+            " status string, first_severity string, last_severity string, escalated_on date,"
+            " last_report string",
+            key="resolved_on",
+        )
+
         self.demand_models = self.dated_log(
             "models/demand",
             "sku string, days bigint, centre double, level double, slope double,"
