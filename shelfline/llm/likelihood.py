@@ -7,12 +7,13 @@ from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.context_mixing import ORDERS, TABLE_BITS, Coder, fit_context_mixer
 from shelfline.llm.tables import column, numbered, unpack_row
 from shelfline.llm.tasks import map_texts, share, text_bytes, text_slices
+from shelfline.operators.skew import join_groups
 from shelfline.session import stored
 
 SMOOTHING = 0.1
@@ -48,8 +49,8 @@ def count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _frequent_gains(vocabulary: DataFrame, limit: int) -> tuple[int, dict[bytes, float]]:
-    """The number of words in all, and log10(1 + c / SMOOTHING) of at most ``limit`` words.
+def _frequent_cut(vocabulary: DataFrame, limit: int) -> tuple[int, Column]:
+    """The number of words in all, and a test that at most ``limit`` frequent short words pass.
 
     A histogram of the counts, with a few hundred bands at most, says where to cut.
     """
@@ -59,13 +60,14 @@ def _frequent_gains(vocabulary: DataFrame, limit: int) -> tuple[int, dict[bytes,
     for own, distinct, _ in sorted(bands, reverse=True):
         room -= distinct
         lowest = own if room >= 0 else lowest
-    words, counts = (
-        vocabulary.where((band >= lowest) & (F.length("word") <= _FREQUENT_WORD_BYTES))
-        .toArrow()
-        .columns
-    )
-    gains = np.log10(1 + counts.to_numpy() / SMOOTHING)
-    return sum(total for *_, total in bands), dict(zip(words.to_pylist(), gains.tolist()))
+    is_frequent = (band >= lowest) & (F.length("word") <= _FREQUENT_WORD_BYTES)
+    return sum(total for *_, total in bands), is_frequent
+
+
+def _gains(frequent: DataFrame) -> dict[bytes, float]:
+    """log10(1 + c / SMOOTHING) for each word of a bounded part of the vocabulary."""
+    words, counts = frequent.toArrow().columns
+    return dict(zip(words.to_pylist(), np.log10(1 + counts.to_numpy() / SMOOTHING).tolist()))
 
 
 def score_likelihood(
@@ -87,7 +89,8 @@ def score_likelihood(
     - ``score``: the context mixer's log10 probability, and the same as ``bits_per_byte``.
 
     Frequent short words are looked up in the scanning task. Only the rest are joined to the
-    vocabulary, which may therefore have any size.
+    vocabulary, which may therefore have any size. That join is salted by the training counts, for
+    a long word, such as an address, that very many texts share.
 
     A null text counts as empty and has only its end. Repeated rows all count and are each scored.
     An empty ``training`` leaves all tokens unknown and a byte at eight bits, and an empty ``docs``
@@ -96,10 +99,10 @@ def score_likelihood(
     texts = training.select(text_bytes(text_col).alias("text"))
     coder = Coder(fit_context_mixer(texts, normalised, orders, table_bits))
     vocabulary = stored(count_words(texts))
-    words, gains = _frequent_gains(vocabulary, frequent_words)
+    words, is_frequent = _frequent_cut(vocabulary, frequent_words)
     ends = training.count()
     tokens, distinct = words + ends, vocabulary.count() + bool(ends)
-    shared = share(docs.sparkSession, (coder, gains))
+    shared = share(docs.sparkSession, (coder, _gains(vocabulary.where(is_frequent))))
 
     def compute(texts: list[bytes]) -> list:
         own_coder, own_gains = shared.value
@@ -118,9 +121,9 @@ def score_likelihood(
         "bytes long, bits double"
     )
     scanned = numbered(map_texts(rows, "text", ["row"], results, compute), "key")
+    others = vocabulary.where(~is_frequent).withColumn("members", F.col("count"))
     rare = (
-        scanned.select("key", F.inline("rare"))
-        .join(vocabulary.hint("shuffle_hash"), "word")
+        join_groups(scanned.select("key", F.inline("rare")), others, "word", F.col("key"))
         .groupBy("key")
         .agg(
             F.sum("uses").alias("rare_known"),

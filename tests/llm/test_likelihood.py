@@ -6,6 +6,7 @@ import pytest
 
 from shelfline.llm.context_mixing import Coder, ContextMixer, events_of, fit_context_mixer
 from shelfline.llm.likelihood import score_likelihood
+from shelfline.operators.skew import ROWS_PER_LANE
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 TRAINING = [prose(seed, 300).encode() for seed in range(60)]
@@ -77,6 +78,16 @@ def test_unigram_figures_equal_brute_force(spark, frequent_words):
         assert -math.inf < row.score < 0 < row.bits_per_byte
 
 
+def test_a_long_word_in_every_text_counts_once_in_each(spark):
+    texts = 2 * ROWS_PER_LANE + 1
+    docs = documents(spark, [(n, f"{'x' * 40} word{n}") for n in range(texts)])
+    found = score_likelihood(docs, docs, table_bits=12).collect()
+    room = 3 * texts + 0.1 * (texts + 3)
+    expected = 2 * math.log10((texts + 0.1) / room) + math.log10(1.1 / room)
+    assert [row.n_known for row in found] == [3] * texts
+    assert [row.base_score for row in found] == pytest.approx([expected] * texts)
+
+
 def test_empty_tables(spark):
     some, none = documents(spark, [(1, "two words")]), documents(spark, [])
     row = score_likelihood(some, none, table_bits=10).first()
