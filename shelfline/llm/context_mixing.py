@@ -1,6 +1,6 @@
 """A language model over bits, by logistic context mixing as in the PAQ compressors.
 
-Each of several contexts, the last few bytes, is hashed to a pair of counters that predicts the
+Each of several contexts, the last few bytes, has its own pair of counters that predicts the
 next bit. A mixer adds these predictions up as logits, with the set of weights that a gate picks
 by how well the longest contexts are known. An adaptive probability map then refines the result
 (Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression").
@@ -9,21 +9,27 @@ An event is a byte with the bytes before it, packed into one number, and all the
 So the corpus is first reduced to its distinct events and their counts. The counters are sums over
 these. Mixer and map learn online, predicting and then correcting, in shards of events whose
 results are averaged. The model is fixed while it scores, so no score depends on other scored texts.
+
+All counts are exact. Those of the shortest orders are broadcast, as many orders as fit a bound. The
+others stay in the table of events, which is then sharded by the shortest context left out: events
+that share a longer context share that one too, so each shard can count them for itself.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shelfline.llm.tasks import share, sigmoid, sum_over_tasks, text_slices
+from shelfline.llm.tasks import share, sigmoid, text_slices
 from shelfline.session import stored
 
 ORDERS = (1, 2, 3, 4, 5)
+# A broadcast table has at most 2 ** TABLE_BITS numbers, 32 MB; what does not fit is joined.
 TABLE_BITS = 22
 EVENTS_PER_SHARD = 200_000
 # Ends a text and pads its first contexts; UTF-8 never holds this byte.
@@ -48,45 +54,95 @@ def events_of(texts: Sequence[bytes], context: int) -> np.ndarray:
     windows = np.ndarray(len(data) - 7, ">u8", data, strides=(1,)).astype(np.uint64)
     starts = np.cumsum([len(text) + 8 for text in texts[:-1]], dtype=np.int64)
     padding = starts[:, None] - np.arange(1, 8)
-    return np.delete(windows, padding.ravel()) & np.uint64(256 ** (context + 1) - 1)
+    return np.delete(windows, padding.ravel()) & _mask(context)
+
+
+def _mask(order: int) -> np.uint64:
+    """Keeps an event's byte and ``order`` earlier ones."""
+    return np.uint64(256 ** (order + 1) - 1)
+
+
+def table_rows(table_bits: int) -> int:
+    """How many rows, each a key and a value, a broadcast table may have."""
+    return (1 << table_bits) // 2
+
+
+def _section(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The counters of one order, from its grams: events cut to that much context.
+
+    The first row has the distinct grams in order, and the second how often all smaller ones occur.
+    A last column holds the total, so a section's only zero total is its first.
+    """
+    distinct, which = np.unique(grams, return_inverse=True)
+    section = np.zeros((2, len(distinct) + 1), np.uint64)
+    np.add.at(section[1], which + 1, counts.astype(np.uint64))
+    section[0, :-1], section[1] = distinct, section[1].cumsum()
+    return section
 
 
-def _bit_decisions(events: np.ndarray, orders: Sequence[int], table_bits: int) -> tuple:
-    """The eight bits of each event, the partial bytes before them, and their slots per order."""
-    marked = (events & np.uint64(255)).view(np.int64) | 256
-    bits, partial = marked >> (7 - _PLACES) & 1, marked >> (8 - _PLACES)
-    slots = np.empty((len(orders), *bits.shape), np.uint64)
-    for own, order in zip(slots, orders):
-        context = (events & np.uint64((256**order - 1) << 8) | np.uint64(order)) * _MIX
-        np.multiply((context ^ context >> np.uint64(31)) + partial.view(np.uint64), _MIX, out=own)
-    slots >>= np.uint64(64 - table_bits)
-    return bits.ravel(), partial.ravel(), slots.view(np.int64).reshape(len(orders), -1)
+def _bit_counts(section: np.ndarray, grams: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """How many zeros, and how many ones, were counted where each gram has its eight ``bits``.
+
+    The grams of one context lie side by side, and each bit halves the range of their last bytes.
+    """
+    known, totals = section[0, :-1], section[1].view(np.int64)
+    rest = (7 - _PLACES.T).astype(np.uint64)
+    first = totals[known.searchsorted(grams & ~np.uint64(255))]
+    last = totals[known.searchsorted(grams | np.uint64(255), "right")]
+    middle = totals[known.searchsorted((grams[:, None] >> rest | np.uint64(1)) << rest)].T
+    low = np.maximum.accumulate(np.vstack([first, np.where(bits, middle, first)[:-1]]))
+    high = np.minimum.accumulate(np.vstack([last, np.where(bits, last, middle)[:-1]]))
+    return np.stack([middle - low, high - middle]).reshape(2, -1)
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """``counters`` of zeros and ones per slot, mixer ``weights`` per input and gate, and the
-    map's ``corrections`` to the mixed logit. ``table_bits`` fixes the size, 32 MB by default."""
+    """``counters`` in a section per order, mixer ``weights`` per input and gate, and the map's
+    ``corrections`` to the mixed logit.
+
+    If the longer orders did not fit into ``counters``, ``events`` is the table that holds their
+    counts, and the model is applied with ``event_costs``.
+    """
 
     orders: tuple[int, ...]
     counters: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
+    events: DataFrame | None = None
 
     @classmethod
     def from_counters(cls, orders: Sequence[int], counters: np.ndarray) -> "ContextMixer":
         """A model that averages its predictors and refines nothing yet."""
         weights = np.zeros((2 * len(orders), _GATES), np.float32)
         weights[: len(orders)] = 1 / len(orders)
-        table = counters.reshape(-1, 2).astype(np.float32)
-        return cls(tuple(orders), table, weights, np.zeros(256 * _KNOTS, np.float32))
+        return cls(tuple(orders), counters, weights, np.zeros(256 * _KNOTS, np.float32))
+
+    @cached_property
+    def _sections(self) -> list[np.ndarray]:
+        return np.split(self.counters, np.flatnonzero(self.counters[1] == 0), axis=1)[1:]
+
+    @property
+    def missing_orders(self) -> tuple[int, ...]:
+        """The orders that have no section in ``counters``."""
+        return self.orders[len(self._sections) :]
+
+    def completed(self, events: np.ndarray, counts: np.ndarray) -> "ContextMixer":
+        """The model for the contexts of one shard, with the missing orders counted from it."""
+        added = [_section(events & _mask(order), counts) for order in self.missing_orders]
+        return replace(self, counters=np.hstack([self.counters, *added])) if added else self
 
     def _predict(self, events: np.ndarray, counted: bool) -> tuple:
         """With ``counted``, each event is first taken out of the counters, as if still to come."""
-        table_bits = len(self.counters).bit_length() - 1
-        bits, partial, slots = _bit_decisions(events, self.orders, table_bits)
-        bits = bits.astype(np.float32)
-        zeros, ones = np.moveaxis(self.counters.take(slots, axis=0), -1, 0)
+        if self.missing_orders:
+            raise ValueError("The longer contexts are in a Spark table; use event_costs")
+        marked = (events & np.uint64(255)).view(np.int64) | 256
+        bits, partial = marked >> (7 - _PLACES) & 1, (marked >> (8 - _PLACES)).ravel()
+        counts = [
+            _bit_counts(section, events & _mask(order), bits)
+            for order, section in zip(self.orders, self._sections)
+        ]
+        bits = bits.ravel().astype(np.float32)
+        zeros, ones = np.stack(counts, axis=1).astype(np.float32)
         if counted:
             zeros, ones = zeros - (1 - bits), ones - bits
         seen, logits = zeros + ones, np.log((ones + 0.2) / (zeros + 0.2))
@@ -142,14 +198,50 @@ class _AdaGrad:
         self._values -= self._rate * gradient / np.sqrt(self._squares)
 
 
+class CostTable:
+    """Stands in for a model in a ``Coder``, with a bounded part of its ``event_costs``."""
+
+    def __init__(self, orders: Sequence[int], costs: DataFrame):
+        events, bits = (own.to_numpy() for own in costs.select("event", "bits").toArrow().columns)
+        places = np.argsort(events.view(np.uint64))
+        self.orders = orders
+        self._events = np.append(events.view(np.uint64)[places], np.uint64(0))
+        self._bits = np.append(bits[places], np.float32("nan"))
+
+    def bits(self, events: np.ndarray) -> np.ndarray:
+        """What it costs to code each event's byte, or NaN if the table does not have it."""
+        places = self._events[:-1].searchsorted(events)
+        return np.where(self._events[places] == events, self._bits[places], np.float32("nan"))
+
+
 class Coder:
     """Adds up the bits of whole texts, remembering the cost of recent events in a fixed table."""
 
-    def __init__(self, model: ContextMixer):
+    def __init__(self, model: ContextMixer | CostTable):
         self._model, self._events, self._costs = model, None, None
 
     def total_bits(self, texts: Sequence[bytes]) -> np.ndarray:
         """The code length of each text, its end included."""
+        _, costs, starts = self._coded(texts)
+        return np.add.reduceat(costs, starts)
+
+    def known_bits(self, texts: Sequence[bytes]) -> tuple[np.ndarray, pa.ListArray]:
+        """Each text's bits as far as they are known, and each other ``event`` with its ``uses``."""
+        events, costs, starts = self._coded(texts)
+        unknown = np.flatnonzero(np.isnan(costs))
+        costs[unknown] = 0
+        distinct, which = np.unique(events[unknown].view(np.int64), return_inverse=True)
+        owners = starts.searchsorted(unknown, "right") - 1
+        pairs, uses = np.unique(owners << 32 | which, return_counts=True)
+        columns = distinct[pairs & 0xFFFFFFFF], uses.astype(np.int32)
+        others = pa.ListArray.from_arrays(
+            (pairs >> 32).searchsorted(np.arange(len(texts) + 1)),
+            pa.StructArray.from_arrays(columns, ["event", "uses"]),
+        )
+        return np.add.reduceat(costs, starts), others
+
+    def _coded(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All the texts' events, their costs, and where each text starts among them."""
         if self._events is None:
             self._events = np.zeros(1 << _MEMO_BITS, np.uint64)
             self._costs = np.repeat(self._model.bits(self._events[:1]), len(self._events))
@@ -164,7 +256,7 @@ class Coder:
         won = self._events[new_slots] == new
         self._costs[new_slots[won]] = new_costs[won]
         starts = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
-        return np.add.reduceat(costs.astype(np.float64), starts)
+        return events, costs.astype(np.float64), starts
 
     @staticmethod
     def _slots(events: np.ndarray) -> np.ndarray:
@@ -202,6 +294,52 @@ def count_events(texts: DataFrame, context: int, prepare: Callable[[bytes], byte
     return partial.groupBy("event").agg(F.sum("count").alias("count"))
 
 
+def _shortest_counters(events: DataFrame, orders: Sequence[int], room: int) -> np.ndarray:
+    """The sections of as many of the first ``orders`` as have at most ``room`` grams in all."""
+    masks = [int(_mask(order).view(np.int64)) for order in orders]
+    grams = stored(
+        events.select("*", F.explode(F.array(*map(F.lit, masks))).alias("mask"))
+        .groupBy("mask", F.col("event").bitwiseAND(F.col("mask")).alias("gram"))
+        .agg(F.sum("count").alias("count"))
+    )
+    sizes = dict(grams.groupBy("mask").count().collect())
+    held = masks[: np.cumsum([sizes.get(mask, 0) for mask in masks]).searchsorted(room, "right")]
+    sections = [np.zeros((2, 0), np.uint64)]
+    for mask in held:
+        own, counts = grams.where(F.col("mask") == mask).select("gram", "count").toArrow().columns
+        sections.append(_section(own.to_numpy().view(np.uint64), counts.to_numpy()))
+    return np.hstack(sections)
+
+
+def _in_shards(events: DataFrame, rows: int, model: ContextMixer) -> GroupedData:
+    """``rows`` events in shards; those that share a context of a missing order stay together."""
+    shards, key = max(math.ceil(rows / EVENTS_PER_SHARD), 1), F.col("event")
+    if model.missing_orders:
+        key = F.shiftrightunsigned(key, 8).bitwiseAND(256 ** model.missing_orders[0] - 1)
+    return (
+        events.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(shards)))
+        .repartition(min(shards, 4 * events.sparkSession.sparkContext.defaultParallelism), "shard")
+        .groupBy("shard")
+    )
+
+
+def event_costs(model: ContextMixer, wanted: DataFrame) -> DataFrame:
+    """``wanted``, a stored table of ``event`` and ``members``, with the ``bits`` that each costs.
+
+    The events need not have been seen. They meet those of ``model.events`` in their shard.
+    """
+    shared = share(wanted.sparkSession, replace(model, events=None))
+
+    def cost(shard: pa.Table) -> pa.Table:
+        seen, asked = (shard.select(["event", name]).drop_null() for name in ("count", "members"))
+        own = shared.value.completed(seen[0].to_numpy().view(np.uint64), seen[1].to_numpy())
+        return asked.append_column("bits", pa.array(own.bits(asked[0].to_numpy().view(np.uint64))))
+
+    both = model.events.unionByName(wanted, allowMissingColumns=True)
+    shards = _in_shards(both, both.count(), model)
+    return shards.applyInArrow(cost, "event long, members long, bits float")
+
+
 def fit_context_mixer(
     texts: DataFrame,
     prepare: Callable[[bytes], bytes] = bytes,
@@ -211,33 +349,27 @@ def fit_context_mixer(
     """Learn from all of one binary column of texts, each passed through ``prepare`` first.
 
     The result does not depend on how the texts are partitioned. With no text, every byte costs
-    eight bits.
+    eight bits. ``table_bits`` bounds what is broadcast; every context is counted whatever it is.
     """
     orders = sorted(set(orders))
     if len(orders) < 2 or orders[0] < 0 or orders[-1] > 7:
         raise ValueError("Mixing needs two or more contexts, of 0 to 7 bytes")
     events = stored(count_events(texts, orders[-1], prepare))
-
-    def count_bits(batch: pa.RecordBatch, counters: np.ndarray) -> None:
-        bits, _, slots = _bit_decisions(batch[0].to_numpy().view(np.uint64), orders, table_bits)
-        np.add.at(counters, (2 * slots + bits).ravel(), np.tile(batch[1], 8 * len(orders)))
-
-    model = ContextMixer.from_counters(orders, sum_over_tasks(events, count_bits, 2 << table_bits))
-    shards = math.ceil(events.count() / EVENTS_PER_SHARD)
-    if not shards:
+    counters = _shortest_counters(events, orders, table_rows(table_bits))
+    model, rows = ContextMixer.from_counters(orders, counters), events.count()
+    if not rows:
         return model
     shared = share(texts.sparkSession, model)
 
     def adapt(shard: pa.Table) -> pa.Table:
         packed, counts, _ = (values.to_numpy() for values in shard.sort_by("event").columns)
-        own = shared.value.adapted(packed.view(np.uint64), counts)
+        packed = packed.view(np.uint64)
+        own = shared.value.completed(packed, counts).adapted(packed, counts)
         values = np.append(own.weights, own.corrections).astype(np.float64)
         return pa.table({"place": np.arange(len(values)), "value": values})
 
     averaged = (
-        events.withColumn("shard", F.pmod(F.xxhash64("event"), F.lit(shards)))
-        .repartition(min(shards, 4 * texts.sparkSession.sparkContext.defaultParallelism), "shard")
-        .groupBy("shard")
+        _in_shards(events, rows, model)
         .applyInArrow(adapt, "place long, value double")
         .groupBy("place")
         .agg(F.avg("value").alias("value"))
@@ -246,4 +378,9 @@ def fit_context_mixer(
     )
     shared.destroy()
     weights, corrections = np.split(np.array(averaged["value"], np.float32), [model.weights.size])
-    return replace(model, weights=weights.reshape(model.weights.shape), corrections=corrections)
+    return replace(
+        model,
+        weights=weights.reshape(model.weights.shape),
+        corrections=corrections,
+        events=events if model.missing_orders else None,
+    )

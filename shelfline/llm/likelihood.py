@@ -10,7 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.context_mixing import ORDERS, TABLE_BITS, Coder, fit_context_mixer
+from shelfline.llm.context_mixing import (
+    ORDERS,
+    TABLE_BITS,
+    Coder,
+    ContextMixer,
+    CostTable,
+    event_costs,
+    fit_context_mixer,
+    table_rows,
+)
 from shelfline.llm.tables import column, numbered, unpack_row
 from shelfline.llm.tasks import map_texts, share, text_bytes, text_slices
 from shelfline.operators.skew import join_groups
@@ -49,19 +58,18 @@ def count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _frequent_cut(vocabulary: DataFrame, limit: int) -> tuple[int, Column]:
-    """The number of words in all, and a test that at most ``limit`` frequent short words pass.
+def _frequent_cut(counted: DataFrame, limit: int) -> tuple[int, Column]:
+    """The sum of ``count``, and a test that at most ``limit`` of the most frequent rows pass.
 
     A histogram of the counts, with a few hundred bands at most, says where to cut.
     """
     band = F.floor(8 * F.log2("count")).alias("band")
-    bands = vocabulary.groupBy(band).agg(F.count("*"), F.sum("count")).collect()
+    bands = counted.groupBy(band).agg(F.count("*"), F.sum("count")).collect()
     lowest, room = math.inf, limit
     for own, distinct, _ in sorted(bands, reverse=True):
         room -= distinct
         lowest = own if room >= 0 else lowest
-    is_frequent = (band >= lowest) & (F.length("word") <= _FREQUENT_WORD_BYTES)
-    return sum(total for *_, total in bands), is_frequent
+    return sum(total for *_, total in bands), band >= lowest
 
 
 def _gains(frequent: DataFrame) -> dict[bytes, float]:
@@ -70,6 +78,31 @@ def _gains(frequent: DataFrame) -> dict[bytes, float]:
     return dict(zip(words.to_pylist(), np.log10(1 + counts.to_numpy() / SMOOTHING).tolist()))
 
 
+def _coder(model: ContextMixer, limit: int) -> Coder:
+    """For the whole model if it can be broadcast, or else for at most ``limit`` frequent events."""
+    if model.events is None:
+        return Coder(model)
+    _, is_frequent = _frequent_cut(model.events, limit)
+    frequent = model.events.where(is_frequent).withColumnRenamed("count", "members")
+    return Coder(CostTable(model.orders, event_costs(model, frequent)))
+
+
+def _with_all_bits(scanned: DataFrame, model: ContextMixer) -> DataFrame:
+    """Add to each text's ``bits`` those of the ``rare_events`` that its coder did not know."""
+    rest = scanned.drop("rare_events")
+    if model.events is None:
+        return rest
+    uses = scanned.select("key", F.inline("rare_events"))
+    wanted = stored(uses.groupBy("event").agg(F.count("*").alias("members")))
+    added = (
+        join_groups(uses, stored(event_costs(model, wanted)), "event", F.col("key"))
+        .groupBy("key")
+        .agg(F.sum(F.col("uses") * F.col("bits").cast("double")).alias("rare_bits"))
+    )
+    bits = F.col("bits") + F.coalesce("rare_bits", F.lit(0.0))
+    return rest.join(added, "key", "left").withColumn("bits", bits).drop("rare_bits")
+
+
 def score_likelihood(
     docs: DataFrame,
     training: DataFrame,
@@ -90,16 +123,20 @@ def score_likelihood(
 
     Frequent short words are looked up in the scanning task. Only the rest are joined to the
     vocabulary, which may therefore have any size. That join is salted by the training counts, for
-    a long word, such as an address, that very many texts share.
+    a long word, such as an address, that very many texts share. The context mixer may have any
+    size too: if its counts exceed the broadcast that ``table_bits`` allows, the costs of frequent
+    events are looked up and those of all others are joined.
 
     A null text counts as empty and has only its end. Repeated rows all count and are each scored.
     An empty ``training`` leaves all tokens unknown and a byte at eight bits, and an empty ``docs``
     gives an empty result. The results replace kept columns of their names.
     """
     texts = training.select(text_bytes(text_col).alias("text"))
-    coder = Coder(fit_context_mixer(texts, normalised, orders, table_bits))
+    model = fit_context_mixer(texts, normalised, orders, table_bits)
+    coder = _coder(model, table_rows(table_bits))
     vocabulary = stored(count_words(texts))
     words, is_frequent = _frequent_cut(vocabulary, frequent_words)
+    is_frequent &= F.length("word") <= _FREQUENT_WORD_BYTES
     ends = training.count()
     tokens, distinct = words + ends, vocabulary.count() + bool(ends)
     shared = share(docs.sparkSession, (coder, _gains(vocabulary.where(is_frequent))))
@@ -113,12 +150,12 @@ def score_likelihood(
             rare = Counter(compress(found, (gain == 0).tolist()))
             prepared.append(b" ".join(found))
             figures.append((len(found), np.count_nonzero(gain), gain.sum(), list(rare.items())))
-        return [*zip(*figures), list(map(len, prepared)), own_coder.total_bits(prepared)]
+        return [*zip(*figures), list(map(len, prepared)), *own_coder.known_bits(prepared)]
 
     rows = docs.select(F.struct(*map(column, keep)).alias("row"), column(text_col).alias("text"))
     results = (
         "words long, known long, gain double, rare array<struct<word binary, uses int>>, "
-        "bytes long, bits double"
+        "bytes long, bits double, rare_events array<struct<event long, uses int>>"
     )
     scanned = numbered(map_texts(rows, "text", ["row"], results, compute), "key")
     others = vocabulary.where(~is_frequent).withColumn("members", F.col("count"))
@@ -130,7 +167,8 @@ def score_likelihood(
             F.sum(F.col("uses") * F.log10(1 + F.col("count") / SMOOTHING)).alias("rare_gain"),
         )
     )
-    joined = scanned.drop("rare").join(rare, "key", "left").fillna(0, ["rare_known", "rare_gain"])
+    coded = _with_all_bits(scanned.drop("rare"), model)
+    joined = coded.join(rare, "key", "left").fillna(0, ["rare_known", "rare_gain"])
 
     n_tokens = F.col("words") + 1
     if_unseen = math.log10(SMOOTHING / (tokens + SMOOTHING * (distinct + 1)))

@@ -1,9 +1,11 @@
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from shelfline.llm import context_mixing
 from shelfline.llm.context_mixing import Coder, ContextMixer, events_of, fit_context_mixer
 from shelfline.llm.likelihood import score_likelihood
 from shelfline.operators.skew import ROWS_PER_LANE
@@ -55,6 +57,44 @@ def test_model_does_not_depend_on_partitions(spark, model):
     assert np.array_equal(other.weights, model.weights)
 
 
+def test_scores_do_not_depend_on_the_broadcast_bound(spark):
+    training = documents(spark, enumerate(text.decode() for text in TRAINING))
+    docs = documents(spark, enumerate([*ODD_TEXTS, prose(999, 500), prose(0, 300)[::-1]]))
+
+    def scores(table_bits: int) -> list[float]:
+        scored = score_likelihood(docs, training, table_bits=table_bits)
+        return [row.score for row in sorted(scored.collect())]
+
+    assert scores(10) == pytest.approx(scores(22), rel=1e-6)
+
+
+@pytest.mark.parametrize(("orders", "table_bits"), [((1, 2, 3, 4, 5), 10), ((2, 7), 0)])
+def test_contexts_beyond_the_broadcast_are_counted_exactly(spark, monkeypatch, orders, table_bits):
+    def decisions(event: int, place: int) -> list[tuple[int, int, int]]:
+        return [(order, place, event % 256 ** (order + 1) >> place) for order in orders]
+
+    def averaged_bits(event: int, place: int) -> float:
+        odds = [
+            (counts[order, place, own ^ 1] + 0.2) / (counts[order, place, own] + 0.2)
+            for order, _, own in decisions(event, place)
+        ]
+        return math.log2(1 + math.prod(odds) ** (1 / len(orders)))
+
+    monkeypatch.setattr(context_mixing, "EVENTS_PER_SHARD", 1_000)
+    seen = events_of(TRAINING[:5], orders[-1]).tolist()
+    counts = Counter(key for event in seen for place in range(8) for key in decisions(event, place))
+    asked = set(events_of([prose(999, 100).encode(), "é\0".encode()], orders[-1]).view(np.int64))
+    expected = {n: sum(averaged_bits(n, place) for place in range(8)) for n in map(int, asked)}
+
+    texts = spark.createDataFrame([(text,) for text in TRAINING[:5]], "text binary")
+    fitted = fit_context_mixer(texts, orders=orders, table_bits=table_bits)
+    assert fitted.missing_orders and fitted.counters.size <= 2**table_bits
+    averaging = replace(ContextMixer.from_counters(orders, fitted.counters), events=fitted.events)
+    wanted = spark.createDataFrame([(event, 1) for event in expected], "event long, members long")
+    found = context_mixing.event_costs(averaging, wanted).collect()
+    assert {row.event: row.bits for row in found} == pytest.approx(expected, rel=1e-4)
+
+
 def tokens(text: str | None) -> list:
     return [*(text or "").encode().lower().split(), None]
 
