@@ -7,6 +7,7 @@ is done on line ids:
 2. Equal segments become one sequence, so a text with a million copies is indexed once.
 3. The suffix array of the sequences brings equal runs together in LCP intervals. In each interval
    the earliest run stays, and the others, which chain up to the maximal repeats, are deleted.
+4. A line too short to be such a run is deleted if it occurs often enough to be boilerplate.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,21 +19,48 @@ from shelfline.operators.frames import with_costly_column
 from shelfline.operators.skew import join_groups
 from shelfline.session import stored
 
-# Shorter repeats, such as a blank line, a closing brace or "Thank you.", are left alone.
+# Shorter repeats, such as a blank line or "Thank you.", may well be chance and are left alone.
 MIN_CHARS = 25
+# Unless a line's copies add up to this much: the shorter the line, the more copies it takes.
+BOILERPLATE_CHARS = 10 * MIN_CHARS
 
 
-def _repeated_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``document``, ``line``, ``chars`` and the id ``symbol`` of lines that occur again."""
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``document``, ``line``, ``digest`` and ``chars`` of each line, and if it is ``blank``."""
     content = F.col("content")
     # Two hashes, because 64 bits would confuse some of a hundred billion lines.
     digest = F.struct(F.xxhash64(content).alias("high"), F.xxhash64(F.lit(1), content).alias("low"))
-    lines = stored(
+    chars, blank = F.length(content) + 1, (~content.rlike(r"(?U)\S")).alias("blank")
+    return stored(
         docs.select(document_key(id_col, text_col), column(text_col))
         .toDF("document", "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .select("document", "line", digest.alias("digest"), (F.length(content) + 1).alias("chars"))
+        .select("document", "line", digest.alias("digest"), chars.alias("chars"), blank)
+    )
+
+
+def _boilerplate_copies(lines: DataFrame, min_chars: int, boilerplate_chars: int) -> DataFrame:
+    """``start`` and ``depth`` of each later copy of a short line that is boilerplate."""
+    short = (
+        lines.where(~F.col("blank") & (F.col("chars") < min_chars))
+        .distinct()
+        .select("digest", "chars", F.struct("document", "line").alias("start"))
+    )
+    boilerplate = stored(
+        short.groupBy("digest", "chars")
+        .agg(F.count("*").alias("members"), F.min("start").alias("first"))
+        .where(F.col("members") * F.col("chars") >= boilerplate_chars)
+        .drop("chars")
     )
+    return (
+        join_groups(short, boilerplate, "digest", F.col("start"))
+        .where(F.col("start") != F.col("first"))
+        .select("start", F.lit(1).alias("depth"))
+    )
+
+
+def _repeated_lines(lines: DataFrame) -> DataFrame:
+    """``document``, ``line``, ``chars`` and the id ``symbol`` of lines that occur again."""
     counted = lines.groupBy("digest.high", "digest.low").agg(F.count("*").alias("members"))
     counted = counted.select(F.struct("high", "low").alias("digest"), "members")
     repeated = numbered(counted.where("members > 1"), "symbol")
@@ -87,11 +115,13 @@ def later_copies(
     doublings_per_sort: int = DOUBLINGS_PER_SORT,
     id_col: str = "doc_id",
     text_col: str = "text",
+    boilerplate_chars: int = BOILERPLATE_CHARS,
 ) -> DataFrame:
     """``document`` key and the sorted numbers, from 0, of its ``deleted`` lines, if it has any."""
     if min_chars < 1 or doublings_per_sort < 1:
         raise ValueError("min_chars and doublings_per_sort must be positive")
-    segments = stored(_segments(_repeated_lines(docs, id_col, text_col), min_chars))
+    lines = _lines(docs, id_col, text_col)
+    segments = stored(_segments(_repeated_lines(lines), min_chars))
     sequences = numbered(segments.groupBy("lines").agg(F.min("start").alias("start")), "sequence")
     whole_copies = segments.select("start", F.size("lines").alias("depth")).join(
         sequences, "start", "left_anti"
@@ -111,6 +141,7 @@ def later_copies(
     covered = F.sequence("start.line", F.col("start.line") + F.col("depth") - 1)
     return (
         whole_copies.unionByName(inner_copies)
+        .unionByName(_boilerplate_copies(lines, min_chars, boilerplate_chars))
         .select("start.document", F.explode(covered).alias("line"))
         .groupBy("document")
         .agg(F.sort_array(F.collect_set("line")).alias("deleted"))
@@ -124,6 +155,7 @@ def deduplicate_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     deleted_col: str | None = "deleted_lines",
+    boilerplate_chars: int = BOILERPLATE_CHARS,
 ) -> DataFrame:
     """Every row and column of ``docs``, with later copies cut from the text.
 
@@ -133,11 +165,14 @@ def deduplicate_lines(
     always stays. ``deleted_col``, unless None, lists the numbers, from 0, of the lines that went,
     in place of any column of that name.
 
+    Later copies of a shorter line go too if it is boilerplate: it is not blank, and all its
+    occurrences in the corpus have at least ``boilerplate_chars`` characters together.
+
     A null text stays null, and a text that loses all its lines stays as an empty one. Null ids
     come last, and a hash of the text orders equal ids. Rows that agree on id and text are one
     document and get the same result. An empty table gives an empty result.
     """
-    copies = later_copies(docs, min_chars, doublings_per_sort, id_col, text_col)
+    copies = later_copies(docs, min_chars, doublings_per_sort, id_col, text_col, boilerplate_chars)
     rows = docs.select(document_key(id_col, text_col).alias("document"), whole_row(docs))
     # Hashing the narrow side spares the texts a sort.
     marked = rows.join(copies.hint("shuffle_hash"), "document", "left")

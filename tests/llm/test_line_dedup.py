@@ -4,7 +4,7 @@ from os.path import commonprefix
 
 import pytest
 
-from shelfline.llm.line_dedup import deduplicate_lines
+from shelfline.llm.line_dedup import BOILERPLATE_CHARS, deduplicate_lines
 from shelfline.llm.suffix_array import suffix_array, with_lcp_interval
 from tests.llm.corpus import documents, prose, runs_python, with_clashes
 
@@ -12,12 +12,15 @@ from tests.llm.corpus import documents, prose, runs_python, with_clashes
 def plain_deletions(texts: list[str], min_chars: int) -> list[list[int]]:
     """Try every run of every text against all runs that begin earlier."""
     seen, deletions = set(), []
+    counts = Counter(line for text in texts for line in text.split("\n") if line.strip())
+    frequent = {(line,) for line, n in counts.items() if n * (len(line) + 1) >= BOILERPLATE_CHARS}
     for lines in (text.split("\n") for text in texts):
         deleted = set()
         for start in range(len(lines)):
             for stop in range(start + 1, len(lines) + 1):
                 run = tuple(lines[start:stop])
-                if run in seen and sum(len(line) + 1 for line in run) >= min_chars:
+                long = sum(len(line) + 1 for line in run) >= min_chars
+                if run in seen and (long or run in frequent):
                     deleted.update(range(start, stop))
                 seen.add(run)
         deletions.append(sorted(deleted))
@@ -61,6 +64,14 @@ def test_deletions_equal_brute_force(spark, min_chars):
         assert (row.deleted_lines, row.text) == (deleted, "\n".join(kept))
 
 
+def test_short_boilerplate_goes_but_chance_repeats_and_blank_lines_stay(spark):
+    kept = [f"page {n}\n{' ' * 20}\nmore {n}\nThank you.\nend {n}" for n in range(12)]
+    rows = [(n, f"{text}\nAll rights reserved.") for n, text in enumerate(kept)]
+    found = deduplicate_lines(documents(spark, rows + rows[:1] * 30)).collect()
+    expected = [(*rows[0], [])] * 31 + [(n, kept[n], [5]) for n in range(1, 12)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_odd_rows_a_hot_line_and_a_very_long_text(spark):
     passage, notice = prose(1, 60), "All rights to this made-up text are reserved."
     long = "\n".join(f"line {n}" for n in range(20_000))
