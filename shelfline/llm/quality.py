@@ -23,11 +23,11 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 8_000
 MAX_EXAMPLE_BYTES = 32_000_000
 STEPS, BATCH, LEARNING_RATE = 700, 24, 0.015
-# A training step draws at most this many of a document's chunks; scoring reads them all.
-TRAINING_CHUNKS = 16
 # Fills up a text shorter than a chunk; UTF-8 never holds this byte.
 _PADDING = b"\xff"
 _CHUNKS_AT_ONCE = 64
+# A batch's gradient is added up in parts of about this many chunks, to bound the working memory.
+_CHUNKS_PER_PART = 2_048
 
 
 def chunked(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +101,12 @@ class QualityNetwork:
         """The gradient of ``chunked`` texts' mean cross-entropy, in the order of ``parameters``."""
         # Only the window at which a filter peaks passes a gradient on.
         best = _windows(chunks)[self._over_positions(chunks, np.argmax).T, np.arange(len(chunks))]
-        inputs = self.embedding.take(best, axis=0).reshape(FILTERS, len(chunks), -1)
-        peaks = (inputs @ self.filters.T[:, :, None])[:, :, 0].T
+        parts = [slice(at, at + _CHUNKS_PER_PART) for at in range(0, len(chunks), _CHUNKS_PER_PART)]
+        # What each byte value at each place of each filter adds to its response.
+        filters = self.filters.T.reshape(-1, EMBEDDING)
+        cells = (np.arange(FILTERS)[:, None, None] * FILTER_WIDTH + np.arange(FILTER_WIDTH)) * 256
+        responses = filters @ self.embedding.T
+        peaks = np.hstack([responses.take(cells + best[:, part]).sum(axis=2) for part in parts]).T
         described, summary, probabilities = self._combine(peaks, counts)
 
         d_logit = (probabilities - labels) / len(labels)
@@ -115,13 +119,13 @@ class QualityNetwork:
         d_hidden = (d_described * (1 - described**2)).astype(peaks.dtype)
         d_peaks = self.hidden @ d_hidden.T
         # How much each byte value at each place of each filter contributed.
-        cells = (np.arange(FILTERS)[:, None, None] * FILTER_WIDTH + np.arange(FILTER_WIDTH)) * 256
-        use = np.bincount(
-            (cells + best).ravel(), np.repeat(d_peaks, FILTER_WIDTH), FILTERS * FILTER_WIDTH * 256
-        )
+        use = np.zeros(responses.shape)
+        for part in parts:
+            places, slopes = cells + best[:, part], np.repeat(d_peaks[:, part], FILTER_WIDTH)
+            use += np.bincount(places.ravel(), slopes, use.size).reshape(use.shape)
         return [
-            use.reshape(-1, 256).T @ self.filters.T.reshape(-1, EMBEDDING),
-            (d_peaks[:, None, :] @ inputs)[:, 0].T,
+            use.T @ filters,
+            (use @ self.embedding).reshape(FILTERS, -1).T,
             peaks.T @ d_hidden,
             d_hidden.sum(axis=0),
             d_logit @ summary,
@@ -129,24 +133,33 @@ class QualityNetwork:
         ]
 
 
+def _batch_gradients(network: QualityNetwork, shown: list[np.ndarray], labels: np.ndarray) -> list:
+    """``gradients`` over all the chunks of some documents, a few whole documents at a time."""
+    counts = np.array([len(chunks) for chunks in shown])
+    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _CHUNKS_PER_PART)) + 1
+    parts = []
+    for rows in np.split(np.arange(len(shown)), cuts):
+        own = network.gradients(np.vstack([shown[row] for row in rows]), counts[rows], labels[rows])
+        parts.append([gradient * (len(rows) / len(shown)) for gradient in own])
+    return [sum(gradients) for gradients in zip(*parts)]
+
+
 def train(examples: Examples, steps: int = STEPS, seed: int = 0) -> QualityNetwork:
     """Adam on random batches of documents, with a rate that falls to zero.
 
-    A long document shows other chunks at every step, so it costs no more than a short one.
+    A document is pooled over all its chunks, as in scoring, and none is shown again before all
+    the others have had their turn.
     """
     random = np.random.default_rng(seed)
     network = QualityNetwork.untrained(random)
     documents, labels = [chunked([text])[0] for text in examples.texts], np.array(examples.labels)
-
-    def drawn(chunks: np.ndarray) -> np.ndarray:
-        return random.choice(chunks, min(len(chunks), TRAINING_CHUNKS), replace=False)
-
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in network.parameters()]
+    waiting = np.zeros(0, np.int64)
     for step in range(1, steps + 1 if examples.texts else 0):
-        batch = random.integers(len(labels), size=BATCH)
-        shown = [drawn(documents[row]) for row in batch]
-        counts = np.array([len(chunks) for chunks in shown])
-        gradients = network.gradients(np.vstack(shown), counts, labels[batch])
+        while len(waiting) < BATCH:
+            waiting = np.append(waiting, random.permutation(len(labels)))
+        batch, waiting = np.split(waiting, [BATCH])
+        gradients = _batch_gradients(network, [documents[row] for row in batch], labels[batch])
         rate = LEARNING_RATE * min(1, 2 * (1 - step / (steps + 1)))
         for values, gradient, (mean, square) in zip(network.parameters(), gradients, moments):
             mean += 0.1 * (gradient - mean)

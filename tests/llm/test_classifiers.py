@@ -90,6 +90,27 @@ def test_chunks_overlap_and_cover_every_byte():
     assert chunks[4:, [0, -1]].tolist() == [[0, 127], [120, 247], [122, 249]]
 
 
+def test_training_reads_every_chunk_of_every_text(monkeypatch):
+    texts = [prose(n, 300 * n).encode() for n in range(quality.BATCH)]
+    gradients, read = quality.QualityNetwork.gradients, []
+
+    def recorded(network, chunks, counts, labels):
+        read.extend(map(bytes, chunks))
+        return gradients(network, chunks, counts, labels)
+
+    monkeypatch.setattr(quality.QualityNetwork, "gradients", recorded)
+    quality.train(Examples(texts, [n % 2 for n in range(len(texts))]), steps=1)
+    assert sorted(read) == sorted(map(bytes, quality.chunked(texts)[0]))
+
+
+def test_training_in_parts_changes_nothing(monkeypatch):
+    examples = Examples([prose(1, 900).encode(), garbled(1, 500).encode(), b""], [1, 0, 0])
+    whole = quality.train(examples, steps=3).probabilities(examples.texts)
+    monkeypatch.setattr(quality, "_CHUNKS_PER_PART", 7)
+    in_parts = quality.train(examples, steps=3).probabilities(examples.texts)
+    assert in_parts == pytest.approx(whole, abs=1e-4)
+
+
 def test_gradients_equal_finite_differences():
     maker = np.random.default_rng(1)
     network = quality.QualityNetwork.untrained(maker, np.float64)
