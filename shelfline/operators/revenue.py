@@ -1,48 +1,145 @@
-"""Which order lines count as sales, and the weekly revenue that they add up to."""
+"""Which order lines count as sales, and the weekly revenue that they add up to.
 
-from pyspark.sql import DataFrame
+A line repeats its order's id, store, time and file, so whole lines are never shuffled. Each order
+moves once, to the task that writes its date, and is taken apart there. Repeats and categories are
+worked out from keys alone and sent to the same task.
+"""
+
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.orders import is_real_price, order_fingerprint
-from shelfline.functions.quantities import or_zero
+from shelfline.functions.quantities import item_count, or_zero, whole_quotient
+from shelfline.operators.frames import MAX_BROADCAST_ROWS, local_frame
 from shelfline.operators.skew import join_groups
 from shelfline.session import stored
 
+# About as many lines as one task is dealt at most; it sorts them in some 200 MB.
+LINES_PER_TASK = 500_000
+
 _SUMS = ("line_count", "units", "revenue")
 
+Dealer = Callable[[DataFrame], DataFrame]
 
-def _numbered_orders(orders: DataFrame) -> DataFrame:
-    """Store the orders with a unique ``order_number`` and a ``fingerprint`` that copies share."""
-    comparable = F.col("order_id").isNotNull() & F.col("business_date").isNotNull()
-    unique = F.col("order_number").cast("string").cast("binary")
-    return stored(
-        orders.withColumn("order_number", F.monotonically_increasing_id()).withColumn(
-            "fingerprint", F.when(comparable, order_fingerprint()).otherwise(unique)
+
+def _bit(number: Column) -> Column:
+    """The bit that stands for ``number`` within a word of 64."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+
+
+def _dealer(numbered: DataFrame) -> Dealer:
+    """A function that sends rows to the ``task`` of their ``business_date`` and ``order_row``.
+
+    The dates are laid end to end and cut into even shares, so a busy date gets several tasks and
+    quiet dates share one. Frames dealt alike are joined on ``task`` without another shuffle.
+    """
+    spark, dates, all_lines = numbered.sparkSession, [], 0
+    sizes = numbered.groupBy("business_date").agg(F.sum(item_count(F.col("items"))))
+    for day, lines in sizes.orderBy("business_date").collect():
+        dates.append({"_day": day, "_before": all_lines, "_lines": lines})
+        all_lines += lines
+    spans = F.broadcast(local_frame(spark, dates, "_day date, _before bigint, _lines bigint"))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(all_lines / LINES_PER_TASK))
+    # Neighbouring rows stay together, where they compress better.
+    within_date = F.pmod(F.xxhash64(F.shiftright("order_row", 7)), F.col("_lines"))
+    task = whole_quotient(F.col("_before") + within_date, all_lines // tasks + 1)
+
+    def deal(rows: DataFrame) -> DataFrame:
+        return (
+            rows.join(spans, F.col("business_date").eqNullSafe(F.col("_day")))
+            .select(*rows.columns, task.cast("int").alias("task"))
+            .repartitionById(tasks, "task")
         )
-    )
+
+    return deal
+
+
+def _possible_copies(numbered: DataFrame) -> DataFrame:
+    """All dated orders that share their id, store and time with another, and a few that don't.
+
+    The shared hashes are broadcast as a bitmap of bounded size; a fuller one lets more rows pass.
+    """
+    digest = F.col("digest")
+    hashed = numbered.withColumn("digest", F.xxhash64("order_id", "pos_id", "timestamp"))
+    comparable = hashed.dropna(subset=["order_id", "business_date"])
+    word = F.pmod(F.shiftright(digest, 6), F.lit(MAX_BROADCAST_ROWS))
+    shared = comparable.groupBy(digest).count().where(F.col("count") > 1)
+    bitmap = shared.groupBy(word.alias("word")).agg(F.bit_or(_bit(digest)).alias("bits"))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(_bit(digest)) != 0)
+    return comparable.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
-def _with_first_copy(numbered: DataFrame) -> DataFrame:
-    """Add ``first_copy``, the number of a repeated order's earliest row; null for other orders."""
-    earliest = F.min(F.struct("business_date", "source_file", "order_number"))["order_number"]
+def _later_copies(numbered: DataFrame) -> DataFrame:
+    """The rows that repeat an earlier one. The join is salted, for an order that keeps coming."""
+    place = ["business_date", "source_file", "order_row"]
+    candidates = stored(
+        _possible_copies(numbered).select(*place, order_fingerprint().alias("fingerprint"))
+    )
+    earliest = F.min(F.struct(*place))["order_row"]
     repeated = stored(
-        numbered.groupBy("fingerprint")
+        candidates.groupBy("fingerprint")
         .agg(earliest.alias("first_copy"), F.count("*").alias("members"))
         .where("members > 1")
     )
-    marked = join_groups(numbered, repeated, "fingerprint", F.col("order_number"), "left")
-    return marked.drop("members")
+    return (
+        join_groups(candidates, repeated, "fingerprint", F.col("order_row"))
+        .where("order_row != first_copy")
+        .select("business_date", "order_row", "first_copy")
+    )
 
 
 def _sold_skus(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Each SKU's number of lines, with its ``product_id`` and ``category`` if it has them."""
+    """Each SKU's number of lines, whether it is ``known`` as a product, and its ``category``."""
     return stored(
         orders.select(F.explode("items.sku").alias("sku"))
+        .dropna()
         .groupBy("sku")
         .agg(F.count("*").alias("members"))
         .join(products, F.col("sku") == F.col("product_id"), "left")
-        # An array equals another that holds null, so lines without a SKU are salted too.
-        .select(F.array("sku").alias("sku_key"), "members", "product_id", "category")
+        .select("sku", "members", F.col("product_id").isNotNull().alias("known"), "category")
+    )
+
+
+def _rare_limit(sold: DataFrame) -> int:
+    """The lowest number of lines above which few enough SKUs are left to broadcast them."""
+    # Of n lines come at most sqrt(2n) different counts.
+    histogram, above = sold.groupBy("members").count().collect(), 0
+    for members, skus in sorted(histogram, reverse=True):
+        above += skus
+        if above > MAX_BROADCAST_ROWS:
+            return members
+    return 0
+
+
+def _with_products(
+    lines: DataFrame, numbered: DataFrame, products: DataFrame, deal: Dealer
+) -> DataFrame:
+    """Add ``known`` and ``category`` to the dealt lines of ``numbered``, leaving them in place.
+
+    The best sellers are broadcast. Any other SKU is too rare to be a hot key, and is joined to the
+    positions of its lines.
+    """
+    sold = _sold_skus(numbered, products)
+    limit = _rare_limit(sold)
+    is_common = F.col("members") > limit
+    common = F.broadcast(sold.where(is_common).drop("members"))
+    lines = lines.join(common, "sku", "left")
+    if not limit:
+        return lines
+    order = ["business_date", "order_row"]
+    rare = deal(
+        numbered.select(*order, F.posexplode("items.sku").alias("item_index", "sku"))
+        .join(common, "sku", "left_anti")
+        .join(sold.where(~is_common & F.col("known")), "sku")
+        .select(*order, "item_index", F.struct("known", "category").alias("rare"))
+    ).drop("business_date")
+    return (
+        lines.join(rare.hint("shuffle_hash"), ["task", "order_row", "item_index"], "left")
+        .withColumn("known", F.coalesce("known", "rare.known"))
+        .withColumn("category", F.coalesce("category", "rare.category"))
     )
 
 
@@ -50,27 +147,33 @@ def checked_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
     """One row per item of ``orders``, with the first ``reason`` why it is no sale, or null.
 
     Dated rows that agree in a non-null id, store, time and items are one order, which counts on
-    its earliest date. ``order_number`` tells the rows of ``orders`` apart within one result. Both
-    joins are salted, for an order that a store keeps resending and for a best seller.
+    its earliest date. ``order_number`` tells the rows of ``orders`` apart within one result. The
+    lines come grouped by date in even partitions, ready to be written.
     """
-    numbered = _numbered_orders(orders)
+    numbered = stored(
+        orders.where(F.size("items") > 0).withColumn("order_row", F.monotonically_increasing_id()),
+        compression="zstd",
+    )
+    deal = _dealer(numbered)
+    copies = deal(_later_copies(numbered)).drop("business_date")
     lines = (
-        _with_first_copy(numbered)
+        deal(numbered)
+        .join(copies.hint("shuffle_hash"), ["task", "order_row"], "left")
+        .sortWithinPartitions("business_date", "pos_id", "order_row")
+        .withColumn("order_number", F.monotonically_increasing_id())
         .select("*", F.posexplode("items").alias("item_index", "item"))
-        .select("*", "item.*", F.array("item.sku").alias("sku_key"))
+        .select("*", "item.*")
     )
     reason = (
         F.when(F.col("business_date").isNull(), "undated_file")
-        .when(F.col("first_copy") != F.col("order_number"), "repeated_order")
-        .when(F.col("product_id").isNull(), "unknown_sku")
+        .when(F.col("first_copy").isNotNull(), "repeated_order")
+        .when(~F.col("known").eqNullSafe(True), "unknown_sku")
         .when(or_zero("quantity") <= 0, "invalid_quantity")
         .when(~is_real_price(F.col("price")), "invalid_price")
     )
-    return (
-        join_groups(lines, _sold_skus(numbered, products), "sku_key", F.col("order_number"))
-        .withColumn("reason", reason)
-        .drop("fingerprint", "first_copy", "items", "item", "sku_key", "members", "product_id")
-    )
+    line = ["order_number", "item_index", "item.*", "category", reason.alias("reason")]
+    header = orders.drop("items").columns
+    return _with_products(lines, numbered, products, deal).select(*header, *line)
 
 
 def weekly_revenue(sales: DataFrame) -> DataFrame:
@@ -78,20 +181,23 @@ def weekly_revenue(sales: DataFrame) -> DataFrame:
 
     An order has one week and one store but several categories. So orders are counted once per
     store with categories and once without, and every other level is a plain sum of those counts.
+    They are counted exactly, as bits, so that up to 64 neighbouring numbers share a shuffled row.
     """
     monday = F.date_sub("business_date", F.weekday("business_date"))
-    order = ["week_start", "pos_id", "order_number"]
+    block = ["week_start", "pos_id", "word"]
+    order_count = F.sum(F.bit_count("orders")).alias("order_count")
     per_store = (
-        sales.withColumn("week_start", monday)
-        .groupingSets([order, [*order, "category"]], *order, "category")
+        sales.withColumns({"week_start": monday, "word": F.shiftright("order_number", 6)})
+        .groupingSets([block, [*block, "category"]], *block, "category")
         .agg(
             (F.grouping("category") == 0).alias("by_category"),
+            F.bit_or(_bit(F.col("order_number"))).alias("orders"),
             F.count("*").alias("line_count"),
             F.sum("quantity").alias("units"),
             F.sum(F.col("quantity") * F.col("price")).alias("revenue"),
         )
         .groupBy("week_start", "pos_id", "category", "by_category")
-        .agg(F.count("*").alias("order_count"), *(F.sum(name).alias(name) for name in _SUMS))
+        .agg(order_count, *(F.sum(name).alias(name) for name in _SUMS))
     )
     levels = F.when(F.col("by_category"), F.lit(["STORE_CATEGORY", "CATEGORY"])).otherwise(
         F.lit(["STORE", "WEEK", "TOTAL"])

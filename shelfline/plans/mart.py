@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.quantities import item_count, total
 from shelfline.operators.revenue import checked_lines, weekly_revenue
 from shelfline.schemas import ORDERS
-from shelfline.session import run_together, stored
+from shelfline.session import run_together
 from shelfline.sinks.lake import Lake
 from shelfline.sinks.tables import Table
 from shelfline.sources.inputs import Inputs
@@ -29,16 +29,18 @@ def build_sales_mart(inputs: Inputs, lake: Lake) -> DataFrame:
     every line leaves the old one in place.
     """
     orders = inputs.history(ORDERS)
-    lines = stored(checked_lines(orders, inputs.products()))
+    lines = checked_lines(orders, inputs.products())
     sales, others = lake.sales, lake.set_aside_lines
     with (
         sales.replacing(sales.partitions()) as new_sales,
         others.replacing(others.partitions()) as new_others,
+        sales.location.staging_folder() as staging,
     ):
+        rejected = _split_off_sales(lines, sales, staging / "lines", new_sales)
         accepted, set_aside, loaded = run_together(
             lake.spark,
-            lambda: _write_and_count(sales, lines.where("reason IS NULL"), new_sales),
-            lambda: _write_and_count(others, lines.where("reason IS NOT NULL"), new_others),
+            lambda: replace(sales, location=new_sales).read().count(),
+            lambda: _write_and_count(others, rejected, new_others),
             lambda: orders.agg(total(item_count(F.col("items")))).first()[0],
         )
         account = f"Of {loaded} lines, {accepted} were accepted and {set_aside} set aside"
@@ -49,6 +51,21 @@ def build_sales_mart(inputs: Inputs, lake: Lake) -> DataFrame:
     return lake.weekly_revenue.read()
 
 
+def _split_off_sales(
+    lines: DataFrame, sales: Table, staging: Location, folder: Location
+) -> DataFrame:
+    """Put the accepted lines into ``folder`` and return the others, which stay in ``staging``.
+
+    All lines are written in one pass, by reason, so the sales need only be renamed.
+    """
+    by_reason = replace(sales, key="reason", subfolders=(sales.key,))
+    by_reason.write(lines.select(*sales.columns(), "reason"), staging)
+    accepted = staging / by_reason.folder_name(None)
+    if accepted.exists():
+        accepted.move_to(folder)
+    return sales.spark.read.schema(lines.schema).parquet(str(staging))
+
+
 def _write_and_count(table: Table, rows: DataFrame, folder: Location) -> int:
     table.write(rows.select(*table.columns()).hint("rebalance", table.key), folder)
     return replace(table, location=folder).read().count()

@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -70,3 +71,15 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def shuffled_columns(capsys):
+    """Lists the names of the columns that each shuffle in a frame's plan carries."""
+
+    def of(frame) -> list[set[str]]:
+        frame.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+    return of

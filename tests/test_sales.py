@@ -8,10 +8,12 @@ from decimal import Decimal
 import pytest
 
 from shelfline.cli import main
+from shelfline.operators import revenue
 from shelfline.operators.revenue import checked_lines
 from shelfline.operators.skew import ROWS_PER_LANE
 from shelfline.plans import mart
 from shelfline.queries.demand import promotion_lift
+from shelfline.schemas import ORDERS
 from tests.shop import MON, THU, TUE, WED, rows_of
 
 SUN, LAST_MON = MON - dt.timedelta(1), MON - dt.timedelta(7)
@@ -68,6 +70,64 @@ def test_a_mart_that_loses_lines_leaves_the_old_one_in_place(shop, monkeypatch):
     assert shop.lake.set_aside_lines.read().count() == 2 * ROWS_PER_LANE
 
 
+@pytest.mark.parametrize("broadcast_rows", [1, 3, 100])
+def test_orders_move_once_and_lines_never_whatever_the_catalogue_size(
+    shop, monkeypatch, settings, shuffled_columns, broadcast_rows
+):
+    monkeypatch.setattr(revenue, "MAX_BROADCAST_ROWS", broadcast_rows, raising=False)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for sku, category in ("A", "Dairy"), ("B", None), ("C", "Bakery"):
+        shop.product(sku, category=category)
+    a, b, c, unknown = ((sku, 1, 1.0) for sku in "ABCX")
+    shop.add(
+        "pos_orders",
+        order("resent", TUE, a, b),
+        order("resent", MON, a, b),
+        order("resent", WED, b, a),
+        order("other", "final", a),
+        order(None, THU, c, unknown, None, c),
+    )
+    lines = checked_lines(shop.inputs.history(ORDERS), shop.inputs.products())
+    shuffles = shuffled_columns(lines)
+    assert not any("price" in columns for columns in shuffles)
+    assert sum("order_id" in columns for columns in shuffles) == 1
+    assert rows_of(lines, "business_date", "item_index", "sku", "category", "reason") == [
+        (None, 0, "A", "Dairy", "undated_file"),
+        (MON, 0, "A", "Dairy", None),
+        (MON, 1, "B", None, None),
+        (TUE, 0, "A", "Dairy", "repeated_order"),
+        (TUE, 1, "B", None, "repeated_order"),
+        (WED, 0, "B", None, None),
+        (WED, 1, "A", "Dairy", None),
+        (THU, 0, "C", "Bakery", None),
+        (THU, 1, "X", None, "unknown_sku"),
+        (THU, 2, None, None, "unknown_sku"),
+        (THU, 3, "C", "Bakery", None),
+    ]
+
+
+def test_a_busy_day_is_split_between_tasks_and_each_order_counts_once(shop, monkeypatch):
+    monkeypatch.setattr(revenue, "LINES_PER_TASK", 500, raising=False)
+    shop.product("A", category="Dairy")
+    shop.product("B", category="Bakery")
+    basket = ("A", 1, 2.0), ("A", 1, 2.0), ("B", 3, 1.0)
+    shop.add("pos_orders", *(order(str(n), MON, *basket[: 2 + n % 2]) for n in range(2000)))
+    totals = mart.build_sales_mart(shop.inputs, shop.lake).where("level IN ('CATEGORY', 'TOTAL')")
+    assert rows_of(totals, "category", "order_count", "line_count") == [
+        (None, 2000, 5000),
+        ("Bakery", 1000, 1000),
+        ("Dairy", 2000, 4000),
+    ]
+    assert len(shop.files("tables/sales")) > 1
+
+
+def test_a_mart_without_sales_still_sets_its_lines_aside(shop):
+    shop.add("pos_orders", order("undated", "final", ("A", 1, 1.0)))
+    assert rows_of(mart.build_sales_mart(shop.inputs, shop.lake)) == []
+    set_aside = rows_of(shop.lake.set_aside_lines.read(), "business_date", "sku", "reason")
+    assert set_aside == [(None, "A", "undated_file")]
+
+
 def test_a_promotion_needs_most_sales_below_the_limit_in_whole_cents(shop):
     for sku in "ABC":
         shop.product(sku, price=Decimal("10.00"))
