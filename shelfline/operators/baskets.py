@@ -7,20 +7,26 @@ the task. Long baskets are handled by the same threshold:
 * A SKU found in fewer long baskets than that needs a short one too, so its pairs are known from the
   short baskets. Those that could still get there are looked up in its few long baskets.
 * Only the SKUs that recur in ``min_baskets`` long baskets are paired inside them, a strip per task.
+
+Most pairs occur once, so SKUs travel as numbers and only the pairs that matter get their names.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.quantities import total
 from shelfline.operators.frames import MAX_BROADCAST_ROWS, with_costly_column
 from shelfline.operators.skew import join_groups
 from shelfline.session import cut_lineage
 
+# About as many pairs as one task makes at most; it sums them in some 150 MB, without spilling.
+PAIRS_PER_TASK = 1_000_000
+
 
 def co_purchases(orders: DataFrame, min_baskets: int = 10, short_size: int = 32) -> DataFrame:
     """Pairs of SKUs found together in at least ``min_baskets`` orders, with their lift."""
     size, long_baskets = F.size("skus"), F.col("long_baskets")
-    sku_set = F.sort_array(F.array_except("items.sku", F.array(F.lit(None))))
+    sku_set = F.array_except("items.sku", F.array(F.lit(None)))
     baskets = cut_lineage(
         with_costly_column(orders, "skus", sku_set)
         .where(size > 0)
@@ -28,58 +34,71 @@ def co_purchases(orders: DataFrame, min_baskets: int = 10, short_size: int = 32)
     )
     is_long = (size > short_size).alias("long")
     all_members = baskets.select("basket", is_long, F.explode("skus").alias("sku"))
-    members = _frequent(all_members, min_baskets)
+    singles = _frequent(all_members, min_baskets)
+    members = _with_singles(all_members, singles, "sku", F.col("basket")).drop("sku", "members")
     in_long = cut_lineage(members.where("long"))
-    strips = _strips(_sorted_sets(in_long.where(long_baskets >= min_baskets)), short_size)
-    short = _sorted_sets(members.where("NOT long")).select("skus")
+    strips = _strips(in_long.where(long_baskets >= min_baskets), short_size)
+    tasks = _pairing_tasks(baskets.where(size <= short_size), size)
+    short = _sorted_sets(members.where("NOT long").repartition(tasks, "basket")).select("skus")
     counted = _count_pairs(short.union(strips), short_size)
 
     together, all_baskets = F.col("pair_baskets"), baskets.agg(F.count("*")).scalar()
+    pairs = _add_long_baskets(counted, in_long, min_baskets).where(together >= min_baskets)
     by_chance = F.col("a_baskets").cast("double") * F.col("b_baskets")
-    return (
-        _add_long_baskets(counted, in_long, min_baskets)
-        .where(together >= min_baskets)
-        .withColumn("lift", together.cast("double") * all_baskets / by_chance)
-        .select("sku_a", "sku_b", together, "a_baskets", "b_baskets", "lift")
-    )
+    lift = together.cast("double") * all_baskets / by_chance
+    return _named(pairs, singles).withColumn("lift", lift)
 
 
 def _frequent(members: DataFrame, min_baskets: int) -> DataFrame:
-    """The members whose SKU is in enough baskets, each with its SKU's counts of baskets."""
-    singles = cut_lineage(
+    """The SKUs that are in enough baskets, each with its counts of baskets and a ``code``."""
+    return cut_lineage(
         members.groupBy("sku")
         .agg(F.count("*").alias("members"), F.count_if("long").alias("long_baskets"))
         .where(F.col("members") >= min_baskets)
+        .withColumn("code", F.monotonically_increasing_id())
     )
+
+
+def _with_singles(rows: DataFrame, singles: DataFrame, key: str, spread_by: Column) -> DataFrame:
+    """Join rows to their SKU: by broadcast if the SKUs are few, or else salted for best sellers."""
     if singles.count() <= MAX_BROADCAST_ROWS:
-        return members.join(F.broadcast(singles), "sku")
-    return join_groups(members, singles, "sku", F.col("basket"))
+        return rows.join(F.broadcast(singles), key)
+    return join_groups(rows, singles, key, spread_by)
+
+
+def _pairing_tasks(baskets: DataFrame, size: Column) -> int:
+    """How many tasks it takes to pair up the SKUs of baskets that hold ``size`` each."""
+    pairs = baskets.agg(total(size.cast("bigint") * (size + 1))).first()[0] // 2
+    return max(baskets.sparkSession.sparkContext.defaultParallelism, pairs // PAIRS_PER_TASK + 1)
 
 
 def _sorted_sets(members: DataFrame) -> DataFrame:
-    """Each basket's SKUs in order. They carry their counts, so no pair is joined to a hot SKU."""
-    entries = F.collect_list(F.struct("sku", "members", "long_baskets"))
+    """Each basket's SKUs, beginning with those that the fewest long baskets hold."""
+    entries = F.collect_list(F.struct("long_baskets", "code"))
     return members.groupBy("basket").agg(F.sort_array(entries).alias("skus"))
 
 
-def _strips(sorted_sets: DataFrame, width: int) -> DataFrame:
+def _strips(members: DataFrame, width: int) -> DataFrame:
     """Each basket's SKUs from every ``width``-th one onwards, dealt out over the cluster."""
-    size = F.size("skus")
+    size, tasks = F.size("skus"), _pairing_tasks(members.groupBy("basket").count(), F.col("count"))
     return (
-        sorted_sets.withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(width))))
+        _sorted_sets(members)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(width))))
         .withColumn("skus", F.slice("skus", "start", size))
-        .repartition(sorted_sets.sparkSession.sparkContext.defaultParallelism, "basket", "start")
+        .repartition(tasks, "basket", "start")
         .select("skus")
     )
 
 
 def _count_pairs(sorted_sets: DataFrame, width: int) -> DataFrame:
     """How often each of a set's first ``width`` SKUs is followed by each other SKU."""
-    later = F.slice("skus", F.col("place") + 2, F.size("skus"))
-    names = [name for s in "ab" for name in (f"sku_{s}", f"{s}_baskets", f"{s}_long")]
+    later = F.slice("codes", F.col("place") + 2, F.size("codes"))
+    firsts = F.posexplode(F.slice("skus", 1, width)).alias("place", "first")
+    names = ["rarer_long", "rarer", "other"]
     return (
-        sorted_sets.select("skus", F.posexplode(F.slice("skus", 1, width)).alias("place", "first"))
-        .select("first.*", F.inline(later).alias(*names[3:]))
+        sorted_sets.withColumn("codes", F.col("skus.code"))
+        .select("codes", firsts)
+        .select("first.*", F.explode(later))
         .toDF(*names)
         .groupBy(*names)
         .agg(F.count("*").alias("counted"))
@@ -88,16 +107,30 @@ def _count_pairs(sorted_sets: DataFrame, width: int) -> DataFrame:
 
 def _add_long_baskets(counted: DataFrame, in_long: DataFrame, min_baskets: int) -> DataFrame:
     """Complete the count of the pairs that were not paired inside their long baskets."""
-    fewer, a_is_rarer = F.least("a_long", "b_long"), F.col("a_long") <= F.col("b_long")
+    fewer = F.col("rarer_long")
     at_most = F.col("counted") + F.when(fewer < min_baskets, fewer).otherwise(0)
-    of_rarer = in_long.where(F.col("long_baskets") < min_baskets).withColumnRenamed("sku", "rarer")
-    of_other = in_long.withColumnRenamed("sku", "other")
+    of_rarer = in_long.where(F.col("long_baskets") < min_baskets).withColumnRenamed("code", "rarer")
+    of_other = in_long.withColumnRenamed("code", "other")
     return (
         counted.where(at_most >= min_baskets)
-        .withColumn("rarer", F.when(a_is_rarer, F.col("sku_a")).otherwise(F.col("sku_b")))
-        .withColumn("other", F.when(a_is_rarer, F.col("sku_b")).otherwise(F.col("sku_a")))
         .join(of_rarer.select("rarer", "basket"), "rarer", "left")
         .join(of_other.select("other", "basket", "long"), ["other", "basket"], "left")
-        .groupBy("sku_a", "sku_b", "a_baskets", "b_baskets", "counted")
+        .groupBy("rarer", "other", "counted")
         .agg((F.col("counted") + F.count("long")).alias("pair_baskets"))
     )
+
+
+def _named(pairs: DataFrame, singles: DataFrame) -> DataFrame:
+    """Turn each pair's codes into its SKUs, in the order of their names, and their baskets."""
+    entry = F.struct("sku", "members")
+    for side, partner in ("rarer", "other"), ("other", "rarer"):
+        names = singles.select(F.col("code").alias(side), "members", entry.alias(f"{side}_sku"))
+        pairs = _with_singles(pairs, names, side, F.col(partner)).drop("members")
+    a, b = F.least("rarer_sku", "other_sku"), F.greatest("rarer_sku", "other_sku")
+    return pairs.select(
+        a["sku"].alias("sku_a"),
+        b["sku"].alias("sku_b"),
+        "pair_baskets",
+        a["members"].alias("a_baskets"),
+        b["members"].alias("b_baskets"),
+    )

@@ -2,10 +2,12 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
 
+from shelfline.operators import baskets as pairing
 from shelfline.operators.baskets import co_purchases
 from shelfline.queries import demand
 from shelfline.queries.common_sql import DAILY_DEMAND, DATED_LINES, DATED_ORDERS
@@ -74,3 +76,30 @@ def test_basket_pairs_are_exact_wherever_long_baskets_begin(shop, short_size):
     assert rows_of(found, "sku_a", "sku_b", "pair_baskets") == sorted(
         (*pair, count) for pair, count in pairs.items() if count >= 6
     )
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 100])
+def test_pairs_are_counted_without_their_names(
+    shop, monkeypatch, settings, shuffled_columns, broadcast_rows
+):
+    monkeypatch.setattr(pairing, "MAX_BROADCAST_ROWS", broadcast_rows)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    baskets = ["aB", "Ba", "éB", "BéC", "BCx", "B"]
+    orders = ((None, None, None, [(sku, 1, 1.0) for sku in basket], "any") for basket in baskets)
+    shop.add("pos_orders", *orders)
+    found = co_purchases(shop.inputs.history(ORDERS), min_baskets=2, short_size=2)
+    shuffles = shuffled_columns(found)
+    assert shuffles and not any({"sku_a", "sku_b"} & columns for columns in shuffles)
+    assert rows_of(found) == [
+        ("B", "C", 2, 6, 2, 1.0),
+        ("B", "a", 2, 6, 2, 1.0),
+        ("B", "é", 2, 6, 2, 1.0),
+    ]
+
+
+def test_more_pairs_get_more_tasks(shop, monkeypatch, capsys):
+    monkeypatch.setattr(pairing, "PAIRS_PER_TASK", 10, raising=False)
+    shop.add("pos_orders", *[(None, None, None, [(sku, 1, 1.0) for sku in "ABCDE"], "any")] * 500)
+    co_purchases(shop.inputs.history(ORDERS)).explain()
+    tasks = re.findall(r"hashpartitioning\(basket#\d+L, (\d+)\)", capsys.readouterr().out)
+    assert max(map(int, tasks)) >= 500
