@@ -5,6 +5,7 @@ moves once, to the task that writes its date, and is taken apart there. Repeats
 worked out from keys alone and sent to the same task.
 """
 
+import datetime as dt
 import math
 from collections.abc import Callable
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.orders import is_real_price, order_fingerprint
-from shelfline.functions.quantities import item_count, or_zero, whole_quotient
+from shelfline.functions.quantities import or_zero, whole_quotient
 from shelfline.operators.frames import MAX_BROADCAST_ROWS, local_frame
 from shelfline.operators.skew import join_groups
 from shelfline.session import stored
@@ -30,15 +31,14 @@ def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
 
 
-def _dealer(numbered: DataFrame) -> Dealer:
+def _dealer(per_date: DataFrame) -> Dealer:
     """A function that sends rows to the ``task`` of their ``business_date`` and ``order_row``.
 
     The dates are laid end to end and cut into even shares, so a busy date gets several tasks and
     quiet dates share one. Frames dealt alike are joined on ``task`` without another shuffle.
     """
-    spark, dates, all_lines = numbered.sparkSession, [], 0
-    sizes = numbered.groupBy("business_date").agg(F.sum(item_count(F.col("items"))))
-    for day, lines in sizes.orderBy("business_date").collect():
+    spark, dates, all_lines = per_date.sparkSession, [], 0
+    for day, lines in sorted(per_date.collect(), key=lambda row: row.business_date or dt.date.min):
         dates.append({"_day": day, "_before": all_lines, "_lines": lines})
         all_lines += lines
     spans = F.broadcast(local_frame(spark, dates, "_day date, _before bigint, _lines bigint"))
@@ -91,16 +91,22 @@ def _later_copies(numbered: DataFrame) -> DataFrame:
     )
 
 
-def _sold_skus(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Each SKU's number of lines, whether it is ``known`` as a product, and its ``category``."""
-    return stored(
-        orders.select(F.explode("items.sku").alias("sku"))
-        .dropna()
-        .groupBy("sku")
-        .agg(F.count("*").alias("members"))
-        .join(products, F.col("sku") == F.col("product_id"), "left")
-        .select("sku", "members", F.col("product_id").isNotNull().alias("known"), "category")
+def _sold_skus(orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The number of lines per SKU and per date, as ``members``, both from one scan.
+
+    Each SKU also says whether it is ``known`` as a product, and its ``category``.
+    """
+    sku, known = F.col("sku"), F.col("product_id").isNotNull().alias("known")
+    counts = stored(
+        orders.select("business_date", F.explode("items.sku").alias("sku"))
+        .groupingSets([["sku"], ["business_date"]], "sku", "business_date")
+        .agg(F.count("*").alias("members"), (F.grouping("sku") == 1).alias("by_date"))
+        .where(sku.isNotNull() | F.col("by_date"))
+        .join(products, sku == F.col("product_id"), "left")
+        .select("business_date", "sku", "members", known, "category")
     )
+    per_sku = counts.where(sku.isNotNull()).drop("business_date")
+    return per_sku, counts.where(sku.isNull()).select("business_date", "members")
 
 
 def _rare_limit(sold: DataFrame) -> int:
@@ -115,14 +121,13 @@ def _rare_limit(sold: DataFrame) -> int:
 
 
 def _with_products(
-    lines: DataFrame, numbered: DataFrame, products: DataFrame, deal: Dealer
+    lines: DataFrame, numbered: DataFrame, sold: DataFrame, deal: Dealer
 ) -> DataFrame:
     """Add ``known`` and ``category`` to the dealt lines of ``numbered``, leaving them in place.
 
     The best sellers are broadcast. Any other SKU is too rare to be a hot key, and is joined to the
     positions of its lines.
     """
-    sold = _sold_skus(numbered, products)
     limit = _rare_limit(sold)
     is_common = F.col("members") > limit
     common = F.broadcast(sold.where(is_common).drop("members"))
@@ -148,13 +153,14 @@ def checked_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
 
     Dated rows that agree in a non-null id, store, time and items are one order, which counts on
     its earliest date. ``order_number`` tells the rows of ``orders`` apart within one result. The
-    lines come grouped by date in even partitions, ready to be written.
+    lines come grouped by date in even partitions, ready to be written. ``orders`` is read once.
     """
     numbered = stored(
         orders.where(F.size("items") > 0).withColumn("order_row", F.monotonically_increasing_id()),
         compression="zstd",
     )
-    deal = _dealer(numbered)
+    sold, per_date = _sold_skus(numbered, products)
+    deal = _dealer(per_date)
     copies = deal(_later_copies(numbered)).drop("business_date")
     lines = (
         deal(numbered)
@@ -173,7 +179,7 @@ def checked_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
     line = ["order_number", "item_index", "item.*", "category", reason.alias("reason")]
     header = orders.drop("items").columns
-    return _with_products(lines, numbered, products, deal).select(*header, *line)
+    return _with_products(lines, numbered, sold, deal).select(*header, *line)
 
 
 def weekly_revenue(sales: DataFrame) -> DataFrame:

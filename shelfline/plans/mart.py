@@ -3,7 +3,7 @@
 import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfline.functions.quantities import item_count, total
@@ -29,26 +29,27 @@ def build_sales_mart(inputs: Inputs, lake: Lake) -> DataFrame:
     every line leaves the old one in place.
     """
     orders = inputs.history(ORDERS)
-    lines = checked_lines(orders, inputs.products())
-    sales, others = lake.sales, lake.set_aside_lines
+    history, all_lines = Observation(), total(item_count(F.col("items"))).alias("lines")
+    lines = checked_lines(orders.observe(history, all_lines), inputs.products())
+    sales, others, weekly = lake.sales, lake.set_aside_lines, lake.weekly_revenue
     with (
+        weekly.replacing(weekly.partitions()) as new_weekly,
         sales.replacing(sales.partitions()) as new_sales,
         others.replacing(others.partitions()) as new_others,
         sales.location.staging_folder() as staging,
     ):
         rejected = _split_off_sales(lines, sales, staging / "lines", new_sales)
-        accepted, set_aside, loaded = run_together(
+        accepted, set_aside = run_together(
             lake.spark,
-            lambda: replace(sales, location=new_sales).read().count(),
+            lambda: _sum_and_count(weekly, _staged(sales, new_sales).read(), new_weekly),
             lambda: _write_and_count(others, rejected, new_others),
-            lambda: orders.agg(total(item_count(F.col("items")))).first()[0],
         )
+        loaded = history.get["lines"]
         account = f"Of {loaded} lines, {accepted} were accepted and {set_aside} set aside"
         if accepted + set_aside != loaded:
             raise UnbalancedMartError(account)
     log.info(account)
-    lake.weekly_revenue.replace(weekly_revenue(sales.read()), lake.weekly_revenue.partitions())
-    return lake.weekly_revenue.read()
+    return weekly.read()
 
 
 def _split_off_sales(
@@ -66,6 +67,19 @@ def _split_off_sales(
     return sales.spark.read.schema(lines.schema).parquet(str(staging))
 
 
+def _sum_and_count(weekly: Table, sales: DataFrame, folder: Location) -> int:
+    """Put the weekly totals of ``sales`` into ``folder``, and return how many lines they cover."""
+    totals = _staged(weekly, folder)
+    totals.replace(weekly_revenue(sales))
+    # The grand total is the only row without a week.
+    return sum(row.line_count for row in totals.read([None]).collect())
+
+
 def _write_and_count(table: Table, rows: DataFrame, folder: Location) -> int:
     table.write(rows.select(*table.columns()).hint("rebalance", table.key), folder)
-    return replace(table, location=folder).read().count()
+    return _staged(table, folder).read().count()
+
+
+def _staged(table: Table, folder: Location) -> Table:
+    """A table of the same layout in ``folder``, with versions of its own."""
+    return replace(table, location=folder, _own_versions=set())

@@ -83,3 +83,22 @@ def shuffled_columns(capsys):
         return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
     return of
+
+
+@pytest.fixture
+def executed_plans(spark):
+    """Lists the physical plans of the queries that an action runs, in order."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = store.executionsList()
+        return [found.apply(index) for index in range(found.size())]
+
+    def of(action) -> list[str]:
+        last = max((query.executionId() for query in executions()), default=-1)
+        action()
+        new = (query for query in executions() if query.executionId() > last)
+        return [query.physicalPlanDescription() for query in new]
+
+    return of

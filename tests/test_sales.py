@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -128,6 +129,46 @@ def test_a_mart_without_sales_still_sets_its_lines_aside(shop):
     assert set_aside == [(None, "A", "undated_file")]
 
 
+def test_the_history_and_the_sales_are_each_read_once(shop, settings, executed_plans):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    shop.product("A")
+    shop.add("pos_orders", *(order("resent", day, ("A", 1, 1.0)) for day in (MON, TUE)))
+    plans = executed_plans(lambda: mart.build_sales_mart(shop.inputs, shop.lake))
+
+    def readers(folder: str) -> int:
+        return sum(bool(re.search(f"Location: .*{folder}", plan)) for plan in plans)
+
+    numbered_orders = re.search(r"shelfline-[0-9a-f]{32}", plans[0])[0]
+    assert readers("pos_orders.parquet") == 1
+    assert readers("tables/sales/_staging-[0-9a-f]+/business_date") == 1
+    assert readers("tables/sales/business_date") == 0
+    # One query counts their lines, one finds the copies, and one writes the lines.
+    assert readers(numbered_orders) == 3
+
+
+def test_orders_without_lines_and_lines_without_keys_are_accounted_for(shop):
+    shop.product("A")
+    assert rows_of(mart.build_sales_mart(shop.inputs, shop.lake)) == []
+    shop.add("pos_orders", order("empty", MON), ("unlisted", None, None, None, f"pos_1_{MON}.json"))
+    assert rows_of(mart.build_sales_mart(shop.inputs, shop.lake)) == []
+    shop.add("pos_orders", order(None, "final", None), order(None, MON, (None, 1, 1.0)))
+    shop.sell(TUE, A=2)
+    totals = mart.build_sales_mart(shop.inputs, shop.lake)
+    assert rows_of(totals, "order_count", "line_count", "revenue") == [(1, 1, 3.0)] * 5
+    set_aside = rows_of(shop.lake.set_aside_lines.read(), "business_date", "sku", "reason")
+    assert set_aside == [(None, None, "undated_file"), (MON, None, "unknown_sku")]
+
+
+def test_a_repeated_product_id_leaves_the_old_weekly_totals_in_place(shop):
+    shop.product("A")
+    shop.sell(MON, A=2)
+    before = rows_of(mart.build_sales_mart(shop.inputs, shop.lake))
+    shop.product("A")
+    with pytest.raises(mart.UnbalancedMartError, match="Of 1 lines, 2 were accepted"):
+        mart.build_sales_mart(shop.inputs, shop.lake)
+    assert rows_of(shop.lake.weekly_revenue.read()) == before
+
+
 def test_a_promotion_needs_most_sales_below_the_limit_in_whole_cents(shop):
     for sku in "ABC":
         shop.product(sku, price=Decimal("10.00"))
