@@ -8,7 +8,8 @@ the task. Long baskets are handled by the same threshold:
   short baskets. Those that could still get there are looked up in its few long baskets.
 * Only the SKUs that recur in ``min_baskets`` long baskets are paired inside them, a strip per task.
 
-Most pairs occur once, so SKUs travel as numbers and only the pairs that matter get their names.
+Most pairs occur once, so a SKU travels as one small number, its rank by long baskets, and only the
+pairs that matter get their names.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.quantities import total
 from shelfline.operators.frames import MAX_BROADCAST_ROWS, with_costly_column
+from shelfline.operators.ranking import number_rows
 from shelfline.operators.skew import join_groups
 from shelfline.session import cut_lineage
 
@@ -32,15 +34,15 @@ def co_purchases(orders: DataFrame, min_baskets: int = 10, short_size: int = 32)
         .where(size > 0)
         .select(F.monotonically_increasing_id().alias("basket"), "skus")
     )
-    is_long = (size > short_size).alias("long")
-    all_members = baskets.select("basket", is_long, F.explode("skus").alias("sku"))
-    singles = _frequent(all_members, min_baskets)
-    members = _with_singles(all_members, singles, "sku", F.col("basket")).drop("sku", "members")
+    member = ["basket", (size > short_size).alias("long"), F.explode("skus").alias("sku")]
+    singles = _frequent(baskets.select(*member), min_baskets)
+    accompanied = baskets.where(size > 1).select(*member)
+    members = _with_singles(accompanied, singles, "sku", F.col("basket")).drop("sku", "members")
     in_long = cut_lineage(members.where("long"))
     strips = _strips(in_long.where(long_baskets >= min_baskets), short_size)
     tasks = _pairing_tasks(baskets.where(size <= short_size), size)
     short = _sorted_sets(members.where("NOT long").repartition(tasks, "basket")).select("skus")
-    counted = _count_pairs(short.union(strips), short_size)
+    counted = _within_reach(_count_pairs(short.union(strips), short_size), singles, min_baskets)
 
     together, all_baskets = F.col("pair_baskets"), baskets.agg(F.count("*")).scalar()
     pairs = _add_long_baskets(counted, in_long, min_baskets).where(together >= min_baskets)
@@ -50,13 +52,16 @@ def co_purchases(orders: DataFrame, min_baskets: int = 10, short_size: int = 32)
 
 
 def _frequent(members: DataFrame, min_baskets: int) -> DataFrame:
-    """The SKUs that are in enough baskets, each with its counts of baskets and a ``code``."""
-    return cut_lineage(
+    """The SKUs that are in enough baskets, each with its counts of baskets and a ``code``.
+
+    Codes rise with ``long_baskets``, so that count need not be shuffled along with them.
+    """
+    frequent = cut_lineage(
         members.groupBy("sku")
         .agg(F.count("*").alias("members"), F.count_if("long").alias("long_baskets"))
         .where(F.col("members") >= min_baskets)
-        .withColumn("code", F.monotonically_increasing_id())
     )
+    return cut_lineage(number_rows(frequent, [], ["long_baskets", "members", "sku"], "code"))
 
 
 def _with_singles(rows: DataFrame, singles: DataFrame, key: str, spread_by: Column) -> DataFrame:
@@ -74,8 +79,7 @@ def _pairing_tasks(baskets: DataFrame, size: Column) -> int:
 
 def _sorted_sets(members: DataFrame) -> DataFrame:
     """Each basket's SKUs, beginning with those that the fewest long baskets hold."""
-    entries = F.collect_list(F.struct("long_baskets", "code"))
-    return members.groupBy("basket").agg(F.sort_array(entries).alias("skus"))
+    return members.groupBy("basket").agg(F.sort_array(F.collect_list("code")).alias("skus"))
 
 
 def _strips(members: DataFrame, width: int) -> DataFrame:
@@ -92,29 +96,35 @@ def _strips(members: DataFrame, width: int) -> DataFrame:
 
 def _count_pairs(sorted_sets: DataFrame, width: int) -> DataFrame:
     """How often each of a set's first ``width`` SKUs is followed by each other SKU."""
-    later = F.slice("codes", F.col("place") + 2, F.size("codes"))
-    firsts = F.posexplode(F.slice("skus", 1, width)).alias("place", "first")
-    names = ["rarer_long", "rarer", "other"]
+    later = F.slice("skus", F.col("place") + 2, F.size("skus"))
     return (
-        sorted_sets.withColumn("codes", F.col("skus.code"))
-        .select("codes", firsts)
-        .select("first.*", F.explode(later))
-        .toDF(*names)
-        .groupBy(*names)
+        sorted_sets.select("skus", F.posexplode(F.slice("skus", 1, width)).alias("place", "rarer"))
+        .select("rarer", F.explode(later).alias("other"))
+        .groupBy("rarer", "other")
         .agg(F.count("*").alias("counted"))
     )
 
 
+def _within_reach(counted: DataFrame, singles: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs that would have enough baskets if they shared all long ones not yet counted."""
+    unpaired = singles.where(F.col("long_baskets") < min_baskets)
+    # One range of codes for each number of long baskets, so at most ``min_baskets`` rows.
+    ranges = sorted(unpaired.groupBy("long_baskets").agg(F.max("code")).collect())
+    cases = (F.when(F.col("rarer") <= last_code, baskets) for baskets, last_code in ranges)
+    return counted.where(F.col("counted") + F.coalesce(*cases, F.lit(0)) >= min_baskets)
+
+
 def _add_long_baskets(counted: DataFrame, in_long: DataFrame, min_baskets: int) -> DataFrame:
-    """Complete the count of the pairs that were not paired inside their long baskets."""
-    fewer = F.col("rarer_long")
-    at_most = F.col("counted") + F.when(fewer < min_baskets, fewer).otherwise(0)
+    """Complete the count of the pairs that were not paired inside their long baskets.
+
+    A pair that has too few baskets and is found in no further one is left out.
+    """
     of_rarer = in_long.where(F.col("long_baskets") < min_baskets).withColumnRenamed("code", "rarer")
     of_other = in_long.withColumnRenamed("code", "other")
     return (
-        counted.where(at_most >= min_baskets)
-        .join(of_rarer.select("rarer", "basket"), "rarer", "left")
+        counted.join(of_rarer.select("rarer", "basket"), "rarer", "left")
         .join(of_other.select("other", "basket", "long"), ["other", "basket"], "left")
+        .where(F.col("long") | (F.col("counted") >= min_baskets))
         .groupBy("rarer", "other", "counted")
         .agg((F.col("counted") + F.count("long")).alias("pair_baskets"))
     )

@@ -97,6 +97,30 @@ def test_pairs_are_counted_without_their_names(
     ]
 
 
+def test_baskets_and_pairs_are_shuffled_as_bare_codes(shop, settings, shuffled_columns):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shop.add("pos_orders", *[(None, None, None, [(sku, 1, 1.0) for sku in "AB"], "any")] * 10)
+    shuffles = shuffled_columns(co_purchases(shop.inputs.history(ORDERS)))
+    assert {"basket", "code"} in shuffles and {"rarer", "other", "count"} in shuffles
+    assert not any("long_baskets" in columns for columns in shuffles)
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 100])
+def test_long_baskets_complete_a_pair_whatever_else_orders_hold(shop, monkeypatch, broadcast_rows):
+    def pairs() -> list[tuple]:
+        return rows_of(co_purchases(shop.inputs.history(ORDERS), min_baskets=3, short_size=2))
+
+    monkeypatch.setattr(pairing, "MAX_BROADCAST_ROWS", broadcast_rows)
+    no_baskets = None, [], [None], [(None, 1, 1.0)]
+    shop.add("pos_orders", *(("same", None, None, items, "any") for items in no_baskets))
+    assert pairs() == []
+    # A and B need their long basket, C and D do without one, and A and C share none of theirs.
+    baskets = ["AB", ["B", None, "A", "A"], "ABx", "CD", "CD", "CD", "Cyz", "AC", "AC", "A"]
+    orders = (("same", None, None, [(sku, 1, 1.0) for sku in basket], "any") for basket in baskets)
+    shop.add("pos_orders", *orders)
+    assert pairs() == [("A", "B", 3, 6, 3, 30 / 18), ("C", "D", 3, 6, 3, 30 / 18)]
+
+
 def test_more_pairs_get_more_tasks(shop, monkeypatch, capsys):
     monkeypatch.setattr(pairing, "PAIRS_PER_TASK", 10, raising=False)
     shop.add("pos_orders", *[(None, None, None, [(sku, 1, 1.0) for sku in "ABCDE"], "any")] * 500)
