stream_incremental_plan: stop rereading a batch and its sums

Symptom: Each batch read part of the inbox twice, and planning read every file's sums twice.
Evidence: For 49,827 files, both feeds raced to fill the batch's cache and read 62,287 rows; planning read 66,706 rows for 33,353 sums, because each feed also scanned the other's.
Fix: The batch is listed once, a feed at a time, and the list serves every step that needs no contents; sums are stored by feed in tables/file_sums_by_feed, which an existing lake fills from its landed files as dates are revised.
Effect: at 1 GB of input CPU 875 -> 852 s, shuffle 1.96 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 18.74 -> 11.21 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 3216 -> 3024 s, shuffle 12.56 -> 12.56 GB, spill 4.88 -> 4.56 GB, read 99.14 -> 57.64 GB, longest task 56 -> 51 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 794 -> 851 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 18.55 -> 11.22 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -128,9 +128,10 @@ class Lake:
         )
         self.planned_files = self.batch_log("logs/arrivals/planned", f"{_FILE}, size_bytes bigint")
         self.file_sums = self.table(
-            "tables/file_sums",
+            "tables/file_sums_by_feed",
             f"{_FILE}, modified_at timestamp_ntz, readable boolean,"
             " quantities array<struct<sku: string, quantity: bigint>>",
+            subfolders=("feed",),
         )
         self.quality_verdicts = self.table(
             "tables/quality_verdicts",

@@ -17,11 +17,11 @@ from shelfline.operators.file_quality import (
     list_findings,
     with_finding_counts,
 )
-from shelfline.operators.frames import broadcast_if_small, spread
+from shelfline.operators.frames import broadcast_if_small, spread, union_all
 from shelfline.plans.intake import Intake
 from shelfline.plans.outputs import write_outputs
 from shelfline.plans.planning import draft_from_intake, save_plan
-from shelfline.schemas import FILE_KEY
+from shelfline.schemas import FEEDS, FILE_KEY
 from shelfline.session import cut_lineage, run_together, stored
 from shelfline.sinks.lake import Lake
 from shelfline.streaming.runner import Streams
@@ -56,9 +56,10 @@ def incremental_plan(streams: Streams) -> DataFrame:
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         files = regular_deliveries(batch)
-        if not (dates := collect_dates(files)):
+        listed = _list_once(files)
+        if not (dates := collect_dates(listed)):
             return
-        sums = stored(file_sums(spread(_with_unsummed(files, lake, dates))))
+        sums = stored(file_sums(spread(_with_unsummed(files, listed, lake, dates))))
         run_together(
             lake.spark,
             lambda: lake.raw.upsert(files, FILE_KEY, dates),
@@ -66,7 +67,7 @@ def incremental_plan(streams: Streams) -> DataFrame:
         )
         intake = Intake(lake.file_sums.read(dates), dates)
         write_outputs(lake, save_plan(lake, draft_from_intake(intake, streams.inputs.master())))
-        lake.planned_files.log(manifest(files), batch_id)
+        lake.planned_files.log(listed, batch_id)
 
     streams.run_on_inbox("incremental_plan", revise)
     return lake.plans.read()
@@ -85,12 +86,23 @@ def file_sums(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_unsummed(files: DataFrame, lake: Lake, dates: list[dt.date]) -> DataFrame:
+def _list_once(files: DataFrame) -> DataFrame:
+    """The ``manifest`` of a cached batch, kept for all the steps that need no contents.
+
+    The feeds take turns. Scanned together, both would find the cache empty and read the inbox.
+    """
+    of_feeds = (files.where(F.col("feed") == feed.name) for feed in FEEDS)
+    return union_all(cut_lineage(manifest(of_feed)) for of_feed in of_feeds)
+
+
+def _with_unsummed(
+    files: DataFrame, listed: DataFrame, lake: Lake, dates: list[dt.date]
+) -> DataFrame:
     """Add what other jobs have landed or corrected on these dates, found by name and time."""
     landed = regular_deliveries(lake.stored_files(dates))
     version = [*FILE_KEY, "modified_at"]
     unsummed = landed.select(version).subtract(lake.file_sums.read(dates).select(version))
-    unknown = broadcast_if_small(unsummed.join(files, FILE_KEY, "left_anti"))
+    unknown = broadcast_if_small(unsummed.join(listed, FILE_KEY, "left_anti"))
     if unknown.isEmpty():
         return files
     return files.select(*landed.columns).unionByName(landed.join(unknown, FILE_KEY, "left_semi"))

@@ -1,6 +1,7 @@
 """Streams across batches, restarts and repeated batches."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -159,6 +160,44 @@ def test_over_many_batches_each_file_is_stored_once_and_parsed_once(shop, monkey
     assert not [path for path in shop.lake_path.glob("**/_superseded/**/*") if path.is_file()]
 
 
+def test_a_batch_is_listed_once_and_each_feed_reads_only_its_sums(shop, streams, executed_plans):
+    shop.product("A")
+    shop.receive_day(MON, A=5)
+    plans = executed_plans(lambda: files.incremental_plan(streams))
+    trees = (re.split("Initial Plan|\n\n", plan)[0] for plan in plans)
+    batch_scans = [count for tree in trees if (count := tree.count("InMemoryTableScan"))]
+    # Each feed is listed on its own; then both are parsed, and both are landed.
+    assert batch_scans == [1, 1, 2, 2]
+    [planning] = (plan for plan in plans if "replenishment_rules" in plan)
+    assert set(re.findall(r"PartitionFilters: .*feed#\d+ = (\w+)", planning)) == {"orders", "stock"}
+
+
+def test_repeated_files_count_and_misnamed_files_and_null_skus_do_not(shop, streams):
+    shop.product("A")
+    shop.receive("pos_1_final.json", order_json(A=100))
+    shop.add("order_files", (None, NOON, order_json(A=100)))
+    assert rows_of(files.incremental_plan(streams)) == []
+    assert shop.lake.planned_files.partitions() == []
+    shop.receive_day(MON, A=5)
+    shop.receive(f"pos_1_{MON}.json", order_json(A=5))
+    shop.receive(f"pos_2_{MON}.json", order_json(A=7).replace('"A"', "null"))
+    shop.add("order_files", (f"pos_1_{TUE}.json", None, None))
+    assert rows_of(files.incremental_plan(streams), "business_date", "total_demand") == [(MON, 10)]
+    assert rows_of(shop.lake.planned_files.read(), "business_date") == [(MON,)] * 4 + [(TUE,)]
+
+
+def test_a_lake_whose_sums_are_not_split_by_feed_carries_on(shop, streams, monkeypatch):
+    shop.product("A")
+    shop.receive_day(MON, A=5)
+    earlier = streams.rolling_lake()
+    earlier.file_sums = earlier.table("tables/file_sums", earlier.file_sums.schema)
+    with monkeypatch.context() as patch:
+        patch.setattr(Streams, "rolling_lake", lambda _: earlier)
+        files.incremental_plan(streams)
+    shop.receive(f"pos_2_{MON}.json", order_json(A=2))
+    assert rows_of(files.incremental_plan(streams), "order_quantity") == [(7,)]
+
+
 def test_a_stock_batch_rewrites_only_its_own_warehouses(shop, streams):
     for warehouse in range(40):
         shop.count(MON, f"W{warehouse}", A=1)
